@@ -1,0 +1,41 @@
+"""Unpack deliveries that were archived as table rows back into files."""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame
+
+from parcelcast.sources import files
+from parcelcast.sources.scratch import scratch_path
+
+
+def unpack_files(archive: DataFrame) -> str:
+    """Write each row's ``body`` to its ``file_path`` in a new shared folder, and return that folder.
+
+    Executors write the files. A retried task writes the same bytes again.
+    """
+    spark = archive.sparkSession
+    folder = scratch_path(spark, "deliveries")
+    address = quote(files.qualified(spark, folder), safe=":/@")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
+        for batch in batches:
+            for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
+                target = posixpath.normpath(f"{root}/{file_path}")
+                if not target.startswith(f"{root}/"):
+                    raise ValueError(f"File path leaves the delivery folder: {file_path!r}")
+                filesystem.create_dir(posixpath.dirname(target))
+                with filesystem.open_output_stream(target, compression=None) as stream:
+                    stream.write(body.as_buffer())
+            yield batch.select(["file_path"])
+
+    written = archive.select("file_path", "body").mapInArrow(write_files, "file_path string")
+    written.write.format("noop").mode("append").save()
+    files.write_text(spark, f"{folder}/_SUCCESS", "")
+    return folder
