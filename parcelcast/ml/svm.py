@@ -1,0 +1,229 @@
+"""Linear support vector machines under the two losses that Spark ML does not offer.
+
+Both minimise half the sum of squared weights plus a weighted sum of losses, by L-BFGS. Every step
+is one Spark pass that sums the objective and its gradient over all rows, for several step lengths
+at once. Every few steps another pass sums the curvature, which rescales the search so well that
+tens of passes suffice where hundreds would be needed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from parcelcast.ml.predictors import LinearPredictor, Scale
+from parcelcast.ml.training_set import Block, Blocks, Cells, TrainingSet, sum_by_cell
+from parcelcast.session import concurrently
+
+# From outputs and labels to each row's loss and its first and second derivative.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+_STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
+_STEPS_PER_STAGE = 4
+_FULL_CURVATURE_WIDTH = 1000
+
+
+@dataclass(frozen=True)
+class SupportVectorRegressor:
+    """Errors up to ``epsilon`` are free, and larger ones cost ``c`` per unit beyond it."""
+
+    c: float = 1.0
+    epsilon: float = 0.1
+    tolerance: float = 1e-3
+    max_passes: int = 20_000
+
+    def fit(self, data: TrainingSet) -> LinearPredictor:
+        # The loss has two corners. They start out smoothed, and sharpen from stage to stage.
+        widths = data.label_deviation / 5.0 ** np.arange(1, 5)
+        losses = [partial(_tube_loss, self.epsilon, width) for width in widths]
+        return _minimize(data, losses, self, Scale.LABEL, intercept=data.label_mean)
+
+
+@dataclass(frozen=True)
+class SupportVectorClassifier:
+    """A row whose margin falls short of 1 on its own side costs ``c`` times the squared shortfall."""
+
+    c: float = 1.0
+    tolerance: float = 1e-3
+    max_passes: int = 20_000
+
+    def fit(self, data: TrainingSet) -> LinearPredictor:
+        return _minimize(data, [_squared_hinge_loss], self, Scale.MARGIN, intercept=0.0)
+
+
+def _tube_loss(epsilon: float, width: float, output: np.ndarray, label: np.ndarray):
+    """max(0, |e| - epsilon) is (|e - epsilon| + |e + epsilon|) / 2 - epsilon; each |.| is smoothed."""
+    distances = np.stack([output - label - epsilon, output - label + epsilon])
+    smooth = np.sqrt(distances**2 + width**2)
+    slopes, bends = distances / smooth, width**2 / (smooth * smooth * smooth)
+    return smooth.mean(axis=0) - epsilon, slopes.mean(axis=0), bends.mean(axis=0)
+
+
+def _squared_hinge_loss(output: np.ndarray, label: np.ndarray):
+    side = 2 * label - 1
+    shortfall = np.maximum(0, 1 - side * output)
+    return shortfall**2, -2 * side * shortfall, 2.0 * (shortfall > 0)
+
+
+def _outputs(block: Block, weights: np.ndarray) -> np.ndarray:
+    return block.dense @ weights[: block.dense.shape[1]] + weights[block.entries].sum(axis=1)
+
+
+class _Objective:
+    """The penalised loss of a training set. Weights run: intercept, numeric entries, slots."""
+
+    def __init__(self, blocks: Blocks, data: TrainingSet):
+        self.blocks = blocks
+        self.size = 1 + data.layout.width
+        self.penalty = np.concatenate([[0.0], np.ones(data.layout.width)])
+
+        # Curvature is summed in full among the numeric entries and the smaller text features. The
+        # slots of larger ones get only their diagonal, which keeps the matrix of bounded size.
+        dense, counts = 1 + data.layout.numeric_count, np.array(data.layout.slot_counts, int)
+        by_size = np.argsort(counts, kind="stable")
+        self.coupled_features = np.zeros(len(counts), bool)
+        self.coupled_features[by_size] = dense + counts[by_size].cumsum() <= _FULL_CURVATURE_WIDTH
+        self.coupled = np.concatenate([np.ones(dense, bool), self.coupled_features.repeat(counts)])
+
+    def along(
+        self, loss: Loss, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The objective, and its gradient as a column, at each length along a direction."""
+        size = self.size
+
+        def measure(block: Block) -> Iterator[Cells]:
+            outputs = _outputs(block, start) + np.outer(lengths, _outputs(block, direction))
+            values, slopes, _ = loss(outputs, block.label)
+            slopes *= block.weight
+            yield np.arange(block.dense.shape[1]), (slopes @ block.dense).T
+            yield sum_by_cell(block.entries.ravel(), slopes.repeat(block.entries.shape[1], axis=1))
+            yield np.array([size]), (values @ block.weight)[None]
+
+        sums = self.blocks.sum_dense(measure, size + 1, len(lengths))
+        penalized = self.penalty[:, None] * (start[:, None] + np.outer(direction, lengths))
+        return sums[size] + (penalized**2).sum(axis=0) / 2, sums[:size] + penalized
+
+    def rescaling(self, loss: Loss, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that divides a vector by the objective's curvature at the given weights."""
+        size, coupled, features = self.size, self.coupled, self.coupled_features
+        width, places = int(coupled.sum()), coupled.cumsum() - 1
+
+        def measure(block: Block) -> Iterator[Cells]:
+            bends = loss(_outputs(block, weights), block.label)[2] * block.weight
+            yield sum_by_cell(block.entries.ravel(), [bends.repeat(block.entries.shape[1])])
+            lower = _lower_gram(block.dense, places[block.entries[:, features]], bends, width)
+            used = np.flatnonzero(lower)
+            yield size + used, lower.ravel()[used, None]
+
+        sums = self.blocks.sum_dense(measure, size + width * width, 1)[:, 0]
+        stiffness = np.maximum(self.penalty, 1e-12)
+        lower = sums[size:].reshape(width, width)
+        curvature = lower + np.tril(lower, -1).T + np.diag(stiffness[coupled])
+
+        def rescale(vector: np.ndarray) -> np.ndarray:
+            result = vector / (sums[:size] + stiffness)
+            result[coupled] = _solve(curvature, vector[coupled])
+            return result
+
+        return rescale
+
+
+def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width: int) -> np.ndarray:
+    """The lower triangle of X'WX for rows with dense leading entries and 1 at ascending ``ones``."""
+    gram, leading = np.zeros((width, width)), dense.shape[1]
+    weighted = np.ascontiguousarray(dense.T) * weight
+    gram[:leading, :leading] = np.tril(weighted @ dense)
+    for feature, entries in enumerate(np.ascontiguousarray(ones.T)):
+        used, sums = sum_by_cell(entries, weighted)
+        gram[used, :leading] = sums
+        pairs = entries[:, None] * width + ones[:, : feature + 1]
+        used, sums = sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
+        gram.flat[used] = sums[:, 0]
+    return gram
+
+
+def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system closely enough for a search direction, by conjugate gradients.
+
+    ``numpy.linalg`` is avoided: its threaded factorisation can deadlock in a process that has
+    forked, as PySpark does to start the JVM.
+    """
+    solution, residual = np.zeros(len(vector)), vector.copy()
+    direction = residual / matrix.diagonal()
+    first_error = error = residual @ direction
+    for _ in range(len(vector)):
+        if error <= 1e-6 * first_error:
+            break
+        image = np.einsum("ij,j->i", matrix, direction)
+        length = error / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        scaled, last_error = residual / matrix.diagonal(), error
+        error = residual @ scaled
+        direction = scaled + error / last_error * direction
+    return solution
+
+
+def _direction(gradient: np.ndarray, history: Sequence[tuple], rescale: Callable) -> np.ndarray:
+    """The L-BFGS search direction, given past moves and the changes of gradient they caused."""
+    if not history:
+        return -rescale(gradient)
+    move, change = history[-1]
+    share = move @ gradient / (move @ change)
+    inner = _direction(gradient - share * change, history[:-1], rescale)
+    return inner - (share + change @ inner / (move @ change)) * move
+
+
+def _descend(
+    objective: _Objective, loss: Loss, weights: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, bool]:
+    """One stage of steps under fixed curvature. Returns the weights and whether they have settled."""
+    rescale, (values, gradients) = concurrently(
+        objective.blocks.spark,
+        lambda: objective.rescaling(loss, weights),
+        lambda: objective.along(loss, weights, weights, np.zeros(1)),
+    )
+    first_value = value = values[0]
+    gradient, history = gradients[:, 0], []
+    for _ in range(_STEPS_PER_STAGE):
+        direction = _direction(gradient, history, rescale)
+        if -(direction @ gradient) <= tolerance / 10 * value:
+            return weights, True
+        values, gradients = objective.along(loss, weights, direction, _STEP_LENGTHS)
+        best = values.argmin()
+        if values[best] >= value:
+            break
+        move, change = _STEP_LENGTHS[best] * direction, gradients[:, best] - gradient
+        if move @ change > 0:
+            history.append((move, change))
+        weights, value, gradient = weights + move, values[best], gradients[:, best]
+    return weights, first_value - value <= tolerance * value
+
+
+def _minimize(
+    data: TrainingSet,
+    losses: Sequence[Loss],
+    learner: SupportVectorRegressor | SupportVectorClassifier,
+    scale: Scale,
+    intercept: float,
+) -> LinearPredictor:
+    """Spend one stage on each loss in turn, and as many as it takes on the last."""
+    cost, first_slot = learner.c, 1 + data.layout.numeric_count
+
+    def prepare(block: Block) -> Block:
+        dense = np.column_stack([np.ones(len(block.label)), block.numeric])
+        entries = block.slots + first_slot
+        return Block(dense=dense, entries=entries, label=block.label, weight=cost * block.weight)
+
+    weights = np.concatenate([[intercept], np.zeros(data.layout.width)])
+    with Blocks(data, prepare) as blocks:
+        objective, last = _Objective(blocks, data), len(losses) - 1
+        for stage in range(max(1, learner.max_passes // (_STEPS_PER_STAGE + 2))):
+            loss = losses[min(stage, last)]
+            weights, settled = _descend(objective, loss, weights, learner.tolerance)
+            if settled and stage >= last:
+                break
+    return LinearPredictor(scale, float(weights[0]), weights[1:])

@@ -65,3 +65,8 @@ def exact_quantiles(
         .groupBy(*by)
         .agg(*named(value_count="sum(n)", mean_value="sum(value * n) / sum(n)", **quantiles))
     )
+
+
+def overall_quantile(rows: DataFrame, value: str, level: float) -> float | None:
+    """One exact quantile of a whole column; ``None`` if it has no values."""
+    return exact_quantiles(rows, [], value, {"quantile": level}).first()["quantile"]

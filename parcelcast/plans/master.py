@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from parcelcast.functions.sqltext import quoted
+from parcelcast.ml.features import model_features
 from parcelcast.operators import lodging, rent_history
 from parcelcast.operators.cleaning import clean_transactions
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.splits import Fractions, Timeline
+from parcelcast.operators.splits import Timeline
 from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
@@ -39,13 +41,11 @@ class MarketContext:
     lodging_names: list[str]
 
     @classmethod
-    def of(
-        cls, rent_contracts: DataFrame, hotel_stats: DataFrame, lodging_lag: int = 0
-    ) -> MarketContext:
-        """The context that two input tables give."""
-        sums = lodging.yearly_sums(hotel_stats)
+    def of(cls, tables: MarketTables, lodging_lag: int = 0) -> MarketContext:
+        """The context that rent contracts and lodging statistics give."""
+        sums = lodging.yearly_sums(tables.hotel_stats)
         lagged = sums.withColumn("time_period", sums.time_period + lodging_lag)
-        return cls.from_totals(rent_history.monthly_totals(rent_contracts), lagged)
+        return cls.from_totals(rent_history.monthly_totals(tables.rent_contracts), lagged)
 
     @classmethod
     def from_totals(cls, rent_totals: DataFrame, lodging_sums: DataFrame) -> MarketContext:
@@ -87,8 +87,7 @@ class MarketContext:
 
 def master_table(tables: MarketTables, lodging_lag: int = 0) -> DataFrame:
     """Cleaned transactions with their calendar, rent and lodging columns."""
-    context = MarketContext.of(tables.rent_contracts, tables.hotel_stats, lodging_lag)
-    return context.enrich(clean_transactions(tables.transactions))
+    return MarketContext.of(tables, lodging_lag).enrich(clean_transactions(tables.transactions))
 
 
 def store_master(tables: MarketTables, output: RunFolder, lodging_lag: int = 0) -> DataFrame:
@@ -96,10 +95,15 @@ def store_master(tables: MarketTables, output: RunFolder, lodging_lag: int = 0)
     return output.write_table(MASTER_TABLE, master_table(tables, lodging_lag))
 
 
-def master_timeline(
-    tables: MarketTables, fractions: Fractions = Fractions(), lodging_lag: int = 0
-) -> Timeline:
-    """The master table in time order and split. Ids stay as stored, since they settle that order."""
-    context = MarketContext.of(tables.rent_contracts, tables.hotel_stats, lodging_lag)
-    cleaned = clean_transactions(tables.transactions, verbatim=["transaction_id"])
-    return Timeline.of(context.enrich(cleaned), fractions)
+def modelling_rows(
+    transactions: DataFrame, context: MarketContext, first_year: int | None = None
+) -> DataFrame:
+    """Master rows whose ids stay as stored, since those settle the order within a day."""
+    return context.enrich(clean_transactions(transactions, verbatim=["transaction_id"]), first_year)
+
+
+def feature_timeline(tables: MarketTables, context: MarketContext | None = None) -> Timeline:
+    """The master rows in time order, with only their id, date, price and model features."""
+    rows = modelling_rows(tables.transactions, context or MarketContext.of(tables))
+    features = map(quoted, model_features(rows.columns))
+    return Timeline.of(rows.select("transaction_id", "instance_date", "actual_worth", *features))

@@ -12,7 +12,7 @@ from parcelcast.ml.model import FittedModel
 from parcelcast.operators.cleaning import clean_transactions
 from parcelcast.operators.price_metrics import error_by_period, with_residuals
 from parcelcast.operators.rent_history import AREA_MONTH, monthly_figures, monthly_totals
-from parcelcast.plans.master import MarketContext
+from parcelcast.plans.master import MarketContext, modelling_rows
 from parcelcast.plans.segments import transaction_facts
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import stored
@@ -66,8 +66,7 @@ def score_prices(
     model = FittedModel.load(output.spark, model_path)
 
     def score(batch: DataFrame) -> DataFrame:
-        cleaned = clean_transactions(batch, verbatim=["transaction_id"])
-        priced = model.predict(context.enrich(cleaned, first_year))
+        priced = model.predict(modelling_rows(batch, context, first_year))
         return priced.selectExpr("transaction_id", "instance_date", "actual_worth y_true", "y_pred")
 
     return append_batches(transactions, score, output, "streamed_prices", trigger)
