@@ -45,9 +45,16 @@ def literal_list(values: Iterable) -> str:
     return ", ".join(map(literal, values))
 
 
+def constant(content: list | dict, data_type: str) -> str:
+    """A constant array or map that is one node in the plan, however long it is."""
+    # Spark would take a "${...}" in SQL text for a variable.
+    text = json.dumps(content).replace("$", r"\u0024")
+    return f"from_json({literal(text)}, '{data_type}')"
+
+
 def double_array(values: Iterable[float]) -> str:
-    """A constant ``array<double>`` that is one node in the plan, however long it is."""
-    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
+    """A constant ``array<double>``."""
+    return constant([float(value) for value in values], "array<double>")
 
 
 def partition_clause(by: Iterable[str]) -> str:

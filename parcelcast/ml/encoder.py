@@ -6,118 +6,23 @@ held as two arrays, ``numeric_values`` and ``slots``, whose size does not grow w
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.functions.parsing import clean_number
-from parcelcast.functions.sqltext import double_array, literal, literal_list, named, quoted
-from parcelcast.ml.features import is_text, model_features, value_counts
+from parcelcast.functions.sqltext import constant, literal, quoted
+from parcelcast.ml.features import is_text, model_features
+from parcelcast.ml.scaling import NumericScale, learn_scales
 from parcelcast.ml.vectors import NO_SLOT, Layout
+from parcelcast.ml.vocabulary import VOCABULARY_SCHEMA, SlotRange, learn_vocabularies
 from parcelcast.operators.columns import as_category
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.ordering import number_rows
-from parcelcast.operators.quantiles import as_fraction, distribution, quantile, value_at
-from parcelcast.operators.reshape import local_table, unpivot
+from parcelcast.operators.splits import Fold, Timeline
 from parcelcast.session import concurrently
 from parcelcast.sources import files
 
-_VOCABULARY_SCHEMA = """
-    slot_number int, feature_name string, level_name string, is_rare boolean, train_rows bigint,
-    level_count bigint"""
-
-
-@dataclass(frozen=True)
-class NumericScale:
-    """How a numeric feature is filled, then clipped, then standardised."""
-
-    feature_name: str
-    filled_count: int
-    fill_value: float
-    clip_low: float
-    clip_high: float
-    center: float
-    spread: float
-
-    def sql(self) -> str:
-        filled = f"coalesce({clean_number(quoted(self.feature_name))}, {literal(self.fill_value)})"
-        clipped = f"least(greatest({filled}, {literal(self.clip_low)}), {literal(self.clip_high)})"
-        return f"({clipped} - {literal(self.center)}) / {literal(self.spread)}"
-
-
-@dataclass(frozen=True)
-class SlotRange:
-    """The vocabulary slots of one text feature. The rare slot, if there is one, is the last."""
-
-    feature_name: str
-    first_slot: int
-    slot_count: int
-    has_rare: bool
-
-
-def learn_scales(
-    train: DataFrame, features: Sequence[str], row_count: int, clip: tuple[float, float]
-) -> list[NumericScale]:
-    """The exact median, clipping quantiles, mean and deviation of each observed numeric feature."""
-    if not features:
-        return []
-    numbers = ", ".join(clean_number(quoted(name)) for name in features)
-    cells = train.selectExpr(f"posexplode(array({numbers})) AS (feature, value)")
-    median = quantile(0.5)
-
-    def filled_value_at(rank: int) -> str:
-        # Filling inserts a run of medians into the sorted values: lower ones keep their rank and
-        # higher ones move up by its length. So one ranking serves before and after filling.
-        moved_from = f"{rank} - ({row_count} - n_total)"
-        higher = f"IF(max({moved_from}) >= 0, {value_at(moved_from)}, NULL)"
-        return f"greatest(least({value_at(rank)}, {median}), {higher})"
-
-    positions = [as_fraction(level) * (row_count - 1) for level in clip]
-    ranks = [nearest(position) for position in positions for nearest in (math.floor, math.ceil)]
-    ranked = named(fill=median, around=f"array({', '.join(map(filled_value_at, ranks))})")
-    found = sorted(distribution(cells, ["feature"], "value").groupBy("feature").agg(*ranked).collect())
-
-    def bounds(end: int) -> list[float]:
-        pairs = (row.around[2 * end : 2 * end + 2] for row in found)
-        return [low + (high - low) * float(positions[end] % 1) for low, high in pairs]
-
-    fills, lows, highs = [row.fill for row in found], bounds(0), bounds(1)
-    fill, low, high = (f"{double_array(values)}[feature]" for values in (fills, lows, highs))
-    clipped = f"least(greatest(coalesce(value, {fill}), {low}), {high})"
-    moments = named(gaps="count_if(value IS NULL)", mean="avg(clipped)", sd="stddev_pop(clipped)")
-    measured = cells.select("*", *named(clipped=clipped)).groupBy("feature").agg(*moments).collect()
-    scales = []
-    for at, gaps, mean, deviation in sorted(measured):
-        center, spread = (lows[at], 1.0) if lows[at] == highs[at] else (mean, deviation or 1.0)
-        scales.append(NumericScale(features[at], gaps, fills[at], lows[at], highs[at], center, spread))
-    return scales
-
-
-def learn_vocabulary(train: DataFrame, features: Sequence[str], min_rows: int = 15) -> DataFrame:
-    """One numbered slot per level with ``min_rows`` rows, and one per feature for all rarer levels."""
-    if not features:
-        return local_table(train.sparkSession, [], _VOCABULARY_SCHEMA)
-    levels = unpivot(train, {name: as_category(name) for name in features}, name="feature_name")
-    slot = named(level_name=f"IF(count < {min_rows}, NULL, value)", is_rare=f"count < {min_rows}")
-    slots = (
-        levels.groupBy("feature_name", "value")
-        .count()
-        .groupBy("feature_name", *slot)
-        .agg(*named(train_rows="sum(count)", level_count="count(1)"))
-    )
-    numbered, _ = number_rows(slots, ["feature_name", "is_rare", "level_name"], "slot_number")
-    return numbered.withColumn("slot_number", numbered.slot_number.cast("int"))
-
-
-def _slot_ranges(vocabulary: DataFrame) -> list[SlotRange]:
-    extent = named(first_slot="min(slot_number)", slot_count="count(1)", has_rare="any(is_rare)")
-    ranges = (SlotRange(*row) for row in vocabulary.groupBy("feature_name").agg(*extent).collect())
-    return sorted(ranges, key=lambda slots: slots.first_slot)
-
 
 class FeatureEncoder(Estimator):
     """Learns scales and a vocabulary. Features without any value in the training rows are ignored.
@@ -137,21 +42,19 @@ class FeatureEncoder(Estimator):
         self.min_level_rows = min_level_rows
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        features = model_features(dataset.columns) if self.features is None else self.features
-        row_count, counts = value_counts(dataset, features)
-        text = [name for name in features if counts[name] and is_text(dataset, name)]
-        numeric = [name for name in features if counts[name] and name not in text]
-
-        def text_part() -> tuple[list[SlotRange], DataFrame]:
-            vocabulary = learn_vocabulary(dataset, text, self.min_level_rows)
-            return _slot_ranges(vocabulary), vocabulary
-
-        scales, (ranges, vocabulary) = concurrently(
-            dataset.sparkSession,
-            lambda: learn_scales(dataset, numeric, row_count, self.clip),
-            text_part,
+        return self.fit_each(dataset, ["true"])[0]
+
+    def fit_each(self, rows: DataFrame, subsets: Sequence[str]) -> list[FeatureEncoderModel]:
+        """One encoder per SQL condition, fitted on the rows that meet it, for the price of one fit."""
+        features = model_features(rows.columns) if self.features is None else self.features
+        text = [name for name in features if is_text(rows, name)]
+        numeric = [name for name in features if name not in text]
+        scales, vocabularies = concurrently(
+            rows.sparkSession,
+            lambda: learn_scales(rows, numeric, subsets, self.clip),
+            lambda: learn_vocabularies(rows, text, subsets, self.min_level_rows),
         )
-        return FeatureEncoderModel(scales, ranges, vocabulary)
+        return [FeatureEncoderModel(own, *words) for own, words in zip(scales, vocabularies)]
 
 
 class FeatureEncoderModel(Model):
@@ -167,7 +70,11 @@ class FeatureEncoderModel(Model):
         self.scales = list(scales)
         self.ranges = list(ranges)
         self.vocabulary = vocabulary
-        self._levels = _Levels(vocabulary)
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The observed features, in the order of the two arrays."""
+        return [part.feature_name for part in (*self.scales, *self.ranges)]
 
     @property
     def layout(self) -> Layout:
@@ -178,18 +85,19 @@ class FeatureEncoderModel(Model):
         """The encoder that fitting on only some features would give, as each is learned alone."""
         scales = [scale for scale in self.scales if scale.feature_name in features]
         ranges = [slots for slots in self.ranges if slots.feature_name in features]
-        restricted = FeatureEncoderModel(scales, ranges, self.vocabulary)
-        restricted._levels = self._levels
-        return restricted
+        return FeatureEncoderModel(scales, ranges, self.vocabulary)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         joined, slots, start = dataset, [], 0
         for index, own in enumerate(self.ranges):
-            level = _Levels.key(literal(own.feature_name), as_category(own.feature_name))
-            levels = self._levels.lookup.renamed("slot_number", f"_slot_{index}")
-            joined = levels.attach(joined, on=[level], key_source=dataset)
+            level = as_category(own.feature_name)
+            if own.levels is None:
+                found = f"_slot_{index}"
+                joined = self._lookup(own, found).attach(joined, on=[level], key_source=dataset)
+            else:
+                found = f"try_element_at({constant(own.levels, 'map<string, int>')}, {level})"
             otherwise = start + own.slot_count - 1 if own.has_rare else NO_SLOT
-            slots.append(f"coalesce(_slot_{index} - {own.first_slot - start}, {otherwise})")
+            slots.append(f"coalesce({found} - {own.first_slot - start}, {otherwise})")
             start += own.slot_count
         numbers = ", ".join(scale.sql() for scale in self.scales)
         return joined.selectExpr(
@@ -198,6 +106,11 @@ class FeatureEncoderModel(Model):
             f"cast(array({', '.join(slots)}) AS array<int>) AS slots",
         )
 
+    def _lookup(self, own: SlotRange, name: str) -> Lookup:
+        levels = self.vocabulary.where(f"feature_name = {literal(own.feature_name)} AND NOT is_rare")
+        table = levels.selectExpr("level_name", f"slot_number AS {name}")
+        return Lookup.of_known_size(table, ["level_name"], own.slot_count, own.text_bytes)
+
     def save(self, path: str) -> None:
         """Write the encoder below ``path``."""
         self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
@@ -215,23 +128,15 @@ class FeatureEncoderModel(Model):
         encoder = cls(
             [NumericScale(**scale) for scale in state["scales"]],
             [SlotRange(**slots) for slots in state["ranges"]],
-            spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
+            spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
         )
         return encoder._resetUid(state["uid"])
 
 
-class _Levels:
-    """The vocabulary under one key for all features, so that their joins share one broadcast."""
-
-    def __init__(self, vocabulary: DataFrame):
-        self._vocabulary = vocabulary
+Encoders = Mapping[Fold, FeatureEncoderModel]
 
-    @staticmethod
-    def key(feature: str, level: str) -> str:
-        return f"concat({feature}, chr(0), {level})"
 
-    @cached_property
-    def lookup(self) -> Lookup:
-        key = named(level_key=self.key("feature_name", "level_name"))
-        frequent = self._vocabulary.where("NOT is_rare").select(*key, "slot_number")
-        return Lookup.of(frequent, ["level_key"])
+def fold_encoders(timeline: Timeline, folds: Sequence[Fold]) -> Encoders:
+    """For each fold, an encoder fitted on its training rows."""
+    subsets = [f"row_position < {fold.train_rows}" for fold in folds]
+    return dict(zip(folds, FeatureEncoder().fit_each(timeline.rows, subsets))) if folds else {}

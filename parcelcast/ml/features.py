@@ -72,16 +72,10 @@ def is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StringType)
 
 
-def value_counts(rows: DataFrame, features: Iterable[str]) -> tuple[int, dict[str, int]]:
-    """The number of rows, and how many of them have a value in each feature."""
-    features = list(features)
-    counts = rows.selectExpr("count(1)", *(f"count({quoted(name)})" for name in features)).first()
-    return counts[0], dict(zip(features, counts[1:]))
-
-
 def describe_features(train: DataFrame) -> DataFrame:
     """Per feature: its kind, family and feature sets, and whether training ever observes it."""
-    _, counts = value_counts(train, model_features(train.columns))
+    features = model_features(train.columns)
+    counts = train.selectExpr(*(f"count({quoted(name)})" for name in features)).first()
     partial_sets = [name for name in FEATURE_SETS if name != FULL_FEATURE_SET]
     rows = [
         (
@@ -92,7 +86,7 @@ def describe_features(train: DataFrame) -> DataFrame:
             count,
             count > 0,
         )
-        for name, count in counts.items()
+        for name, count in zip(features, counts)
     ]
     flags = ", ".join(f"in_{subset} boolean" for subset in partial_sets)
     schema = f"""

@@ -6,13 +6,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import LinearRegression
 
 from parcelcast.ml.predictors import LinearPredictor, Scale
 from parcelcast.ml.training_set import TrainingSet
-from parcelcast.ml.vectors import with_vectors
+from parcelcast.ml.vectors import with_varying_vectors
 from parcelcast.operators.quantiles import overall_quantile
 
 # The one-pass solver factorises a square matrix of this width at most; wider models iterate.
@@ -42,24 +42,14 @@ class Ridge:
     alpha: float = 1.0
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
-        vectors, entries = with_vectors(data.rows, data.layout), slice(None)
-        # Spark ML averages the errors, and divides its penalty by the deviation of the label.
+        # Spark ML averages the errors, and divides its penalty by the deviation of the label: the
+        # population's in the one-pass solver, the sample's in the iterative one.
         penalty = self.alpha * data.label_deviation / data.row_count
-        learner = LinearRegression(standardization=False)
-        if data.layout.width <= _NORMAL_EQUATIONS_WIDTH:
-            # This solver does not penalise constant entries, which would leave it singular.
-            entries = data.layout.varying_entries
-            slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=entries)
-            vectors = slicer.transform(vectors)
-            learner.setParams(solver="normal", featuresCol="varying", regParam=penalty)
-        else:
-            # This solver takes the sample deviation of the label, not the population's.
+        learner = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+        if data.layout.width > _NORMAL_EQUATIONS_WIDTH:
             penalty *= math.sqrt(data.row_count / (data.row_count - 1))
             learner.setParams(solver="l-bfgs", regParam=penalty, maxIter=3000, tol=1e-9)
-        model = learner.fit(vectors)
-        weights = np.zeros(data.layout.width)
-        weights[entries] = model.coefficients.toArray()
-        return LinearPredictor(Scale.LABEL, model.intercept, weights)
+        return _fit(learner, data, Scale.LABEL)
 
 
 @dataclass(frozen=True)
@@ -76,5 +66,12 @@ class Logistic:
             standardization=False,
             maxIter=self.max_passes,
         )
-        model = learner.fit(with_vectors(data.rows, data.layout))
-        return LinearPredictor(Scale.LOG_ODDS, model.intercept, model.coefficients.toArray())
+        return _fit(learner, data, Scale.LOG_ODDS)
+
+
+def _fit(learner: Estimator, data: TrainingSet, scale: Scale) -> LinearPredictor:
+    """Fit on the varying entries. Constant ones would make the problem singular, and weigh 0."""
+    model = learner.fit(with_varying_vectors(data.rows, data.layout))
+    weights = np.zeros(data.layout.width)
+    weights[data.layout.varying_entries] = model.coefficients.toArray()
+    return LinearPredictor(scale, model.intercept, weights)

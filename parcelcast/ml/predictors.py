@@ -1,4 +1,8 @@
-"""What a learner leaves behind: a function from encoded rows to a number, and how to read it."""
+"""What a learner leaves behind: a function from encoded rows to a number, and how to read it.
+
+``output`` is that function as a Spark column. ``outputs`` is the same inside a task, on a matrix
+whose columns are the numeric entries and then the slots; ``used_columns`` are those it depends on.
+"""
 
 from __future__ import annotations
 
@@ -46,6 +50,17 @@ class LinearPredictor:
             ]
         return F.expr(" + ".join(terms))
 
+    def used_columns(self, layout: Layout) -> list[int]:
+        return list(range(layout.column_count)) if len(self.weights) else []
+
+    def outputs(self, rows: np.ndarray, layout: Layout) -> np.ndarray:
+        if not len(self.weights):
+            return np.full(len(rows), self.intercept)
+        numeric, slots = np.hsplit(rows, [layout.numeric_count])
+        # The appended 0 is the weight of index -1, which stands for no slot.
+        by_entry, by_slot = np.split(np.append(self.weights, 0.0), [layout.numeric_count])
+        return self.intercept + numeric @ by_entry + by_slot[slots.astype(int)].sum(axis=1)
+
     def parameters(self) -> pa.Table:
         return pa.table({"weight": pa.array(self.weights, pa.float64())})
 
@@ -92,7 +107,7 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreePredictor:
-    """An intercept plus a sum of trees, whose columns are the numeric entries, then the slots."""
+    """An intercept plus a sum of trees."""
 
     scale: Scale
     intercept: float
@@ -112,6 +127,12 @@ class TreePredictor:
 
         return predict_with_trees("numeric_values", "slots")
 
+    def used_columns(self, layout: Layout) -> list[int]:
+        return np.unique(self.trees.column[self.trees.high > -np.inf]).tolist()
+
+    def outputs(self, rows: np.ndarray, layout: Layout) -> np.ndarray:
+        return self.intercept + self.trees.predict(rows)
+
     def parameters(self) -> pa.Table:
         return pa.table(vars(self.trees))
 

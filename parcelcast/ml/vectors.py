@@ -8,8 +8,6 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from parcelcast.functions.sqltext import literal_list
-
 NO_SLOT = -1
 ACTIVE_SLOTS = f"array_remove(slots, {NO_SLOT})"
 
@@ -25,6 +23,11 @@ class Layout:
     def numeric_count(self) -> int:
         return len(self.numeric_varies)
 
+    @property
+    def column_count(self) -> int:
+        """The number of features, each of which is one element of one of the two arrays."""
+        return self.numeric_count + len(self.slot_counts)
+
     @property
     def width(self) -> int:
         """The length of the whole vector."""
@@ -37,15 +40,21 @@ class Layout:
         return [entry for entry, flag in enumerate(varies) if flag]
 
 
-def with_vectors(encoded: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``numeric_values`` and ``slots`` by one sparse vector, ``features``."""
-    numeric_entries = f"array({literal_list(range(layout.numeric_count))})"
-    slot_entries = f"transform({ACTIVE_SLOTS}, slot -> slot + {layout.numeric_count})"
+def with_varying_vectors(train: DataFrame, layout: Layout) -> DataFrame:
+    """Replace the two arrays of training rows by ``features``, a sparse vector of varying entries."""
+    values = [f"numeric_values[{i}]" for i, varies in enumerate(layout.numeric_varies) if varies]
+    indices, shift = [str(index) for index in range(len(values))], len(values)
+    for feature, slot_count in enumerate(layout.slot_counts):
+        if slot_count > 1:
+            values.append("1D")
+            indices.append(f"slots[{feature}] + {shift}")
+        else:
+            shift -= 1
+    width = len(layout.varying_entries)
     stored_form = f"""
-        struct(0Y AS type, {layout.width} AS size,
-               concat({numeric_entries}, {slot_entries}) AS indices,
-               concat(numeric_values, array_repeat(1D, size({ACTIVE_SLOTS}))) AS values)"""
-    rows = encoded.selectExpr("* EXCEPT (numeric_values, slots)", f"{stored_form} AS features")
+        struct(0Y AS type, {width} AS size,
+               array({", ".join(indices)}) AS indices, array({", ".join(values)}) AS values)"""
+    rows = train.selectExpr("* EXCEPT (numeric_values, slots)", f"{stored_form} AS features")
+    vectors = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
     # No cast leads from a vector's stored form to its type, but Arrow knows only the stored form.
-    schema = StructType([*rows.schema.fields[:-1], StructField("features", VectorUDT())])
-    return rows.mapInArrow(lambda batches: batches, schema)
+    return rows.mapInArrow(lambda batches: batches, StructType([*rows.schema.fields[:-1], vectors]))

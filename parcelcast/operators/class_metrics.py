@@ -74,7 +74,8 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> Da
             wins="IF(y_score IS NULL, 0, (tp + fn) / 2 * (fp + tn))",
         ),
     )
-    return metrics_of_ranges(merge_score_ranges(ties, [*by, SLICE]), by)
+    ranges = merge_score_ranges(ties, [*by, SLICE]) if SLICE in ties.columns else ties
+    return metrics_of_ranges(ranges, by)
 
 
 def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ is the usual shape here: figures per group are joined back to the group's rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, and its measured size.
+    """A table with one row per key, and its size.
 
     Below ``spark.parcelcast.broadcastBytes`` it is broadcast. Above, both sides are shuffled and
     only the hot keys are salted. Null keys match each other, as they do in a ``groupBy``.
@@ -42,9 +42,12 @@ class Lookup:
         size = table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").collect()[0][0]
         return cls(table, tuple(keys), size)
 
-    def renamed(self, old: str, new: str) -> Lookup:
-        """The same lookup with one value column under another name."""
-        return replace(self, table=self.table.withColumnRenamed(old, new))
+    @classmethod
+    def of_known_size(
+        cls, table: DataFrame, keys: Sequence[str], row_count: int, text_bytes: int = 0
+    ) -> Lookup:
+        """A table with at most so many rows and bytes of text, which need not be computed first."""
+        return cls(table, tuple(keys), row_count * _fixed_row_bytes(table) + text_bytes)
 
     def attach(
         self,
@@ -102,9 +105,13 @@ def _hot_keys(rows: DataFrame, keys: dict[str, str]) -> DataFrame:
     return checkpointed(hot.selectExpr("* EXCEPT (count)", f"int(ceil(count / {share})) AS _parts"))
 
 
+def _fixed_row_bytes(table: DataFrame) -> int:
+    return 32 + 16 * len(table.columns)
+
+
 def _row_bytes(table: DataFrame) -> str:
     """SQL for the size of a row in a hash table. Arrays are taken to hold numbers."""
-    parts = [f"{32 + 16 * len(table.columns)}L"]
+    parts = [f"{_fixed_row_bytes(table)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             parts.append(f"coalesce(octet_length({quoted(field.name)}), 0)")

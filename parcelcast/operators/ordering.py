@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -11,23 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.measures import TIE_TOLERANCE
-from parcelcast.functions.sqltext import named, partition_clause, quoted
+from parcelcast.functions.sqltext import constant, named, partition_clause, quoted
 from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import stored
 
 SLICE = "value_slice"
 
+SORT_LIMIT_SETTING = "spark.parcelcast.rowsPerSort"
+_DEFAULT_SORT_LIMIT = 200_000
+
 # A monotonically increasing id has the row's number in this many low bits and its partition above.
 _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, int]:
     """Number rows from 0 in a total order, without gaps. Returns them and their count.
 
     Rows are sorted by range and stored; only the size of each range is collected. The partition a
     row came from is the last range key, so even a huge run of equal rows is shared among tasks.
+    ``widen`` may add or change columns between sorting and storing, which keeps the shuffle narrow.
     """
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
@@ -35,30 +42,33 @@ def number_rows(
         .sortWithinPartitions(*order)
         .selectExpr("monotonically_increasing_id() AS _mark", "* EXCEPT (_origin)")
     )
-    marked = stored(ranged, "numbered")
+    marked = stored(widen(ranged) if widen else ranged, "numbered")
     part = f"int(shiftright(_mark, {_ROW_BITS}))"
     sizes = dict(marked.groupBy(F.expr(part)).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    position = f"from_json('{starts}', 'array<bigint>')[{part}] + _mark % {2**_ROW_BITS}"
+    position = f"{constant(starts, 'array<bigint>')}[{part}] + _mark % {2**_ROW_BITS}"
     return marked.selectExpr(f"{position} AS {quoted(name)}", "* EXCEPT (_mark)"), starts[-1]
 
 
 def tally_in_slices(
     rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, str]
 ) -> DataFrame:
-    """The aggregates ``counts`` per group and distinct value, with the value's ``value_slice``.
+    """The aggregates ``counts`` per group and distinct value, ready to be put in value order.
 
-    Slices are ascending value ranges with about equally many rows, cut at sketched quantiles. Ties
-    collapse into one row, so no group has more than a task's share of rows in a slice. The cuts
-    only balance the work; results never depend on them. A null value has a null slice.
+    If some group has more than ``spark.parcelcast.rowsPerSort`` rows, too many for one task, a
+    ``value_slice`` is added: ascending value ranges with about equally many rows, cut at sketched
+    quantiles. The cuts only balance the work; results never depend on them.
     """
-    slices = 2 * shuffle_width(rows.sparkSession)
+    spark = rows.sparkSession
+    tally = rows.groupBy(*by, value).agg(*named(counts))
+    limit = int(spark.conf.get(SORT_LIMIT_SETTING, str(_DEFAULT_SORT_LIMIT)))
+    if rows.groupBy(*by).agg(*named(_rows="count(1)")).where(f"_rows > {limit}").isEmpty():
+        return tally
+    slices = 2 * shuffle_width(spark)
     levels = [step / slices for step in range(1, slices)]
     cuts = rows.approxQuantile(value, levels, relativeError=0.25 / slices)
-    bucketizer = Bucketizer(
-        splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=value, outputCol=SLICE
-    )
-    return bucketizer.transform(rows.groupBy(*by, value).agg(*named(counts)))
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(tally)
 
 
 def running_counts(
@@ -72,30 +82,32 @@ def running_counts(
     """Counts per group and distinct non-null value, accumulated in value order.
 
     For each name in ``counts`` there is the count at the value, ``<name>_running`` up to and
-    including it, and the group's ``<name>_total``. Every slice of a group is summed on its own,
-    starting from an opening row that carries the total of the slices before it.
+    including it, and the group's ``<name>_total``. Every slice of a large group is summed on its own,
+    starting from an opening row that carries the totals of the slices before it and of all slices.
     """
-    direction = "DESC" if descending else "ASC"
-    tally = tally_in_slices(rows.where(f"{quoted(value)} IS NOT NULL"), by, value, counts)
-
-    slices = f"{partition_clause(by)} ORDER BY {SLICE} {direction} ROWS BETWEEN UNBOUNDED PRECEDING"
-    within_slice = (
-        f"{partition_clause([*by, SLICE])} ORDER BY {quoted(value)} {direction} NULLS FIRST "
-        "ROWS UNBOUNDED PRECEDING"
-    )
-    opening, running = {}, {}
+    direction, present = "DESC" if descending else "ASC", f"{quoted(value)} IS NOT NULL"
+    tally = tally_in_slices(rows.where(present), by, value, counts)
+
+    def up_to(end: str, keys: Sequence[str], order: str) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"OVER ({partition_clause(keys)} ORDER BY {order} {direction} NULLS FIRST {frame})"
+
+    keys, total_source = by, "{}"
+    if SLICE in tally.columns:
+        opening = {}
+        for name in counts:
+            opening[name] = f"sum(sum({name})) {up_to('1 PRECEDING', by, SLICE)}"
+            opening[f"{name}_all"] = f"sum(sum({name})) {up_to('UNBOUNDED FOLLOWING', by, SLICE)}"
+        opening_rows = tally.groupBy(*by, SLICE).agg(*named(opening))
+        tally = tally.unionByName(opening_rows, allowMissingColumns=True)
+        keys, total_source = [*by, SLICE], "{}_all"
+
+    so_far, overall = (up_to(end, keys, quoted(value)) for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+    sums = {}
     for name in counts:
-        opening[name] = f"sum(sum({name})) OVER ({slices} AND 1 PRECEDING)"
-        opening[f"{name}_total"] = f"sum(sum({name})) OVER ({slices} AND UNBOUNDED FOLLOWING)"
-        running[f"{name}_running"] = f"sum({name}) OVER ({within_slice})"
-        running[f"{name}_total"] = f"max({name}_total) OVER ({within_slice})"
-
-    opening_rows = tally.groupBy(*by, SLICE).agg(*named(opening))
-    return (
-        tally.unionByName(opening_rows, allowMissingColumns=True)
-        .select(*by, value, *counts, *named(running))
-        .where(f"{quoted(value)} IS NOT NULL")
-    )
+        sums[f"{name}_running"] = f"sum({name}) {so_far}"
+        sums[f"{name}_total"] = f"sum({total_source.format(name)}) {overall}"
+    return tally.select(*by, value, *counts, *named(sums)).where(present)
 
 
 def top_per_group(

@@ -59,3 +59,22 @@ def numeric_cells(table: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """
     chosen = numeric_columns(table) if columns is None else columns
     return unpivot(table, {column: clean_number(quoted(column)) for column in chosen})
+
+
+def tally_by_subset(rows: DataFrame, values: Sequence[str], subsets: Sequence[str]) -> DataFrame:
+    """How many ``rows`` have each ``value`` of each expression, in each of some overlapping subsets.
+
+    ``feature`` numbers the expressions and ``subset`` the SQL conditions, both from 0. Rows are
+    counted before they are multiplied by the subsets they belong to.
+    """
+    membership = ", ".join(f"int(({condition}) IS TRUE)" for condition in subsets)
+    counts = ", ".join(f"sum(member[{index}])" for index in range(len(subsets)))
+    return (
+        rows.where(" OR ".join(f"({condition})" for condition in subsets))
+        .selectExpr(f"array({', '.join(values)}) AS cells", f"array({membership}) AS member")
+        .selectExpr("member", "posexplode(cells) AS (feature, value)")
+        .groupBy("feature", "value")
+        .agg(*named(counts=f"array({counts})"))
+        .selectExpr("feature", "value", "posexplode(counts) AS (subset, rows)")
+        .where("rows > 0")
+    )

@@ -5,7 +5,7 @@ Rows are numbered once. Every split and fold is then a range of positions, which
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,11 +61,15 @@ class Timeline:
         fractions: Fractions = Fractions(),
         time: str = "instance_date",
         key: str = "transaction_id",
+        widen: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Timeline:
-        """Order rows by time, undated ones last, then by key, then by a hash of their content."""
+        """Order rows by time, undated ones last, then by key, then by a hash of their content.
+
+        ``widen`` may add or change columns of the ordered rows before they are stored.
+        """
         content = F.expr(f"xxhash64({quoted_list(rows.columns)})")
         order = [F.asc_nulls_last(time), F.asc_nulls_last(key), content]
-        numbered, count = number_rows(rows, order, "row_position")
+        numbered, count = number_rows(rows, order, "row_position", widen)
         train = int(count * fractions.train)
         development = int(count * (fractions.train + fractions.validation))
         split = (

@@ -7,16 +7,16 @@ which is complete only afterwards; ``lodging_lag=1`` uses the year before instea
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from parcelcast.functions.sqltext import quoted
 from parcelcast.ml.features import model_features
 from parcelcast.operators import lodging, rent_history
-from parcelcast.operators.cleaning import clean_transactions
+from parcelcast.operators.cleaning import clean_transactions, valid_transactions
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.splits import Timeline
+from parcelcast.operators.splits import Fractions, Timeline
 from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
@@ -24,6 +24,8 @@ from parcelcast.sources.tables import MarketTables
 
 MASTER_TABLE = "master"
 
+Enrichment = Callable[[DataFrame], DataFrame]
+
 
 def transaction_years(transactions: DataFrame, first_year: int | None = None) -> range:
     """The years up to the latest transaction's, from the earliest one's or from ``first_year``."""
@@ -62,27 +64,32 @@ class MarketContext:
         rent, hotels = concurrently(rent_totals.sparkSession, rent_part, lodging_part)
         return cls(*rent, *hotels)
 
-    def enrich(self, transactions: DataFrame, first_year: int | None = None) -> DataFrame:
-        """Add the rent and lodging features to cleaned transactions; no row is added or lost.
+    def features_for(self, transactions: DataFrame, first_year: int | None = None) -> Enrichment:
+        """A function that adds rent and lodging features to these cleaned transactions.
 
-        Lodging figures carry forward from ``first_year``, by default the earliest transaction's. With
-        it given, a row's features do not depend on any other transaction.
+        Features are computed only for the areas and months that occur. Lodging figures carry forward
+        from ``first_year``, by default the earliest transaction's; with it given, a row's features do
+        not depend on any other transaction.
         """
+        months = ["area_id", "transaction_month AS panel_month", "transaction_year"]
+        wanted = checkpointed(transactions.selectExpr(*months).distinct())
+        pair_count, years = concurrently(
+            wanted.sparkSession, wanted.count, lambda: transaction_years(wanted, first_year)
+        )
+        history = rent_history.rent_history(wanted, self.monthly_rent, self.first_rent_month)
+        rent = Lookup.of_known_size(history, ["area_id", "panel_month"], pair_count)
+        annual = lodging.annual_table(self.lodging_sums, self.lodging_names, years)
+        hotels = Lookup.of_known_size(annual, ["transaction_year"], len(years))
+
+        def attach(rows: DataFrame) -> DataFrame:
+            with_rent = rent.attach(rows, on=["area_id", "transaction_month"], key_source=transactions)
+            return hotels.attach(with_rent, key_source=transactions)
+
+        return attach
 
-        def rent_features() -> Lookup:
-            wanted = transactions.selectExpr("area_id", "transaction_month AS panel_month")
-            history = rent_history.rent_history(
-                wanted.distinct(), self.monthly_rent, self.first_rent_month
-            )
-            return Lookup.of(history, ["area_id", "panel_month"])
-
-        def lodging_features() -> Lookup:
-            years = transaction_years(transactions, first_year)
-            annual = lodging.annual_table(self.lodging_sums, self.lodging_names, years)
-            return Lookup.of(annual, ["transaction_year"])
-
-        rent, hotels = concurrently(transactions.sparkSession, rent_features, lodging_features)
-        return hotels.attach(rent.attach(transactions, on=["area_id", "transaction_month"]))
+    def enrich(self, transactions: DataFrame, first_year: int | None = None) -> DataFrame:
+        """Cleaned transactions with their rent and lodging features; no row is added or lost."""
+        return self.features_for(transactions, first_year)(transactions)
 
 
 def master_table(tables: MarketTables, lodging_lag: int = 0) -> DataFrame:
@@ -95,15 +102,21 @@ def store_master(tables: MarketTables, output: RunFolder, lodging_lag: int = 0)
     return output.write_table(MASTER_TABLE, master_table(tables, lodging_lag))
 
 
-def modelling_rows(
-    transactions: DataFrame, context: MarketContext, first_year: int | None = None
-) -> DataFrame:
-    """Master rows whose ids stay as stored, since those settle the order within a day."""
-    return context.enrich(clean_transactions(transactions, verbatim=["transaction_id"]), first_year)
+def master_timeline(
+    transactions: DataFrame, context: MarketContext, fractions: Fractions = Fractions()
+) -> Timeline:
+    """The master table in time order. Ids stay as stored, as they settle the order within a day."""
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return clean_transactions(rows, verbatim=["transaction_id"])
+
+    attach = context.features_for(clean(transactions))
+    valid = valid_transactions(transactions)
+    return Timeline.of(valid, fractions, widen=lambda ordered: attach(clean(ordered)))
 
 
 def feature_timeline(tables: MarketTables, context: MarketContext | None = None) -> Timeline:
-    """The master rows in time order, with only their id, date, price and model features."""
-    rows = modelling_rows(tables.transactions, context or MarketContext.of(tables))
-    features = map(quoted, model_features(rows.columns))
-    return Timeline.of(rows.select("transaction_id", "instance_date", "actual_worth", *features))
+    """The master table in time order, without the source columns that no model uses."""
+    needed = ["transaction_id", "instance_date", "actual_worth", "area_id"]
+    narrow = tables.transactions.select(*needed, *model_features(tables.transactions.columns))
+    return master_timeline(narrow, context or MarketContext.of(tables))

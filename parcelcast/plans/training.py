@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from parcelcast.functions.sqltext import literal, named
 from parcelcast.ml import catalog
+from parcelcast.ml.encoder import Encoders, fold_encoders
 from parcelcast.ml.importance import permutation_importance
 from parcelcast.ml.model import FittedModel, Learner, Trainer, load_models, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Target, Task
@@ -21,8 +22,8 @@ from parcelcast.operators.binning import histogram
 from parcelcast.operators.reshape import union_tagged
 from parcelcast.operators.splits import Timeline
 from parcelcast.plans import markdown
-from parcelcast.plans.master import MASTER_TABLE, MarketContext, modelling_rows
-from parcelcast.session import concurrently
+from parcelcast.plans.master import MASTER_TABLE, MarketContext, master_timeline
+from parcelcast.session import concurrently, map_concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
 from parcelcast.sources.tables import MarketTables
@@ -98,7 +99,7 @@ def make_target(task: Task, timeline: Timeline, label_quantile: float) -> Target
 def prepare_run(tables: MarketTables, run: RunFolder, settings: TrainingSettings) -> Timeline:
     """Write the split master table, the split summary and the backtest fold plan."""
     context = MarketContext.of(tables, settings.lodging_lag)
-    timeline = Timeline.of(modelling_rows(tables.transactions, context), settings.fractions)
+    timeline = master_timeline(tables.transactions, context, settings.fractions)
     folds = splits.backtest_folds(timeline.row_count, settings.backtest_folds)
     spans = splits.describe_splits(timeline, None).select(
         "split_name", "row_count", "first_date", "last_date"
@@ -113,14 +114,20 @@ def prepare_run(tables: MarketTables, run: RunFolder, settings: TrainingSettings
     return timeline
 
 
+def run_encoders(timeline: Timeline, settings: TrainingSettings) -> Encoders:
+    """The encoder of every window that a run trains on. They serve both tasks."""
+    tuning = splits.tuning_folds(timeline.development_rows, settings.tuning_folds)
+    return fold_encoders(timeline, [timeline.validation_fold, timeline.test_fold, *tuning])
+
+
 def tune(
-    timeline: Timeline, target: Target, run: RunFolder, settings: TrainingSettings
+    timeline: Timeline, encoders: Encoders, target: Target, run: RunFolder, settings: TrainingSettings
 ) -> tuple[DataFrame, dict[str, Learner]]:
     """Search the tuned models' settings and write the results. Returns candidates and winners."""
     task, budget = target.task, settings.budget
-    scored = random_search(
-        timeline, target, settings.tuned_names, budget, settings.tuning_folds, settings.seed
-    )
+    tuning = splits.tuning_folds(timeline.development_rows, settings.tuning_folds)
+    folds = {fold: encoders[fold] for fold in tuning}
+    scored = random_search(timeline, target, settings.tuned_names, budget, folds, settings.seed)
     candidates = run.write_table(f"{task}_tuning_candidates", scored)
     winners = search_winners(candidates, task, budget.candidates)
     chosen = best_settings(run.write_table(f"{task}_tuning_results", winners))
@@ -130,14 +137,28 @@ def tune(
     }
 
 
-def train(timeline: Timeline, task: Task, run: RunFolder, settings: TrainingSettings) -> DataFrame:
-    """Train one task in a prepared run folder. Returns each model's validation and test metrics.
+def train(
+    timeline: Timeline, tasks: Sequence[Task], run: RunFolder, settings: TrainingSettings
+) -> list[DataFrame]:
+    """Train tasks in a prepared run folder. Returns each one's validation and test metrics by model.
 
     The winner is picked by its test score, which therefore flatters it a little.
     """
+    encoders = run_encoders(timeline, settings)
+    return map_concurrently(
+        run.spark, lambda task: _train_task(timeline, encoders, task, run, settings), tasks
+    )
+
+
+def _train_task(
+    timeline: Timeline, encoders: Encoders, task: Task, run: RunFolder, settings: TrainingSettings
+) -> DataFrame:
     target = make_target(task, timeline, settings.label_quantile)
     defaults = settings.learners(task, settings.model_names(task))
 
+    def trainer_for(fold: splits.Fold) -> Trainer:
+        return Trainer(timeline.training_rows(fold), target, encoders[fold])
+
     def score(models: Mapping[str, FittedModel], fold: splits.Fold, split: str):
         predictions = checkpointed(predict_all(models, timeline.test_rows(fold)))
         metrics = task.metrics(predictions, ["model_name"])
@@ -145,16 +166,16 @@ def train(timeline: Timeline, task: Task, run: RunFolder, settings: TrainingSett
         return predictions, run.write_table(f"{task}_{split}_metrics", ranked)
 
     def validate() -> DataFrame:
-        trainer = Trainer(timeline.training_rows(timeline.validation_fold), target)
+        trainer = trainer_for(timeline.validation_fold)
         return score(trainer.fit_all(defaults), timeline.validation_fold, "validation")[1]
 
     def fit_untuned() -> tuple[Trainer, dict[str, FittedModel]]:
-        trainer = Trainer(timeline.training_rows(timeline.test_fold), target)
+        trainer = trainer_for(timeline.test_fold)
         untuned = {name: defaults[name] for name in defaults if name not in settings.tuned_names}
         return trainer, trainer.fit_all(untuned)
 
     validation, (trainer, models), (_, tuned) = concurrently(
-        run.spark, validate, fit_untuned, lambda: tune(timeline, target, run, settings)
+        run.spark, validate, fit_untuned, lambda: tune(timeline, encoders, target, run, settings)
     )
     models |= trainer.fit_all(tuned)
     (predictions, test), _ = concurrently(
