@@ -14,12 +14,20 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark replaces "${...}" in SQL text by a setting, even inside quotes.
+_STRING_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
-def quoted(name: str) -> str:
-    """The identifier for a column name that may hold dots, spaces or backticks."""
+
+def backticked(name: str) -> str:
+    """A column name that may hold dots or backticks, for methods that take names, not SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted(name: str) -> str:
+    """The SQL identifier for any column name, including one that came from the data."""
+    return f"IDENTIFIER({literal(backticked(name))})" if "${" in name else backticked(name)
+
+
 def quoted_list(names: Iterable[str]) -> str:
     """Comma-separated identifiers."""
     return ", ".join(map(quoted, names))
@@ -30,7 +38,7 @@ def literal(value: str | int | float | datetime.date | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_STRING_ESCAPES)}'"
     if isinstance(value, float):
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, datetime.datetime):
@@ -47,9 +55,7 @@ def literal_list(values: Iterable) -> str:
 
 def constant(content: list | dict, data_type: str) -> str:
     """A constant array or map that is one node in the plan, however long it is."""
-    # Spark would take a "${...}" in SQL text for a variable.
-    text = json.dumps(content).replace("$", r"\u0024")
-    return f"from_json({literal(text)}, '{data_type}')"
+    return f"from_json({literal(json.dumps(content))}, '{data_type}')"
 
 
 def double_array(values: Iterable[float]) -> str:

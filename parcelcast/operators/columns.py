@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from parcelcast.functions.measures import percent
 from parcelcast.functions.parsing import clean_number
-from parcelcast.functions.sqltext import literal, literal_list, named, quoted
+from parcelcast.functions.sqltext import backticked, literal, literal_list, named, quoted
 from parcelcast.operators.ordering import top_per_group
 from parcelcast.operators.reshape import numeric_columns, union_all, union_tagged, unpivot
 
@@ -71,7 +71,7 @@ def overview(table: DataFrame, date_columns: Sequence[str], as_of: datetime.date
         date_columns=str(len(date_columns)),
         future_dated_cells=over_all_rows(future),
     )
-    return table.groupBy(*map(quoted, kinds)).agg(*named(_copies="count(1)")).agg(*figures)
+    return table.groupBy(*map(backticked, kinds)).agg(*named(_copies="count(1)")).agg(*figures)
 
 
 def column_profile(table: DataFrame, examples: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from parcelcast.functions.parsing import clean_number
-from parcelcast.functions.sqltext import literal, named, quoted
+from parcelcast.functions.sqltext import backticked, literal, named, quoted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,8 +47,8 @@ def unpivot(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and named expression, nulls included."""
-    ids = [quoted(column) for column in keep]
-    values = [quoted(column) for column in expressions]
+    ids = [backticked(column) for column in keep]
+    values = [backticked(column) for column in expressions]
     return table.select(*ids, *named(expressions)).unpivot(ids, values, name, value)
 
 

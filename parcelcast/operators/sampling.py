@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.measures import hashed_uniform
-from parcelcast.functions.sqltext import named, partition_clause, quoted
+from parcelcast.functions.sqltext import backticked, named, partition_clause, quoted_list
 
 
 def seeded_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
@@ -16,8 +16,8 @@ def seeded_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
     k waiting copies the next one comes k times sooner. No row thus needs more than ``size`` draws,
     however often it is repeated.
     """
-    columns = [quoted(name) for name in rows.columns]
-    gap = f"-ln({hashed_uniform(f'{seed}L', '_draw', *columns)}) / (_copies - _draw)"
+    columns = [backticked(name) for name in rows.columns]
+    gap = f"-ln({hashed_uniform(f'{seed}L', '_draw', quoted_list(rows.columns))}) / (_copies - _draw)"
     return (
         rows.groupBy(*columns)
         .agg(*named(_copies="count(1)"))

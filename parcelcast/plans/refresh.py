@@ -119,7 +119,7 @@ class MasterStore:
             "last_change": F.expr(f"IF({restated}, 'restated', last_change)"),
         }
         old = late_areas.attach(self.master.read()).withColumns(stamp)
-        rows = old.select(*map(quoted, arrivals.columns)).unionByName(arrivals)
+        rows = old.selectExpr(*map(quoted, arrivals.columns)).unionByName(arrivals)
 
         is_changed = f"last_load_id = {literal(load_id)}"
         is_old = f"NOT ({is_changed} AND last_change = 'inserted')"

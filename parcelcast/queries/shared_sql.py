@@ -11,7 +11,7 @@ def text(column: str) -> str:
 
 def number(column: str) -> str:
     """The column as a double, with NaN as null."""
-    return f"nullif({column}::DOUBLE, 'NaN'::DOUBLE)"
+    return f"CASE WHEN NOT isnan({column}) THEN {column}::DOUBLE END"
 
 
 def time(column: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelcast.functions.sqltext import quoted
+from parcelcast.functions.sqltext import backticked
 from parcelcast.sources import files
 
 
@@ -59,7 +59,7 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         declared = files.read_text(self.spark, f"{self.path}/_schema.json")
         schema = StructType.fromJson(json.loads(declared))
-        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(backticked, schema.names))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that some rows belong to."""

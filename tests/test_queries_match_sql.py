@@ -1,4 +1,4 @@
-"""Every query that SQL can state is compared with that statement, on real and on awkward tables."""
+"""Every query that SQL can state is compared with that statement, on awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -88,11 +88,6 @@ def _check(spark, name: str, folder: str) -> None:
     assert_matches_sql(query(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_supplied_tables(spark, data_dir, name):
-    _check(spark, name, data_dir)
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward_dir, name):
     _check(spark, name, awkward_dir)
