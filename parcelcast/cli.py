@@ -23,7 +23,8 @@ from parcelcast.plans.robustness import run_robustness
 from parcelcast.plans.study import Study
 from parcelcast.plans.training import TrainedTask, TrainingSettings, prepare_run, stored_timeline, train
 from parcelcast.session import build_session
-from parcelcast.sources.csv_files import read_records, scan_folder
+from parcelcast.sources.csv_files import read_records
+from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.manifest import read_manifest
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.schemas import INPUT_SCHEMAS, TableSchema
@@ -86,7 +87,7 @@ def _schemas(args: Arguments) -> list[TableSchema]:
 def _tables(spark: SparkSession, args: Arguments) -> MarketTables:
     if not args.csv:
         return read_market(spark, args.input)
-    scanned = scan_folder(spark, args.input)
+    scanned = DeliveryFolder(spark, args.input).scan
     parsed = (read_records(scanned, schema).drop("file_path") for schema in _schemas(args))
     return MarketTables(*(stored(table, "parsed") for table in parsed))
 
@@ -115,23 +116,24 @@ def _show(*tables: DataFrame) -> None:
 
 def _validate(spark: SparkSession, args: Arguments, output: RunFolder) -> int:
     """Check delivered files against a manifest; fail if any entry is an error."""
-    report = ingest.validate(scan_folder(spark, args.input), read_manifest(spark, args.manifest), output)
+    delivered, manifest = DeliveryFolder(spark, args.input), read_manifest(spark, args.manifest)
+    report = ingest.validate(delivered, manifest, output)
     _show(report.where("strict_status != 'ok'").orderBy("status", "entry_id"))
     return 0 if report.where(is_error(args.strict_hash)).isEmpty() else 1
 
 
 def _load(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Load all delivered CSV files into three typed tables, without validating them."""
-    scanned = scan_folder(spark, args.input)
+    delivered = DeliveryFolder(spark, args.input)
     for schema in _schemas(args):
-        ingest.load_table(scanned, schema, output)
+        ingest.load_table(delivered, schema, output)
 
 
 def _ingest(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Validate deliveries, load those that pass, and build the master table from them."""
-    scanned, manifest = scan_folder(spark, args.input), read_manifest(spark, args.manifest)
+    delivered, manifest = DeliveryFolder(spark, args.input), read_manifest(spark, args.manifest)
     tables = ingest.load_accepted(
-        scanned, manifest, output, strict_hash=args.strict_hash, schemas=_schemas(args)
+        delivered, manifest, output, strict_hash=args.strict_hash, schemas=_schemas(args)
     )
     store_master(tables, output, args.lodging_lag)
 
@@ -197,7 +199,7 @@ def _robustness(spark: SparkSession, args: Arguments, output: RunFolder) -> None
 def _study(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Run everything from delivered files, or resume such a run."""
     study = Study(
-        data_folder=args.input,
+        delivered=DeliveryFolder(spark, args.input),
         manifest=read_manifest(spark, args.manifest),
         output=output,
         as_of=args.as_of,

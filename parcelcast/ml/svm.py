@@ -22,8 +22,7 @@ from parcelcast.session import concurrently
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
-_STEPS_PER_STAGE = 4
-_FULL_CURVATURE_WIDTH = 1000
+_FULL_CURVATURE_WIDTH = 1500
 
 
 @dataclass(frozen=True)
@@ -87,6 +86,8 @@ class _Objective:
         self.coupled_features = np.zeros(len(counts), bool)
         self.coupled_features[by_size] = dense + counts[by_size].cumsum() <= _FULL_CURVATURE_WIDTH
         self.coupled = np.concatenate([np.ones(dense, bool), self.coupled_features.repeat(counts)])
+        # What the curvature leaves out, L-BFGS has to learn from a longer run of steps.
+        self.steps_per_stage = 4 if self.coupled.all() else 20
 
     def along(
         self, loss: Loss, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray
@@ -188,9 +189,10 @@ def _descend(
     )
     first_value = value = values[0]
     gradient, history = gradients[:, 0], []
-    for _ in range(_STEPS_PER_STAGE):
+    for _ in range(objective.steps_per_stage):
         direction = _direction(gradient, history, rescale)
-        if -(direction @ gradient) <= tolerance / 10 * value:
+        # Only under the full curvature does the slope tell how much is left to gain.
+        if objective.coupled.all() and -(direction @ gradient) <= tolerance / 10 * value:
             return weights, True
         values, gradients = objective.along(loss, weights, direction, _STEP_LENGTHS)
         best = values.argmin()
@@ -221,7 +223,7 @@ def _minimize(
     weights = np.concatenate([[intercept], np.zeros(data.layout.width)])
     with Blocks(data, prepare) as blocks:
         objective, last = _Objective(blocks, data), len(losses) - 1
-        for stage in range(max(1, learner.max_passes // (_STEPS_PER_STAGE + 2))):
+        for stage in range(max(1, learner.max_passes // (objective.steps_per_stage + 2))):
             loss = losses[min(stage, last)]
             weights, settled = _descend(objective, loss, weights, learner.tolerance)
             if settled and stage >= last:

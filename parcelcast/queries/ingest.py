@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelcast.plans import ingest
 from parcelcast.plans.master import store_master
 from parcelcast.queries.master import headline_columns
-from parcelcast.sources.archive import unpack_files
-from parcelcast.sources.csv_files import describe_files, infer_schemas, scan_folder
+from parcelcast.sources.csv_files import describe_files, infer_schemas
+from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.schemas import HOTEL_STATS, RENT_CONTRACTS, TRANSACTIONS, TableSchema
 from parcelcast.sources.tables import read_table
@@ -25,16 +25,16 @@ def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, schema: TableSchema, columns: str) -> DataFrame:
     archive = _archive(spark, data_dir)
-    folder = unpack_files(archive.where(archive.file_name == schema.file_name))
+    delivered = DeliveryFolder.unpack(archive.where(archive.file_name == schema.file_name))
     output = RunFolder.scratch(spark, "load")
-    return ingest.load_table(scan_folder(spark, folder), schema, output).select(*columns.split())
+    return ingest.load_table(delivered, schema, output).select(*columns.split())
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every manifest entry against the delivered file: presence, hash, shape and columns."""
-    scanned = scan_folder(spark, unpack_files(_archive(spark, data_dir)))
+    delivered = DeliveryFolder.unpack(_archive(spark, data_dir))
     manifest = read_table(spark, data_dir, "manifest_entries")
-    return ingest.validate(scanned, manifest, RunFolder.scratch(spark, "validation"))
+    return ingest.validate(delivered, manifest, RunFolder.scratch(spark, "validation"))
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def master_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master table from those deliveries that pass validation."""
     archive, output = _archive(spark, data_dir), RunFolder.scratch(spark, "ingest")
     tables = ingest.load_accepted(
-        scan_folder(spark, unpack_files(archive)),
+        DeliveryFolder.unpack(archive),
         read_table(spark, data_dir, "manifest_entries"),
         output,
         deliveries=archive,

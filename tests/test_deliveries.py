@@ -16,8 +16,8 @@ from pyspark.errors import PythonException
 
 from parcelcast.plans import ingest as ingest_plan
 from parcelcast.queries import ingest, master_sql
-from parcelcast.sources.archive import unpack_files
-from parcelcast.sources.csv_files import read_records, scan_folder
+from parcelcast.sources.csv_files import read_records
+from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.schemas import HOTEL_STATS, INPUT_SCHEMAS, RENT_CONTRACTS, TRANSACTIONS, Kind
 from parcelcast.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, write_like
@@ -116,7 +116,7 @@ def deliveries(data_dir, tmp_path_factory):
     ]
     styled = [as_csv(rows), "﻿" + as_csv(rows, quoting=csv.QUOTE_ALL, lineterminator="\n")]
     for number, body in enumerate([*ODD_BODIES, *styled], 1000):
-        for name in ("transactions.csv", "COPY 100%.CSV"):
+        for name in ("transactions.csv", "COPY 100%.CSV", "_hidden.csv"):
             place = {"file_path": f"d={number}/{name}", "delivery_id": number}
             files.append({**place, "file_name": name, "body": body})
             claims = {"expected_rows": 1, "expected_columns": 2, "required_columns": ["actual_worth", None]}
@@ -157,9 +157,9 @@ def test_loading(spark, deliveries, schema, query):
     assert_same_rows(loaded, [tuple(row[name] for name in loaded.columns) for row in rows])
 
 
-def test_every_declared_column_is_read(spark, deliveries, either_plan):
+def test_every_declared_column_is_read(spark, deliveries):
     folder, files, _ = deliveries
-    scanned = scan_folder(spark, unpack_files(read_table(spark, folder, "raw_files")))
+    scanned = DeliveryFolder.unpack(read_table(spark, folder, "raw_files")).scan
     loaded = read_records(scanned, TRANSACTIONS)
     assert len(loaded.columns) == 1 + 47
     rows = typed_rows(files, TRANSACTIONS)
@@ -207,7 +207,7 @@ def test_loading_again_replaces_the_table(spark, folder, tmp_path):
     (tmp_path / "in").mkdir()
     for price in (5, 6):
         (tmp_path / "in" / "transactions.csv").write_text(f"{HEADER}\na,2020-01-01,{price}\n")
-        ingest_plan.load_table(scan_folder(spark, str(tmp_path / "in")), TRANSACTIONS, folder)
+        ingest_plan.load_table(DeliveryFolder(spark, str(tmp_path / "in")), TRANSACTIONS, folder)
     table = folder.read_table(TRANSACTIONS.name)
     assert [row.actual_worth for row in table.collect()] == [6.0]
     assert len(table.columns) == 1 + 47 + 6
@@ -216,4 +216,4 @@ def test_loading_again_replaces_the_table(spark, folder, tmp_path):
 def test_archived_paths_cannot_leave_their_folder(spark):
     archive = spark.sql("SELECT '../outside.csv' AS file_path, 'x' AS body")
     with pytest.raises(PythonException, match="leaves the delivery folder"):
-        unpack_files(archive)
+        DeliveryFolder.unpack(archive)
