@@ -12,8 +12,8 @@ from dataclasses import asdict
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.functions.sqltext import constant, literal, quoted
-from parcelcast.ml.features import is_text, model_features
+from parcelcast.functions.sqltext import constant, literal, named, quoted
+from parcelcast.ml.features import feature_family, is_text, model_features
 from parcelcast.ml.scaling import NumericScale, learn_scales
 from parcelcast.ml.vectors import NO_SLOT, Layout
 from parcelcast.ml.vocabulary import VOCABULARY_SCHEMA, SlotRange, learn_vocabularies
@@ -88,7 +88,10 @@ class FeatureEncoderModel(Model):
         return FeatureEncoderModel(scales, ranges, self.vocabulary)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        joined, slots, start = dataset, [], 0
+        # Lodging columns are named by the data, so other data may lack some. Their values are missing.
+        absent = set(self.feature_names) - set(dataset.columns)
+        gaps = {name: "double(NULL)" for name in absent if feature_family(name) == "hotel"}
+        joined, slots, start = dataset.select("*", *named(gaps)), [], 0
         for index, own in enumerate(self.ranges):
             level = as_category(own.feature_name)
             if own.levels is None:

@@ -85,7 +85,7 @@ def test_dummy_metrics_are_exact(output):
     assert classifier.roc_auc == 0.5
 
 
-@pytest.mark.parametrize("task, metric", zip(TASKS, ("rmse", "roc_auc")))
+@pytest.mark.parametrize("task, metric", [("regression", "rmse"), ("classification", "roc_auc")])
 def test_reloaded_models_reproduce_and_only_the_winner_has_an_interval(output, task, metric):
     result = table(output / "evaluation", f"{task}_evaluation")
     assert result.reproduced.all()
