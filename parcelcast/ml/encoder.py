@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.functions.sqltext import constant, literal, named, quoted
 from parcelcast.ml.features import feature_family, is_text, model_features
-from parcelcast.ml.scaling import NumericScale, learn_scales
+from parcelcast.ml.scaling import NumericScale, learn_scales, scaled_values
 from parcelcast.ml.vectors import NO_SLOT, Layout
 from parcelcast.ml.vocabulary import VOCABULARY_SCHEMA, SlotRange, learn_vocabularies
 from parcelcast.operators.columns import as_category
@@ -102,10 +102,9 @@ class FeatureEncoderModel(Model):
             otherwise = start + own.slot_count - 1 if own.has_rare else NO_SLOT
             slots.append(f"coalesce({found} - {own.first_slot - start}, {otherwise})")
             start += own.slot_count
-        numbers = ", ".join(scale.sql() for scale in self.scales)
         return joined.selectExpr(
             *map(quoted, dataset.columns),
-            f"cast(array({numbers}) AS array<double>) AS numeric_values",
+            f"{scaled_values(self.scales)} AS numeric_values",
             f"cast(array({', '.join(slots)}) AS array<int>) AS slots",
         )
 

@@ -40,7 +40,7 @@ class RandomForest:
             entry_share=data.layout.width**-0.5 if self.entry_share == "sqrt" else self.entry_share,
         )
         bins, groups = Bins.learn(data, self.max_bins), []
-        with Blocks(data, bins.encode) as blocks:
+        with Blocks(data, bins.encode, min(self.trees, _TREES_PER_PASS)) as blocks:
             for first in range(0, self.trees, _TREES_PER_PASS):
                 numbers = range(first, min(first + _TREES_PER_PASS, self.trees))
                 targets = partial(_resampled_labels, data.label_mean, numbers, self.seed)

@@ -57,6 +57,7 @@ class Logistic:
     """Minimises half the sum of squared weights plus ``c`` times the weighted sum of log losses."""
 
     c: float = 1.0
+    tolerance: float = 1e-6
     max_passes: int = 3000
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
@@ -64,6 +65,7 @@ class Logistic:
             weightCol="weight",
             regParam=1 / (self.c * data.row_count),
             standardization=False,
+            tol=self.tolerance,
             maxIter=self.max_passes,
         )
         return _fit(learner, data, Scale.LOG_ODDS)
@@ -71,7 +73,7 @@ class Logistic:
 
 def _fit(learner: Estimator, data: TrainingSet, scale: Scale) -> LinearPredictor:
     """Fit on the varying entries. Constant ones would make the problem singular, and weigh 0."""
-    model = learner.fit(with_varying_vectors(data.rows, data.layout))
+    model = learner.fit(with_varying_vectors(data.rows.coalesce(data.task_count()), data.layout))
     weights = np.zeros(data.layout.width)
     weights[data.layout.varying_entries] = model.coefficients.toArray()
     return LinearPredictor(scale, model.intercept, weights)

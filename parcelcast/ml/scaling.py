@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.parsing import clean_number
-from parcelcast.functions.sqltext import constant, literal, named, quoted
+from parcelcast.functions.sqltext import constant, double_array, named, quoted
 from parcelcast.operators.ordering import running_counts
 from parcelcast.operators.quantiles import as_fraction, interpolate, quantile, value_at
 from parcelcast.operators.reshape import tally_by_subset
@@ -29,10 +29,20 @@ class NumericScale:
     center: float
     spread: float
 
-    def sql(self) -> str:
-        filled = f"coalesce({clean_number(quoted(self.feature_name))}, {literal(self.fill_value)})"
-        clipped = f"least(greatest({filled}, {literal(self.clip_low)}), {literal(self.clip_high)})"
-        return f"({clipped} - {literal(self.center)}) / {literal(self.spread)}"
+
+def scaled_values(scales: Sequence[NumericScale]) -> str:
+    """SQL for the array of all scaled features.
+
+    It is a loop over constant arrays. Written out per feature, the generated method would be too
+    large for the JVM to compile, and several times slower.
+    """
+    fill, low, high, center, spread = (
+        f"{double_array(getattr(scale, field) for scale in scales)}[i]"
+        for field in ("fill_value", "clip_low", "clip_high", "center", "spread")
+    )
+    raw = ", ".join(f"double({quoted(scale.feature_name)})" for scale in scales)
+    scaled = f"(least(greatest(IF(x IS NULL OR isnan(x), {fill}, x), {low}), {high}) - {center}) / {spread}"
+    return f"transform(cast(array({raw}) AS array<double>), (x, i) -> {scaled})"
 
 
 def _filled_quantile(level: float) -> str:

@@ -122,11 +122,11 @@ class _Objective:
         sums = self.blocks.sum_dense(measure, size + width * width, 1)[:, 0]
         stiffness = np.maximum(self.penalty, 1e-12)
         lower = sums[size:].reshape(width, width)
-        curvature = lower + np.tril(lower, -1).T + np.diag(stiffness[coupled])
+        factor = np.linalg.cholesky(lower + np.diag(stiffness[coupled] + 1e-10 * lower.diagonal()))
 
         def rescale(vector: np.ndarray) -> np.ndarray:
             result = vector / (sums[:size] + stiffness)
-            result[coupled] = _solve(curvature, vector[coupled])
+            result[coupled] = _solve(factor, vector[coupled])
             return result
 
         return rescale
@@ -146,25 +146,18 @@ def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width:
     return gram
 
 
-def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system closely enough for a search direction, by conjugate gradients.
+def _solve(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a system, given its Cholesky factor, by substituting forwards and then backwards.
 
-    ``numpy.linalg`` is avoided: its threaded factorisation can deadlock in a process that has
-    forked, as PySpark does to start the JVM.
+    ``numpy.linalg.solve`` and ``inv`` are avoided: OpenBLAS's threaded LU can deadlock in a process
+    that has forked, as PySpark does to start the JVM.
     """
-    solution, residual = np.zeros(len(vector)), vector.copy()
-    direction = residual / matrix.diagonal()
-    first_error = error = residual @ direction
-    for _ in range(len(vector)):
-        if error <= 1e-6 * first_error:
-            break
-        image = np.einsum("ij,j->i", matrix, direction)
-        length = error / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        scaled, last_error = residual / matrix.diagonal(), error
-        error = residual @ scaled
-        direction = scaled + error / last_error * direction
+    solution = vector.copy()
+    for i, row in enumerate(factor):
+        solution[i] = (solution[i] - row[:i] @ solution[:i]) / row[i]
+    for i in reversed(range(len(factor))):
+        solution[i] /= factor[i, i]
+        solution[:i] -= solution[i] * factor[i, :i]
     return solution
 
 

@@ -24,7 +24,7 @@ Block = SimpleNamespace
 # Sparse sums: ascending distinct cell numbers, and one row of sums for each.
 Cells = tuple[np.ndarray, np.ndarray]
 
-_LEAST_ROWS_PER_TASK = 16_000
+_LEAST_ROWS_PER_TASK = 40_000
 _BATCHES_PER_BLOCK = 4
 _CELLS_PER_SHARD = 200_000
 _CELLS_IN_MEMORY = 4_000_000
@@ -54,11 +54,11 @@ class TrainingSet:
             deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
         )
         summary = rows.selectExpr("*", "spark_partition_id() AS part").agg(*measures).first()
-        # A pass over a small set is all task overhead, so such a set gets fewer tasks.
-        tasks = min(summary.partitions, summary.row_count // _LEAST_ROWS_PER_TASK + 1)
-        return cls(
-            rows.coalesce(tasks), layout, summary.row_count, tasks, summary.mean, summary.deviation
-        )
+        return cls(rows, layout, *summary)
+
+    def task_count(self, models_per_pass: int = 1) -> int:
+        """The tasks worth starting for a pass. On a small set, more would be all overhead."""
+        return min(self.partition_count, self.row_count * models_per_pass // _LEAST_ROWS_PER_TASK + 1)
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -93,7 +93,7 @@ class Blocks:
     The cache rests on checkpointed data and is rebuilt from it if an executor is lost.
     """
 
-    def __init__(self, data: TrainingSet, prepare: Callable[[Block], Block]):
+    def __init__(self, data: TrainingSet, prepare: Callable[[Block], Block], models_per_pass: int = 1):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in batched(batches, _BATCHES_PER_BLOCK):
                 rows = pa.concat_batches(group)
@@ -105,8 +105,9 @@ class Blocks:
                 yield pa.record_batch({"block": [pickle.dumps(prepare(block))]})
 
         self.spark = data.rows.sparkSession
-        self._tasks = data.partition_count
-        self._frame = data.rows.mapInArrow(pack, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+        self._tasks = data.task_count(models_per_pass)
+        packed = data.rows.coalesce(self._tasks).mapInArrow(pack, "block binary")
+        self._frame = packed.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Blocks:
         return self

@@ -12,6 +12,7 @@ from parcelcast.plans.master import store_master, transaction_years
 from parcelcast.plans.refresh import MasterStore, split_loads
 from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
+from parcelcast.sources.schemas import TRANSACTIONS
 from parcelcast.sources.scratch import checkpointed
 from parcelcast.sources.tables import MarketTables, read_market, read_table
 
@@ -99,7 +100,8 @@ def hotel_annual_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full master table, and show its headline columns as read back."""
-    master = store_master(read_market(spark, data_dir), RunFolder.scratch(spark, "master"))
+    tables = read_market(spark, data_dir, spread=[TRANSACTIONS])
+    master = store_master(tables, RunFolder.scratch(spark, "master"))
     return master.select(*headline_columns(master))
 
 
@@ -107,7 +109,7 @@ def refresh_master_table(
     spark: SparkSession, data_dir: str, cutoff: datetime.datetime = datetime.datetime(2025, 1, 1)
 ) -> DataFrame:
     """Store the master table as it stood at the cutoff, then merge in all that was loaded since."""
-    tables = read_market(spark, data_dir)
+    tables = read_market(spark, data_dir, spread=[TRANSACTIONS])
     old_transactions, new_transactions = split_loads(tables.transactions, cutoff)
     old_contracts, new_contracts = split_loads(tables.rent_contracts, cutoff)
     load_id = f"{cutoff:%Y%m%dT%H%M%S}"

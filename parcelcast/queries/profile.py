@@ -11,20 +11,23 @@ from parcelcast.operators import sketches
 from parcelcast.operators.reshape import union_tagged
 from parcelcast.plans.profile import RENTS, SALES, MarketProfile, run_profile
 from parcelcast.sources.run_folder import RunFolder
+from parcelcast.sources.schemas import RENT_CONTRACTS, TRANSACTIONS
 from parcelcast.sources.tables import read_market, read_table
 
 AS_OF = datetime.datetime(2026, 1, 1)
 
+_RECORD_TABLES = (TRANSACTIONS, RENT_CONTRACTS)
+
 
 def _profile(spark: SparkSession, data_dir: str, *, spread: bool = False) -> MarketProfile:
-    return MarketProfile(read_market(spark, data_dir, spread=spread))
+    return MarketProfile(read_market(spark, data_dir, spread=_RECORD_TABLES if spread else ()))
 
 
 def profile_datasets(
     spark: SparkSession, data_dir: str, as_of: datetime.datetime = AS_OF
 ) -> DataFrame:
     """Write the whole profile, and return each table's shape, repeats, gaps and future dates."""
-    tables = read_market(spark, data_dir, spread=True)
+    tables = read_market(spark, data_dir, spread=_RECORD_TABLES)
     return run_profile(tables, RunFolder.scratch(spark, "profile"), as_of)
 
 

@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Experiments cycle through more distinct plans than the default 100 entries hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile larger methods, and projections of wide tables can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

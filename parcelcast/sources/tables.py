@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.session import map_concurrently
 from parcelcast.sources import files
-from parcelcast.sources.schemas import INPUT_SCHEMAS
+from parcelcast.sources.schemas import INPUT_SCHEMAS, TableSchema
 
 # Parquet cannot be split below a row group, which is usually about this large.
 _ROW_GROUP_BYTES = 32 * 1024**2
@@ -41,9 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
-def read_market(spark: SparkSession, data_dir: str, *, spread: bool = False) -> MarketTables:
-    """Read transactions, rent contracts and lodging statistics."""
-    tables = map_concurrently(
-        spark, lambda schema: read_table(spark, data_dir, schema.name, spread=spread), INPUT_SCHEMAS
-    )
-    return MarketTables(*tables)
+def read_market(
+    spark: SparkSession, data_dir: str, *, spread: Sequence[TableSchema] = ()
+) -> MarketTables:
+    """Read transactions, rent contracts and lodging statistics, spreading the named ones."""
+
+    def read(schema: TableSchema) -> DataFrame:
+        return read_table(spark, data_dir, schema.name, spread=schema in spread)
+
+    return MarketTables(*map_concurrently(spark, read, INPUT_SCHEMAS))
