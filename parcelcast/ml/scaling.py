@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from parcelcast.functions.parsing import clean_number
 from parcelcast.functions.sqltext import constant, double_array, named, quoted
-from parcelcast.operators.ordering import running_counts
+from parcelcast.operators.ordering import running_sums
 from parcelcast.operators.quantiles import as_fraction, interpolate, quantile, value_at
 from parcelcast.operators.reshape import tally_by_subset
 from parcelcast.sources.scratch import checkpointed
@@ -78,12 +78,9 @@ def learn_scales(
     tally = checkpointed(tally_by_subset(rows, values, subsets))
 
     # Gaps ride along as a weightless value that sorts last, so that every row knows their number.
-    ranked = running_counts(
-        tally.selectExpr(*_GROUP, "rows", "value AS known", "nvl(value, double('inf')) AS value"),
-        _GROUP,
-        "value",
-        {"n": "sum(nvl2(known, rows, 0))", "gaps": "sum(nvl2(known, 0, rows))"},
-    )
+    counts = named(n="nvl2(value, rows, 0)", gaps="nvl2(value, 0, rows)")
+    with_gaps = tally.select(*_GROUP, *counts, *named(value="nvl(value, double('inf'))"))
+    ranked = running_sums(with_gaps, _GROUP, "value", ["n", "gaps"])
     limits = named(
         gaps="max(gaps_total)",
         fill=quantile(0.5),

@@ -14,7 +14,13 @@ from parcelcast.functions.measures import logistic, ratio_or_zero
 from parcelcast.functions.sqltext import literal_list, named, partition_clause
 from parcelcast.operators.binning import summarize_by_quantile_bin
 from parcelcast.operators.lookup import Lookup, join_groups
-from parcelcast.operators.ordering import SLICE, running_counts, tally_in_slices, top_per_group
+from parcelcast.operators.ordering import (
+    SLICE,
+    running_sums,
+    sliced_if_large,
+    tally_values,
+    top_per_group,
+)
 from parcelcast.operators.reshape import union_tagged
 
 OUTCOMES = {
@@ -66,7 +72,8 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> Da
 
     The AUC skips rows without a score, and is null unless both classes remain.
     """
-    ties = tally_in_slices(predictions, by, "y_score", OUTCOMES).select(
+    tally = tally_values(predictions, by, "y_score", OUTCOMES)
+    ties = sliced_if_large(tally, by, "y_score").select(
         "*",
         *named(
             positives="IF(y_score IS NULL, 0, tp + fn)",
@@ -86,7 +93,8 @@ def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def _counts_from_top(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = {"hits": "count_if(y_true = 1)", "misses": "count_if(y_true = 0)"}
-    return running_counts(predictions, by, "y_score", counts, descending=True)
+    tally = tally_values(predictions.where("y_score IS NOT NULL"), by, "y_score", counts)
+    return running_sums(tally, by, "y_score", list(counts), descending=True)
 
 
 _PRECISION_SO_FAR = "hits_running / (hits_running + misses_running)"

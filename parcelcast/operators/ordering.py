@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelcast.functions.measures import TIE_TOLERANCE
 from parcelcast.functions.sqltext import constant, named, partition_clause, quoted
 from parcelcast.session import shuffle_width
-from parcelcast.sources.scratch import stored
+from parcelcast.sources.scratch import checkpointed, stored
 
 SLICE = "value_slice"
 
@@ -28,6 +28,8 @@ def number_rows(
     rows: DataFrame,
     order: Sequence[Column | str],
     name: str,
+    *,
+    partitions: int | None = None,
     widen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, int]:
     """Number rows from 0 in a total order, without gaps. Returns them and their count.
@@ -38,7 +40,7 @@ def number_rows(
     """
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*([partitions] if partitions else []), *order, "_origin")
         .sortWithinPartitions(*order)
         .selectExpr("monotonically_increasing_id() AS _mark", "* EXCEPT (_origin)")
     )
@@ -50,64 +52,58 @@ def number_rows(
     return marked.selectExpr(f"{position} AS {quoted(name)}", "* EXCEPT (_mark)"), starts[-1]
 
 
-def tally_in_slices(
+def tally_values(
     rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, str]
 ) -> DataFrame:
-    """The aggregates ``counts`` per group and distinct value, ready to be put in value order.
+    """The aggregates ``counts`` per group and distinct value, computed now. Ties become one row."""
+    return checkpointed(rows.groupBy(*by, value).agg(*named(counts)))
+
+
+def sliced_if_large(tally: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add a ``value_slice`` to a tally if some group is too large for one task to sort.
 
-    If some group has more than ``spark.parcelcast.rowsPerSort`` rows, too many for one task, a
-    ``value_slice`` is added: ascending value ranges with about equally many rows, cut at sketched
-    quantiles. The cuts only balance the work; results never depend on them.
+    That is one of over ``spark.parcelcast.rowsPerSort`` values. Slices are ascending value ranges of
+    about equal size, cut at sketched quantiles. They only balance the work; no result depends on them.
     """
-    spark = rows.sparkSession
-    tally = rows.groupBy(*by, value).agg(*named(counts))
+    spark = tally.sparkSession
     limit = int(spark.conf.get(SORT_LIMIT_SETTING, str(_DEFAULT_SORT_LIMIT)))
-    if rows.groupBy(*by).agg(*named(_rows="count(1)")).where(f"_rows > {limit}").isEmpty():
+    if tally.groupBy(*by).agg(*named(_values="count(1)")).where(f"_values > {limit}").isEmpty():
         return tally
-    slices = 2 * shuffle_width(spark)
+    slices = 4 * shuffle_width(spark)
     levels = [step / slices for step in range(1, slices)]
-    cuts = rows.approxQuantile(value, levels, relativeError=0.25 / slices)
+    cuts = tally.approxQuantile(value, levels, relativeError=0.25 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE).transform(tally)
 
 
-def running_counts(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    counts: Mapping[str, str],
-    *,
-    descending: bool = False,
+def running_sums(
+    tally: DataFrame, by: Sequence[str], value: str, counts: Sequence[str], *, descending: bool = False
 ) -> DataFrame:
-    """Counts per group and distinct non-null value, accumulated in value order.
+    """Accumulate the ``counts`` of a computed tally without null values, per group in value order.
 
-    For each name in ``counts`` there is the count at the value, ``<name>_running`` up to and
-    including it, and the group's ``<name>_total``. Every slice of a large group is summed on its own,
-    starting from an opening row that carries the totals of the slices before it and of all slices.
+    Each count gains ``<name>_running``, up to and including the value, and the group's
+    ``<name>_total``. Every slice of a large group is summed on its own, starting from an opening row
+    that carries the totals of the slices before it and of all slices.
     """
-    direction, present = "DESC" if descending else "ASC", f"{quoted(value)} IS NOT NULL"
-    tally = tally_in_slices(rows.where(present), by, value, counts)
+    direction = "DESC" if descending else "ASC"
 
-    def up_to(end: str, keys: Sequence[str], order: str) -> str:
+    def window(keys: Sequence[str], order: str, end: str = "UNBOUNDED FOLLOWING") -> str:
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"OVER ({partition_clause(keys)} ORDER BY {order} {direction} NULLS FIRST {frame})"
+        return f"({partition_clause(keys)} ORDER BY {quoted(order)} {direction} NULLS FIRST {frame})"
 
-    keys, total_source = by, "{}"
-    if SLICE in tally.columns:
-        opening = {}
+    rows, keys, total_suffix = sliced_if_large(tally, by, value), by, ""
+    if SLICE in rows.columns:
+        keys, total_suffix, opening = [*by, SLICE], "_all", {}
         for name in counts:
-            opening[name] = f"sum(sum({name})) {up_to('1 PRECEDING', by, SLICE)}"
-            opening[f"{name}_all"] = f"sum(sum({name})) {up_to('UNBOUNDED FOLLOWING', by, SLICE)}"
-        opening_rows = tally.groupBy(*by, SLICE).agg(*named(opening))
-        tally = tally.unionByName(opening_rows, allowMissingColumns=True)
-        keys, total_source = [*by, SLICE], "{}_all"
+            opening[name] = f"sum(sum({name})) OVER {window(by, SLICE, '1 PRECEDING')}"
+            opening[name + total_suffix] = f"sum(sum({name})) OVER {window(by, SLICE)}"
+        rows = rows.unionByName(rows.groupBy(*keys).agg(*named(opening)), allowMissingColumns=True)
 
-    so_far, overall = (up_to(end, keys, quoted(value)) for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
     sums = {}
     for name in counts:
-        sums[f"{name}_running"] = f"sum({name}) {so_far}"
-        sums[f"{name}_total"] = f"sum({total_source.format(name)}) {overall}"
-    return tally.select(*by, value, *counts, *named(sums)).where(present)
+        sums[f"{name}_running"] = f"sum({name}) OVER {window(keys, value, 'CURRENT ROW')}"
+        sums[f"{name}_total"] = f"sum({name}{total_suffix}) OVER {window(keys, value)}"
+    return rows.select(*by, value, *counts, *named(sums)).dropna(subset=value)
 
 
 def top_per_group(

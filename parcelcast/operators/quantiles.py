@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from parcelcast.functions.parsing import clean_number
 from parcelcast.functions.sqltext import named, quoted
-from parcelcast.operators.ordering import running_counts
+from parcelcast.operators.ordering import running_sums, tally_values
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -22,7 +22,8 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Null and NaN are left out.
     """
     values = rows.selectExpr(*map(quoted, by), f"{clean_number(quoted(value))} AS value")
-    return running_counts(values, by, "value", {"n": "count(1)"})
+    tally = tally_values(values.where("value IS NOT NULL"), by, "value", {"n": "count(1)"})
+    return running_sums(tally, by, "value", ["n"])
 
 
 def value_at(rank: str) -> str:

@@ -15,10 +15,13 @@ from parcelcast.functions.sqltext import literal, literal_list, named, quoted_li
 from parcelcast.operators.ordering import number_rows
 from parcelcast.operators.quantiles import exact_quantiles
 from parcelcast.operators.reshape import local_table, union_all
+from parcelcast.session import shuffle_width
 
 SPLIT_NAMES = ("train", "validation", "test")
 HIGH_VALUE_QUANTILE = 0.75
 
+_LEAST_ROWS_PER_RANGE = 10_000
+
 
 @dataclass(frozen=True)
 class Fractions:
@@ -69,7 +72,9 @@ class Timeline:
         """
         content = F.expr(f"xxhash64({quoted_list(rows.columns)})")
         order = [F.asc_nulls_last(time), F.asc_nulls_last(key), content]
-        numbered, count = number_rows(rows, order, "row_position", widen)
+        # Left to itself Spark sizes ranges by compressed bytes, which would gather a run of copies.
+        ranges = min(shuffle_width(rows.sparkSession), rows.count() // _LEAST_ROWS_PER_RANGE + 1)
+        numbered, count = number_rows(rows, order, "row_position", partitions=ranges, widen=widen)
         train = int(count * fractions.train)
         development = int(count * (fractions.train + fractions.validation))
         split = (

@@ -11,8 +11,8 @@ from parcelcast.session import map_concurrently
 from parcelcast.sources import files
 from parcelcast.sources.schemas import INPUT_SCHEMAS, TableSchema
 
-# Parquet cannot be split below a row group, which is usually about this large.
-_ROW_GROUP_BYTES = 32 * 1024**2
+# By default, Spark gives no scan task less than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 class MarketTables(NamedTuple):
@@ -31,13 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one table.
 
-    ``spread`` is for jobs that do much work per row: a table too small to give every core a row
-    group is dealt out over all cores. Larger tables are never shuffled for this.
+    ``spread`` is for jobs that do much work per row: a table too small for its scan to use every
+    core is dealt out over all cores. Larger tables are never shuffled for this.
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and files.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
+    if spread and files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
         return table.repartition(cores)
     return table
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.ordering import SLICE, number_rows, tally_in_slices, tolerant_rank
+from parcelcast.operators.ordering import SLICE, number_rows, sliced_if_large, tally_values, tolerant_rank
 from parcelcast.operators.quantiles import exact_quantiles
 from parcelcast.operators.reshape import local_table
 from tests.support import as_pandas, as_tuples, assert_same_rows, settings
@@ -24,8 +24,7 @@ def largest_share(rows, part=None) -> float:
 
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     rows = spark.range(0, 40_000, numPartitions=16).selectExpr("IF(id % 2 = 0, 7, id * 7919 % 5000) AS k")
-    with settings(spark, KEEP_PARTITIONS):
-        numbered, count = number_rows(rows, ["k"], "position")
+    numbered, count = number_rows(rows, ["k"], "position", partitions=8)
     ordered = as_pandas(numbered).sort_values("position")
     assert count == 40_000
     assert list(ordered.position) == list(range(count))
@@ -56,7 +55,8 @@ def test_quantiles_equal_numpy(spark, either_plan):
 
 def test_a_huge_group_is_cut_into_even_slices(spark, large_data_plans):
     rows = spark.range(50_000).selectExpr("'all' AS k", "IF(id % 3 = 0, 1D, 1 + id * 1e-12) AS x")
-    assert largest_share(tally_in_slices(rows, ["k"], "x", {"n": "count(1)"}), SLICE) < 0.2
+    tally = tally_values(rows, ["k"], "x", {"n": "count(1)"})
+    assert largest_share(sliced_if_large(tally, ["k"], "x"), SLICE) < 0.2
 
 
 def test_ranks_share_ties_and_skip_nulls(spark):
