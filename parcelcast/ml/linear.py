@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 
 from parcelcast.ml.predictors import LinearPredictor, Scale
 from parcelcast.ml.training_set import TrainingSet
-from parcelcast.ml.vectors import with_varying_vectors
+from parcelcast.ml.vectors import with_vectors
 from parcelcast.operators.quantiles import overall_quantile
 
 # The one-pass solver factorises a square matrix of this width at most; wider models iterate.
@@ -73,7 +73,8 @@ class Logistic:
 
 def _fit(learner: Estimator, data: TrainingSet, scale: Scale) -> LinearPredictor:
     """Fit on the varying entries. Constant ones would make the problem singular, and weigh 0."""
-    model = learner.fit(with_varying_vectors(data.rows.coalesce(data.task_count()), data.layout))
+    rows = data.rows.coalesce(data.task_count())
+    model = learner.fit(with_vectors(rows, data.layout, varying_only=True))
     weights = np.zeros(data.layout.width)
     weights[data.layout.varying_entries] = model.coefficients.toArray()
     return LinearPredictor(scale, model.intercept, weights)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 NO_SLOT = -1
-ACTIVE_SLOTS = f"array_remove(slots, {NO_SLOT})"
 
 
 @dataclass(frozen=True)
@@ -40,21 +39,27 @@ class Layout:
         return [entry for entry, flag in enumerate(varies) if flag]
 
 
-def with_varying_vectors(train: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the two arrays of training rows by ``features``, a sparse vector of varying entries."""
-    values = [f"numeric_values[{i}]" for i, varies in enumerate(layout.numeric_varies) if varies]
-    indices, shift = [str(index) for index in range(len(values))], len(values)
+def with_vectors(encoded: DataFrame, layout: Layout, *, varying_only: bool = False) -> DataFrame:
+    """Replace the two arrays by ``features``, a sparse vector that any Spark ML estimator accepts.
+
+    With ``varying_only`` it has just the layout's varying entries.
+    """
+    numbers = [
+        f"numeric_values[{entry}]"
+        for entry, varies in enumerate(layout.numeric_varies)
+        if varies or not varying_only
+    ]
+    indices, width, first_slot = [str(index) for index in range(len(numbers))], len(numbers), 0
     for feature, slot_count in enumerate(layout.slot_counts):
-        if slot_count > 1:
-            values.append("1D")
-            indices.append(f"slots[{feature}] + {shift}")
-        else:
-            shift -= 1
-    width = len(layout.varying_entries)
-    stored_form = f"""
-        struct(0Y AS type, {width} AS size,
-               array({", ".join(indices)}) AS indices, array({", ".join(values)}) AS values)"""
-    rows = train.selectExpr("* EXCEPT (numeric_values, slots)", f"{stored_form} AS features")
+        if slot_count > 1 or not varying_only:
+            indices.append(f"IF(slots[{feature}] = {NO_SLOT}, NULL, slots[{feature}] + {width - first_slot})")
+            width += slot_count
+        first_slot += slot_count
+    values = ", ".join(numbers + ["1D"] * (len(indices) - len(numbers)))
+    stored_form = f"0Y AS type, {width} AS size, indices, slice(array({values}), 1, size(indices)) AS values"
+    rows = encoded.selectExpr("*", f"array_compact(array({', '.join(indices)})) AS indices").selectExpr(
+        "* EXCEPT (numeric_values, slots, indices)", f"struct({stored_form}) AS features"
+    )
     vectors = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
     # No cast leads from a vector's stored form to its type, but Arrow knows only the stored form.
     return rows.mapInArrow(lambda batches: batches, StructType([*rows.schema.fields[:-1], vectors]))

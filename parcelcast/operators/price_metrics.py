@@ -15,7 +15,6 @@ from parcelcast.operators.binning import summarize_by_quantile_bin
 from parcelcast.operators.lookup import Lookup, join_groups
 from parcelcast.operators.ordering import top_per_group
 from parcelcast.operators.quantiles import exact_quantiles
-from parcelcast.operators.reshape import union_all
 
 _ERROR = "(y_true - y_pred)"
 _MSE = f"avg({_ERROR} * {_ERROR})"
@@ -83,15 +82,14 @@ def error_by_value_band(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "value_band"]
     medians = exact_quantiles(banded, keys, "ape", {"median_ape": 0.5})
     filled = join_groups(band_errors(banded, by), medians.select(*keys, "median_ape"), keys)
-    every_band = filled.select(
-        *by, *named(value_band=f"explode(array({literal_list(VALUE_BANDS)}))", row_count="0L")
-    )
-    measures = ["row_count", *_SEGMENT_MEASURES]
+    measures = [*_SEGMENT_MEASURES]
     measures.insert(measures.index("mae") + 1, "median_ape")
+    own = {name: f"max({name}) FILTER (WHERE value_band = band)" for name in measures}
     return (
-        union_all([filled, every_band])
-        .groupBy(*keys)
-        .agg(*named({name: f"max({name})" for name in measures}))
+        filled.selectExpr("*", f"explode(array({literal_list(VALUE_BANDS)})) AS band")
+        .groupBy(*by, "band")
+        .agg(*named(row_count="sum(IF(value_band = band, row_count, 0))", **own))
+        .withColumnRenamed("band", "value_band")
     )
 
 

@@ -160,7 +160,7 @@ def _train_task(
         return Trainer(timeline.training_rows(fold), target, encoders[fold])
 
     def score(models: Mapping[str, FittedModel], fold: splits.Fold, split: str):
-        predictions = checkpointed(predict_all(models, timeline.test_rows(fold)))
+        predictions = checkpointed(predict_all(models, timeline.test_rows(fold), ["transaction_id"]))
         metrics = task.metrics(predictions, ["model_name"])
         ranked = comparison.leaderboard(metrics, [], task.headline_metrics)
         return predictions, run.write_table(f"{task}_{split}_metrics", ranked)
@@ -186,19 +186,18 @@ def _train_task(
     best = best_model_name(test)
 
     both = union_tagged("split_name", {"validation": validation, "test": test})
-    gaps = comparison.generalization_gap(both, ["model_name"], task.headline_metrics)
-    test_rows = timeline.test_rows(timeline.test_fold)
-    importance, _ = concurrently(
-        run.spark,
-        lambda: run.write_table(
-            f"{task}_permutation_importance",
-            permutation_importance(models[best], test_rows, seed=settings.seed),
-        ),
-        lambda: run.write_tables(
-            {"validation_against_test": gaps, **_diagnostics(task, predictions)}, f"{task}_"
-        ),
-    )
 
+    def write_importance() -> DataFrame:
+        test_rows = timeline.test_rows(timeline.test_fold)
+        ranked = permutation_importance(models[best], test_rows, seed=settings.seed)
+        return run.write_table(f"{task}_permutation_importance", ranked)
+
+    def write_diagnostics() -> None:
+        gaps = comparison.generalization_gap(both, ["model_name"], task.headline_metrics)
+        tables = {"validation_against_test": gaps, "test_predictions": predictions}
+        run.write_tables(tables | _diagnostics(timeline, target, predictions), f"{task}_")
+
+    importance, _ = concurrently(run.spark, write_importance, write_diagnostics)
     result = checkpointed(_overview(timeline, target, validation, test, list(tuned), best))
     run.write_markdown(f"{task}_run", _summary(run, target, result, importance, best))
     record = {
@@ -217,12 +216,13 @@ def best_model_name(ranked: DataFrame) -> str:
     return ranked.orderBy(ranked.is_best.desc(), "model_name").first().model_name
 
 
-def _diagnostics(task: Task, predictions: DataFrame) -> dict[str, DataFrame]:
+def _diagnostics(timeline: Timeline, target: Target, predictions: DataFrame) -> dict[str, DataFrame]:
     by = ["model_name"]
-    if task is Task.REGRESSION:
+    if isinstance(target, Price):
         residuals = predictions.select(*by, *named(residual="y_true - y_pred"))
         return {"residual_histogram": histogram(residuals, by, "residual")}
     return {
+        "label_balance": splits.describe_splits(timeline, target.threshold),
         "confusion_matrix": class_metrics.confusion_matrix(predictions, by),
         "ranking_curves": class_metrics.ranking_curves(predictions, by),
         "threshold_sweep": class_metrics.threshold_sweep(predictions, by),

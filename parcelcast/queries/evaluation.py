@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelcast.ml.features import FEATURE_SET_COMPARISONS
 from parcelcast.operators import bootstrap, class_metrics, comparison, price_metrics, sketches
 from parcelcast.operators.binning import histogram
+from parcelcast.operators.lookup import Lookup
 from parcelcast.operators.reshape import union_tagged
 from parcelcast.operators.significance import fold_significance
 from parcelcast.plans.segments import transaction_facts, with_transaction_facts, worst_price_segments
 from parcelcast.session import concurrently
+from parcelcast.sources.scratch import checkpointed
 from parcelcast.sources.tables import read_table
 
 _MODEL = ["run_id", "model_name"]
@@ -68,8 +70,10 @@ def error_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price model's 25 worst misses, with the date, place and kind of the transaction."""
     context = ["instance_date", "area_name_en", "property_type_en", "procedure_name_en"]
-    facts = transaction_facts(_transactions(spark, data_dir), context)
-    worst = price_metrics.largest_errors(_prices(spark, data_dir), _GROUP, "prediction_id")
+    worst = checkpointed(price_metrics.largest_errors(_prices(spark, data_dir), _GROUP, "prediction_id"))
+    # Few transactions are among the worst misses, so the others are dropped before any shuffle.
+    missed = Lookup.of(worst.select("transaction_id").distinct(), ["transaction_id"])
+    facts = transaction_facts(missed.attach(_transactions(spark, data_dir), "inner"), context)
     miss = "error_rank transaction_id y_true y_pred residual absolute_error y_lower y_upper"
     described = worst.join(facts, "transaction_id", "left")
     return described.select("prediction_id", *_GROUP, *miss.split(), *context)
