@@ -10,8 +10,9 @@ from functools import partial
 import numpy as np
 
 from parcelcast.functions.hashing import random_bits, uniform
+from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
 from parcelcast.ml.predictors import Scale, TreePredictor, Trees
-from parcelcast.ml.training_set import Block, Blocks, Cells, TrainingSet, sum_by_cell
+from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
 
 LOSSES = ("squared", "logistic", "quantile")

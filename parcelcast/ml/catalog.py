@@ -8,9 +8,15 @@ from typing import Any
 
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.forest import RandomForest
-from parcelcast.ml.linear import Logistic, MedianBaseline, PriorBaseline, Ridge
+from parcelcast.ml.linear import (
+    Logistic,
+    MedianBaseline,
+    PriorBaseline,
+    Ridge,
+    SupportVectorClassifier,
+    SupportVectorRegressor,
+)
 from parcelcast.ml.model import Learner
-from parcelcast.ml.svm import SupportVectorClassifier, SupportVectorRegressor
 from parcelcast.ml.targets import Task
 
 Settings = Mapping[str, Any]

@@ -9,8 +9,9 @@ from functools import partial
 import numpy as np
 
 from parcelcast.functions.hashing import poisson, random_bits, uniform
+from parcelcast.ml.blocks import Block, Blocks
 from parcelcast.ml.predictors import Scale, TreePredictor, Trees
-from parcelcast.ml.training_set import Block, Blocks, TrainingSet
+from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
 
 _TREES_PER_PASS = 64

@@ -1,21 +1,24 @@
-"""The feature-free baselines, and the linear models that Spark ML fits exactly as specified."""
+"""The feature-free baselines and the four linear models.
+
+The iterative ones minimise half the sum of squared weights plus ``c`` times the weighted sum of their
+losses. The intercept is never penalised, and entries are not rescaled again.
+"""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 
 from parcelcast.ml.predictors import LinearPredictor, Scale
+from parcelcast.ml.solver import Loss, minimize
 from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.vectors import with_vectors
 from parcelcast.operators.quantiles import overall_quantile
 
-# The one-pass solver factorises a square matrix of this width at most; wider models iterate.
+# Up to this width, Spark ML's one-pass solver is quick. It sums a dense square matrix in every task.
 _NORMAL_EQUATIONS_WIDTH = 2048
 
 
@@ -42,39 +45,77 @@ class Ridge:
     alpha: float = 1.0
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
-        # Spark ML averages the errors, and divides its penalty by the deviation of the label: the
-        # population's in the one-pass solver, the sample's in the iterative one.
+        if data.layout.width > _NORMAL_EQUATIONS_WIDTH:
+            return _Iterative(1 / self.alpha, tolerance=1e-7).solve(data, Scale.LABEL, _squared_loss)
+        # Spark ML averages the errors and divides its penalty by the deviation of the label. It does
+        # not penalise constant entries, which would make the problem singular; their weight is 0.
         penalty = self.alpha * data.label_deviation / data.row_count
         learner = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-        if data.layout.width > _NORMAL_EQUATIONS_WIDTH:
-            penalty *= math.sqrt(data.row_count / (data.row_count - 1))
-            learner.setParams(solver="l-bfgs", regParam=penalty, maxIter=3000, tol=1e-9)
-        return _fit(learner, data, Scale.LABEL)
+        rows = data.rows.coalesce(data.task_count())
+        model = learner.fit(with_vectors(rows, data.layout, varying_only=True))
+        weights = np.zeros(data.layout.width)
+        weights[data.layout.varying_entries] = model.coefficients.toArray()
+        return LinearPredictor(Scale.LABEL, model.intercept, weights)
 
 
 @dataclass(frozen=True)
-class Logistic:
-    """Minimises half the sum of squared weights plus ``c`` times the weighted sum of log losses."""
-
+class _Iterative:
     c: float = 1.0
-    tolerance: float = 1e-6
-    max_passes: int = 3000
+    tolerance: float = 1e-3
+    max_passes: int = 20_000
+
+    def solve(self, data: TrainingSet, scale: Scale, *losses: Loss) -> LinearPredictor:
+        return LinearPredictor(scale, *minimize(data, losses, self.c, self.tolerance, self.max_passes))
+
+
+@dataclass(frozen=True)
+class Logistic(_Iterative):
+    """Linear log-odds under log loss: the model of Spark ML's estimator, in a tenth of its passes."""
+
+    tolerance: float = 1e-5
+
+    def fit(self, data: TrainingSet) -> LinearPredictor:
+        return self.solve(data, Scale.LOG_ODDS, _log_loss)
+
+
+@dataclass(frozen=True)
+class SupportVectorRegressor(_Iterative):
+    """Errors up to ``epsilon`` are free, and larger ones cost their excess."""
+
+    epsilon: float = 0.1
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
-        learner = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (self.c * data.row_count),
-            standardization=False,
-            tol=self.tolerance,
-            maxIter=self.max_passes,
-        )
-        return _fit(learner, data, Scale.LOG_ODDS)
-
-
-def _fit(learner: Estimator, data: TrainingSet, scale: Scale) -> LinearPredictor:
-    """Fit on the varying entries. Constant ones would make the problem singular, and weigh 0."""
-    rows = data.rows.coalesce(data.task_count())
-    model = learner.fit(with_vectors(rows, data.layout, varying_only=True))
-    weights = np.zeros(data.layout.width)
-    weights[data.layout.varying_entries] = model.coefficients.toArray()
-    return LinearPredictor(scale, model.intercept, weights)
+        # The loss has two corners. They start out smoothed, and sharpen from stage to stage.
+        widths = data.label_deviation / 5.0 ** np.arange(1, 5)
+        return self.solve(data, Scale.LABEL, *(partial(_tube_loss, self.epsilon, w) for w in widths))
+
+
+@dataclass(frozen=True)
+class SupportVectorClassifier(_Iterative):
+    """A row whose margin falls short of 1 on its own side costs the squared shortfall."""
+
+    def fit(self, data: TrainingSet) -> LinearPredictor:
+        return self.solve(data, Scale.MARGIN, _squared_hinge_loss)
+
+
+def _squared_loss(output: np.ndarray, label: np.ndarray):
+    return (output - label) ** 2 / 2, output - label, np.ones_like(output)
+
+
+def _log_loss(output: np.ndarray, label: np.ndarray):
+    chance = (1 + np.tanh(output / 2)) / 2
+    return np.logaddexp(0, output) - label * output, chance - label, chance * (1 - chance)
+
+
+def _tube_loss(epsilon: float, width: float, output: np.ndarray, label: np.ndarray):
+    """max(0, |e| - epsilon) is (|e - epsilon| + |e + epsilon|) / 2 - epsilon; each |.| is smoothed."""
+    distances = np.stack([output - label - epsilon, output - label + epsilon])
+    smooth = np.sqrt(distances**2 + width**2)
+    slopes, bends = distances / smooth, width**2 / (smooth * smooth * smooth)
+    return smooth.mean(axis=0) - epsilon, slopes.mean(axis=0), bends.mean(axis=0)
+
+
+def _squared_hinge_loss(output: np.ndarray, label: np.ndarray):
+    side = 2 * label - 1
+    shortfall = np.maximum(0, 1 - side * output)
+    return shortfall**2, -2 * side * shortfall, 2.0 * (shortfall > 0)

@@ -80,11 +80,11 @@ class Trainer:
     def __init__(self, train: DataFrame, target: Target, encoder: FeatureEncoderModel | None = None):
         self.target = target
         self.encoder = encoder or FeatureEncoder().fit(train)
-        labelled = named(
-            key="row_position", label=f"double({target.label})", weight=target.weight(train)
-        )
+        label = f"double({target.label})"
+        row_count, label_sum = train.selectExpr("count(1)", f"coalesce(sum({label}), 0)").first()
+        labelled = named(key="row_position", label=label, weight=target.weight(row_count, label_sum))
         encoded = self.encoder.transform(train).select(*labelled, "numeric_values", "slots")
-        self.data = TrainingSet.of(encoded, self.encoder.layout)
+        self.data = TrainingSet.of(encoded, self.encoder.layout, row_count)
 
     def fit(self, learner: Learner) -> FittedModel:
         """Fit one learner. If labels or features never vary, the model is the mean label."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import double_array, literal
-from parcelcast.ml.training_set import as_matrix
+from parcelcast.ml.blocks import as_matrix
 from parcelcast.ml.vectors import Layout
 
 

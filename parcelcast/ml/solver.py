@@ -1,74 +1,55 @@
-"""Linear support vector machines under the two losses that Spark ML does not offer.
+"""Minimising half the sum of squared weights plus a weighted sum of losses, in few passes.
 
-Both minimise half the sum of squared weights plus a weighted sum of losses, by L-BFGS. Every step
-is one Spark pass that sums the objective and its gradient over all rows, for several step lengths
-at once. Every few steps another pass sums the curvature, which rescales the search so well that
-tens of passes suffice where hundreds would be needed.
+The method is L-BFGS. Every step is one Spark pass that sums the objective and its gradient over all
+rows, for several step lengths at once. Nested categories, such as buildings within areas, make the
+problem so ill-conditioned that plain L-BFGS takes hundreds of passes. So every few steps another pass
+sums the curvature, which rescales the search and brings that down to tens.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
-from parcelcast.ml.predictors import LinearPredictor, Scale
-from parcelcast.ml.training_set import Block, Blocks, Cells, TrainingSet, sum_by_cell
+from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
+from parcelcast.ml.training_set import TrainingSet
 from parcelcast.session import concurrently
 
 # From outputs and labels to each row's loss and its first and second derivative.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
-_FULL_CURVATURE_WIDTH = 1500
+_FULL_CURVATURE_WIDTH = 5000
 
+# A factorisation uses every core and much memory, so fits that run side by side take turns.
+_factorisation_lock = threading.Lock()
 
-@dataclass(frozen=True)
-class SupportVectorRegressor:
-    """Errors up to ``epsilon`` are free, and larger ones cost ``c`` per unit beyond it."""
 
-    c: float = 1.0
-    epsilon: float = 0.1
-    tolerance: float = 1e-3
-    max_passes: int = 20_000
+def minimize(
+    data: TrainingSet, losses: Sequence[Loss], cost: float, tolerance: float, max_passes: int
+) -> tuple[float, np.ndarray]:
+    """The best intercept, which is not penalised, and weights when losses count ``cost`` times.
 
-    def fit(self, data: TrainingSet) -> LinearPredictor:
-        # The loss has two corners. They start out smoothed, and sharpen from stage to stage.
-        widths = data.label_deviation / 5.0 ** np.arange(1, 5)
-        losses = [partial(_tube_loss, self.epsilon, width) for width in widths]
-        return _minimize(data, losses, self, Scale.LABEL, intercept=data.label_mean)
-
-
-@dataclass(frozen=True)
-class SupportVectorClassifier:
-    """A row whose margin falls short of 1 on its own side costs ``c`` times the squared shortfall."""
-
-    c: float = 1.0
-    tolerance: float = 1e-3
-    max_passes: int = 20_000
-
-    def fit(self, data: TrainingSet) -> LinearPredictor:
-        return _minimize(data, [_squared_hinge_loss], self, Scale.MARGIN, intercept=0.0)
-
-
-def _tube_loss(epsilon: float, width: float, output: np.ndarray, label: np.ndarray):
-    """max(0, |e| - epsilon) is (|e - epsilon| + |e + epsilon|) / 2 - epsilon; each |.| is smoothed."""
-    distances = np.stack([output - label - epsilon, output - label + epsilon])
-    smooth = np.sqrt(distances**2 + width**2)
-    slopes, bends = distances / smooth, width**2 / (smooth * smooth * smooth)
-    return smooth.mean(axis=0) - epsilon, slopes.mean(axis=0), bends.mean(axis=0)
-
-
-def _squared_hinge_loss(output: np.ndarray, label: np.ndarray):
-    side = 2 * label - 1
-    shortfall = np.maximum(0, 1 - side * output)
-    return shortfall**2, -2 * side * shortfall, 2.0 * (shortfall > 0)
+    One stage of steps is spent on each loss in turn. The last loss gets stages until one lowers the
+    objective by no more than the share ``tolerance``.
+    """
+    first_slot = 1 + data.layout.numeric_count
 
+    def prepare(block: Block) -> Block:
+        dense = np.column_stack([np.ones(len(block.label)), block.numeric])
+        entries = block.slots + first_slot
+        return Block(dense=dense, entries=entries, label=block.label, weight=cost * block.weight)
 
-def _outputs(block: Block, weights: np.ndarray) -> np.ndarray:
-    return block.dense @ weights[: block.dense.shape[1]] + weights[block.entries].sum(axis=1)
+    weights = np.concatenate([[data.label_mean], np.zeros(data.layout.width)])
+    with Blocks(data, prepare) as blocks:
+        objective, last = _Objective(blocks, data), len(losses) - 1
+        for stage in range(max(1, max_passes // (objective.steps_per_stage + 2))):
+            weights, settled = _descend(objective, losses[min(stage, last)], weights, tolerance)
+            if settled and stage >= last:
+                break
+    return float(weights[0]), weights[1:]
 
 
 class _Objective:
@@ -87,7 +68,7 @@ class _Objective:
         self.coupled_features[by_size] = dense + counts[by_size].cumsum() <= _FULL_CURVATURE_WIDTH
         self.coupled = np.concatenate([np.ones(dense, bool), self.coupled_features.repeat(counts)])
         # What the curvature leaves out, L-BFGS has to learn from a longer run of steps.
-        self.steps_per_stage = 4 if self.coupled.all() else 20
+        self.steps_per_stage = 4 if self.coupled.all() else 30
 
     def along(
         self, loss: Loss, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray
@@ -99,8 +80,9 @@ class _Objective:
             outputs = _outputs(block, start) + np.outer(lengths, _outputs(block, direction))
             values, slopes, _ = loss(outputs, block.label)
             slopes *= block.weight
+            per_row = block.entries.shape[1]
             yield np.arange(block.dense.shape[1]), (slopes @ block.dense).T
-            yield sum_by_cell(block.entries.ravel(), slopes.repeat(block.entries.shape[1], axis=1))
+            yield sum_by_cell(block.entries.ravel(), (slope.repeat(per_row) for slope in slopes))
             yield np.array([size]), (values @ block.weight)[None]
 
         sums = self.blocks.sum_dense(measure, size + 1, len(lengths))
@@ -115,62 +97,25 @@ class _Objective:
         def measure(block: Block) -> Iterator[Cells]:
             bends = loss(_outputs(block, weights), block.label)[2] * block.weight
             yield sum_by_cell(block.entries.ravel(), [bends.repeat(block.entries.shape[1])])
-            lower = _lower_gram(block.dense, places[block.entries[:, features]], bends, width)
-            used = np.flatnonzero(lower)
-            yield size + used, lower.ravel()[used, None]
+            ones = places[block.entries[:, features]]
+            for cells, sums in _lower_gram(block.dense, ones, bends, width):
+                yield size + cells, sums
 
         sums = self.blocks.sum_dense(measure, size + width * width, 1)[:, 0]
         stiffness = np.maximum(self.penalty, 1e-12)
-        lower = sums[size:].reshape(width, width)
-        factor = np.linalg.cholesky(lower + np.diag(stiffness[coupled] + 1e-10 * lower.diagonal()))
+        diagonal, lower = sums[:size] + stiffness, sums[size:].reshape(width, width)
+        np.fill_diagonal(lower, lower.diagonal() * (1 + 1e-12) + stiffness[coupled])
+        with _factorisation_lock:
+            factor = np.linalg.cholesky(lower)
 
         def rescale(vector: np.ndarray) -> np.ndarray:
-            result = vector / (sums[:size] + stiffness)
+            result = vector / diagonal
             result[coupled] = _solve(factor, vector[coupled])
             return result
 
         return rescale
 
 
-def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width: int) -> np.ndarray:
-    """The lower triangle of X'WX for rows with dense leading entries and 1 at ascending ``ones``."""
-    gram, leading = np.zeros((width, width)), dense.shape[1]
-    weighted = np.ascontiguousarray(dense.T) * weight
-    gram[:leading, :leading] = np.tril(weighted @ dense)
-    for feature, entries in enumerate(np.ascontiguousarray(ones.T)):
-        used, sums = sum_by_cell(entries, weighted)
-        gram[used, :leading] = sums
-        pairs = entries[:, None] * width + ones[:, : feature + 1]
-        used, sums = sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
-        gram.flat[used] = sums[:, 0]
-    return gram
-
-
-def _solve(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve a system, given its Cholesky factor, by substituting forwards and then backwards.
-
-    ``numpy.linalg.solve`` and ``inv`` are avoided: OpenBLAS's threaded LU can deadlock in a process
-    that has forked, as PySpark does to start the JVM.
-    """
-    solution = vector.copy()
-    for i, row in enumerate(factor):
-        solution[i] = (solution[i] - row[:i] @ solution[:i]) / row[i]
-    for i in reversed(range(len(factor))):
-        solution[i] /= factor[i, i]
-        solution[:i] -= solution[i] * factor[i, :i]
-    return solution
-
-
-def _direction(gradient: np.ndarray, history: Sequence[tuple], rescale: Callable) -> np.ndarray:
-    """The L-BFGS search direction, given past moves and the changes of gradient they caused."""
-    if not history:
-        return -rescale(gradient)
-    move, change = history[-1]
-    share = move @ gradient / (move @ change)
-    inner = _direction(gradient - share * change, history[:-1], rescale)
-    return inner - (share + change @ inner / (move @ change)) * move
-
-
 def _descend(
     objective: _Objective, loss: Loss, weights: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, bool]:
@@ -189,36 +134,53 @@ def _descend(
             return weights, True
         values, gradients = objective.along(loss, weights, direction, _STEP_LENGTHS)
         best = values.argmin()
-        if values[best] >= value:
+        if not values[best] < value:
             break
         move, change = _STEP_LENGTHS[best] * direction, gradients[:, best] - gradient
         if move @ change > 0:
             history.append((move, change))
         weights, value, gradient = weights + move, values[best], gradients[:, best]
-    return weights, first_value - value <= tolerance * value
+    return weights, not first_value - value > tolerance * value
 
 
-def _minimize(
-    data: TrainingSet,
-    losses: Sequence[Loss],
-    learner: SupportVectorRegressor | SupportVectorClassifier,
-    scale: Scale,
-    intercept: float,
-) -> LinearPredictor:
-    """Spend one stage on each loss in turn, and as many as it takes on the last."""
-    cost, first_slot = learner.c, 1 + data.layout.numeric_count
+def _direction(gradient: np.ndarray, history: Sequence[tuple], rescale: Callable) -> np.ndarray:
+    """The L-BFGS search direction, given past moves and the changes of gradient they caused."""
+    if not history:
+        return -rescale(gradient)
+    move, change = history[-1]
+    share = move @ gradient / (move @ change)
+    inner = _direction(gradient - share * change, history[:-1], rescale)
+    return inner - (share + change @ inner / (move @ change)) * move
 
-    def prepare(block: Block) -> Block:
-        dense = np.column_stack([np.ones(len(block.label)), block.numeric])
-        entries = block.slots + first_slot
-        return Block(dense=dense, entries=entries, label=block.label, weight=cost * block.weight)
 
-    weights = np.concatenate([[intercept], np.zeros(data.layout.width)])
-    with Blocks(data, prepare) as blocks:
-        objective, last = _Objective(blocks, data), len(losses) - 1
-        for stage in range(max(1, learner.max_passes // (objective.steps_per_stage + 2))):
-            loss = losses[min(stage, last)]
-            weights, settled = _descend(objective, loss, weights, learner.tolerance)
-            if settled and stage >= last:
-                break
-    return LinearPredictor(scale, float(weights[0]), weights[1:])
+def _outputs(block: Block, weights: np.ndarray) -> np.ndarray:
+    return block.dense @ weights[: block.dense.shape[1]] + weights[block.entries].sum(axis=1)
+
+
+def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width: int) -> Iterator[Cells]:
+    """The lower triangle of X'WX, for rows with dense leading entries and 1 at ascending ``ones``."""
+    leading, weighted = np.arange(dense.shape[1]), np.ascontiguousarray(dense.T) * weight
+
+    def against_leading(entries: np.ndarray, sums: np.ndarray) -> Cells:
+        return (entries[:, None] * width + leading).ravel(), sums.reshape(-1, 1)
+
+    yield against_leading(leading, np.tril(weighted @ dense))
+    for feature, entries in enumerate(np.ascontiguousarray(ones.T)):
+        yield against_leading(*sum_by_cell(entries, weighted))
+        pairs = entries[:, None] * width + ones[:, : feature + 1]
+        yield sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
+
+
+def _solve(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a system, given its Cholesky factor, by substituting forwards and then backwards.
+
+    ``numpy.linalg.solve`` and ``inv`` are avoided: OpenBLAS's threaded LU can deadlock in a process
+    that has forked, as PySpark does to start the JVM.
+    """
+    solution = vector.copy()
+    for i, row in enumerate(factor):
+        solution[i] = (solution[i] - row[:i] @ solution[:i]) / row[i]
+    for i in reversed(range(len(factor))):
+        solution[i] /= factor[i, i]
+        solution[:i] -= solution[i] * factor[i, :i]
+    return solution

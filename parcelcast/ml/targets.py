@@ -49,7 +49,7 @@ class Price:
     def label(self) -> str:
         return f"log1p({self.truth})" if self.log else self.truth
 
-    def weight(self, train: DataFrame) -> str:
+    def weight(self, row_count: int, label_sum: float) -> str:
         return "1D"
 
     def verdict(self, output: str, scale: Scale) -> dict[str, str]:
@@ -59,10 +59,9 @@ class Price:
 
 @dataclass(frozen=True)
 class HighValue:
-    """Whether the price reaches a threshold. With ``balanced``, both classes weigh the same."""
+    """Whether the price reaches a threshold. Rows are weighted so that both classes count equally."""
 
     threshold: float | None
-    balanced: bool = True
 
     task = Task.CLASSIFICATION
 
@@ -74,11 +73,8 @@ class HighValue:
     def label(self) -> str:
         return self.truth
 
-    def weight(self, train: DataFrame) -> str:
-        if not self.balanced:
-            return "1D"
-        counts = train.selectExpr("count(1)", f"count_if({self.truth} = 1)").first()
-        return balanced_weight(self.truth, *counts)
+    def weight(self, row_count: int, label_sum: float) -> str:
+        return balanced_weight(self.truth, row_count, int(label_sum))
 
     def verdict(self, output: str, scale: Scale) -> dict[str, str]:
         """SQL for ``y_pred`` and ``y_score``, a probability if the model has one, else its margin."""

@@ -1,35 +1,18 @@
-"""Encoded training rows, and repeated passes over them for the iterative learners."""
+"""Encoded training rows, stored once for all the learners that are fitted on them."""
 
 from __future__ import annotations
 
-import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
-from types import SimpleNamespace
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.sqltext import named
 from parcelcast.ml.vectors import Layout
+from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import checkpointed
 
-# Some rows as NumPy arrays: ``key``, ``label``, ``weight``, and matrices ``numeric`` and ``slots``.
-Block = SimpleNamespace
-# Sparse sums: ascending distinct cell numbers, and one row of sums for each.
-Cells = tuple[np.ndarray, np.ndarray]
-
+# A task with fewer rows spends more time starting than working.
 _LEAST_ROWS_PER_TASK = 40_000
-_BATCHES_PER_BLOCK = 4
-_CELLS_PER_SHARD = 200_000
-_CELLS_IN_MEMORY = 4_000_000
-_MERGE_FAN_IN = 64
-_PARTIAL_SCHEMA = "shard bigint, source bigint, cells binary"
 
 
 @dataclass(frozen=True)
@@ -44,154 +27,20 @@ class TrainingSet:
     label_deviation: float
 
     @classmethod
-    def of(cls, rows: DataFrame, layout: Layout) -> TrainingSet:
+    def of(cls, rows: DataFrame, layout: Layout, row_count: int) -> TrainingSet:
         """Store and measure encoded rows. The mean is weighted; the deviation is not."""
+        if row_count > 2 * _LEAST_ROWS_PER_TASK:
+            # Every pass waits for its largest task, and file sizes say little about row counts.
+            rows = rows.repartition(shuffle_width(rows.sparkSession), "key")
         rows = checkpointed(rows)
         measures = named(
-            row_count="count(1)",
-            partitions="coalesce(max(part), 0) + 1",
-            mean="coalesce(try_divide(sum(weight * label), sum(weight)), 0D)",
-            deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
+            partition_count="coalesce(max(part), 0) + 1",
+            label_mean="coalesce(try_divide(sum(weight * label), sum(weight)), 0D)",
+            label_deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
         )
         summary = rows.selectExpr("*", "spark_partition_id() AS part").agg(*measures).first()
-        return cls(rows, layout, *summary)
+        return cls(rows, layout, row_count, *summary)
 
     def task_count(self, models_per_pass: int = 1) -> int:
-        """The tasks worth starting for a pass. On a small set, more would be all overhead."""
+        """The number of tasks worth starting for a pass."""
         return min(self.partition_count, self.row_count * models_per_pass // _LEAST_ROWS_PER_TASK + 1)
-
-
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix."""
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists), len(values) // max(1, len(lists)))
-
-
-def sum_by_cell(cells: np.ndarray, amounts: Iterable[np.ndarray]) -> Cells:
-    """Add up several amounts by cell number. Cells in which all sums are 0 may be left out."""
-    if len(cells) and np.ptp(cells) < 8 * len(cells):
-        lowest = cells.min()
-        offsets = cells - lowest if lowest else cells
-        sums = [np.bincount(offsets, amount) for amount in amounts]
-        used = np.flatnonzero(np.logical_or.reduce([column != 0 for column in sums]))
-        return used + lowest, np.column_stack([column[used] for column in sums])
-    distinct, places = np.unique(cells, return_inverse=True)
-    return distinct, np.column_stack([np.bincount(places, amount) for amount in amounts])
-
-
-def merge_cells(parts: list[Cells]) -> Cells:
-    """Add up sparse sums."""
-    if len(parts) == 1:
-        return parts[0]
-    cells, sums = (np.concatenate(halves) for halves in zip(*parts))
-    return sum_by_cell(cells, sums.T)
-
-
-class Blocks:
-    """A training set cached as NumPy blocks, so that a pass need not convert its rows again.
-
-    The cache rests on checkpointed data and is rebuilt from it if an executor is lost.
-    """
-
-    def __init__(self, data: TrainingSet, prepare: Callable[[Block], Block], models_per_pass: int = 1):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group in batched(batches, _BATCHES_PER_BLOCK):
-                rows = pa.concat_batches(group)
-                block = Block(
-                    numeric=as_matrix(rows["numeric_values"]),
-                    slots=as_matrix(rows["slots"]),
-                    **{name: rows[name].to_numpy() for name in ("key", "label", "weight")},
-                )
-                yield pa.record_batch({"block": [pickle.dumps(prepare(block))]})
-
-        self.spark = data.rows.sparkSession
-        self._tasks = data.task_count(models_per_pass)
-        packed = data.rows.coalesce(self._tasks).mapInArrow(pack, "block binary")
-        self._frame = packed.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self) -> Blocks:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._frame.unpersist()
-
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by a changed one, and cut the lineage."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpickled(batches, "block"):
-                yield pa.record_batch({"block": [pickle.dumps(change(block))]})
-
-        changed = checkpointed(self._frame.mapInArrow(apply, "block binary"))
-        self._frame.unpersist()
-        self._frame = changed.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def sum_cells(
-        self,
-        measure: Callable[[Block], Iterable[Cells]],
-        cell_count: int,
-        finish: Callable[[Cells], Any],
-        stride: int = 1,
-    ) -> list:
-        """Add up what ``measure`` yields for every block, and return ``finish`` of each shard.
-
-        A shard is a run of cells that never splits a multiple of ``stride``. Shards are merged and
-        finished in parallel, in several steps if many tasks feed them. Only where ``cell_count``
-        proves all partial sums small are they collected instead, which saves a stage.
-        """
-        shard_size = stride * max(1, _CELLS_PER_SHARD // stride)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[Cells] = []
-            for block in _unpickled(batches, "block"):
-                for part in measure(block):
-                    held.append(part)
-                    if sum(len(cells) for cells, _ in held) > _CELLS_IN_MEMORY:
-                        yield _into_shards(merge_cells(held), shard_size)
-                        held = []
-            if held:
-                yield _into_shards(merge_cells(held), shard_size)
-
-        def merged(partials: pa.Table) -> Cells:
-            return merge_cells(list(_unpickled(partials.to_batches(), "cells")))
-
-        def merge_step(partials: pa.Table) -> pa.Table:
-            keys = partials.select(["shard", "source"]).slice(0, 1)
-            return keys.append_column("cells", [[pickle.dumps(merged(partials))]])
-
-        def last_step(partials: pa.Table) -> pa.Table:
-            return pa.table({"result": [pickle.dumps(finish(merged(partials)))]})
-
-        partials = self._frame.mapInArrow(partial_sums, "shard bigint, cells binary")
-        if self._tasks * cell_count <= _CELLS_IN_MEMORY:
-            parts = [pickle.loads(row.cells) for row in partials.collect()]
-            return [finish(merge_cells(parts))] if parts else []
-
-        partials, sources = partials.selectExpr("*", "spark_partition_id() AS source"), self._tasks
-        while sources > _MERGE_FAN_IN:
-            sources = math.ceil(sources / _MERGE_FAN_IN)
-            fewer = partials.selectExpr("shard", f"source % {sources}L AS source", "cells")
-            partials = fewer.groupBy("shard", "source").applyInArrow(merge_step, _PARTIAL_SCHEMA)
-        results = partials.groupBy("shard").applyInArrow(last_step, "result binary").collect()
-        return [pickle.loads(row.result) for row in results]
-
-    def sum_dense(
-        self, measure: Callable[[Block], Iterable[Cells]], cell_count: int, amounts: int
-    ) -> np.ndarray:
-        """The sums of all cells as a ``cell_count`` by ``amounts`` matrix."""
-        totals = np.zeros((cell_count, amounts))
-        for cells, sums in self.sum_cells(measure, cell_count, lambda shard: shard):
-            totals[cells] = sums
-        return totals
-
-
-def _unpickled(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
-    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch[column])
-
-
-def _into_shards(partial: Cells, shard_size: int) -> pa.RecordBatch:
-    cells, sums = partial
-    starts = np.flatnonzero(np.diff(cells // shard_size, prepend=-1))
-    pieces = zip(np.split(cells, starts)[1:], np.split(sums, starts)[1:])
-    payloads = pa.array([pickle.dumps(piece) for piece in pieces], pa.binary())
-    return pa.record_batch({"shard": cells[starts].astype(np.int64) // shard_size, "cells": payloads})

@@ -15,8 +15,9 @@ from functools import partial
 import numpy as np
 
 from parcelcast.functions.hashing import random_bits
+from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
 from parcelcast.ml.predictors import Trees
-from parcelcast.ml.training_set import Block, Blocks, Cells, TrainingSet, sum_by_cell
+from parcelcast.ml.training_set import TrainingSet
 
 # For each tree in turn: the rows' weighted targets and their weights. Weight 0 leaves a row out.
 Targets = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]

@@ -7,8 +7,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
-from parcelcast.ml import boosting, linear, svm, training_set
+from parcelcast.ml import blocks, boosting, linear, solver, training_set
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.catalog import DEFAULT_LEARNERS, FULL, SEARCH_GRIDS
 from parcelcast.ml.forest import RandomForest
@@ -16,6 +17,7 @@ from parcelcast.ml.importance import permutation_importance
 from parcelcast.ml.model import Trainer, load_models, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Task
 from parcelcast.ml.tuning import draw_candidates, grid_size
+from parcelcast.ml.vectors import with_vectors
 from parcelcast.operators.reshape import local_table
 from tests.support import as_pandas, assert_same_rows
 
@@ -76,8 +78,11 @@ def weights_of(model) -> np.ndarray:
     return np.append(model.predictor.intercept, model.predictor.weights)
 
 
-@pytest.mark.parametrize("one_pass_width, tolerance", [(2048, 1e-8), (0, 1e-3)])
-def test_ridge_is_the_exact_minimiser(prices, monkeypatch, one_pass_width, tolerance):
+@pytest.mark.parametrize(
+    "one_pass_width, curvature_width, tolerance", [(2048, 0, 1e-8), (0, 1000, 1e-8), (0, 8, 1e-3)]
+)
+def test_ridge_is_the_exact_minimiser(prices, monkeypatch, one_pass_width, curvature_width, tolerance):
+    monkeypatch.setattr(solver, "_FULL_CURVATURE_WIDTH", curvature_width)
     monkeypatch.setattr(linear, "_NORMAL_EQUATIONS_WIDTH", one_pass_width)
     dense = Dense(prices)
     exact = dense.least_squares(dense.weight / 7, dense.y)
@@ -96,9 +101,17 @@ def test_logistic_matches_newtons_method(labels):
     assert np.abs(fitted - chance).mean() < 1e-3
 
 
+def test_logistic_agrees_with_spark_ml(labels):
+    data = labels.data
+    built_in = LogisticRegression(weightCol="weight", regParam=1 / data.row_count, standardization=False)
+    model, dense = built_in.fit(with_vectors(data.rows.coalesce(1), data.layout)), Dense(labels)
+    theirs = dense.x @ np.append(model.intercept, model.coefficients.toArray())
+    assert np.abs(dense.outputs(labels.fit(linear.Logistic())) - theirs).mean() < 0.02
+
+
 @pytest.mark.parametrize("curvature_width", [1000, 8])
 def test_support_vector_regressor_reaches_the_minimum(prices, monkeypatch, curvature_width):
-    monkeypatch.setattr(svm, "_FULL_CURVATURE_WIDTH", curvature_width)
+    monkeypatch.setattr(solver, "_FULL_CURVATURE_WIDTH", curvature_width)
     dense = Dense(prices)
 
     def objective(w: np.ndarray) -> float:
@@ -108,7 +121,7 @@ def test_support_vector_regressor_reaches_the_minimum(prices, monkeypatch, curva
     for _ in range(500):
         pulls = 0.5 / np.maximum(np.abs(dense.x @ best - edges), 1e-9)
         best = dense.least_squares(pulls.sum(0), (pulls * edges).sum(0) / pulls.sum(0))
-    assert objective(weights_of(prices.fit(svm.SupportVectorRegressor()))) < 1.003 * objective(best)
+    assert objective(weights_of(prices.fit(linear.SupportVectorRegressor()))) < 1.003 * objective(best)
 
 
 def test_support_vector_classifier_reaches_the_minimum(labels):
@@ -120,7 +133,7 @@ def test_support_vector_classifier_reaches_the_minimum(labels):
 
     for _ in range(50):
         best = dense.least_squares(2 * dense.weight * (side * (dense.x @ best) < 1), side)
-    assert objective(weights_of(labels.fit(svm.SupportVectorClassifier()))) < 1.003 * objective(best)
+    assert objective(weights_of(labels.fit(linear.SupportVectorClassifier()))) < 1.003 * objective(best)
 
 
 def best_first_tree(x, y, max_leaves: int, max_depth: int, min_leaf: int, l2: float) -> np.ndarray:
@@ -171,12 +184,12 @@ def test_a_tree_equals_exhaustive_search(prices, leaves, depth, min_leaf, l2):
 def test_trees_are_the_same_on_many_tasks(rows, prices, monkeypatch, learner):
     dense = Dense(prices)
     on_one_task = dense.outputs(prices.fit(learner))
-    limits = {"_LEAST_ROWS_PER_TASK": 1, "_CELLS_IN_MEMORY": 50, "_CELLS_PER_SHARD": 1, "_MERGE_FAN_IN": 3}
-    for name, limit in limits.items():
-        monkeypatch.setattr(training_set, name, limit)
+    for name, limit in {"_CELLS_IN_MEMORY": 50, "_CELLS_PER_SHARD": 1, "_MERGE_FAN_IN": 3}.items():
+        monkeypatch.setattr(blocks, name, limit)
+    monkeypatch.setattr(training_set, "_LEAST_ROWS_PER_TASK", 1)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
-    scattered = Trainer(rows.repartition(7), Price(), prices.encoder)
-    assert scattered.data.partition_count == 7
+    scattered = Trainer(rows, Price(), prices.encoder)
+    assert scattered.data.task_count() >= 8
     np.testing.assert_allclose(dense.outputs(scattered.fit(learner)), on_one_task, atol=1e-9)
 
 
