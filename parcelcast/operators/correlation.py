@@ -11,7 +11,7 @@ from parcelcast.functions.measures import pearson
 from parcelcast.functions.parsing import clean_number
 from parcelcast.functions.sqltext import literal_list, named, quoted
 from parcelcast.operators.ordering import top_per_group
-from parcelcast.operators.reshape import numeric_columns
+from parcelcast.operators.reshape import numeric_columns, union_all
 
 # Columns that are equally related up to floating-point noise are ordered by name.
 _STRONGEST_FIRST = "bround(abs(correlation), 12) DESC NULLS LAST, column_a"
@@ -27,17 +27,20 @@ def pair_correlations(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
 
     firsts, seconds = zip(*pairs)
     x, y = (f"numbers[{of_pair([columns.index(c) for c in side])}]" for side in (firsts, seconds))
-    return (
+    each_pair = f"explode(sequence(0, {len(pairs) - 1})) AS pair"
+    points = (
         table.selectExpr(f"array({numbers}) AS numbers")
-        .selectExpr("numbers", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
+        .selectExpr("numbers", each_pair)
         .select("pair", *named(x=f"IF({y} IS NULL, NULL, {x})", y=f"IF({x} IS NULL, NULL, {y})"))
-        .groupBy("pair")
-        .agg(
-            *named(column_a=of_pair(firsts), column_b=of_pair(seconds)),
-            *named(correlation=pearson("x", "y"), pair_count="count(x)"),
-        )
-        .drop("pair")
     )
+    figures = named(
+        column_a=of_pair(firsts),
+        column_b=of_pair(seconds),
+        correlation=pearson("x", "y"),
+        pair_count="count(x)",
+    )
+    every_pair = table.sparkSession.sql(f"SELECT {each_pair}")
+    return union_all([points, every_pair]).groupBy("pair").agg(*figures).drop("pair")
 
 
 def _with_target(table: DataFrame, target: str) -> DataFrame:

@@ -38,6 +38,11 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
+def numeric_column_names(table: DataFrame) -> DataFrame:
+    """One ``column_name`` per numeric column, even if the table has no rows."""
+    return local_table(table.sparkSession, zip(numeric_columns(table)), "column_name string")
+
+
 def unpivot(
     table: DataFrame,
     expressions: Mapping[str, str],

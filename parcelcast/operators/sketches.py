@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,34 +10,19 @@ from parcelcast.functions.sqltext import literal, literal_list, named, partition
 from parcelcast.operators.columns import present_values
 from parcelcast.operators.distributions import SUMMARY_LEVELS
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.reshape import numeric_columns
+from parcelcast.operators.reshape import numeric_cells, numeric_column_names, union_all
 
-
-def _per_column(table: DataFrame, values: Mapping[str, str], **aggregates: str) -> DataFrame:
-    """One row per column from a single pass. ``{}`` in an aggregate stands for the column."""
-    entries = []
-    for name, value in values.items():
-        fields = ", ".join(f"{sql.format(value)} AS {field}" for field, sql in aggregates.items())
-        entries.append(f"struct({literal(name)} AS column_name, {fields})")
-    return table.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+# Sketches from all tasks are first merged into this many, so that no task receives them all.
+_MERGE_GROUPS = 256
 
 
 def approx_quantiles(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per numeric column: exact count and extremes, and quantiles within ``rank_error`` in rank."""
     levels = literal_list(SUMMARY_LEVELS.values())
-    present = present_values(table)
-    sketched = _per_column(
-        table,
-        {name: f"double({present[name]})" for name in numeric_columns(table)},
-        value_count="count({})",
-        min_value="min({})",
-        estimates=f"percentile_approx({{}}, array({levels}), {int(1 / rank_error)})",
-        max_value="max({})",
-    )
-    estimates = {name: f"estimates[{index}]" for index, name in enumerate(SUMMARY_LEVELS)}
-    return sketched.select(
-        "column_name", "value_count", "min_value", *named(estimates), "max_value"
-    )
+    sketch = f"percentile_approx(value, array({levels}), {int(1 / rank_error)})"
+    estimates = {name: f"{sketch}[{index}]" for index, name in enumerate(SUMMARY_LEVELS)}
+    figures = named(value_count="count(value)", min_value="min(value)", **estimates, max_value="max(value)")
+    return union_all([numeric_cells(table), numeric_column_names(table)]).groupBy("column_name").agg(*figures)
 
 
 def approx_cardinality(table: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -45,13 +30,19 @@ def approx_cardinality(table: DataFrame, precision_bits: int = 15) -> DataFrame:
 
     The default precision has a standard error of 0.6%.
     """
-    return _per_column(
-        table,
-        present_values(table),
-        non_null_count="count({})",
-        distinct_estimate="hll_sketch_estimate(hll_sketch_agg("
-        f"IF({{0}} IS NULL, NULL, xxhash64({{0}})), {precision_bits}))",
+    entries = ", ".join(
+        f"struct({literal(name)} AS column_name, count({value}) AS cells, "
+        f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {precision_bits}) AS sketch)"
+        for name, value in present_values(table).items()
+    )
+    merged = named(
+        non_null_count="sum(cells)", distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))"
     )
+    summary = named(entries=f"array({entries})")
+    per_group = table.groupBy(*named(_group=f"spark_partition_id() % {_MERGE_GROUPS}")).agg(*summary)
+    # The summary of no rows keeps every column in the result of an empty table.
+    summaries = union_all([per_group, table.where("false").agg(*summary)])
+    return summaries.selectExpr("inline(entries)").groupBy("column_name").agg(*merged)
 
 
 def approx_ranking_quality(

@@ -13,7 +13,7 @@ from parcelcast.operators.binning import histogram
 from parcelcast.operators.cleaning import clean_table
 from parcelcast.operators.ordering import top_per_group
 from parcelcast.operators.quantiles import exact_quantiles
-from parcelcast.operators.reshape import numeric_cells, union_tagged, unpivot
+from parcelcast.operators.reshape import numeric_cells, numeric_column_names, union_tagged, unpivot
 from parcelcast.operators.sampling import seeded_sample
 from parcelcast.operators.splits import Fractions, Timeline
 from parcelcast.plans import markdown
@@ -81,7 +81,9 @@ class MarketProfile:
 
     def numeric_summary(self) -> DataFrame:
         cells = self._each(self.tables, lambda table, _: numeric_cells(table))
-        return distributions.numeric_summary(cells, _PER_COLUMN)
+        every_column = self._each(self.tables, lambda table, _: numeric_column_names(table))
+        summary = every_column.join(distributions.numeric_summary(cells, _PER_COLUMN), _PER_COLUMN, "left")
+        return summary.fillna(0, [name for name in summary.columns if name.endswith("_count")])
 
     def iqr_outliers(self) -> DataFrame:
         chosen = _OUTLIER_COLUMNS

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelcast.plans import ingest
 from parcelcast.plans.master import store_master
 from parcelcast.queries.master import headline_columns
-from parcelcast.sources.csv_files import describe_files, infer_schemas
-from parcelcast.sources.deliveries import DeliveryFolder
+from parcelcast.sources.csv_files import infer_schemas
+from parcelcast.sources.deliveries import DeliveryFolder, whole_files
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.schemas import HOTEL_STATS, RENT_CONTRACTS, TRANSACTIONS, TableSchema
 from parcelcast.sources.tables import read_table
@@ -20,7 +20,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive in the shape of a folder scan, for jobs that need no files on disk."""
-    return _archive(spark, data_dir).selectExpr("file_path", "file_name", "binary(body) AS content")
+    return whole_files(_archive(spark, data_dir).selectExpr("file_path", "binary(body) AS content"))
 
 
 def _load(spark: SparkSession, data_dir: str, schema: TableSchema, columns: str) -> DataFrame:
@@ -39,8 +39,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and SHA-256 of every delivered file, listed or not, to draw up a new manifest."""
-    described = describe_files(_archived_files(spark, data_dir))
-    return described.select("file_path", "byte_count", "file_sha256")
+    return _archived_files(spark, data_dir).select("file_path", "byte_count", "file_sha256")
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelcast.sources import files
+
 _setup_lock = threading.Lock()
 
 
@@ -16,13 +19,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may go without the setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="parcelcast-"))
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(f"{files.qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelcast-"))
         return context.getCheckpointDir()
 
 

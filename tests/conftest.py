@@ -10,6 +10,7 @@ from parcelcast.ml.vocabulary import INLINE_LIMIT_SETTING
 from parcelcast.operators.lookup import BROADCAST_LIMIT_SETTING
 from parcelcast.operators.ordering import SORT_LIMIT_SETTING
 from parcelcast.session import build_session
+from parcelcast.sources.deliveries import PIECE_LIMIT_SETTING
 from parcelcast.sources.run_folder import RunFolder
 from tests.support import settings
 
@@ -50,7 +51,7 @@ def folder(spark, tmp_path) -> RunFolder:
 def large_data_plans(spark):
     """Make every size check fail, so that small rows take the paths meant for huge ones."""
     limits = dict.fromkeys([BROADCAST_LIMIT_SETTING, SORT_LIMIT_SETTING, INLINE_LIMIT_SETTING], "0")
-    with settings(spark, limits):
+    with settings(spark, limits | {PIECE_LIMIT_SETTING: "100"}):
         yield
 
 

@@ -8,15 +8,19 @@ import hashlib
 import io
 import random
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from parcelcast.plans import ingest as ingest_plan
 from parcelcast.queries import ingest, master_sql
-from parcelcast.sources.csv_files import read_records
+from parcelcast.sources.csv_files import read_records, record_boundaries
 from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.schemas import HOTEL_STATS, INPUT_SCHEMAS, RENT_CONTRACTS, TRANSACTIONS, Kind
 from parcelcast.sources.tables import read_table
@@ -132,7 +136,7 @@ def verdicts(files: list[dict], entries: list[dict]) -> list[tuple]:
     return [verdict(entry, bodies.get(entry["file_path"])) for entry in entries]
 
 
-def test_validation(spark, deliveries):
+def test_validation(spark, deliveries, either_plan):
     folder, files, entries = deliveries
     expected = verdicts(files, entries)
     assert {row[-2] for row in expected} == {"ok", "warning", "error"}
@@ -157,7 +161,7 @@ def test_loading(spark, deliveries, schema, query):
     assert_same_rows(loaded, [tuple(row[name] for name in loaded.columns) for row in rows])
 
 
-def test_every_declared_column_is_read(spark, deliveries):
+def test_every_declared_column_is_read(spark, deliveries, either_plan):
     folder, files, _ = deliveries
     scanned = DeliveryFolder.unpack(read_table(spark, folder, "raw_files")).scan
     loaded = read_records(scanned, TRANSACTIONS)
@@ -166,6 +170,21 @@ def test_every_declared_column_is_read(spark, deliveries):
     assert_same_rows(loaded, [tuple(row[name] for name in loaded.columns) for row in rows])
 
 
+@hypothesis_settings(database=None, max_examples=500)
+@given(
+    parts=st.lists(st.sampled_from(["a", "é", ",", '"', "\n", "\r\n", " "]), max_size=40),
+    mark=st.sampled_from(["", "\ufeff"]),
+    spacing=st.integers(1, 12),
+)
+def test_pieces_of_a_file_hold_exactly_its_records(parts, mark, spacing):
+    body = (mark + "".join(parts)).encode()
+    cuts = record_boundaries(io.BytesIO(body), spacing)
+    pieces = [records((body[: cuts[0]] + body[start:end]).decode()) for start, end in pairwise(cuts)]
+    whole = records(body.decode())
+    assert all(piece[:1] == whole[:1] for piece in pieces)
+    assert [record for piece in pieces for record in piece[1:]] == whole[1:]
+
+
 def test_schema_snapshots(spark, deliveries):
     folder, files, _ = deliveries
     expected = []

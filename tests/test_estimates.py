@@ -74,8 +74,9 @@ def test_sketched_cardinalities_are_close(spark, data_dir):
         assert row.distinct_estimate == pytest.approx(values.nunique(), rel=0.05, abs=2)
 
 
-def test_sketches_keep_a_column_without_values(spark):
-    table = spark.range(3).selectExpr("double('nan') AS x")
+@pytest.mark.parametrize("row_count", [0, 3])
+def test_sketches_keep_a_column_without_values(spark, row_count):
+    table = spark.range(row_count).selectExpr("double('nan') AS x")
     assert as_tuples(sketches.approx_cardinality(table)) == [("x", 0, 0)]
     assert as_tuples(sketches.approx_quantiles(table)) == [("x", 0, *[None] * 9)]
 
