@@ -20,8 +20,9 @@ from parcelcast.plans.master import MarketContext, feature_timeline, master_tabl
 from parcelcast.plans.profile import run_profile
 from parcelcast.plans.refresh import MasterStore
 from parcelcast.plans.robustness import run_robustness
+from parcelcast.plans.saved_run import TrainedTask, stored_timeline
 from parcelcast.plans.study import Study
-from parcelcast.plans.training import TrainedTask, TrainingSettings, prepare_run, stored_timeline, train
+from parcelcast.plans.training import TrainingSettings, prepare_run, train
 from parcelcast.session import build_session
 from parcelcast.sources.csv_files import read_records
 from parcelcast.sources.deliveries import DeliveryFolder

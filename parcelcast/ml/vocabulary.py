@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from parcelcast import limits
 from parcelcast.functions.sqltext import literal_list, named, quoted
 from parcelcast.operators.columns import as_category
+from parcelcast.operators.lookup import Lookup
 from parcelcast.operators.ordering import number_rows
 from parcelcast.operators.reshape import local_table, tally_by_subset
+from parcelcast.sources.scratch import checkpointed
 
 VOCABULARY_SCHEMA = """
     slot_number int, feature_name string, level_name string, is_rare boolean, train_rows bigint,
     level_count bigint"""
 
-# Up to this size, a feature's levels are looked up in a constant map instead of by a join.
-INLINE_LIMIT_SETTING = "spark.parcelcast.inlineLevelBytes"
-_DEFAULT_INLINE_LIMIT = 32 * 1024
+_FEATURE = ["subset", "feature_name"]
 
 
 @dataclass(frozen=True)
@@ -44,43 +45,29 @@ def learn_vocabularies(
     A level with ``min_rows`` rows has its own slot, and a feature's rarer levels share one. Slots
     run from 0 by feature and level name. A feature that is always missing has none.
     """
-    spark = rows.sparkSession
     if not features:
-        return [([], local_table(spark, [], VOCABULARY_SCHEMA)) for _ in subsets]
-    order = ["subset", "feature_name", "is_rare", "level_name"]
-    slots, _ = number_rows(_pooled_levels(rows, features, subsets, min_rows), order, "place")
+        return [([], local_table(rows.sparkSession, [], VOCABULARY_SCHEMA)) for _ in subsets]
+    pooled = _pooled_levels(rows, features, subsets, min_rows)
+    slots, _ = number_rows(pooled, [*_FEATURE, "is_rare", "level_name"], "place")
     extent = named(
         first_place="min(place)",
         slot_count="count(1)",
         has_rare="any(is_rare)",
         text_bytes="coalesce(sum(octet_length(level_name)), 0)",
-        is_observed="any(is_observed)",
     )
-    extents = sorted(slots.groupBy(*order[:2]).agg(*extent).where("is_observed").collect())
-
-    limit = int(spark.conf.get(INLINE_LIMIT_SETTING, str(_DEFAULT_INLINE_LIMIT)))
-    small = [e for e in extents if e.text_bytes + 16 * e.slot_count <= limit]
-    held: dict[tuple, dict[str, int]] = {e[:2]: {} for e in small}
-    names = literal_list(["", *(f"{e.subset} {e.feature_name}" for e in small)])
-    few = slots.where(f"NOT is_rare AND concat(subset, ' ', feature_name) IN ({names})").collect()
-    for slot in sorted(few, key=lambda slot: (-slot.train_rows, slot.place)):
-        held[slot.subset, slot.feature_name][slot.level_name] = slot.place
+    extents = sorted(slots.groupBy(*_FEATURE).agg(*extent).collect())
+    # All subsets were numbered in one run, so each one's slots start where the last one's ended.
+    starts = {extent.subset: extent.first_place for extent in reversed(extents)}
+    held = _small_vocabularies(slots, extents, starts)
 
     def of_subset(subset: int) -> tuple[list[SlotRange], DataFrame]:
-        ranges, shifts, first_slot = [], ["", 0], 0
-        for e in (e for e in extents if e.subset == subset):
-            shift, places = e.first_place - first_slot, held.get(e[:2])
-            levels = places and {level: place - shift for level, place in places.items()}
-            ranges.append(
-                SlotRange(e.feature_name, first_slot, e.slot_count, e.has_rare, e.text_bytes, levels)
-            )
-            shifts += [e.feature_name, shift]
-            first_slot += e.slot_count
-        number = f"int(place - try_element_at(map({literal_list(shifts)}), feature_name))"
-        table = slots.where(f"subset = {subset}").selectExpr(
-            f"{number} AS slot_number", "* EXCEPT (place, subset, is_observed)"
-        )
-        return ranges, table.dropna(subset="slot_number")
+        ranges = [
+            SlotRange(name, place - starts[subset], *sizes, held.get((subset, name)))
+            for own_subset, name, place, *sizes in extents
+            if own_subset == subset
+        ]
+        number = f"int(place - {starts.get(subset, 0)}) AS slot_number"
+        return ranges, slots.where(f"subset = {subset}").selectExpr(number, "* EXCEPT (place, subset)")
 
     return [of_subset(subset) for subset in range(len(subsets))]
 
@@ -88,12 +75,34 @@ def learn_vocabularies(
 def _pooled_levels(
     rows: DataFrame, features: Sequence[str], subsets: Sequence[str], min_rows: int
 ) -> DataFrame:
+    """One row per subset and slot of an observed feature."""
     level = named(feature_name=f"array({literal_list(features)})[feature]", level=as_category("value"))
     slot = named(level_name=f"IF(rows < {min_rows}, NULL, level)", is_rare=f"rows < {min_rows}")
-    return (
+    pooled = checkpointed(
         tally_by_subset(rows, [quoted(name) for name in features], subsets)
         .groupBy("subset", *level)
-        .agg(*named(rows="sum(rows)", is_observed="any(value IS NOT NULL)"))
-        .groupBy("subset", "feature_name", *slot)
-        .agg(*named(train_rows="sum(rows)", level_count="count(1)", is_observed="any(is_observed)"))
+        .agg(*named(rows="sum(rows)", has_value="any(value IS NOT NULL)"))
+        .groupBy(*_FEATURE, *slot)
+        .agg(*named(train_rows="sum(rows)", level_count="count(1)", has_value="any(has_value)"))
     )
+    observed = pooled.where("has_value").select(*_FEATURE).distinct()
+    lookup = Lookup.of_known_size(observed, _FEATURE, len(subsets) * len(features))
+    return lookup.attach(pooled.drop("has_value"), "inner")
+
+
+def _small_vocabularies(
+    slots: DataFrame, extents: Sequence[Row], starts: Mapping[int, int]
+) -> dict[tuple[int, str], dict[str, int]]:
+    """Slot numbers by level, commonest first, for each subset and feature under the size limit."""
+    limit = limits.INLINE_LEVEL_BYTES.read(slots.sparkSession)
+    held = {
+        (extent.subset, extent.feature_name): {}
+        for extent in extents
+        if extent.text_bytes + 16 * extent.slot_count <= limit
+    }
+    if held:
+        names = literal_list(f"{subset} {name}" for subset, name in held)
+        few = slots.where(f"NOT is_rare AND concat(subset, ' ', feature_name) IN ({names})").collect()
+        for slot in sorted(few, key=lambda slot: (-slot.train_rows, slot.place)):
+            held[slot.subset, slot.feature_name][slot.level_name] = slot.place - starts[slot.subset]
+    return held

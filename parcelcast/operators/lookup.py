@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from parcelcast import limits
 from parcelcast.functions.sqltext import named, quoted
 from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import checkpointed
 
-BROADCAST_LIMIT_SETTING = "spark.parcelcast.broadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -64,8 +62,7 @@ class Lookup:
         """
         keys = {f"_key_{i}": sql for i, sql in enumerate(on or map(quoted, self.keys))}
         values = self.table.withColumnsRenamed(dict(zip(self.keys, keys)))
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        if self.size_in_bytes <= int(limit):
+        if self.size_in_bytes <= limits.BROADCAST_BYTES.read(rows.sparkSession):
             return _join(rows, F.broadcast(values), keys, how)
 
         hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))

@@ -10,6 +10,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelcast import limits
 from parcelcast.functions.measures import TIE_TOLERANCE
 from parcelcast.functions.sqltext import constant, named, partition_clause, quoted
 from parcelcast.session import shuffle_width
@@ -17,9 +18,6 @@ from parcelcast.sources.scratch import checkpointed, stored
 
 SLICE = "value_slice"
 
-SORT_LIMIT_SETTING = "spark.parcelcast.rowsPerSort"
-_DEFAULT_SORT_LIMIT = 200_000
-
 # A monotonically increasing id has the row's number in this many low bits and its partition above.
 _ROW_BITS = 33
 
@@ -66,7 +64,7 @@ def sliced_if_large(tally: DataFrame, by: Sequence[str], value: str) -> DataFram
     about equal size, cut at sketched quantiles. They only balance the work; no result depends on them.
     """
     spark = tally.sparkSession
-    limit = int(spark.conf.get(SORT_LIMIT_SETTING, str(_DEFAULT_SORT_LIMIT)))
+    limit = limits.ROWS_PER_SORT.read(spark)
     if tally.groupBy(*by).agg(*named(_values="count(1)")).where(f"_values > {limit}").isEmpty():
         return tally
     slices = 4 * shuffle_width(spark)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from parcelcast.operators.reshape import numeric_cells, numeric_column_names, un
 from parcelcast.operators.sampling import seeded_sample
 from parcelcast.operators.splits import Fractions, Timeline
 from parcelcast.plans import markdown
-from parcelcast.session import map_concurrently
+from parcelcast.session import concurrently, map_concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.schemas import HOTEL_STATS, INPUT_SCHEMAS, RENT_CONTRACTS, TRANSACTIONS
 from parcelcast.sources.scratch import checkpointed
@@ -60,14 +60,16 @@ class MarketProfile:
     """
 
     def __init__(self, tables: MarketTables, fractions: Fractions = Fractions()):
+        self.spark = tables.transactions.sparkSession
         self.fractions = fractions
         self.tables = {
             schema.name: clean_table(table, schema.time_columns, verbatim=table.columns)
             for schema, table in zip(INPUT_SCHEMAS, tables)
         }
 
-    def _each(self, names: Iterable[str], view: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-        return union_tagged("dataset", {name: view(self.tables[name], name) for name in names})
+    def _each(self, names: Collection[str], view: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        views = map_concurrently(self.spark, lambda name: view(self.tables[name], name), names)
+        return union_tagged("dataset", dict(zip(names, views)))
 
     def overview(self, as_of: datetime.datetime) -> DataFrame:
         dates = {s.name: [*s.time_columns, *s.year_columns] for s in INPUT_SCHEMAS}
@@ -111,10 +113,12 @@ class MarketProfile:
             _AMOUNT, lambda table, name: numeric_cells(table, [_AMOUNT[name], _SIZE[name]])
         )
         logs = cells.where("value > 0").select(*_PER_COLUMN, *named(value="log1p(value)"))
-        scales = {
-            "capped": histogram(cells, _PER_COLUMN, "value", cap=0.99),
-            "log1p": histogram(logs, _PER_COLUMN, "value"),
-        }
+        capped, logarithmic = concurrently(
+            self.spark,
+            lambda: histogram(cells, _PER_COLUMN, "value", cap=0.99),
+            lambda: histogram(logs, _PER_COLUMN, "value"),
+        )
+        scales = {"capped": capped, "log1p": logarithmic}
         bars = ["bin_number", "bin_lower", "bin_upper", "row_count AS value_count"]
         return union_tagged("scale_name", scales).selectExpr(*_PER_COLUMN, "scale_name", *bars)
 

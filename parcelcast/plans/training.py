@@ -1,7 +1,4 @@
-"""Training: validate default models, tune, refit on all development rows, test and save.
-
-A run folder holds one master table and up to two trained tasks. Later jobs read only that folder.
-"""
+"""Training: validate default models, tune, refit on all development rows, test and save."""
 
 from __future__ import annotations
 
@@ -10,11 +7,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from parcelcast.functions.sqltext import literal, named
+from parcelcast.functions.sqltext import literal, literal_list, named
 from parcelcast.ml import catalog
 from parcelcast.ml.encoder import Encoders, fold_encoders
 from parcelcast.ml.importance import permutation_importance
-from parcelcast.ml.model import FittedModel, Learner, Trainer, load_models, predict_all, save_models
+from parcelcast.ml.model import FittedModel, Learner, Trainer, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Target, Task
 from parcelcast.ml.tuning import best_settings, random_search, search_winners
 from parcelcast.operators import class_metrics, comparison, splits
@@ -23,11 +20,14 @@ from parcelcast.operators.reshape import union_tagged
 from parcelcast.operators.splits import Timeline
 from parcelcast.plans import markdown
 from parcelcast.plans.master import MASTER_TABLE, MarketContext, master_timeline
+from parcelcast.plans.saved_run import SPLIT_SUMMARY, TrainedTask
 from parcelcast.session import concurrently, map_concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
 from parcelcast.sources.tables import MarketTables
 
+_MODEL = ["model_name"]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -42,9 +42,11 @@ class TrainingSettings:
     lodging_lag: int = 0
     seed: int = 42
 
-    def model_names(self, task: Task) -> list[str]:
+    def learners(self, task: Task) -> dict[str, Learner]:
+        """The learners that a task compares, with their settings before tuning."""
         skipped = None if self.with_subsampled_boosting else catalog.SUBSAMPLED_BOOSTING
-        return [name for name in catalog.DEFAULT_LEARNERS[task] if name != skipped]
+        names = [name for name in catalog.DEFAULT_LEARNERS[task] if name != skipped]
+        return {name: self.budget.learner(task, name, self.seed) for name in names}
 
     @property
     def tuned_names(self) -> list[str]:
@@ -52,44 +54,6 @@ class TrainingSettings:
         booster = catalog.SUBSAMPLED_BOOSTING if self.with_subsampled_boosting else catalog.BOOSTING
         return [catalog.FOREST, booster]
 
-    def learners(self, task: Task, names: Sequence[str]) -> dict[str, Learner]:
-        return {name: self.budget.learner(task, name, self.seed) for name in names}
-
-
-@dataclass(frozen=True)
-class TrainedTask:
-    """What a finished task left in its run folder."""
-
-    run: RunFolder
-    task: Task
-
-    @property
-    def is_finished(self) -> bool:
-        return self.run.has_json(f"{self.task}_run")
-
-    @property
-    def record(self) -> dict:
-        if not self.is_finished:
-            raise FileNotFoundError(f"No finished {self.task} run in {self.run.root}.")
-        return self.run.read_json(f"{self.task}_run")
-
-    def table(self, name: str) -> DataFrame:
-        return self.run.read_table(f"{self.task}_{name}")
-
-    def learner(self, name: str) -> Learner:
-        """A model's learner with the settings it was finally fitted with, tuned or not."""
-        return catalog.FULL.learner(self.task, name, **self.record["settings"].get(name, {}))
-
-    def models(self) -> dict[str, FittedModel]:
-        """The saved models, without any that an earlier run left in the same folder."""
-        found, current = load_models(self.run.spark, self.run.models_path, self.task), self.record
-        return {name: model for name, model in found.items() if name in current["settings"]}
-
-
-def stored_timeline(run: RunFolder) -> Timeline:
-    """A run's master table, split as it was for training."""
-    return Timeline.from_stored(run.read_table(MASTER_TABLE))
-
 
 def make_target(task: Task, timeline: Timeline, label_quantile: float) -> Target:
     """The log price, or the high-value label with its threshold from the train split."""
@@ -110,7 +74,7 @@ def prepare_run(tables: MarketTables, run: RunFolder, settings: TrainingSettings
         lambda: run.write_table("backtest_fold_plan", splits.describe_folds(timeline, folds)),
         lambda: {row.split_name: row.asDict() for row in spans.collect()},
     )
-    run.write_json("splits", [described[name] for name in splits.SPLIT_NAMES])
+    run.write_json(SPLIT_SUMMARY, [described[name] for name in splits.SPLIT_NAMES])
     return timeline
 
 
@@ -144,71 +108,15 @@ def train(
 
     The winner is picked by its test score, which therefore flatters it a little.
     """
+    if not timeline.row_count:
+        raise ValueError("There is nothing to train on: no transaction has a date and a positive price.")
     encoders = run_encoders(timeline, settings)
-    return map_concurrently(
-        run.spark, lambda task: _train_task(timeline, encoders, task, run, settings), tasks
-    )
 
+    def train_task(task: Task) -> DataFrame:
+        target = make_target(task, timeline, settings.label_quantile)
+        return _Training(timeline, encoders, target, run, settings).execute()
 
-def _train_task(
-    timeline: Timeline, encoders: Encoders, task: Task, run: RunFolder, settings: TrainingSettings
-) -> DataFrame:
-    target = make_target(task, timeline, settings.label_quantile)
-    defaults = settings.learners(task, settings.model_names(task))
-
-    def trainer_for(fold: splits.Fold) -> Trainer:
-        return Trainer(timeline.training_rows(fold), target, encoders[fold])
-
-    def score(models: Mapping[str, FittedModel], fold: splits.Fold, split: str):
-        predictions = checkpointed(predict_all(models, timeline.test_rows(fold), ["transaction_id"]))
-        metrics = task.metrics(predictions, ["model_name"])
-        ranked = comparison.leaderboard(metrics, [], task.headline_metrics)
-        return predictions, run.write_table(f"{task}_{split}_metrics", ranked)
-
-    def validate() -> DataFrame:
-        trainer = trainer_for(timeline.validation_fold)
-        return score(trainer.fit_all(defaults), timeline.validation_fold, "validation")[1]
-
-    def fit_untuned() -> tuple[Trainer, dict[str, FittedModel]]:
-        trainer = trainer_for(timeline.test_fold)
-        untuned = {name: defaults[name] for name in defaults if name not in settings.tuned_names}
-        return trainer, trainer.fit_all(untuned)
-
-    validation, (trainer, models), (_, tuned) = concurrently(
-        run.spark, validate, fit_untuned, lambda: tune(timeline, encoders, target, run, settings)
-    )
-    models |= trainer.fit_all(tuned)
-    (predictions, test), _ = concurrently(
-        run.spark,
-        lambda: score(models, timeline.test_fold, "test"),
-        lambda: save_models(run.spark, models, run.models_path),
-    )
-    best = best_model_name(test)
-
-    both = union_tagged("split_name", {"validation": validation, "test": test})
-
-    def write_importance() -> DataFrame:
-        test_rows = timeline.test_rows(timeline.test_fold)
-        ranked = permutation_importance(models[best], test_rows, seed=settings.seed)
-        return run.write_table(f"{task}_permutation_importance", ranked)
-
-    def write_diagnostics() -> None:
-        gaps = comparison.generalization_gap(both, ["model_name"], task.headline_metrics)
-        tables = {"validation_against_test": gaps, "test_predictions": predictions}
-        run.write_tables(tables | _diagnostics(timeline, target, predictions), f"{task}_")
-
-    importance, _ = concurrently(run.spark, write_importance, write_diagnostics)
-    result = checkpointed(_overview(timeline, target, validation, test, list(tuned), best))
-    run.write_markdown(f"{task}_run", _summary(run, target, result, importance, best))
-    record = {
-        "best_model": best,
-        "target": asdict(target),
-        "label_quantile": settings.label_quantile,
-        "settings": {name: asdict(learner) for name, learner in (defaults | tuned).items()},
-        "search_grids": {name: settings.budget.grid(name) for name in tuned},
-    }
-    run.write_json(f"{task}_run", record)
-    return result
+    return map_concurrently(run.spark, train_task, tasks)
 
 
 def best_model_name(ranked: DataFrame) -> str:
@@ -216,56 +124,121 @@ def best_model_name(ranked: DataFrame) -> str:
     return ranked.orderBy(ranked.is_best.desc(), "model_name").first().model_name
 
 
-def _diagnostics(timeline: Timeline, target: Target, predictions: DataFrame) -> dict[str, DataFrame]:
-    by = ["model_name"]
-    if isinstance(target, Price):
-        residuals = predictions.select(*by, *named(residual="y_true - y_pred"))
-        return {"residual_histogram": histogram(residuals, by, "residual")}
-    return {
-        "label_balance": splits.describe_splits(timeline, target.threshold),
-        "confusion_matrix": class_metrics.confusion_matrix(predictions, by),
-        "ranking_curves": class_metrics.ranking_curves(predictions, by),
-        "threshold_sweep": class_metrics.threshold_sweep(predictions, by),
-    }
-
+@dataclass(frozen=True)
+class _Training:
+    """The steps of training one task."""
 
-def _overview(
-    timeline: Timeline,
-    target: Target,
-    validation: DataFrame,
-    test: DataFrame,
-    tuned: Sequence[str],
-    best: str,
-) -> DataFrame:
-    facts = {
-        "train_rows": f"{timeline.train_rows}L",
-        "validation_rows": f"{timeline.validation_fold.test_rows}L",
-        "test_rows": f"{timeline.test_fold.test_rows}L",
-    }
-    if isinstance(target, HighValue):
-        facts["price_threshold"] = f"double({literal(target.threshold)})"
-    shown = [name for name in test.columns if name in target.task.headline_metrics]
-    scores = {f"{split}_{m}": f"{split}.{m}" for split in ("validation", "test") for m in shown}
-    joined = test.alias("test").join(validation.alias("validation"), "model_name", "left")
-    return joined.select(
-        "model_name",
-        *named(facts),
-        joined.model_name.isin(tuned).alias("is_tuned"),
-        *named(scores, is_best=f"model_name = {literal(best)}"),
-    )
+    timeline: Timeline
+    encoders: Encoders
+    target: Target
+    run: RunFolder
+    settings: TrainingSettings
 
+    @property
+    def task(self) -> Task:
+        return self.target.task
+
+    def execute(self) -> DataFrame:
+        spark, saved = self.run.spark, TrainedTask(self.run, self.task)
+        saved.mark_started()
+        defaults = self.settings.learners(self.task)
+        validation, (trainer, untuned), (_, tuned) = concurrently(
+            spark,
+            lambda: self._validate(defaults),
+            lambda: self._fit_untuned(defaults),
+            lambda: tune(self.timeline, self.encoders, self.target, self.run, self.settings),
+        )
+        models = untuned | trainer.fit_all(tuned)
+        (predictions, test), _ = concurrently(
+            spark,
+            lambda: self._score(models, self.timeline.test_fold, "test"),
+            lambda: save_models(spark, models, self.run.models_path),
+        )
+        best = best_model_name(test)
+        importance, overview, _ = concurrently(
+            spark,
+            lambda: self._write_importance(models[best]),
+            lambda: checkpointed(self._overview(validation, test, best)),
+            lambda: self._write_diagnostics(validation, test, predictions),
+        )
+        self.run.write_markdown(f"{self.task}_run", self._summary(overview, importance, best))
+        saved.mark_finished(
+            {
+                "best_model": best,
+                "target": asdict(self.target),
+                "label_quantile": self.settings.label_quantile,
+                "settings": {name: asdict(learner) for name, learner in (defaults | tuned).items()},
+                "search_grids": {name: self.settings.budget.grid(name) for name in defaults},
+            }
+        )
+        return overview
+
+    def _trainer(self, fold: splits.Fold) -> Trainer:
+        return Trainer(self.timeline.training_rows(fold), self.target, self.encoders[fold])
+
+    def _validate(self, learners: Mapping[str, Learner]) -> DataFrame:
+        fold = self.timeline.validation_fold
+        _, metrics = self._score(self._trainer(fold).fit_all(learners), fold, "validation")
+        return metrics
+
+    def _fit_untuned(self, learners: Mapping[str, Learner]) -> tuple[Trainer, dict[str, FittedModel]]:
+        trainer = self._trainer(self.timeline.test_fold)
+        untuned = {name: learners[name] for name in learners if name not in self.settings.tuned_names}
+        return trainer, trainer.fit_all(untuned)
 
-def _summary(
-    run: RunFolder, target: Target, result: DataFrame, importance: DataFrame, best: str
-) -> str:
-    spans = "\n".join(
-        "- {split_name}: {row_count:,} rows, {first_date} to {last_date}".format(**split)
-        for split in run.read_json("splits")
-    )
-    sections = {
-        "Winner": f"`{best}`, by test {target.task.lead_metric}.",
-        "Splits": spans,
-        "Models": result.drop("train_rows", "validation_rows", "test_rows").orderBy("model_name"),
-        "The winner's most important features": importance.orderBy("importance_rank").limit(15),
-    }
-    return markdown.report(f"Training: {target.task}", sections)
+    def _score(
+        self, models: Mapping[str, FittedModel], fold: splits.Fold, split: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write and return the models' predictions for a split, and their ranked metrics."""
+        predicted = predict_all(models, self.timeline.test_rows(fold), ["transaction_id"])
+        predictions = self.run.write_table(f"{self.task}_{split}_predictions", predicted)
+        metrics = self.task.metrics(predictions, _MODEL)
+        ranked = comparison.leaderboard(metrics, [], self.task.headline_metrics)
+        return predictions, self.run.write_table(f"{self.task}_{split}_metrics", ranked)
+
+    def _write_importance(self, model: FittedModel) -> DataFrame:
+        test_rows = self.timeline.test_rows(self.timeline.test_fold)
+        ranked = permutation_importance(model, test_rows, seed=self.settings.seed)
+        return self.run.write_table(f"{self.task}_permutation_importance", ranked)
+
+    def _write_diagnostics(self, validation: DataFrame, test: DataFrame, predictions: DataFrame) -> None:
+        both = union_tagged("split_name", {"validation": validation, "test": test})
+        gaps = comparison.generalization_gap(both, _MODEL, self.task.headline_metrics)
+        tables = {"validation_against_test": gaps}
+        if isinstance(self.target, HighValue):
+            tables["label_balance"] = splits.describe_splits(self.timeline, self.target.threshold)
+            tables["confusion_matrix"] = class_metrics.confusion_matrix(predictions, _MODEL)
+            tables["ranking_curves"] = class_metrics.ranking_curves(predictions, _MODEL)
+            tables["threshold_sweep"] = class_metrics.threshold_sweep(predictions, _MODEL)
+        else:
+            residuals = predictions.select(*_MODEL, *named(residual="y_true - y_pred"))
+            tables["residual_histogram"] = histogram(residuals, _MODEL, "residual")
+        self.run.write_tables(tables, f"{self.task}_")
+
+    def _overview(self, validation: DataFrame, test: DataFrame, best: str) -> DataFrame:
+        columns = {
+            "train_rows": f"{self.timeline.train_rows}L",
+            "validation_rows": f"{self.timeline.validation_fold.test_rows}L",
+            "test_rows": f"{self.timeline.test_fold.test_rows}L",
+        }
+        if isinstance(self.target, HighValue):
+            columns["price_threshold"] = f"double({literal(self.target.threshold)})"
+        columns["is_tuned"] = f"model_name IN ({literal_list(self.settings.tuned_names)})"
+        shown = [name for name in test.columns if name in self.task.headline_metrics]
+        for split in ("validation", "test"):
+            columns |= {f"{split}_{metric}": f"{split}.{metric}" for metric in shown}
+        joined = test.alias("test").join(validation.alias("validation"), _MODEL, "left")
+        return joined.select(*_MODEL, *named(columns, is_best=f"model_name = {literal(best)}"))
+
+    def _summary(self, overview: DataFrame, importance: DataFrame, best: str) -> str:
+        spans = "\n".join(
+            "- {split_name}: {row_count:,} rows, {first_date} to {last_date}".format(**split)
+            for split in self.run.read_json(SPLIT_SUMMARY)
+        )
+        sections = {
+            "Winner": f"`{best}`, by test {self.task.lead_metric}.",
+            "Splits": spans,
+            "Models": overview.drop("train_rows", "validation_rows", "test_rows").orderBy(*_MODEL),
+            "The winner's most important features": importance.orderBy("importance_rank").limit(15),
+        }
+        return markdown.report(f"Training: {self.task}", sections)

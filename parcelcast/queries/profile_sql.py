@@ -80,15 +80,18 @@ PROFILE_DATASETS = f"""
     FROM ({_ROW_COUNTS}) JOIN ({_COLUMN_COUNTS}) USING (dataset)
     GROUP BY dataset, row_count, duplicate_rows, date_columns, future_dated_cells"""
 
-NUMERIC_SUMMARY = f"""
-    SELECT dataset, column_name, count(x) AS value_count, count(*) - count(x) AS missing_count,
-           {percent("(count(*) - count(x))", "count(*)")} AS missing_pct, avg(x) AS mean_value,
-           stddev_samp(x) AS sd_value, min(x) AS min_value,
-           quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25,
-           quantile_cont(x, 0.50) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95,
-           quantile_cont(x, 0.99) AS p99, max(x) AS max_value, count(*) FILTER (x = 0) AS zero_count,
-           count(*) FILTER (x < 0) AS negative_count
-    FROM ({_cells(_NUMERIC)}) GROUP BY dataset, column_name"""
+_QUANTILES = ", ".join(f"quantile_cont(x, {p / 100}) AS p{p:02d}" for p in (1, 5, 25, 50, 75, 95, 99))
+
+NUMERIC_SUMMARY = _stack(
+    f"""SELECT '{table}' AS dataset, '{name}' AS column_name, count(x) AS value_count,
+               count(*) - count(x) AS missing_count, {percent("missing_count", "count(*)")} AS missing_pct,
+               avg(x) AS mean_value, stddev_samp(x) AS sd_value, min(x) AS min_value, {_QUANTILES},
+               max(x) AS max_value, count(*) FILTER (x = 0) AS zero_count,
+               count(*) FILTER (x < 0) AS negative_count
+        FROM (SELECT {number(name)} AS x FROM {table})"""
+    for table, names in _NUMERIC.items()
+    for name in names
+)
 
 
 def _boxes(rows: str, keys: str) -> str:
@@ -158,7 +161,8 @@ def _correlations(table: str) -> str:
                    AS correlation,
                count(a.x + b.x) AS pair_count
         FROM (SELECT a, unnest(cells) AS b
-              FROM (SELECT cells, unnest(cells) AS a FROM (SELECT [{cells}] AS cells FROM {table})))
+              FROM (SELECT cells, unnest(cells) AS a
+                    FROM (SELECT [{cells}] AS cells FROM (SELECT 1) LEFT JOIN {table} ON true)))
         GROUP BY ALL"""
 
 

@@ -9,11 +9,11 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from parcelcast import limits
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS_SETTING = "spark.parcelcast.concurrentJobs"
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,8 +48,7 @@ def map_concurrently(
 
     Results keep the order of the items, and threads inherit the caller's job group and tags.
     """
-    threads = int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))
-    with ThreadPoolExecutor(threads) as pool:
+    with ThreadPoolExecutor(limits.CONCURRENT_JOBS.read(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

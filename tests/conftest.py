@@ -6,11 +6,8 @@ import os
 
 import pytest
 
-from parcelcast.ml.vocabulary import INLINE_LIMIT_SETTING
-from parcelcast.operators.lookup import BROADCAST_LIMIT_SETTING
-from parcelcast.operators.ordering import SORT_LIMIT_SETTING
+from parcelcast import limits
 from parcelcast.session import build_session
-from parcelcast.sources.deliveries import PIECE_LIMIT_SETTING
 from parcelcast.sources.run_folder import RunFolder
 from tests.support import settings
 
@@ -50,8 +47,13 @@ def folder(spark, tmp_path) -> RunFolder:
 @pytest.fixture
 def large_data_plans(spark):
     """Make every size check fail, so that small rows take the paths meant for huge ones."""
-    limits = dict.fromkeys([BROADCAST_LIMIT_SETTING, SORT_LIMIT_SETTING, INLINE_LIMIT_SETTING], "0")
-    with settings(spark, limits | {PIECE_LIMIT_SETTING: "100"}):
+    lowered = {
+        limits.BROADCAST_BYTES.setting: "0",
+        limits.ROWS_PER_SORT.setting: "0",
+        limits.INLINE_LEVEL_BYTES.setting: "0",
+        limits.FILE_PIECE_BYTES.setting: "100",
+    }
+    with settings(spark, lowered):
         yield
 
 

@@ -33,11 +33,11 @@ TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-9]{2}:[0-9
 HEADER = "transaction_id,instance_date,actual_worth,area_id,building_name_en"
 ODD_BODIES = [
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     HEADER,
     "<html><body>Try again, later.</body></html>\n",
-    '﻿"actual_worth","instance_date"\r\n"5","2020-01-01"\r\n',
+    '\ufeff"actual_worth","instance_date"\r\n"5","2020-01-01"\r\n',
     f'\n\n{HEADER}\r\na,2020-01-01,5,7,"two\r\nlines, ""quoted"""\n\r\n \n,\n""\nb,2020-01-02,6\r\n',
     f'{HEADER}\na,2020-01-01,5,7,5" pipe,surplus,cells\n{HEADER}\nb,2020-01-02,6,7,back\\slash\\',
     f'{HEADER}\na,2020-01-01,5,7,"cut short, inside ""quotes',
@@ -45,12 +45,13 @@ ODD_BODIES = [
     "Actual_Worth,actual_worth,,instance_date\n1,2,3,2020-01-01 23:59:59\n",
 ]
 ODD_NUMBERS = "n/a|1,250|12d|0x1F| 45 |+230.00|1.2e+06|١٢|7.5|.5|5.|-|1e|inf|NaN|\t4|4\n".split("|")
-ODD_TIMES = "2021-02-30|2020-02-29|9999-12-31|2021-1-1|2021-01-01T10:00:00|2021-01-01 24:00:00|2021".split("|")
+ODD_DATES = ["2021-02-30", "2020-02-29", "9999-12-31", "2021-1-1", "2021"]
+ODD_TIMES = [*ODD_DATES, "2021-01-01T10:00:00", "2021-01-01 24:00:00"]
 
 
 def records(body: str) -> list[list[str]]:
     csv.field_size_limit(10**8)
-    return [cells for cells in csv.reader(io.StringIO(body.removeprefix("﻿"), newline="")) if cells]
+    return [cells for cells in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")) if cells]
 
 
 def is_missing(cell: str) -> bool:
@@ -118,7 +119,7 @@ def deliveries(data_dir, tmp_path_factory):
         *(["x", "2020-01-01", "5", "1", "", "1", time] for time in ODD_TIMES),
         *([text, "2020-01-01", "5", "1", text[::-1]] for text in noise),
     ]
-    styled = [as_csv(rows), "﻿" + as_csv(rows, quoting=csv.QUOTE_ALL, lineterminator="\n")]
+    styled = [as_csv(rows), "\ufeff" + as_csv(rows, quoting=csv.QUOTE_ALL, lineterminator="\n")]
     for number, body in enumerate([*ODD_BODIES, *styled], 1000):
         for name in ("transactions.csv", "COPY 100%.CSV", "_hidden.csv"):
             place = {"file_path": f"d={number}/{name}", "delivery_id": number}

@@ -44,7 +44,7 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
 
 
 def test_example_values_are_the_commonest(spark):
-    rows = [("b", None, 1.0), ("b", None, float("nan")), ("c", None, None), ("a", None, 1.0), ("d", None, 1.0)]
+    rows = list(zip("bbcad", [None] * 5, [1.0, float("nan"), None, 1.0, 1.0]))
     table = local_table(spark, rows + [(None, None, None)] * 3, "t string, e string, x double")
     examples = dict(as_tuples(column_profile(table).select("column_name", "sample_values")))
     assert examples == {"t": "b | a | c", "e": "", "x": "1.0"}
@@ -88,7 +88,8 @@ def test_estimated_ranking_quality_is_close_on_supplied_scores(spark, data_dir):
             FROM ({evaluation_sql.CLASSIFICATION_LEADERBOARD})
             JOIN ({evaluation_sql.PROBABILITY_QUALITY}) USING (run_id, model_name, split_name)""",
     ).to_pandas()
-    both = exact.merge(as_pandas(evaluation.approx_ranking_quality(spark, data_dir)), on=[*MODEL, "split_name"])
+    estimated = as_pandas(evaluation.approx_ranking_quality(spark, data_dir))
+    both = exact.merge(estimated, on=[*MODEL, "split_name"])
     assert len(both) == len(exact)
     assert (both.positive_count + both.negative_count == both.scored_rows).all()
     np.testing.assert_allclose(both.roc_auc_x, both.roc_auc_y, atol=0.005)
@@ -160,10 +161,11 @@ def test_bootstrap_ignores_partitioning(spark, small_dir):
     prices, verdicts = (read_table(spark, small_dir, f"{kind}_predictions") for kind in ("price", "class"))
 
     def both(partitions: int) -> list:
-        return [
-            bootstrap.bootstrap_regression(prices.repartition(partitions), MODEL, "prediction_id", 40).toArrow(),
-            bootstrap.bootstrap_classification(verdicts.repartition(partitions), MODEL, 40).toArrow(),
+        intervals = [
+            bootstrap.bootstrap_regression(prices.repartition(partitions), MODEL, "prediction_id", 40),
+            bootstrap.bootstrap_classification(verdicts.repartition(partitions), MODEL, 40),
         ]
+        return [table.toArrow() for table in intervals]
 
     plain = both(1)
     odd = {"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}

@@ -96,7 +96,8 @@ def test_logistic_matches_newtons_method(labels):
     for _ in range(30):
         chance = 1 / (1 + np.exp(-margins))
         bend = chance * (1 - chance)
-        margins = dense.x @ dense.least_squares(0.5 * dense.weight * bend, margins + (dense.y - chance) / bend)
+        aims = margins + (dense.y - chance) / bend
+        margins = dense.x @ dense.least_squares(0.5 * dense.weight * bend, aims)
     fitted = 1 / (1 + np.exp(-dense.outputs(labels.fit(linear.Logistic(c=0.5)))))
     assert np.abs(fitted - chance).mean() < 1e-3
 

@@ -17,8 +17,8 @@ from tests.support import as_pandas, as_tuples, assert_same_rows, settings
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def largest_share(rows, part=None) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id() if part is None else part).count().collect()]
+def largest_share(rows, part: str) -> float:
+    sizes = [row[1] for row in rows.groupBy(part).count().collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -42,7 +42,8 @@ SIZE_DEPENDENT = """
 NOTABLE_WHEN_EMPTY = """
     build_master_table rent_trailing_windows hotel_annual_features backtest_fold_plan high_value_labels
     split_summary baseline_predictions category_vocabulary top_missing_columns join_key_overlap
-    size_price_loglog_fit value_histograms classification_leaderboard stream_rent_aggregates""".split()
+    size_price_loglog_fit value_histograms numeric_summary correlation_matrix classification_leaderboard
+    stream_rent_aggregates""".split()
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def awkward_dir(small_dir, tmp_path_factory):
     """The small tables, deliberately corrupted for the test: gaps, odd values and hot keys."""
     target, chance = tmp_path_factory.mktemp("awkward"), random.Random(7)
     odd_values = {
-        str: [None, "", " ", "nan", "Missing", "Null", "a.b `c` ${d} 'e' \\", "\U0001f3e0", "～"],
+        str: [None, "", " ", "nan", "Missing", "Null", "a.b `c` ${d} 'e' \\", "\U0001f3e0", "\uff5e"],
         float: [None, math.nan, 0.0, -1.0],
         int: [None, 0],
         datetime.datetime: [None, datetime.datetime(2018, 11, 4, 0, 30), datetime.datetime(2003, 1, 1)],

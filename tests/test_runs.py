@@ -98,8 +98,8 @@ def test_reloaded_models_reproduce_and_only_the_winner_has_an_interval(output, t
 def test_robustness_has_eight_rows_that_agree(output):
     overview = table(output / "robustness", "overview").set_index(["study", "variant_name"])
     assert len(overview) == 8 and (overview.folds == 2).all()
-    shared = [("regression_backtest", "best_model"), ("ablation", "full_feature_set"), ("target", "log1p_target")]
-    assert np.allclose(overview.metric_mean[shared], overview.metric_mean[shared[0]])
+    same_experiment = overview.metric_mean[[("ablation", "full_feature_set"), ("target", "log1p_target")]]
+    assert np.allclose(same_experiment, overview.metric_mean["regression_backtest", "best_model"])
     significance = table(output / "robustness", "ablation_significance")
     assert len(significance) == 4 * 3 and not significance.is_meaningful.any()
 
