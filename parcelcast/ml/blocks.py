@@ -12,6 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 
 from parcelcast.ml.training_set import TrainingSet
 from parcelcast.sources.scratch import checkpointed
@@ -20,6 +21,8 @@ from parcelcast.sources.scratch import checkpointed
 Block = SimpleNamespace
 # Sparse sums: ascending distinct cell numbers, and one row of sums for each.
 Cells = tuple[np.ndarray, np.ndarray]
+Measure = Callable[[Block], Iterable[Cells]]
+Finish = Callable[[Cells], Any]
 
 _BATCHES_PER_BLOCK = 4
 _CELLS_PER_SHARD = 200_000
@@ -93,31 +96,19 @@ class Blocks:
         self._frame.unpersist()
         self._frame = changed.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def sum_cells(
-        self,
-        measure: Callable[[Block], Iterable[Cells]],
-        cell_count: int,
-        finish: Callable[[Cells], Any],
-        stride: int = 1,
-    ) -> list:
+    def sum_cells(self, measure: Measure, cell_count: int, finish: Finish, stride: int = 1) -> list:
+        """As :meth:`sum_in_tasks`, but a stage shorter if ``cell_count`` proves all partial sums small."""
+        if self._tasks * cell_count > _CELLS_IN_MEMORY:
+            return self.sum_in_tasks(measure, finish, stride)
+        parts = [pickle.loads(row.cells) for row in self._partial_sums(measure, cell_count).collect()]
+        return [finish(merge_cells(parts))] if parts else []
+
+    def sum_in_tasks(self, measure: Measure, finish: Finish, stride: int = 1) -> list:
         """Add up what ``measure`` yields for every block, and return ``finish`` of each shard.
 
         A shard is a run of cells that never splits a multiple of ``stride``. Shards are merged and
-        finished in parallel, in several steps if many tasks feed them. Only where ``cell_count``
-        proves all partial sums small are they collected instead, which saves a stage.
+        finished in parallel, in several steps if many tasks feed them.
         """
-        shard_size = stride * max(1, _CELLS_PER_SHARD // stride)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[Cells] = []
-            for block in _unpickled(batches, "block"):
-                for part in measure(block):
-                    held.append(part)
-                    if sum(len(cells) for cells, _ in held) > _CELLS_IN_MEMORY:
-                        yield _into_shards(merge_cells(held), shard_size)
-                        held = []
-            if held:
-                yield _into_shards(merge_cells(held), shard_size)
 
         def merged(partials: pa.Table) -> Cells:
             return merge_cells(list(_unpickled(partials.to_batches(), "cells")))
@@ -129,11 +120,7 @@ class Blocks:
         def last_step(partials: pa.Table) -> pa.Table:
             return pa.table({"result": [pickle.dumps(finish(merged(partials)))]})
 
-        partials = self._frame.mapInArrow(partial_sums, "shard bigint, cells binary")
-        if self._tasks * cell_count <= _CELLS_IN_MEMORY:
-            parts = [pickle.loads(row.cells) for row in partials.collect()]
-            return [finish(merge_cells(parts))] if parts else []
-
+        partials = self._partial_sums(measure, stride * max(1, _CELLS_PER_SHARD // stride))
         partials, sources = partials.selectExpr("*", "spark_partition_id() AS source"), self._tasks
         while sources > _MERGE_FAN_IN:
             sources = math.ceil(sources / _MERGE_FAN_IN)
@@ -142,15 +129,29 @@ class Blocks:
         results = partials.groupBy("shard").applyInArrow(last_step, "result binary").collect()
         return [pickle.loads(row.result) for row in results]
 
-    def sum_dense(
-        self, measure: Callable[[Block], Iterable[Cells]], cell_count: int, amounts: int
-    ) -> np.ndarray:
+    def sum_dense(self, measure: Measure, cell_count: int, amounts: int) -> np.ndarray:
         """The sums of all cells as a ``cell_count`` by ``amounts`` matrix."""
         totals = np.zeros((cell_count, amounts))
         for cells, sums in self.sum_cells(measure, cell_count, lambda shard: shard):
             totals[cells] = sums
         return totals
 
+    def _partial_sums(self, measure: Measure, shard_size: int) -> DataFrame:
+        """Each task's own sums, cut into shards."""
+
+        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[Cells] = []
+            for block in _unpickled(batches, "block"):
+                for part in measure(block):
+                    held.append(part)
+                    if sum(len(cells) for cells, _ in held) > _CELLS_IN_MEMORY:
+                        yield _into_shards(merge_cells(held), shard_size)
+                        held = []
+            if held:
+                yield _into_shards(merge_cells(held), shard_size)
+
+        return self._frame.mapInArrow(sum_blocks, "shard bigint, cells binary")
+
 
 def _unpickled(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
     return (pickle.loads(value.as_buffer()) for batch in batches for value in batch[column])

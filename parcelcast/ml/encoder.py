@@ -87,6 +87,21 @@ class FeatureEncoderModel(Model):
         ranges = [slots for slots in self.ranges if slots.feature_name in features]
         return FeatureEncoderModel(scales, ranges, self.vocabulary)
 
+    def narrow(self, encoded: DataFrame, features: Collection[str]) -> DataFrame:
+        """Rows that this encoder has encoded, as ``restricted_to(features)`` would encode them."""
+        numbers = [f"numeric_values[{i}]" for i, s in enumerate(self.scales) if s.feature_name in features]
+        slots, dropped = [], 0
+        for index, own in enumerate(self.ranges):
+            if own.feature_name in features:
+                slots.append(f"greatest(slots[{index}] - {dropped}, {NO_SLOT})")
+            else:
+                dropped += own.slot_count
+        return encoded.selectExpr(
+            "* EXCEPT (numeric_values, slots)",
+            f"cast(array({', '.join(numbers)}) AS array<double>) AS numeric_values",
+            f"cast(array({', '.join(slots)}) AS array<int>) AS slots",
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Lodging columns are named by the data, so other data may lack some. Their values are missing.
         absent = set(self.feature_names) - set(dataset.columns)

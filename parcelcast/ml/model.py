@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.functions.sqltext import literal, named, quoted
+from parcelcast.functions.sqltext import literal, quoted
 from parcelcast.ml.encoder import FeatureEncoder, FeatureEncoderModel
 from parcelcast.ml.predictors import LinearPredictor, Predictor, Scale, TreePredictor
 from parcelcast.ml.targets import HighValue, Price, Target, Task
-from parcelcast.ml.training_set import TrainingSet
+from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
 from parcelcast.operators.reshape import union_all
 from parcelcast.session import map_concurrently
 from parcelcast.sources import files
@@ -70,21 +70,37 @@ class FittedModel:
         return cls(target, FeatureEncoderModel.load(spark, path), predictor)
 
 
-class Trainer:
-    """Fits any number of learners on the same rows, which are encoded only once.
+class EncodedRows:
+    """Training rows, encoded and stored once for any number of targets, feature sets and learners.
 
     The rows need a unique ``row_position``, from which resamples are drawn. A given ``encoder`` must
     have been fitted on these same rows.
     """
 
-    def __init__(self, train: DataFrame, target: Target, encoder: FeatureEncoderModel | None = None):
-        self.target = target
+    def __init__(self, train: DataFrame, encoder: FeatureEncoderModel | None = None):
         self.encoder = encoder or FeatureEncoder().fit(train)
-        label = f"double({target.label})"
-        row_count, label_sum = train.selectExpr("count(1)", f"coalesce(sum({label}), 0)").first()
-        labelled = named(key="row_position", label=label, weight=target.weight(row_count, label_sum))
-        encoded = self.encoder.transform(train).select(*labelled, "numeric_values", "slots")
-        self.data = TrainingSet.of(encoded, self.encoder.layout, row_count)
+        encoded = self.encoder.transform(train).selectExpr(
+            "row_position AS key", "actual_worth", "numeric_values", "slots"
+        )
+        self._rows = prepared_for_passes(encoded, train.count())
+
+    def trainer(self, target: Target, features: Collection[str] | None = None) -> Trainer:
+        """A trainer for a target, on all features or only some."""
+        encoder, rows = self.encoder, self._rows
+        if features is not None:
+            encoder, rows = encoder.restricted_to(features), encoder.narrow(rows, features)
+        labelled = rows.selectExpr("* EXCEPT (actual_worth)", f"double({target.label}) AS label")
+        data = TrainingSet.of(labelled, encoder.layout, balance_classes=isinstance(target, HighValue))
+        return Trainer(target, encoder, data)
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Fits learners to one target on one set of encoded rows."""
+
+    target: Target
+    encoder: FeatureEncoderModel
+    data: TrainingSet
 
     def fit(self, learner: Learner) -> FittedModel:
         """Fit one learner. If labels or features never vary, the model is the mean label."""

@@ -8,7 +8,6 @@ sums the curvature, which rescales the search and brings that down to tens.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,9 +22,6 @@ Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarr
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
 _FULL_CURVATURE_WIDTH = 5000
 
-# A factorisation uses every core and much memory, so fits that run side by side take turns.
-_factorisation_lock = threading.Lock()
-
 
 def minimize(
     data: TrainingSet, losses: Sequence[Loss], cost: float, tolerance: float, max_passes: int
@@ -93,6 +89,7 @@ class _Objective:
         """A function that divides a vector by the objective's curvature at the given weights."""
         size, coupled, features = self.size, self.coupled, self.coupled_features
         width, places = int(coupled.sum()), coupled.cumsum() - 1
+        cell_count, stiffness = size + width * width, np.maximum(self.penalty, 1e-12)
 
         def measure(block: Block) -> Iterator[Cells]:
             bends = loss(_outputs(block, weights), block.label)[2] * block.weight
@@ -101,12 +98,14 @@ class _Objective:
             for cells, sums in _lower_gram(block.dense, ones, bends, width):
                 yield size + cells, sums
 
-        sums = self.blocks.sum_dense(measure, size + width * width, 1)[:, 0]
-        stiffness = np.maximum(self.penalty, 1e-12)
-        diagonal, lower = sums[:size] + stiffness, sums[size:].reshape(width, width)
-        np.fill_diagonal(lower, lower.diagonal() * (1 + 1e-12) + stiffness[coupled])
-        with _factorisation_lock:
-            factor = np.linalg.cholesky(lower)
+        def factorise(curvature: Cells) -> tuple[np.ndarray, list[np.ndarray]]:
+            sums = np.bincount(curvature[0], curvature[1][:, 0], cell_count)
+            lower = sums[size:].reshape(width, width)
+            np.fill_diagonal(lower, lower.diagonal() * (1 + 1e-12) + stiffness[coupled])
+            factor_rows = [row[: i + 1] for i, row in enumerate(np.linalg.cholesky(lower))]
+            return sums[:size] + stiffness, factor_rows
+
+        ((diagonal, factor),) = self.blocks.sum_in_tasks(measure, factorise, stride=cell_count)
 
         def rescale(vector: np.ndarray) -> np.ndarray:
             result = vector / diagonal
@@ -171,8 +170,8 @@ def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width:
         yield sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
 
 
-def _solve(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve a system, given its Cholesky factor, by substituting forwards and then backwards.
+def _solve(factor: Sequence[np.ndarray], vector: np.ndarray) -> np.ndarray:
+    """Solve a system, given the rows of its Cholesky factor, by substituting forwards and then backwards.
 
     ``numpy.linalg.solve`` and ``inv`` are avoided: OpenBLAS's threaded LU can deadlock in a process
     that has forked, as PySpark does to start the JVM.
@@ -181,6 +180,6 @@ def _solve(factor: np.ndarray, vector: np.ndarray) -> np.ndarray:
     for i, row in enumerate(factor):
         solution[i] = (solution[i] - row[:i] @ solution[:i]) / row[i]
     for i in reversed(range(len(factor))):
-        solution[i] /= factor[i, i]
-        solution[:i] -= solution[i] * factor[i, :i]
+        solution[i] /= factor[i][i]
+        solution[:i] -= solution[i] * factor[i][:i]
     return solution

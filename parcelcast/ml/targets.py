@@ -12,7 +12,7 @@ from parcelcast.functions.measures import logistic
 from parcelcast.ml.predictors import Scale
 from parcelcast.operators.class_metrics import classification_metrics
 from parcelcast.operators.price_metrics import regression_metrics
-from parcelcast.operators.splits import balanced_weight, high_value
+from parcelcast.operators.splits import high_value
 
 
 class Task(StrEnum):
@@ -49,9 +49,6 @@ class Price:
     def label(self) -> str:
         return f"log1p({self.truth})" if self.log else self.truth
 
-    def weight(self, row_count: int, label_sum: float) -> str:
-        return "1D"
-
     def verdict(self, output: str, scale: Scale) -> dict[str, str]:
         """SQL for ``y_pred`` and ``y_score`` from a predictor's output."""
         return {"y_pred": f"expm1({output})" if self.log else output, "y_score": "double(NULL)"}
@@ -73,9 +70,6 @@ class HighValue:
     def label(self) -> str:
         return self.truth
 
-    def weight(self, row_count: int, label_sum: float) -> str:
-        return balanced_weight(self.truth, row_count, int(label_sum))
-
     def verdict(self, output: str, scale: Scale) -> dict[str, str]:
         """SQL for ``y_pred`` and ``y_score``, a probability if the model has one, else its margin."""
         score, cutoff = {

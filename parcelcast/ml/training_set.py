@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from parcelcast.functions.sqltext import named
 from parcelcast.ml.vectors import Layout
+from parcelcast.operators.splits import balanced_weight
 from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import checkpointed
 
@@ -15,9 +16,17 @@ from parcelcast.sources.scratch import checkpointed
 _LEAST_ROWS_PER_TASK = 40_000
 
 
+def prepared_for_passes(encoded: DataFrame, row_count: int) -> DataFrame:
+    """Checkpoint rows that will be read many times. Large sets are first evened out by ``key``."""
+    if row_count > 2 * _LEAST_ROWS_PER_TASK:
+        # Every pass waits for its largest task, and file sizes say little about row counts.
+        encoded = encoded.repartition(shuffle_width(encoded.sparkSession), "key")
+    return checkpointed(encoded)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``key``, ``label``, ``weight``, ``numeric_values`` and ``slots``."""
+    """Prepared rows of ``key``, ``label``, ``weight``, ``numeric_values`` and ``slots``."""
 
     rows: DataFrame
     layout: Layout
@@ -27,19 +36,21 @@ class TrainingSet:
     label_deviation: float
 
     @classmethod
-    def of(cls, rows: DataFrame, layout: Layout, row_count: int) -> TrainingSet:
-        """Store and measure encoded rows. The mean is weighted; the deviation is not."""
-        if row_count > 2 * _LEAST_ROWS_PER_TASK:
-            # Every pass waits for its largest task, and file sizes say little about row counts.
-            rows = rows.repartition(shuffle_width(rows.sparkSession), "key")
-        rows = checkpointed(rows)
+    def of(cls, labelled: DataFrame, layout: Layout, *, balance_classes: bool) -> TrainingSet:
+        """Measure and weigh labelled rows. The label's mean is weighted; its deviation is not."""
         measures = named(
-            partition_count="coalesce(max(part), 0) + 1",
-            label_mean="coalesce(try_divide(sum(weight * label), sum(weight)), 0D)",
-            label_deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
+            rows="count(1)",
+            partitions="coalesce(max(part), 0) + 1",
+            positives="count_if(label = 1)",
+            mean="coalesce(avg(label), 0D)",
+            deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
         )
-        summary = rows.selectExpr("*", "spark_partition_id() AS part").agg(*measures).first()
-        return cls(rows, layout, row_count, *summary)
+        found = labelled.selectExpr("label", "spark_partition_id() AS part").agg(*measures).first()
+        weight, mean = "1D", found.mean
+        if balance_classes and found.deviation:
+            weight, mean = balanced_weight("label", found.rows, found.positives), 0.5
+        weighted = labelled.select("*", *named(weight=weight))
+        return cls(weighted, layout, found.rows, found.partitions, mean, found.deviation)
 
     def task_count(self, models_per_pass: int = 1) -> int:
         """The number of tasks worth starting for a pass."""

@@ -11,7 +11,7 @@ from parcelcast.functions.sqltext import literal, literal_list, named
 from parcelcast.ml import catalog
 from parcelcast.ml.encoder import Encoders, fold_encoders
 from parcelcast.ml.importance import permutation_importance
-from parcelcast.ml.model import FittedModel, Learner, Trainer, predict_all, save_models
+from parcelcast.ml.model import EncodedRows, FittedModel, Learner, Trainer, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Target, Task
 from parcelcast.ml.tuning import best_settings, random_search, search_winners
 from parcelcast.operators import class_metrics, comparison, splits
@@ -174,7 +174,7 @@ class _Training:
         return overview
 
     def _trainer(self, fold: splits.Fold) -> Trainer:
-        return Trainer(self.timeline.training_rows(fold), self.target, self.encoders[fold])
+        return EncodedRows(self.timeline.training_rows(fold), self.encoders[fold]).trainer(self.target)
 
     def _validate(self, learners: Mapping[str, Learner]) -> DataFrame:
         fold = self.timeline.validation_fold

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.ml.linear import Ridge
-from parcelcast.ml.model import Learner, Trainer, model_path
+from parcelcast.ml.model import EncodedRows, Learner, model_path
 from parcelcast.ml.targets import Price, Task
 from parcelcast.plans.master import MarketContext, feature_timeline, transaction_years
 from parcelcast.queries.master import headline_columns
@@ -40,7 +40,7 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, learner: Learner =
     context = MarketContext.of(tables)
     timeline = feature_timeline(tables, context)
     path = model_path(output.models_path, Task.REGRESSION, "streaming")
-    Trainer(timeline.training_rows(timeline.test_fold), Price()).fit(learner).save(path)
+    EncodedRows(timeline.training_rows(timeline.test_fold)).trainer(Price()).fit(learner).save(path)
 
     arrivals = _arrivals(spark, data_dir, "property_transactions")
     first_year = transaction_years(timeline.rows).start

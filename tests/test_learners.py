@@ -14,7 +14,7 @@ from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.catalog import DEFAULT_LEARNERS, FULL, SEARCH_GRIDS
 from parcelcast.ml.forest import RandomForest
 from parcelcast.ml.importance import permutation_importance
-from parcelcast.ml.model import Trainer, load_models, predict_all, save_models
+from parcelcast.ml.model import EncodedRows, Trainer, load_models, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Task
 from parcelcast.ml.tuning import draw_candidates, grid_size
 from parcelcast.ml.vectors import with_vectors
@@ -46,12 +46,12 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def prices(rows) -> Trainer:
-    return Trainer(rows, Price())
+    return EncodedRows(rows).trainer(Price())
 
 
 @pytest.fixture(scope="module")
 def labels(rows, prices) -> Trainer:
-    return Trainer(rows, HighValue(1.5e6), prices.encoder)
+    return EncodedRows(rows, prices.encoder).trainer(HighValue(1.5e6))
 
 
 class Dense:
@@ -89,6 +89,14 @@ def test_ridge_is_the_exact_minimiser(prices, monkeypatch, one_pass_width, curva
     np.testing.assert_allclose(dense.outputs(prices.fit(linear.Ridge(7))), dense.x @ exact, atol=tolerance)
 
 
+def test_a_feature_subset_equals_encoding_only_those_features(rows, prices):
+    chosen = ["noise", "size", "district"]
+    narrowed = EncodedRows(rows, prices.encoder).trainer(Price(), chosen)
+    afresh = EncodedRows(rows.select("row_position", "actual_worth", *chosen)).trainer(Price())
+    models = [trainer.fit(linear.Ridge()) for trainer in (narrowed, afresh)]
+    assert_same_rows(*(model.predict(rows).select("row_position", "y_pred") for model in models))
+
+
 def test_logistic_matches_newtons_method(labels):
     dense = Dense(labels)
     assert dense.weight[dense.y == 1].sum() == pytest.approx(len(dense.y) / 2)
@@ -189,11 +197,24 @@ def test_trees_are_the_same_on_many_tasks(rows, prices, monkeypatch, learner):
         monkeypatch.setattr(blocks, name, limit)
     monkeypatch.setattr(training_set, "_LEAST_ROWS_PER_TASK", 1)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
-    scattered = Trainer(rows, Price(), prices.encoder)
+    scattered = EncodedRows(rows, prices.encoder).trainer(Price())
     assert scattered.data.task_count() >= 8
     np.testing.assert_allclose(dense.outputs(scattered.fit(learner)), on_one_task, atol=1e-9)
 
 
+def test_a_fit_survives_losing_its_cached_blocks(spark, prices, monkeypatch):
+    dense, learner = Dense(prices), GradientBoosting(trees=3, max_depth=1)
+    undisturbed, run_pass = dense.outputs(prices.fit(learner)), blocks.Blocks.sum_cells
+
+    def run_pass_without_cache(*arguments, **options):
+        spark.catalog.clearCache()
+        return run_pass(*arguments, **options)
+
+    monkeypatch.setattr(blocks.Blocks, "sum_cells", run_pass_without_cache)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    np.testing.assert_allclose(dense.outputs(prices.fit(learner)), undisturbed)
+
+
 def test_an_unlimited_forest_fits_closely_and_stays_in_range(prices):
     dense = Dense(prices)
     outputs = dense.outputs(prices.fit(RandomForest(trees=6, min_split_rows=30)))
@@ -228,9 +249,9 @@ def test_saved_models_are_found_by_task_and_predict_the_same(spark, rows, prices
 
 
 def test_one_class_or_no_rows_give_a_constant_model(rows, prices):
-    all_high = Trainer(rows, HighValue(0.0), prices.encoder).fit(linear.Logistic())
+    all_high = EncodedRows(rows, prices.encoder).trainer(HighValue(0.0)).fit(linear.Logistic())
     assert_same_rows(all_high.predict(rows).select("y_pred", "y_score").distinct(), [(1, 1.0)])
-    untrained = Trainer(rows.where("false"), Price()).fit(GradientBoosting())
+    untrained = EncodedRows(rows.where("false")).trainer(Price()).fit(GradientBoosting())
     assert_same_rows(untrained.predict(rows).select("y_pred").distinct(), [(0.0,)])
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelcast.ml.linear import Ridge
-from parcelcast.ml.model import Trainer
+from parcelcast.ml.model import EncodedRows
 from parcelcast.ml.targets import Price
 from parcelcast.plans.master import MarketContext, feature_timeline, master_table
 from parcelcast.plans.refresh import MasterStore, split_loads
@@ -71,7 +71,7 @@ def test_appending_stream_recovers(spark, small_dir, folder, tmp_path):
 
 def test_streamed_prices_equal_batch_prices(spark, small_dir):
     timeline = feature_timeline(read_market(spark, small_dir))
-    model = Trainer(timeline.training_rows(timeline.test_fold), Price()).fit(Ridge())
+    model = EncodedRows(timeline.training_rows(timeline.test_fold)).trainer(Price()).fit(Ridge())
     streamed = streams.stream_price_scoring(spark, small_dir)
     assert_same_rows(streamed, model.predict(timeline.rows).select(streamed.columns), tolerance=1e-8)
 
