@@ -98,18 +98,17 @@ class _Objective:
             for cells, sums in _lower_gram(block.dense, ones, bends, width):
                 yield size + cells, sums
 
-        def factorise(curvature: Cells) -> tuple[np.ndarray, list[np.ndarray]]:
+        def factorise(curvature: Cells) -> tuple[np.ndarray, np.ndarray]:
             sums = np.bincount(curvature[0], curvature[1][:, 0], cell_count)
             lower = sums[size:].reshape(width, width)
             np.fill_diagonal(lower, lower.diagonal() * (1 + 1e-12) + stiffness[coupled])
-            factor_rows = [row[: i + 1] for i, row in enumerate(np.linalg.cholesky(lower))]
-            return sums[:size] + stiffness, factor_rows
+            return sums[:size] + stiffness, _inverse_of_lower(np.linalg.cholesky(lower))
 
-        ((diagonal, factor),) = self.blocks.sum_in_tasks(measure, factorise, stride=cell_count)
+        ((diagonal, root),) = self.blocks.sum_in_tasks(measure, factorise, stride=cell_count)
 
         def rescale(vector: np.ndarray) -> np.ndarray:
             result = vector / diagonal
-            result[coupled] = _solve(factor, vector[coupled])
+            result[coupled] = np.einsum("ij,i", root, np.einsum("ij,j", root, vector[coupled]))
             return result
 
         return rescale
@@ -170,16 +169,16 @@ def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width:
         yield sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
 
 
-def _solve(factor: Sequence[np.ndarray], vector: np.ndarray) -> np.ndarray:
-    """Solve a system, given the rows of its Cholesky factor, by substituting forwards and then backwards.
+def _inverse_of_lower(matrix: np.ndarray) -> np.ndarray:
+    """Invert a lower triangular matrix by halves.
 
-    ``numpy.linalg.solve`` and ``inv`` are avoided: OpenBLAS's threaded LU can deadlock in a process
-    that has forked, as PySpark does to start the JVM.
+    ``numpy.linalg.inv`` is avoided: OpenBLAS's threaded LU can deadlock in a process that has forked,
+    as all of PySpark's do.
     """
-    solution = vector.copy()
-    for i, row in enumerate(factor):
-        solution[i] = (solution[i] - row[:i] @ solution[:i]) / row[i]
-    for i in reversed(range(len(factor))):
-        solution[i] /= factor[i][i]
-        solution[:i] -= solution[i] * factor[i][:i]
-    return solution
+    if len(matrix) == 1:
+        return 1 / matrix
+    half, inverse = len(matrix) // 2, np.zeros_like(matrix)
+    first = inverse[:half, :half] = _inverse_of_lower(matrix[:half, :half])
+    second = inverse[half:, half:] = _inverse_of_lower(matrix[half:, half:])
+    inverse[half:, :half] = -second @ matrix[half:, :half] @ first
+    return inverse

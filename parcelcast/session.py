@@ -48,8 +48,14 @@ def map_concurrently(
 
     Results keep the order of the items, and threads inherit the caller's job group and tags.
     """
+
+    def in_session(item: Item) -> Result:
+        # A new thread has no active session, and PySpark would look one up under a global lock.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return job(item)
+
     with ThreadPoolExecutor(limits.CONCURRENT_JOBS.read(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
         return [future.result() for future in futures]
 
 
