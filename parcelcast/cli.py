@@ -214,7 +214,7 @@ def _study(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
 
 def _follow(job: Callable, args: Arguments, output: RunFolder, *static: object) -> None:
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    job(stream_table(output.spark, args.arrivals), *static, output, trigger).query.awaitTermination()
+    job(stream_table(args.arrivals, output), *static, output, trigger).query.awaitTermination()
 
 
 def _stream_rents(spark: SparkSession, args: Arguments, output: RunFolder) -> None:

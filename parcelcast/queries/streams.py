@@ -9,28 +9,29 @@ from parcelcast.ml.model import EncodedRows, Learner, model_path
 from parcelcast.ml.targets import Price, Task
 from parcelcast.plans.master import MarketContext, feature_timeline, transaction_years
 from parcelcast.queries.master import headline_columns
+from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.tables import read_market, read_table, table_path
 from parcelcast.streaming import jobs
 from parcelcast.streaming.source import stream_table
 
 
-def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table))
-
-
 def stream_rent_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent figures per area and month, as maintained from a stream of contract lines."""
-    contracts = _arrivals(spark, data_dir, "rent_contracts")
-    return jobs.aggregate_rents(contracts, RunFolder.scratch(spark, "stream")).result()
+    output = RunFolder.scratch(spark, "stream")
+    contracts = stream_table(table_path(data_dir, "rent_contracts"), output)
+    return jobs.aggregate_rents(contracts, output).result()
 
 
 def stream_enrich_transactions(spark: SparkSession, data_dir: str, first_year: int = 2007) -> DataFrame:
     """Master rows, as appended from a stream of transactions."""
-    context = MarketContext.of(read_market(spark, data_dir))
-    arrivals = _arrivals(spark, data_dir, "property_transactions")
-    job = jobs.enrich_transactions(arrivals, context, first_year, RunFolder.scratch(spark, "stream"))
-    enriched = job.result()
+    output = RunFolder.scratch(spark, "stream")
+    arrivals, context = concurrently(
+        spark,
+        lambda: stream_table(table_path(data_dir, "property_transactions"), output),
+        lambda: MarketContext.of(read_market(spark, data_dir)),
+    )
+    enriched = jobs.enrich_transactions(arrivals, context, first_year, output).result()
     return enriched.select(*headline_columns(enriched))
 
 
@@ -39,16 +40,20 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, learner: Learner =
     tables, output = read_market(spark, data_dir), RunFolder.scratch(spark, "stream")
     context = MarketContext.of(tables)
     timeline = feature_timeline(tables, context)
+    development = timeline.training_rows(timeline.test_fold)
     path = model_path(output.models_path, Task.REGRESSION, "streaming")
-    EncodedRows(timeline.training_rows(timeline.test_fold)).trainer(Price()).fit(learner).save(path)
-
-    arrivals = _arrivals(spark, data_dir, "property_transactions")
+    arrivals, _ = concurrently(
+        spark,
+        lambda: stream_table(table_path(data_dir, "property_transactions"), output),
+        lambda: EncodedRows(development).trainer(Price()).fit(learner).save(path),
+    )
     first_year = transaction_years(timeline.rows).start
     return jobs.score_prices(arrivals, context, first_year, path, output).result()
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price model's monthly error figures, as maintained from a stream of scored rows."""
-    predictions = _arrivals(spark, data_dir, "price_predictions")
+    output = RunFolder.scratch(spark, "stream")
+    predictions = stream_table(table_path(data_dir, "price_predictions"), output)
     transactions = read_table(spark, data_dir, "property_transactions")
-    return jobs.monitor_errors(predictions, transactions, RunFolder.scratch(spark, "stream")).result()
+    return jobs.monitor_errors(predictions, transactions, output).result()

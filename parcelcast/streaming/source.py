@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame
 
 from parcelcast.sources import files
-from parcelcast.sources.scratch import scratch_path
+from parcelcast.sources.run_folder import RunFolder
 
 
-def stream_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def stream_table(path: str, output: RunFolder, batches: int = 3) -> DataFrame:
     """Follow a folder of Parquet files, taking its present content in about ``batches`` batches.
 
     The schema is declared from the files that are there now. A table that is one file cannot be
-    followed, so it is dealt into several files in the shared folder, and those are replayed.
+    followed. It is dealt into several files in the job's output folder, where a restart finds them.
     """
+    spark = output.spark
     table = spark.read.parquet(path)
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     if files.is_file(spark, path):
-        path = scratch_path(spark, "replay")
-        table.repartition(batches).write.parquet(path)
+        path = f"{output.root}/replay/{posixpath.basename(path)}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            table.repartition(batches).write.mode("overwrite").parquet(path)
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

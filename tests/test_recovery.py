@@ -37,14 +37,14 @@ def dying_halfway_through_a_write(expected: type[BaseException]):
         yield
 
 
-def run_with_a_crash(spark, source: str, inbox, start):
+def run_with_a_crash(folder, source: str, inbox, start):
     """Feed a table to a job in three files, with a crash on the second, and return its result."""
     rows = pq.read_table(source)
     inbox.mkdir()
 
     def arrive_and_run(part: int):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
-        return start(stream_table(spark, str(inbox))).result()
+        return start(stream_table(str(inbox), folder)).result()
 
     arrive_and_run(0)
     with dying_halfway_through_a_write(StreamingQueryException):
@@ -54,14 +54,14 @@ def run_with_a_crash(spark, source: str, inbox, start):
 
 def test_upserting_stream_recovers(spark, small_dir, folder, tmp_path):
     source, inbox = f"{small_dir}/rent_contracts.parquet", tmp_path / "inbox"
-    result = run_with_a_crash(spark, source, inbox, lambda stream: jobs.aggregate_rents(stream, folder))
+    result = run_with_a_crash(folder, source, inbox, lambda stream: jobs.aggregate_rents(stream, folder))
     assert_matches_sql(result, small_dir, streams_sql.STREAM_RENT_AGGREGATES)
 
 
 def test_appending_stream_recovers(spark, small_dir, folder, tmp_path):
     context = MarketContext.of(read_market(spark, small_dir))
     result = run_with_a_crash(
-        spark,
+        folder,
         f"{small_dir}/property_transactions.parquet",
         tmp_path / "inbox",
         lambda stream: jobs.enrich_transactions(stream, context, 2017, folder),
@@ -69,6 +69,14 @@ def test_appending_stream_recovers(spark, small_dir, folder, tmp_path):
     assert_matches_sql(result.select(*headline_columns(result)), small_dir, master_sql.master_rows("2017"))
 
 
+def test_replaying_a_single_file_again_counts_nothing_twice(spark, small_dir, folder):
+    transactions = read_market(spark, small_dir).transactions
+    for _ in range(2):
+        predictions = stream_table(f"{small_dir}/price_predictions.parquet", folder)
+        result = jobs.monitor_errors(predictions, transactions, folder).result()
+    assert_matches_sql(result, small_dir, streams_sql.STREAM_ERROR_MONITOR)
+
+
 def test_streamed_prices_equal_batch_prices(spark, small_dir):
     timeline = feature_timeline(read_market(spark, small_dir))
     model = EncodedRows(timeline.training_rows(timeline.test_fold)).trainer(Price()).fit(Ridge())
