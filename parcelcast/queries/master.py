@@ -12,7 +12,7 @@ from parcelcast.plans.master import store_master, transaction_years
 from parcelcast.plans.refresh import MasterStore, split_loads
 from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
-from parcelcast.sources.schemas import TRANSACTIONS
+from parcelcast.sources.schemas import RENT_CONTRACTS, TRANSACTIONS
 from parcelcast.sources.scratch import checkpointed
 from parcelcast.sources.tables import MarketTables, read_market, read_table
 
@@ -41,6 +41,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _transactions(spark, data_dir).select(*columns.split())
 
 
+def clean_rent_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rent contract line, with null tokens nulled and end and load times parsed."""
+    contracts = read_table(spark, data_dir, RENT_CONTRACTS.name)
+    return cleaning.clean_table(contracts, RENT_CONTRACTS.time_columns)
+
+
 def rent_monthly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract count, rent, size and rent per square metre for each area and start month."""
     contracts = read_table(spark, data_dir, "rent_contracts")
@@ -90,6 +96,12 @@ def _lodging(spark: SparkSession, data_dir: str) -> list:
     )
 
 
+def hotel_annual_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction year, and one column per lodging feature found in the data."""
+    sums, years = _lodging(spark, data_dir)
+    return lodging.annual_table(sums, lodging.feature_names(sums), years)
+
+
 def hotel_annual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lodging feature in each transaction year. The wide form is stored along the way."""
     sums, years = _lodging(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parcelcast.queries.shared_sql import VALID, number, text, time
+from parcelcast.sources.schemas import RENT_CONTRACTS, Kind
 
 CLEAN_TRANSACTIONS = f"""
     WITH {VALID}
@@ -16,6 +17,14 @@ CLEAN_TRANSACTIONS = f"""
            transaction_month_number, transaction_day_of_week, transaction_month, days_since_2010
     FROM valid"""
 
+_CLEANERS = {Kind.TEXT: text, Kind.TIME: lambda column: time(f"{column}::VARCHAR")}
+_CLEANED_RENT_COLUMNS = ", ".join(
+    f"{_CLEANERS[kind](name) if kind in _CLEANERS else f'if(isnan({name}), NULL, {name})'} AS {name}"
+    for name, kind in RENT_CONTRACTS.columns.items()
+)
+
+CLEAN_RENT_CONTRACTS = f"SELECT {_CLEANED_RENT_COLUMNS} FROM rent_contracts"
+
 RENT_MONTHLY_AGGREGATES = f"""
     SELECT area_id, date_trunc('month', contract_start_date)::DATE AS rent_month,
            count({text("contract_id")}) AS contract_count,
@@ -115,6 +124,10 @@ def _lodging(first_year: str) -> str:
 
 HOTEL_ANNUAL_FEATURES = f"WITH {VALID}, {_lodging(_FIRST_YEAR)} SELECT * FROM lodging"
 
+HOTEL_ANNUAL_TABLE = f"""
+    SELECT * EXCLUDE (hotel_feature_available), hotel_feature_available
+    FROM (PIVOT ({HOTEL_ANNUAL_FEATURES}) ON feature_name USING max(feature_value))"""
+
 FEATURE_TABLES = f"{_HISTORY}, {_lodging(_FIRST_YEAR)}"
 
 
