@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from parcelcast.operators.price_metrics import largest_errors, with_residuals
 from parcelcast.plans.master import master_table
 from parcelcast.queries import evaluation, master
-from parcelcast.sources.tables import read_market
+from parcelcast.sources.tables import read_market, read_table
 from tests.support import settings
 
 
@@ -40,7 +41,9 @@ def test_lookups_over_the_limit_are_not_broadcast(spark, small_dir, plan_of, lar
 
 
 def test_top_errors_are_cut_before_the_shuffle(spark, small_dir, plan_of):
-    assert re.search(r"row_number\(\), 25, Partial", plan_of(evaluation.top_errors(spark, small_dir)))
+    residuals = with_residuals(read_table(spark, small_dir, "price_predictions"))
+    worst = largest_errors(residuals, ["run_id", "model_name", "split_name"], "prediction_id")
+    assert re.search(r"row_number\(\), 25, Partial", plan_of(worst))
 
 
 def test_large_groups_are_never_sorted_whole(spark, small_dir, plan_of, large_data_plans):
