@@ -92,12 +92,12 @@ def _join(rows: DataFrame, other: DataFrame, keys: dict[str, str], how: str) ->
 
 
 def _hot_keys(rows: DataFrame, keys: dict[str, str]) -> DataFrame:
-    """Keys with over half a task's fair share of rows, and into how many ``_parts`` to cut each.
+    """Keys with over an eighth of a task's fair share of rows, and into how many ``_parts`` to cut each.
 
-    There are fewer than two such keys per shuffle task, so the result is safe to broadcast.
+    There are fewer than eight such keys per shuffle task, so the result is safe to broadcast.
     """
     key_columns = named({f"_hot{name}": sql for name, sql in keys.items()})
-    share = rows.count() // (2 * shuffle_width(rows.sparkSession)) + 1
+    share = rows.count() // (8 * shuffle_width(rows.sparkSession)) + 1
     hot = rows.groupBy(*key_columns).count().where(f"count > {share}")
     return checkpointed(hot.selectExpr("* EXCEPT (count)", f"int(ceil(count / {share})) AS _parts"))
 
