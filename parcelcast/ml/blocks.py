@@ -37,9 +37,9 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(1, len(lists)))
 
 
-def sum_by_cell(cells: np.ndarray, amounts: Iterable[np.ndarray]) -> Cells:
-    """Add up several amounts by cell number. Cells in which all sums are 0 may be left out."""
-    if len(cells) and np.ptp(cells) < 8 * len(cells):
+def sum_by_cell(cells: np.ndarray, amounts: Iterable[np.ndarray | None]) -> Cells:
+    """Add up amounts by cell number; ``None`` counts. Cells whose sums are all 0 may be left out."""
+    if len(cells) and np.ptp(cells) < min(8 * len(cells), _CELLS_IN_MEMORY):
         lowest = cells.min()
         offsets = cells - lowest if lowest else cells
         sums = [np.bincount(offsets, amount) for amount in amounts]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from parcelcast.functions.sqltext import named, quoted
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.quantiles import distribution, exact_quantiles, quantile
+from parcelcast.operators.quantiles import distribution, quantile, quantiles_of_counts, value_counts
 from parcelcast.operators.reshape import union_all
 
 
@@ -20,11 +20,12 @@ def histogram(
     With a ``cap`` level the bins end at that quantile, and larger values count in the last bin. A
     group with one distinct value has a single bin.
     """
-    values = rows.select(*by, *named(value=quoted(value))).where("value IS NOT NULL")
     if cap is None:
+        values = rows.select(*by, *named(value=quoted(value), n="1L")).where("value IS NOT NULL")
         ends = values.groupBy(*by).agg(*named(low="min(value)", high="max(value)"))
     else:
-        ends = exact_quantiles(values, by, "value", {"low": 0, "high": cap})
+        values = value_counts(rows, by, value).where("value IS NOT NULL")
+        ends = quantiles_of_counts(values, by, {"low": 0, "high": cap})
     span = Lookup.of(ends.select(*by, "low", "high"), by)
 
     steps = f"floor(try_divide({bins} * (least(value, high) - low), high - low))"
@@ -41,7 +42,7 @@ def histogram(
     return (
         union_all([binned, every_bin])
         .groupBy(*by, "bin_number", *edges)
-        .agg(*named(row_count="count(value)"))
+        .agg(*named(row_count="coalesce(sum(n), 0)"))
     )
 
 
@@ -68,7 +69,7 @@ def summarize_by_quantile_bin(
     if at_most_distinct and bins > 1:
         fewer = " ".join(f"WHEN {count} THEN {edges_for(count)}" for count in range(1, bins))
         cuts = f"CASE count(1) {fewer} ELSE {cuts} END"
-    per_group = distribution(rows, by, value).groupBy(*by)
+    per_group = distribution(value_counts(rows, by, value), by).groupBy(*by)
     edges = Lookup.of(per_group.agg(*named(edges=f"array_distinct({cuts})")), by)
 
     binned = edges.attach(rows, "inner").select(

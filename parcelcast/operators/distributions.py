@@ -11,7 +11,7 @@ from parcelcast.functions.parsing import clean_number
 from parcelcast.functions.sqltext import named, quoted
 from parcelcast.operators.lookup import Lookup, join_groups
 from parcelcast.operators.ordering import top_per_group
-from parcelcast.operators.quantiles import exact_quantiles
+from parcelcast.operators.quantiles import quantiles_of_counts, value_counts
 from parcelcast.operators.reshape import union_all
 
 SUMMARY_LEVELS = {f"p{level:02d}": level / 100 for level in (1, 5, 25, 50, 75, 95, 99)}
@@ -21,8 +21,9 @@ _KERNEL_REACH = 12
 _SMALLEST_DENSITY = 1e-12
 
 
-def _values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return rows.select(*by, *named(value=clean_number(quoted(value))))
+def _rows_where(condition: str) -> str:
+    """Aggregate over value counts: the number of rows whose value meets a condition."""
+    return f"sum(IF({condition}, n, 0))"
 
 
 def numeric_summary(rows: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
@@ -30,23 +31,21 @@ def numeric_summary(rows: DataFrame, by: Sequence[str], value: str = "value") ->
 
     A group whose values are all missing keeps its row.
     """
-    before = {
-        "value_count": "count(value)",
-        "missing_count": "count(1) - count(value)",
-        "missing_pct": percent("(count(1) - count(value))", "count(1)"),
-        "mean_value": "avg(value)",
-        "sd_value": "stddev_samp(value)",
-        "min_value": "min(value)",
-    }
-    after = {
-        "max_value": "max(value)",
-        "zero_count": "count_if(value = 0)",
-        "negative_count": "count_if(value < 0)",
-    }
-    values = _values(rows, by, value)
-    moments = values.groupBy(*by).agg(*named(before | after))
-    quantiles = exact_quantiles(values, by, "value", SUMMARY_LEVELS).select(*by, *SUMMARY_LEVELS)
-    return join_groups(moments, quantiles, by).select(*by, *before, *SUMMARY_LEVELS, *after)
+    counts = value_counts(rows, by, value)
+    centres = Lookup.of(quantiles_of_counts(counts, by, SUMMARY_LEVELS), by)
+    figures = named(
+        value_count=_rows_where("value IS NOT NULL"),
+        missing_count=_rows_where("value IS NULL"),
+        missing_pct=percent(_rows_where("value IS NULL"), "sum(n)"),
+        mean_value="max(mean_value)",
+        sd_value="sqrt(try_divide(sum(n * pow(value - mean_value, 2)), max(value_count) - 1))",
+        min_value="min(value)",
+        **{name: f"max({name})" for name in SUMMARY_LEVELS},
+        max_value="max(value)",
+        zero_count=_rows_where("value = 0"),
+        negative_count=_rows_where("value < 0"),
+    )
+    return centres.attach(counts).groupBy(*by).agg(*figures)
 
 
 def box_statistics(
@@ -56,22 +55,22 @@ def box_statistics(
 
     A whisker ends at the last value inside its fence, and never inside the box.
     """
-    values = _values(rows, by, value).where("value IS NOT NULL")
-    quartiles = exact_quantiles(values, by, "value", {"q1": 0.25, "median_value": 0.5, "q3": 0.75})
+    counts = value_counts(rows, by, value).where("value IS NOT NULL")
+    quartiles = quantiles_of_counts(counts, by, {"q1": 0.25, "median_value": 0.5, "q3": 0.75})
     bounds = named(
         iqr="q3 - q1",
         lower_bound=f"q1 - {fence}D * (q3 - q1)",
         upper_bound=f"q3 + {fence}D * (q3 - q1)",
     )
     boxes = Lookup.of(quartiles.drop("mean_value").select("*", *bounds), by)
-    outliers = "count_if(value < lower_bound OR value > upper_bound)"
+    outliers = _rows_where("value < lower_bound OR value > upper_bound")
     tails = named(
         whisker_low="min(IF(value >= lower_bound, least(value, q1), q1))",
         whisker_high="max(IF(value <= upper_bound, greatest(value, q3), q3))",
         outlier_count=outliers,
-        outlier_pct=percent(outliers, "count(1)"),
+        outlier_pct=percent(outliers, "sum(n)"),
     )
-    return boxes.attach(values, "inner").groupBy(*boxes.table.columns).agg(*tails)
+    return boxes.attach(counts, "inner").groupBy(*boxes.table.columns).agg(*tails)
 
 
 def busiest_categories(
@@ -85,9 +84,9 @@ def busiest_categories(
 
 def count_and_median(rows: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
     """Per group: ``record_count``, rows without a value included, and the exact ``median_value``."""
-    counts = rows.groupBy(*by).agg(*named(record_count="count(1)"))
-    medians = exact_quantiles(rows, by, value, {"median_value": 0.5})
-    return join_groups(counts, medians.select(*by, "median_value"), by)
+    counts = value_counts(rows, by, value)
+    medians = quantiles_of_counts(counts, by, {"median_value": 0.5}).select(*by, "median_value")
+    return join_groups(counts.groupBy(*by).agg(*named(record_count="sum(n)")), medians, by)
 
 
 def kernel_density(
@@ -98,7 +97,7 @@ def kernel_density(
     The bandwidth follows Scott's rule and the grid reaches three bandwidths past the extremes. Each
     distinct value adds only to the grid points its kernel reaches. Constant groups have no rows.
     """
-    values = _values(rows, by, value).where("value IS NOT NULL")
+    values = rows.select(*by, *named(value=clean_number(quoted(value)))).where("value IS NOT NULL")
     bandwidth = "stddev_samp(value) * pow(count(1), -0.2D)"
     layout = named(
         value_count="count(1)",

@@ -16,14 +16,18 @@ from parcelcast.functions.sqltext import named, quoted
 from parcelcast.operators.ordering import running_sums, tally_values
 
 
-def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct ``value``: its count ``n``, ``n_running`` and ``n_total``.
+def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The count ``n`` per group and distinct ``value``, computed now. NaN counts as null.
 
-    Null and NaN are left out.
+    Figures that need a second look at the values can take it from here instead of scanning again.
     """
     values = rows.selectExpr(*map(quoted, by), f"{clean_number(quoted(value))} AS value")
-    tally = tally_values(values.where("value IS NOT NULL"), by, "value", {"n": "count(1)"})
-    return running_sums(tally, by, "value", ["n"])
+    return tally_values(values, by, "value", {"n": "count(1)"})
+
+
+def distribution(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The non-null rows of :func:`value_counts`, with ``n_running`` and ``n_total``."""
+    return running_sums(counts.where("value IS NOT NULL"), by, "value", ["n"])
 
 
 def value_at(rank: str) -> str:
@@ -56,16 +60,16 @@ def quantile(level: float) -> str:
     return quantile_at(*as_fraction(level).as_integer_ratio())
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    """Per group that has values: ``value_count``, ``mean_value`` and a column per named level."""
+def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` of values that are already counted."""
     quantiles = {name: quantile(level) for name, level in levels.items()}
-    return (
-        distribution(rows, by, value)
-        .groupBy(*by)
-        .agg(*named(value_count="sum(n)", mean_value="sum(value * n) / sum(n)", **quantiles))
-    )
+    figures = named(value_count="sum(n)", mean_value="sum(value * n) / sum(n)", **quantiles)
+    return distribution(counts, by).groupBy(*by).agg(*figures)
+
+
+def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """Per group that has values: ``value_count``, ``mean_value`` and a column per named level."""
+    return quantiles_of_counts(value_counts(rows, by, value), by, levels)
 
 
 def overall_quantile(rows: DataFrame, value: str, level: float) -> float | None:
