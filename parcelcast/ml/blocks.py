@@ -26,7 +26,9 @@ Finish = Callable[[Cells], Any]
 
 _BATCHES_PER_BLOCK = 4
 _CELLS_PER_SHARD = 200_000
+# No process gathers more partial sums than this before it passes them on.
 _CELLS_IN_MEMORY = 4_000_000
+# No task merges the sums of more tasks than this.
 _MERGE_FAN_IN = 64
 _PARTIAL_SCHEMA = "shard bigint, source bigint, cells binary"
 

@@ -20,6 +20,7 @@ from parcelcast.session import concurrently
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
+# The side of the largest curvature matrix that is factorised: 200 MB, and a few seconds.
 _FULL_CURVATURE_WIDTH = 5000
 
 
@@ -108,6 +109,7 @@ class _Objective:
 
         def rescale(vector: np.ndarray) -> np.ndarray:
             result = vector / diagonal
+            # Unlike "@", einsum starts no threads to compete with other fits for the cores.
             result[coupled] = np.einsum("ij,i", root, np.einsum("ij,j", root, vector[coupled]))
             return result
 

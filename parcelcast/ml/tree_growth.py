@@ -22,14 +22,21 @@ from parcelcast.ml.training_set import TrainingSet
 # For each tree in turn: the rows' weighted targets and their weights. Weight 0 leaves a row out.
 Targets = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
 
+# The three sums kept for every histogram cell and every node.
 _TARGET, _WEIGHT, _ROWS = range(3)
+# Bin edges are chosen from a grid with this many steps per standard deviation.
 _GRID_STEPS = 512
+# A leaf with less weight would get an unstable value.
 _LEAST_WEIGHT = 1e-3
+# Gains this close, relatively, are equally good.
 _GAIN_TIE = 1e-6
 
+# What a pass finds for the node at a ``place`` in the frontier: the ``cell`` to split at, the sums of
+# the whole node, and those of the part that goes ``right``.
 _SPLIT = np.dtype(
     [("place", int), ("gain", float), ("cell", int), ("sums", float, 3), ("right", float, 3)]
 )
+# A node of the growing trees. Its children, if it has a split, are nodes ``left`` and ``left + 1``.
 _NODE = np.dtype(
     [
         ("depth", int),
@@ -115,7 +122,10 @@ class Bins:
 def grow_trees(
     blocks: Blocks, bins: Bins, targets: Targets, count: int, limits: TreeLimits, seed: int
 ) -> Trees:
-    """Grow ``count`` trees side by side. A leaf's value is its targets over its weight plus L2."""
+    """Grow ``count`` trees side by side. A leaf's value is its targets over its weight plus L2.
+
+    Each pass finds the best split of every node in the frontier, the leaves that may still grow.
+    """
     nodes = np.zeros(count, _NODE)
     chosen, frontier = np.zeros(0, int), np.arange(count)
     while len(frontier):

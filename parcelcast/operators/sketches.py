@@ -54,6 +54,30 @@ def approx_ranking_quality(
     cell of its own. Ties there are exact, and any other cell holds about a thousandth of the
     positives, which bounds both errors whatever the range of the scores or the class balance.
     """
+    from_top = f"OVER ({partition_clause(by)} ORDER BY cell DESC)"
+    running = named(hits=f"sum(positives) {from_top}", misses=f"sum(negatives) {from_top}")
+    # Between two cuts the scores differ, so the average positive has only half the cell above it.
+    unseen = "IF(cell % 2 = 0, 0.5D, 0D)"
+    hits = f"hits - {unseen} * (positives - 1)"
+    precision = f"try_divide({hits}, {hits} + misses - {unseen} * negatives)"
+    return (
+        _score_cells(predictions, by, resolution_bits)
+        .select("*", *running)
+        .groupBy(*by)
+        .agg(
+            *named(
+                positive_count="sum(positives)",
+                negative_count="sum(negatives)",
+                roc_auc="try_divide(sum(negatives * (hits - positives / 2)), "
+                "double(sum(positives)) * sum(negatives))",
+                average_precision=f"try_divide(sum(positives * {precision}), sum(positives))",
+            )
+        )
+    )
+
+
+def _score_cells(predictions: DataFrame, by: Sequence[str], resolution_bits: int) -> DataFrame:
+    """Class counts per group and ``cell``. Odd cells are the cuts, even ones the ranges between."""
     cut_count = 2**resolution_bits - 1
     levels = f"array({literal_list(step / (cut_count - 1) for step in range(cut_count))})"
     sketch = f"array_distinct(percentile_approx(y_score, {levels}, {4 * cut_count}))"
@@ -65,7 +89,7 @@ def approx_ranking_quality(
         "(below, stride) -> IF(get(cuts, below + stride - 1) < y_score, below + stride, below), "
         "below -> 2 * below + IF(get(cuts, below) = y_score, 1, 0))"
     )
-    cells = (
+    return (
         cuts.attach(predictions)
         .groupBy(*by, *named(cell=binary_search))
         .agg(
@@ -75,23 +99,3 @@ def approx_ranking_quality(
             )
         )
     )
-
-    from_top = f"OVER ({partition_clause(by)} ORDER BY cell DESC)"
-    running = named(hits=f"sum(positives) {from_top}", misses=f"sum(negatives) {from_top}")
-    # Between two cuts the scores differ, so the average positive has only half the cell above it.
-    unseen = "IF(cell % 2 = 0, 0.5D, 0D)"
-    hits = f"hits - {unseen} * (positives - 1)"
-    precision = f"try_divide({hits}, {hits} + misses - {unseen} * negatives)"
-    return (
-        cells.select("*", *running)
-        .groupBy(*by)
-        .agg(
-            *named(
-                positive_count="sum(positives)",
-                negative_count="sum(negatives)",
-                roc_auc="try_divide(sum(negatives * (hits - positives / 2)), "
-                "double(sum(positives)) * sum(negatives))",
-                average_precision=f"try_divide(sum(positives * {precision}), sum(positives))",
-            )
-        )
-    )

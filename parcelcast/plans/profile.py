@@ -72,43 +72,53 @@ class MarketProfile:
         return union_tagged("dataset", dict(zip(names, views)))
 
     def overview(self, as_of: datetime.datetime) -> DataFrame:
+        """Each table's shape, repeated rows, missing cells and times after ``as_of``."""
         dates = {s.name: [*s.time_columns, *s.year_columns] for s in INPUT_SCHEMAS}
         return self._each(dates, lambda table, name: columns.overview(table, dates[name], as_of))
 
     def column_profile(self) -> DataFrame:
+        """Every column's type, gaps, distinct values and examples."""
         return self._each(self.tables, lambda table, _: columns.column_profile(table))
 
     def top_missing_columns(self) -> DataFrame:
+        """Each table's emptiest columns."""
         return self._each(self.tables, lambda table, _: columns.emptiest_columns(table))
 
     def numeric_summary(self) -> DataFrame:
+        """Moments and exact quantiles of every numeric column, ids and codes included."""
         cells = self._each(self.tables, lambda table, _: numeric_cells(table))
         every_column = self._each(self.tables, lambda table, _: numeric_column_names(table))
         summary = every_column.join(distributions.numeric_summary(cells, _PER_COLUMN), _PER_COLUMN, "left")
         return summary.fillna(0, [name for name in summary.columns if name.endswith("_count")])
 
     def iqr_outliers(self) -> DataFrame:
+        """Box statistics and outlier counts of the price, rent and size columns."""
         chosen = _OUTLIER_COLUMNS
         cells = self._each(chosen, lambda table, name: numeric_cells(table, chosen[name]))
         return distributions.box_statistics(cells, _PER_COLUMN).drop("value_count")
 
     def top_correlations(self) -> DataFrame:
+        """The transaction columns most correlated with price."""
         return correlation.top_correlations(self.tables[SALES], _AMOUNT[SALES])
 
     def correlation_matrix(self) -> DataFrame:
+        """Correlations among the columns most related to price, and to rent."""
         return self._each(
             _AMOUNT, lambda table, name: correlation.correlation_matrix(table, _AMOUNT[name])
         )
 
     def join_key_overlap(self) -> DataFrame:
+        """How well each candidate key would join transactions to rent contracts."""
         sales, rents = self.tables[SALES], self.tables[RENTS]
         return columns.key_overlap(sales, rents, _CANDIDATE_KEYS, sides=("transactions", "rent"))
 
     def top_categories(self) -> DataFrame:
+        """The commonest values of the descriptive columns."""
         chosen = _CATEGORY_COLUMNS
         return self._each(chosen, lambda table, name: columns.top_categories(table, chosen[name]))
 
     def value_histograms(self) -> DataFrame:
+        """Amounts and sizes in bins. Their tails are heavy, so they are capped or shown as logs."""
         cells = self._each(
             _AMOUNT, lambda table, name: numeric_cells(table, [_AMOUNT[name], _SIZE[name]])
         )
@@ -127,19 +137,23 @@ class MarketProfile:
         return Timeline.of(prices, self.fractions).rows
 
     def price_distribution_by_split(self) -> DataFrame:
+        """Price levels per time split. Invalid rows take positions too, unlike in modelling."""
         levels = {"median_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
         return exact_quantiles(self._prices_by_split(), ["split_name"], "actual_worth", levels)
 
     def price_density_by_split(self) -> DataFrame:
+        """A smooth density of log prices per time split."""
         priced = self._prices_by_split().where("actual_worth > 0")
         logs = priced.select("split_name", *named(value="log1p(actual_worth)"))
         density = distributions.kernel_density(logs, ["split_name"])
         return density.withColumnRenamed("grid_value", "log_price")
 
     def size_price_loglog_fit(self) -> DataFrame:
+        """The power law by which price grows with size."""
         return correlation.power_law_fit(self.tables[SALES], _SIZE[SALES], _AMOUNT[SALES])
 
     def size_price_sample(self, size: int = 3000, seed: int = 42) -> DataFrame:
+        """A repeatable uniform sample of sizes and prices."""
         population = correlation.positive_pairs(
             self.tables[SALES], _SIZE[SALES], _AMOUNT[SALES], keep=["transaction_id"]
         )
@@ -147,6 +161,8 @@ class MarketProfile:
         return seeded_sample(population, size, seed).select("*", *logs)
 
     def box_stats_by_category(self) -> DataFrame:
+        """Box statistics of the amount in the busiest property types and areas."""
+
         def amounts(table: DataFrame, name: str) -> DataFrame:
             categories = {column: columns.as_category(column) for column in _BOX_CATEGORIES[name]}
             valued = table.withColumnRenamed(_AMOUNT[name], "value")
@@ -159,6 +175,8 @@ class MarketProfile:
         return boxes.select(*view, "category", "value_count", *five_numbers)
 
     def yearly_trend(self) -> DataFrame:
+        """The number of records and their median amount per year."""
+
         def amounts(table: DataFrame, name: str) -> DataFrame:
             year = f"year(date({_DATE[name]}))"
             dated = table.dropna(subset=_DATE[name])
@@ -167,6 +185,7 @@ class MarketProfile:
         return distributions.count_and_median(self._each(_DATE, amounts), ["dataset", "record_year"])
 
     def hotel_indicator_trend(self) -> DataFrame:
+        """The yearly series of each lodging indicator."""
         return lodging.indicator_trend(self.tables[HOTEL_STATS.name])
 
 

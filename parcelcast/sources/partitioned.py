@@ -57,6 +57,7 @@ class PartitionedTable:
         files.write_text(self.spark, f"{self.path}/_schema.json", schema.json())
 
     def read(self) -> DataFrame:
+        """The table, with its columns in their declared order."""
         declared = files.read_text(self.spark, f"{self.path}/_schema.json")
         schema = StructType.fromJson(json.loads(declared))
         return self.spark.read.schema(schema).parquet(self.path).select(*map(backticked, schema.names))
