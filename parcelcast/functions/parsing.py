@@ -6,6 +6,8 @@ a time. So text must match a pattern before it is cast, and anything else become
 
 from __future__ import annotations
 
+import string
+
 # Spellings that exporters use for "no value". They match exactly: "Null" and " none" are text.
 NULL_TOKENS = ("null", "NULL", "None", "none", "NaN", "nan")
 
@@ -35,6 +37,12 @@ def clean_text(text: str) -> str:
     return f"IF({text} RLIKE r'{_MISSING}', NULL, {text})"
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case. ASCII is spared ``lower``, whose first use in a JVM takes seconds."""
+    by_table = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"IF(octet_length({text}) = length({text}), {by_table}, lower({text}))"
+
+
 def clean_number(number: str) -> str:
     """The number as a double, with NaN as null and negative zero as zero."""
     return f"(nanvl(double({number}), NULL) + 0D)"

@@ -126,16 +126,19 @@ def predict_all(
     by_encoder = defaultdict(dict)
     for name, model in models.items():
         by_encoder[model.encoder.uid][name] = model
-    return union_all(_predict_together(group, rows, keep) for group in by_encoder.values())
+    return union_all(
+        predict_encoded(group, next(iter(group.values())).encoder.transform(rows), keep)
+        for group in by_encoder.values()
+    )
 
 
-def _predict_together(
-    models: Mapping[str, FittedModel], rows: DataFrame, keep: Sequence[str]
+def predict_encoded(
+    models: Mapping[str, FittedModel], encoded: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    encoder = next(iter(models.values())).encoder
+    """:func:`predict_all` for rows that the models' common encoder has already encoded."""
     outputs, verdicts = {}, []
     for index, (name, model) in enumerate(models.items()):
-        outputs[f"_output_{index}"] = model.predictor.output(encoder.layout)
+        outputs[f"_output_{index}"] = model.predictor.output(model.encoder.layout)
         fields = {
             "model_name": literal(name),
             "y_true": model.target.truth,
@@ -143,8 +146,7 @@ def _predict_together(
         }
         verdicts.append(f"struct({', '.join(f'{sql} AS {key}' for key, sql in fields.items())})")
     return (
-        encoder.transform(rows)
-        .withColumns(outputs)
+        encoded.withColumns(outputs)
         .selectExpr(*map(quoted, keep), f"inline(array({', '.join(verdicts)}))")
         .selectExpr("model_name", "* EXCEPT (model_name)")
     )

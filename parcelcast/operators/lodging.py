@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from parcelcast.functions.parsing import clean_number, clean_text
+from parcelcast.functions.parsing import clean_number, clean_text, lower_case
 from parcelcast.functions.sqltext import literal, literal_list, named
 from parcelcast.operators.reshape import union_all
 
@@ -35,7 +35,7 @@ def yearly_sums(hotel_stats: DataFrame) -> DataFrame:
     ``hotel_total_<indicator>``. A missing code reads ``unknown``.
     """
     indicator, kind = (
-        f"lower(coalesce({clean_text(code)}, 'unknown'))" for code in ("h_indicator", "h_type")
+        lower_case(f"coalesce({clean_text(code)}, 'unknown')") for code in ("h_indicator", "h_type")
     )
     words = f"concat('hotel_', {indicator}, '_', {kind})"
     slug = rf"trim(TRAILING '_' FROM regexp_replace({words}, r'[^\p{{L}}\p{{N}}]', '_'))"
