@@ -16,7 +16,7 @@ from parcelcast.operators.splits import HIGH_VALUE_QUANTILE, Fractions
 from parcelcast.operators.validation import is_error
 from parcelcast.plans import ingest, markdown
 from parcelcast.plans.evaluation import EVALUATIONS, EvaluationSettings
-from parcelcast.plans.master import MarketContext, feature_timeline, master_table, store_master
+from parcelcast.plans.master import MarketContext, feature_timeline, store_master
 from parcelcast.plans.profile import run_profile
 from parcelcast.plans.refresh import MasterStore
 from parcelcast.plans.robustness import run_robustness
@@ -145,7 +145,7 @@ def _master(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
 
 
 def _refresh(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
-    """Build a master table that can take in later loads, or merge such a load into it."""
+    """Build a master table that can take in later loads, or merge a load's sales and rents into it."""
     tables, store = _tables(spark, args), MasterStore(output)
     if args.load_id is None:
         store.initialize(tables)
@@ -180,8 +180,9 @@ def _evaluate(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
 
 def _score(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Score every valid transaction of the input with all of a run's saved models."""
-    master = stored(master_table(_tables(spark, args), args.lodging_lag), "master")
-    for trained in _finished_tasks(spark, args):
+    finished = _finished_tasks(spark, args)
+    master = stored(finished[0].master_from(_tables(spark, args)), "master")
+    for trained in finished:
         predictions = predict_all(trained.models(), master, ["transaction_id", "instance_date"])
         output.write_table(f"{trained.task}_predictions", predictions)
 
@@ -193,7 +194,7 @@ def _robustness(spark: SparkSession, args: Arguments, output: RunFolder) -> None
         timeline = stored_timeline(run)
     else:
         tables = _tables(spark, args)
-        timeline = feature_timeline(tables, MarketContext.of(tables, args.lodging_lag))
+        timeline = feature_timeline(tables, TrainedTask(run, Task.REGRESSION).context_from(tables))
     _show(run_robustness(run, timeline, output, args.backtest_folds, args.label_quantile))
 
 
@@ -249,8 +250,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "profile": (_profile, f"{_TABLES} {_FRACTIONS} as-of"),
     "train": (_train, f"{_TABLES} task {_TRAINING}"),
     "evaluate": (_evaluate, "run resamples seed label-quantile"),
-    "score": (_score, f"run {_TABLES} lodging-lag"),
-    "robustness": (_robustness, "run input? csv file-names lodging-lag backtest-folds label-quantile"),
+    "score": (_score, f"run {_TABLES}"),
+    "robustness": (_robustness, "run input? csv file-names backtest-folds label-quantile"),
     "study": (_study, f"{_DELIVERIES} {_TRAINING} as-of resamples"),
     "stream-rents": (_stream_rents, "arrivals every"),
     "stream-master": (_stream_master, f"arrivals every {_TABLES} lodging-lag first-year"),

@@ -167,6 +167,7 @@ class _Training:
                 "best_model": best,
                 "target": asdict(self.target),
                 "label_quantile": self.settings.label_quantile,
+                "lodging_lag": self.settings.lodging_lag,
                 "settings": {name: asdict(learner) for name, learner in (defaults | tuned).items()},
                 "search_grids": {name: self.settings.budget.grid(name) for name in defaults},
             }
