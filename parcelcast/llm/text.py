@@ -103,10 +103,15 @@ class Words(NamedTuple):
         hashes = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
         return np.fromiter(hashes, np.uint64, len(self.vocabulary))
 
-
-def phrase_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A hash of each phrase, given the hashes of all first words, of all second words and so on."""
-    combined = np.zeros(1, np.uint64)
-    for column in columns:
-        combined = random_bits(combined, column)
-    return combined
+    def phrase_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every run of ``width`` words, and how many each text has.
+
+        A text with fewer words, but some, is one phrase.
+        """
+        word_hashes = np.append(self.vocabulary_hashes().take(self.codes), np.zeros(width, np.uint64))
+        counts = np.maximum(self.counts - width + 1, self.counts > 0)
+        starts, lengths = ranges(self.bounds[:-1], counts), np.repeat(self.counts, counts)
+        hashes = word_hashes.take(starts)
+        for offset in range(1, width):
+            hashes = np.where(offset < lengths, random_bits(hashes, word_hashes[offset:].take(starts)), hashes)
+        return hashes, counts
