@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -51,8 +50,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10) -
         )
         return placed.groupBy("dimensions", "query_block", "candidate_block")
 
+    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        return _search_block(k, query_block, candidate_block)
+
     grid = in_grid(queries, *across).cogroup(in_grid(candidates, *reversed(across)))
-    found = grid.applyInArrow(partial(_search_block, k), "query_id bigint, vec_id bigint, score double")
+    found = grid.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     nearest = top_per_group(found, ["query_id"], "score, vec_id", k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
 

@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.llm.exact_dedup import exact_copy_groups, normalized
+from parcelcast.llm.identifiers import KINDS
+from parcelcast.llm.jaccard import similar_groups
 from parcelcast.llm.mixing import mix_sources
 from parcelcast.llm.neighbours import nearest_neighbours
 from parcelcast.llm.packing import pack_documents
+from parcelcast.llm.personal_data import find_personal_data
+from parcelcast.llm.segments import Similarity
 from parcelcast.llm.sharding import assign_shards
 from parcelcast.llm.token_counts import length_histogram
 from parcelcast.llm.token_files import read_token_files, write_token_files
 from parcelcast.llm.tokens import Encoding
+from parcelcast.llm.toxicity import fit_toxicity, toxicity_scores
 from parcelcast.sources.scratch import scratch_path
 from parcelcast.sources.tables import read_table
 
+# A fifth of the documents, whose labels are never learned from.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
@@ -27,6 +35,21 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many spans of each kind the rules match, their digest, and all spans as text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents", spread=True)).documents
+    return found.selectExpr("*", "filter(spans, span -> span.by_rule) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2 and 3 in turn, at most thrice over."""
     return mix_sources(read_table(spark, data_dir, "documents"))
@@ -43,6 +66,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings.where("vec_id % 100 = 0"), embeddings, k=10)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    return similar_groups(docs, Similarity(shingle_words=3, percent=90))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, and report each one's place and checksum as read back."""
     folder = scratch_path(spark, "tokens")
@@ -59,6 +88,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.coalesce("text_sha256", "digest")).drop("digest")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether it was held out of training."""
+    model = fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    scores = toxicity_scores(read_table(spark, data_dir, "documents", spread=True), model)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot of every document, and which of 256 shards that puts it in."""
     return assign_shards(read_table(spark, data_dir, "documents"), 256).select("doc_id", "slot", "shard")
