@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -22,15 +24,48 @@ SLICE = "value_slice"
 _ROW_BITS = 33
 
 
-def number_rows(
+@dataclass(frozen=True)
+class Numbering:
+    """Stored rows whose numbers follow from a ``_mark`` each and the ``starts`` of their partitions."""
+
+    marked: DataFrame
+    starts: Sequence[int]
+    name: str
+
+    @property
+    def count(self) -> int:
+        return self.starts[-1]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.between(0, self.count)
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The rows numbered from ``start`` up to ``end``. The bounds reach the scan, as marks."""
+        first = f"{constant(self.starts, 'array<bigint>')}[int(shiftright(_mark, {_ROW_BITS}))]"
+        inside = self.marked.where(f"_mark >= {self._mark(start)}L AND _mark < {self._mark(end)}L")
+        return inside.selectExpr(f"{first} + _mark % {2**_ROW_BITS} AS {quoted(self.name)}", "* EXCEPT (_mark)")
+
+    def _mark(self, number: int) -> int:
+        partition = bisect_right(self.starts, number) - 1
+        return (partition << _ROW_BITS) + number - self.starts[partition]
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """All rows of a :func:`numbering`, and their count."""
+    numbered = numbering(rows, order, name)
+    return numbered.rows, numbered.count
+
+
+def numbering(
     rows: DataFrame,
     order: Sequence[Column | str],
     name: str,
     *,
     partitions: int | None = None,
     widen: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, int]:
-    """Number rows from 0 in a total order, without gaps. Returns them and their count.
+) -> Numbering:
+    """Number rows from 0 in a total order, without gaps.
 
     Rows are sorted by range and stored; only the size of each range is collected. The partition a
     row came from is the last range key, so even a huge run of equal rows is shared among tasks.
@@ -46,8 +81,7 @@ def number_rows(
     part = f"int(shiftright(_mark, {_ROW_BITS}))"
     sizes = dict(marked.groupBy(F.expr(part)).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    position = f"{constant(starts, 'array<bigint>')}[{part}] + _mark % {2**_ROW_BITS}"
-    return marked.selectExpr(f"{position} AS {quoted(name)}", "* EXCEPT (_mark)"), starts[-1]
+    return Numbering(marked, starts, name)
 
 
 def tally_values(
@@ -62,7 +96,10 @@ def sliced_if_large(tally: DataFrame, by: Sequence[str], value: str) -> DataFram
 
     That is one of over ``spark.parcelcast.rowsPerSort`` values. Slices are ascending value ranges of
     about equal size, cut at sketched quantiles. They only balance the work; no result depends on them.
+    A tally that brings its own slices keeps them.
     """
+    if SLICE in tally.columns:
+        return tally
     spark = tally.sparkSession
     limit = limits.ROWS_PER_SORT.read(spark)
     if tally.groupBy(*by).agg(*named(_values="count(1)")).where(f"_values > {limit}").isEmpty():

@@ -1,18 +1,19 @@
 """Time-ordered splits and folds, and the high-value label learned from their training rows.
 
-Rows are numbered once. Every split and fold is then a range of positions, which is a plain filter.
+Rows are numbered once. Every split and fold is then a range of positions, which the scan can skip to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import literal, literal_list, named, quoted_list
-from parcelcast.operators.ordering import number_rows
+from parcelcast.operators.ordering import numbering
 from parcelcast.operators.quantiles import exact_quantiles
 from parcelcast.operators.reshape import local_table, union_all
 from parcelcast.session import shuffle_width
@@ -50,9 +51,12 @@ class Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a ``row_position`` from 0 in time order, and the ``split_name`` that follows."""
+    """Rows with a ``row_position`` from 0 in time order, and the ``split_name`` that follows.
 
-    rows: DataFrame
+    ``between`` gives the rows from one position up to another.
+    """
+
+    between: Callable[[int, int], DataFrame]
     row_count: int
     train_rows: int
     development_rows: int
@@ -74,21 +78,33 @@ class Timeline:
         order = [F.asc_nulls_last(time), F.asc_nulls_last(key), content]
         # Left to itself Spark sizes ranges by compressed bytes, which would gather a run of copies.
         ranges = min(shuffle_width(rows.sparkSession), rows.count() // _LEAST_ROWS_PER_RANGE + 1)
-        numbered, count = number_rows(rows, order, "row_position", partitions=ranges, widen=widen)
-        train = int(count * fractions.train)
-        development = int(count * (fractions.train + fractions.validation))
+        numbered = numbering(rows, order, "row_position", partitions=ranges, widen=widen)
+        train = int(numbered.count * fractions.train)
+        development = int(numbered.count * (fractions.train + fractions.validation))
         split = (
             f"CASE WHEN row_position < {train} THEN 'train' "
             f"WHEN row_position < {development} THEN 'validation' ELSE 'test' END AS split_name"
         )
-        return cls(numbered.selectExpr("*", split), count, train, development)
+
+        def between(start: int, end: int) -> DataFrame:
+            return numbered.between(start, end).selectExpr("*", split)
+
+        return cls(between, numbered.count, train, development)
 
     @classmethod
     def from_stored(cls, rows: DataFrame) -> Timeline:
         """Take up rows that were stored with their positions and split names."""
         sizes = dict(rows.groupBy("split_name").count().collect())
         train, validation, test = (sizes.get(name, 0) for name in SPLIT_NAMES)
-        return cls(rows, train + validation + test, train, train + validation)
+
+        def between(start: int, end: int) -> DataFrame:
+            return rows.where(f"row_position >= {start} AND row_position < {end}")
+
+        return cls(between, train + validation + test, train, train + validation)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.between(0, self.row_count)
 
     @property
     def validation_fold(self) -> Fold:
@@ -101,10 +117,10 @@ class Timeline:
         return Fold(0, self.development_rows, self.row_count - self.development_rows)
 
     def training_rows(self, fold: Fold) -> DataFrame:
-        return self.rows.where(f"row_position < {fold.train_rows}")
+        return self.between(0, fold.train_rows)
 
     def test_rows(self, fold: Fold) -> DataFrame:
-        return self.rows.where(f"row_position >= {fold.train_rows} AND row_position < {fold.end}")
+        return self.between(fold.train_rows, fold.end)
 
     def price_quantiles(self, level: float, folds: Sequence[Fold]) -> list[float | None]:
         """The exact price quantile of each fold's training rows; ``None`` without such rows."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The address of a path for Arrow's file systems, which is how Python tasks reach it."""
+    return quote(re.sub("^s3a:", "s3:", qualified(spark, path).rstrip("/")), safe=":/@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = hadoop_path(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
 from parcelcast.operators.lookup import Lookup
-from parcelcast.operators.ordering import SLICE, number_rows, sliced_if_large, tally_values, tolerant_rank
+from parcelcast.operators.ordering import SLICE, numbering, sliced_if_large, tally_values, tolerant_rank
 from parcelcast.operators.quantiles import exact_quantiles
 from parcelcast.operators.reshape import local_table
 from tests.support import as_pandas, as_tuples, assert_same_rows, settings
@@ -24,7 +24,8 @@ def largest_share(rows, part: str) -> float:
 
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     rows = spark.range(0, 40_000, numPartitions=16).selectExpr("IF(id % 2 = 0, 7, id * 7919 % 5000) AS k")
-    numbered, count = number_rows(rows, ["k"], "position", partitions=8)
+    stored = numbering(rows, ["k"], "position", partitions=8)
+    numbered, count = stored.rows, stored.count
     ordered = as_pandas(numbered).sort_values("position")
     assert count == 40_000
     assert list(ordered.position) == list(range(count))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from parcelcast.operators.price_metrics import largest_errors, with_residuals
-from parcelcast.plans.master import master_table
+from parcelcast.plans.master import feature_timeline, master_table
 from parcelcast.queries import evaluation, master
 from parcelcast.sources.tables import read_market, read_table
 from tests.support import settings
@@ -40,6 +40,12 @@ def test_lookups_over_the_limit_are_not_broadcast(spark, small_dir, plan_of, lar
     assert "SortMergeJoin" in plan and "_row_salt" in plan
 
 
+def test_the_bounds_of_a_fold_reach_the_scan(spark, small_dir, plan_of):
+    timeline = feature_timeline(read_market(spark, small_dir))
+    plan = plan_of(timeline.test_rows(timeline.validation_fold))
+    assert f"GreaterThanOrEqual(_mark,{timeline.train_rows}), LessThan(_mark,{timeline.development_rows})" in plan
+
+
 def test_top_errors_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     residuals = with_residuals(read_table(spark, small_dir, "price_predictions"))
     worst = largest_errors(residuals, ["run_id", "model_name", "split_name"], "prediction_id")
