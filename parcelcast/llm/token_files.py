@@ -43,14 +43,14 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, *, block
     just the end id. Rows that share an id are all stored, in order of their texts. A row with a null
     ``doc_id`` has no place in the order and is left out. An empty table gives an empty manifest.
     """
-    location = files.qualified(docs.sparkSession, folder)
+    address = files.arrow_address(docs.sparkSession, folder)
 
     def write(batches: Iterator[EncodedBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06}-{uuid.uuid4().hex}.s8b"
-        filesystem, path = FileSystem.from_uri(location)
+        filesystem, path = FileSystem.from_uri(address)
         filesystem.create_dir(path)
         with filesystem.open_output_stream(f"{path}/{name}") as stream:
             documents, tokens = _write_file(stream, chain([first], batches), block_size)
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, *, block
 
     texts = ids_and_texts(docs).dropna(subset="doc_id")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoding.map_ids(ordered, write, _MANIFEST_SCHEMA).write.parquet(f"{location}/manifest")
+    encoding.map_ids(ordered, write, _MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,15 +67,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers.
     """
-    location = files.qualified(spark, folder)
+    address = files.arrow_address(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            filesystem, path = FileSystem.from_uri(location)
+            filesystem, path = FileSystem.from_uri(address)
             with filesystem.open_input_file(f"{path}/{entry['file_name']}") as source:
                 yield from TokenFile.open(source).documents(entry["start"])
 
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location}/manifest")
+    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     # The manifest has one row per writing task, so its running total is small work.
     starts = manifest.selectExpr("file_name", "sum(tokens) OVER (ORDER BY part) - tokens AS start")
     return starts.repartition(shuffle_width(spark)).mapInArrow(read, _DOCUMENT_SCHEMA)
