@@ -51,16 +51,22 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id``, or have none, are told apart by their texts.
     """
-    verdicts = exact_copy_groups(docs).groupBy("doc_id").agg(
-        F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept")
-    )
-    affected = stored(verdicts.where("NOT all_kept"), "copies")
-    rest, shared_ids = without_ids(docs, affected), affected.where("any_kept").select("doc_id")
-    if shared_ids.isEmpty():
+    verdicts = stored(exact_copy_groups(docs), "verdicts")
+    rest = without_ids(docs, verdicts.where("NOT kept"))
+    split = verdicts.groupBy("doc_id").agg((F.min("kept") != F.max("kept")).alias("is_split")).where("is_split")
+    if not split.count():
         return rest
-    repeated = docs.join(shared_ids, docs["doc_id"].eqNullSafe(shared_ids["doc_id"]), "left_semi")
+
+    # Some id has both a row that stays and one that goes.
+    outcomes = verdicts.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"))
+    lost, digest = outcomes.where("NOT stays"), F.sha2(normalized("text"), 256)
+    repeated = docs.join(split, docs["doc_id"].eqNullSafe(split["doc_id"]), "left_semi").join(
+        lost.selectExpr("doc_id AS _lost_id", "text_sha256 AS _lost_digest").alias("lost"),
+        docs["doc_id"].eqNullSafe(F.col("lost._lost_id")) & (digest == F.col("lost._lost_digest")),
+        "left_anti",
+    )
     longest = F.max_by(F.struct("*"), F.length(F.coalesce("text", F.lit("")))).alias("row")
-    return rest.union(repeated.groupBy(F.sha2(normalized("text"), 256)).agg(longest).select("row.*"))
+    return rest.union(repeated.groupBy(digest).agg(longest).select("row.*"))
 
 
 def _with_coarse_keys(texts: DataFrame, prefix_length: int) -> DataFrame:
