@@ -34,6 +34,8 @@ _MENTIONS_SQL = (
 )
 # The size of the table that tells tasks which phrases are worth counting.
 _FILTER_SLOTS = 2**22
+# Confidences only rise. They have settled when all together rise by less than this.
+_SETTLED = 1e-3
 
 
 @dataclass(frozen=True)
@@ -134,10 +136,10 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _propagate(graph: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> tuple[Lookup, DataFrame]:
-    """Score patterns by identifiers and identifiers by patterns in turn, until no pattern is added."""
+    """Score patterns by identifiers and identifiers by patterns in turn, until the scores settle."""
     seeds = mentions.where("kind IS NOT NULL").groupBy("value").agg(*named(kind="min(kind)", confidence="1D"))
     known = from_rules = Lookup.of(seeds, ["value"])
-    likeliest_kind, pattern_count = "max(struct(confidence, kind)).kind", 0
+    likeliest_kind, total = "max(struct(confidence, kind)).kind", 0.0
     for _ in range(max(1, bootstrap.iterations)):
         scored = (
             known.attach(graph, "inner")
@@ -148,8 +150,8 @@ def _propagate(graph: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> t
             .where(f"support >= {bootstrap.least_support} AND confidence >= {bootstrap.least_confidence}")
         )
         trusted = Lookup.of(scored.drop("support"), _PATTERN)
-        before, pattern_count = pattern_count, trusted.table.count()
-        if pattern_count == before:
+        before, total = total, trusted.table.agg(F.sum("confidence")).first()[0] or 0.0
+        if total - before < _SETTLED:
             break
         any_is_right = f"{bootstrap.damping} * (1 - exp(sum(log1p(-confidence))))"
         vouched = trusted.attach(graph, "inner").groupBy("value").agg(
