@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelcast.functions.hashing import random_bits, uniform
-from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
-from parcelcast.ml.predictors import Scale, TreePredictor, Trees
+from parcelcast.functions.sqltext import named
+from parcelcast.ml.passes import Batch, Cells, sum_by_cell, summed
+from parcelcast.ml.predictors import Predictor, Scale, Trees, tree_predictor
 from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
+from parcelcast.ml.vectors import as_matrix
+from parcelcast.sources.scratch import checkpointed
 
 LOSSES = ("squared", "logistic", "quantile")
 
@@ -32,7 +38,8 @@ class GradientBoosting:
 
     Each tree sees ``row_share`` of the rows, and each split ``entry_share`` of the vector's entries.
     ``level`` is the quantile that the ``quantile`` loss aims at. With ``weighted`` off, class weights
-    are ignored.
+    are ignored. A numeric entry is split only between its ``max_bins`` bins of about equally many rows.
+    The quantile of a leaf's residuals is rounded, by under 1% of itself or 0.0001 if that is more.
     """
 
     loss: str = "squared"
@@ -46,14 +53,41 @@ class GradientBoosting:
     entry_share: float = 1.0
     level: float = 0.5
     weighted: bool = True
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"Unknown loss {self.loss!r}; choose from {LOSSES}.")
 
-    def fit(self, data: TrainingSet) -> TreePredictor:
+    def fit(self, data: TrainingSet) -> Predictor:
+        bins, scale = Bins.learn(data, self.max_bins), Scale.LABEL
+        binned, intercept = bins.encode(data.in_tasks()), data.label_mean
+        if not self.weighted:
+            binned, intercept = binned.withColumn("weight", F.lit(1.0)), data.unweighted_mean
+        if self.loss == "logistic":
+            scale, intercept = Scale.LOG_ODDS, math.log(intercept / (1 - intercept))
+        elif self.loss == "quantile":
+            centred = data.in_tasks().select("label", "weight", F.lit(intercept).alias("score"))
+            intercept += float(_residual_quantiles(centred, (), None, self.level)[0])
+        groups = self._grow(binned.withColumn("score", F.lit(intercept)), bins)
+        return tree_predictor(binned.sparkSession, scale, intercept, groups)
+
+    def _grow(self, scored: DataFrame, bins: Bins) -> Iterator[Trees]:
+        """The trees in groups, each fitted on rows that hold the ``score`` of all groups before it."""
+        for first in range(0, self.trees, _TREES_PER_CHECKPOINT):
+            # The cache rests on checkpointed rows, and is rebuilt from them if an executor is lost.
+            rows, latest = (checkpointed(scored) if first else scored).persist(), ()
+            try:
+                for number in range(first, min(first + _TREES_PER_CHECKPOINT, self.trees)):
+                    latest += (self._next_tree(rows, bins, latest, number),)
+            finally:
+                rows.unpersist()
+            group = Trees.concat(latest)
+            scored = _with_added_score(rows, group)
+            yield bins.decode(group)
+
+    def _next_tree(self, rows: DataFrame, bins: Bins, latest: Sequence[Trees], number: int) -> Trees:
         limits = TreeLimits(
             max_depth=self.max_depth,
             max_leaves=self.max_leaves,
@@ -61,91 +95,62 @@ class GradientBoosting:
             l2=self.l2,
             entry_share=self.entry_share,
         )
-        bins, scale, intercept = Bins.learn(data, self.max_bins), Scale.LABEL, data.label_mean
-        if self.loss == "logistic":
-            scale, intercept = Scale.LOG_ODDS, math.log(intercept / (1 - intercept))
+        sample = (self.row_share, self.seed, number)
+        targets = partial(_newton_targets, self.loss, self.level, sample, latest)
+        tree = grow_trees(rows, bins, targets, 1, limits, random_bits(self.seed, number))
+        values = tree.value
+        if self.loss == "quantile":
+            values = _residual_quantiles(rows, latest, tree, self.level)
+        return replace(tree, value=self.learning_rate * values)
 
-        grown: list[Trees] = []
-        with Blocks(data, partial(_prepare, bins, self.weighted)) as blocks:
-            if self.loss == "quantile":
-                intercept += _residual_quantiles(blocks, _Output(intercept), None, self.level)[0]
-            output = _Output(intercept)
-            for number in range(self.trees):
-                if len(output.latest) == _TREES_PER_CHECKPOINT:
-                    blocks.update(output.store)
-                    output = _Output(intercept)
-                sample = (self.row_share, self.seed, number)
-                targets = partial(_newton_targets, self.loss, self.level, sample, output)
-                tree = grow_trees(blocks, bins, targets, 1, limits, random_bits(self.seed, number))
-                values = tree.value
-                if self.loss == "quantile":
-                    values = _residual_quantiles(blocks, output, tree, self.level)
-                grown.append(replace(tree, value=self.learning_rate * values))
-                output = _Output(intercept, (*output.latest, grown[-1]))
-        return TreePredictor(scale, float(intercept), bins.decode(Trees.concat(grown)))
-
-
-def _prepare(bins: Bins, weighted: bool, block: Block) -> Block:
-    binned = bins.encode(block)
-    binned.stored = 0.0
-    if not weighted:
-        binned.weight = np.ones(len(block.weight))
-    return binned
 
+def _with_added_score(rows: DataFrame, trees: Trees) -> DataFrame:
+    @F.arrow_udf("double")
+    def output(cells: pa.Array) -> pa.Array:
+        return pa.array(trees.predict(as_matrix(cells)))
 
-@dataclass(frozen=True)
-class _Output:
-    """The model so far: the intercept, the sums stored with the rows, and the trees since then."""
-
-    intercept: float
-    latest: tuple[Trees, ...] = ()
+    return rows.withColumn("score", F.col("score") + output("cells"))
 
-    def of(self, block: Block) -> np.ndarray:
-        start = np.full(len(block.label), self.intercept) + block.stored
-        return sum((tree.predict(block.cells) for tree in self.latest), start)
 
-    def store(self, block: Block) -> Block:
-        return Block(**{**vars(block), "stored": self.of(block) - self.intercept})
+def _current_output(latest: Sequence[Trees], batch: Batch) -> np.ndarray:
+    return sum((tree.predict(batch.cells) for tree in latest), batch.score)
 
 
 def _newton_targets(
-    loss: str, level: float, sample: tuple[float, int, int], output: _Output, block: Block
+    loss: str, level: float, sample: tuple[float, int, int], latest: Sequence[Trees], batch: Batch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The downhill slope and the curvature of each row's loss."""
-    current, (row_share, seed, number) = output.of(block), sample
+    current, (row_share, seed, number) = _current_output(latest, batch), sample
     if loss == "logistic":
         chance = (1 + np.tanh(current / 2)) / 2
-        slope, bend = block.label - chance, np.maximum(chance * (1 - chance), 1e-12)
+        slope, bend = batch.label - chance, np.maximum(chance * (1 - chance), 1e-12)
     elif loss == "quantile":
-        slope, bend = level - (block.label < current), 1.0
+        slope, bend = level - (batch.label < current), 1.0
     else:
-        slope, bend = block.label - current, 1.0
-    weight = block.weight * (uniform(random_bits(seed, block.key), number) < row_share)
+        slope, bend = batch.label - current, 1.0
+    weight = batch.weight * (uniform(random_bits(seed, batch.key), number) < row_share)
     yield weight * slope, weight * bend
 
 
 def _residual_quantiles(
-    blocks: Blocks, output: _Output, tree: Trees | None, level: float
+    rows: DataFrame, latest: Sequence[Trees], tree: Trees | None, level: float
 ) -> np.ndarray:
     """The quantile of the residuals in each leaf of a tree, or of all rows without one."""
     middle, node_count = _RESIDUAL_CELLS // 2, len(tree.left) if tree else 1
 
-    def count(block: Block) -> Iterator[Cells]:
-        residuals = block.label - output.of(block)
+    def count(batch: Batch) -> Iterator[Cells]:
+        residuals = batch.label - _current_output(latest, batch)
         steps = np.rint(np.arcsinh(residuals / _RESIDUAL_UNIT) * _RESIDUAL_STEPS).astype(int)
-        leaves = tree.leaves(block.cells, 0) if tree else 0
+        leaves = tree.leaves(batch.cells, 0) if tree else 0
         cells = leaves * _RESIDUAL_CELLS + np.clip(middle + steps, 0, _RESIDUAL_CELLS - 1)
-        yield sum_by_cell(cells, [block.weight])
-
-    def pick(counted: Cells) -> np.ndarray:
-        cells, weights = counted[0], counted[1][:, 0]
-        starts = np.flatnonzero(np.diff(cells // _RESIDUAL_CELLS, prepend=-1))
-        running = weights.cumsum()
-        goals = (running - weights)[starts] + level * np.add.reduceat(weights, starts)
-        return cells[np.searchsorted(running, goals)]
-
-    picked = blocks.sum_cells(count, node_count * _RESIDUAL_CELLS, pick, stride=_RESIDUAL_CELLS)
-    leaves, steps = np.divmod(np.concatenate(picked), _RESIDUAL_CELLS)
+        yield sum_by_cell(cells, [batch.weight])
+
+    leaf = f"cell div {_RESIDUAL_CELLS}"
+    share = "sum(weight) OVER (PARTITION BY leaf ORDER BY cell) / sum(weight) OVER (PARTITION BY leaf)"
+    counted = summed(rows, count, ["weight"]).select("*", *named(leaf=leaf))
+    reached = counted.select("*", *named(share=share)).where(F.col("share") >= level)
+    picked = reached.groupBy("leaf").min("cell").toArrow()[1].to_numpy()
+    leaves, steps = np.divmod(picked, _RESIDUAL_CELLS)
     quantiles = np.zeros(node_count)
     quantiles[leaves] = _RESIDUAL_UNIT * np.sinh((steps - middle) / _RESIDUAL_STEPS)
     return quantiles

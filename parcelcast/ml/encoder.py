@@ -155,5 +155,8 @@ Encoders = Mapping[Fold, FeatureEncoderModel]
 
 def fold_encoders(timeline: Timeline, folds: Sequence[Fold]) -> Encoders:
     """For each fold, an encoder fitted on its training rows."""
+    if not folds:
+        return {}
+    longest = timeline.training_rows(max(folds, key=lambda fold: fold.train_rows))
     subsets = [f"row_position < {fold.train_rows}" for fold in folds]
-    return dict(zip(folds, FeatureEncoder().fit_each(timeline.rows, subsets))) if folds else {}
+    return dict(zip(folds, FeatureEncoder().fit_each(longest, subsets)))

@@ -7,14 +7,18 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from parcelcast.functions.hashing import poisson, random_bits, uniform
-from parcelcast.ml.blocks import Block, Blocks
-from parcelcast.ml.predictors import Scale, TreePredictor, Trees
+from parcelcast.ml.passes import Batch
+from parcelcast.ml.predictors import Predictor, Scale, Trees, tree_predictor
 from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
 
-_TREES_PER_PASS = 64
+# Trees are grown in groups that share their passes. A group has no more trees, nor can it grow more
+# nodes, than this, unless it is a single tree.
+_TREES_PER_GROUP = 64
+_NODES_PER_GROUP = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,7 @@ class RandomForest:
 
     Splits reduce the weighted variance, which for 0/1 labels is the Gini impurity. ``entry_share`` is
     the expected share of vector entries open to a split, or ``sqrt`` for the root of their number.
+    A numeric entry is split only between its ``max_bins`` bins of about equally many rows.
     """
 
     trees: int = 400
@@ -30,32 +35,39 @@ class RandomForest:
     min_split_rows: int = 2
     min_leaf_rows: int = 2
     entry_share: float | str = 1.0
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> TreePredictor:
+    def fit(self, data: TrainingSet) -> Predictor:
+        most_leaves = min(data.row_count // self.min_leaf_rows + 1, 2 ** (self.max_depth or 62))
+        group_size = max(1, min(self.trees, _TREES_PER_GROUP, _NODES_PER_GROUP // (2 * most_leaves)))
+        bins = Bins.learn(data, self.max_bins)
+        # The cache rests on checkpointed rows, and is rebuilt from them if an executor is lost.
+        binned = bins.encode(data.in_tasks(group_size)).persist()
+        try:
+            groups = self._grow(data, binned, bins, group_size)
+            return tree_predictor(binned.sparkSession, Scale.LABEL, data.label_mean, groups)
+        finally:
+            binned.unpersist()
+
+    def _grow(self, data: TrainingSet, binned: DataFrame, bins: Bins, group_size: int) -> Iterator[Trees]:
         limits = TreeLimits(
             max_depth=self.max_depth,
             min_split_rows=self.min_split_rows,
             min_leaf_rows=self.min_leaf_rows,
             entry_share=data.layout.width**-0.5 if self.entry_share == "sqrt" else self.entry_share,
         )
-        bins, groups = Bins.learn(data, self.max_bins), []
-        with Blocks(data, bins.encode, min(self.trees, _TREES_PER_PASS)) as blocks:
-            for first in range(0, self.trees, _TREES_PER_PASS):
-                numbers = range(first, min(first + _TREES_PER_PASS, self.trees))
-                targets = partial(_resampled_labels, data.label_mean, numbers, self.seed)
-                seed = random_bits(self.seed, first)
-                groups.append(grow_trees(blocks, bins, targets, len(numbers), limits, seed))
-        forest = bins.decode(Trees.concat(groups))
-        averaged = replace(forest, value=forest.value / self.trees)
-        return TreePredictor(Scale.LABEL, data.label_mean, averaged)
+        for first in range(0, self.trees, group_size):
+            numbers = range(first, min(first + group_size, self.trees))
+            targets = partial(_resampled_labels, data.label_mean, numbers, self.seed)
+            grown = grow_trees(binned, bins, targets, len(numbers), limits, random_bits(self.seed, first))
+            yield bins.decode(replace(grown, value=grown.value / self.trees))
 
 
 def _resampled_labels(
-    center: float, tree_numbers: range, seed: int, block: Block
+    center: float, tree_numbers: range, seed: int, batch: Batch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    keys = random_bits(seed, block.key)
+    keys = random_bits(seed, batch.key)
     for number in tree_numbers:
-        weight = block.weight * poisson(1.0, uniform(keys, number))
-        yield weight * (block.label - center), weight
+        weight = batch.weight * poisson(1.0, uniform(keys, number))
+        yield weight * (batch.label - center), weight

@@ -10,20 +10,23 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 
+from parcelcast.ml.gram import PenalizedSystem
 from parcelcast.ml.predictors import LinearPredictor, Scale
 from parcelcast.ml.solver import Loss, minimize
 from parcelcast.ml.training_set import TrainingSet
-from parcelcast.ml.vectors import with_vectors
 from parcelcast.operators.quantiles import overall_quantile
 
-# Up to this width, Spark ML's one-pass solver is quick. It sums a dense square matrix in every task.
-_NORMAL_EQUATIONS_WIDTH = 2048
+# Ridge stops when its gradient has shrunk by this factor, which is near the precision of doubles.
+_RIDGE_TOLERANCE = 1e-13
+
+
+class Baseline:
+    """A learner that looks at no feature."""
 
 
 @dataclass(frozen=True)
-class MedianBaseline:
+class MedianBaseline(Baseline):
     """Predicts the exact median label."""
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
@@ -31,11 +34,11 @@ class MedianBaseline:
 
 
 @dataclass(frozen=True)
-class PriorBaseline:
+class PriorBaseline(Baseline):
     """Predicts the unweighted share of positives, and so the majority class."""
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
-        return LinearPredictor(Scale.LABEL, data.rows.where("label = 1").count() / data.row_count)
+        return LinearPredictor(Scale.LABEL, data.unweighted_mean)
 
 
 @dataclass(frozen=True)
@@ -45,17 +48,10 @@ class Ridge:
     alpha: float = 1.0
 
     def fit(self, data: TrainingSet) -> LinearPredictor:
-        if data.layout.width > _NORMAL_EQUATIONS_WIDTH:
-            return _Iterative(1 / self.alpha, tolerance=1e-7).solve(data, Scale.LABEL, _squared_loss)
-        # Spark ML averages the errors and divides its penalty by the deviation of the label. It does
-        # not penalise constant entries, which would make the problem singular; their weight is 0.
-        penalty = self.alpha * data.label_deviation / data.row_count
-        learner = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-        rows = data.rows.coalesce(data.task_count())
-        model = learner.fit(with_vectors(rows, data.layout, varying_only=True))
-        weights = np.zeros(data.layout.width)
-        weights[data.layout.varying_entries] = model.coefficients.toArray()
-        return LinearPredictor(Scale.LABEL, model.intercept, weights)
+        gram = data.equations.gram()
+        system = PenalizedSystem(gram, self.alpha, data.entries)
+        weights = system.solve(gram.right_side[data.entries], _RIDGE_TOLERANCE)
+        return LinearPredictor(Scale.LABEL, float(weights[0]), weights[1:])
 
 
 @dataclass(frozen=True)
@@ -98,10 +94,6 @@ class SupportVectorClassifier(_Iterative):
         return self.solve(data, Scale.MARGIN, _squared_hinge_loss)
 
 
-def _squared_loss(output: np.ndarray, label: np.ndarray):
-    return (output - label) ** 2 / 2, output - label, np.ones_like(output)
-
-
 def _log_loss(output: np.ndarray, label: np.ndarray):
     chance = (1 + np.tanh(output / 2)) / 2
     return np.logaddexp(0, output) - label * output, chance - label, chance * (1 - chance)

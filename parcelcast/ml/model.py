@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.functions.sqltext import literal, quoted
 from parcelcast.ml.encoder import FeatureEncoder, FeatureEncoderModel
-from parcelcast.ml.predictors import LinearPredictor, Predictor, Scale, TreePredictor
+from parcelcast.ml.linear import Baseline
+from parcelcast.ml.predictors import LinearPredictor, Predictor, Scale, from_parameters
 from parcelcast.ml.targets import HighValue, Price, Target, Task
 from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
 from parcelcast.operators.reshape import union_all
-from parcelcast.session import map_concurrently
+from parcelcast.operators.splits import Fold, Timeline
+from parcelcast.session import fit_slots, map_concurrently
 from parcelcast.sources import files
 
-_PREDICTORS = {kind.__name__: kind for kind in (LinearPredictor, TreePredictor)}
 _TARGETS = {kind.task: kind for kind in (Price, HighValue)}
 
 
@@ -43,14 +44,12 @@ class FittedModel:
 
     def save(self, path: str) -> None:
         """Write the model below ``path``. Its description comes last and marks it complete."""
-        spark, parameters = self.encoder.vocabulary.sparkSession, self.predictor.parameters()
-        numbered = parameters.append_column("position", [np.arange(len(parameters))])
-        spark.createDataFrame(numbered).coalesce(1).write.parquet(f"{path}/parameters", "overwrite")
+        spark = self.encoder.vocabulary.sparkSession
+        self.predictor.parameters(spark).write.parquet(f"{path}/parameters", "overwrite")
         self.encoder.save(path)
         description = {
             "task": self.target.task,
             "target": asdict(self.target),
-            "predictor": type(self.predictor).__name__,
             "scale": self.predictor.scale,
             "intercept": self.predictor.intercept,
         }
@@ -60,12 +59,8 @@ class FittedModel:
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         """Read a saved model back."""
         described = files.read_json(spark, f"{path}/model.json")
-        numbered = spark.read.parquet(f"{path}/parameters").toArrow()
-        predictor = _PREDICTORS[described["predictor"]].from_parameters(
-            Scale(described["scale"]),
-            described["intercept"],
-            numbered.sort_by("position").drop_columns("position"),
-        )
+        parameters = spark.read.parquet(f"{path}/parameters")
+        predictor = from_parameters(Scale(described["scale"]), described["intercept"], parameters)
         target = _TARGETS[Task(described["task"])](**described["target"])
         return cls(target, FeatureEncoderModel.load(spark, path), predictor)
 
@@ -74,24 +69,30 @@ class EncodedRows:
     """Training rows, encoded and stored once for any number of targets, feature sets and learners.
 
     The rows need a unique ``row_position``, from which resamples are drawn. A given ``encoder`` must
-    have been fitted on these same rows.
+    have been fitted on these same rows, and a given ``row_count`` spares counting them.
     """
 
-    def __init__(self, train: DataFrame, encoder: FeatureEncoderModel | None = None):
+    def __init__(
+        self, train: DataFrame, encoder: FeatureEncoderModel | None = None, row_count: int | None = None
+    ):
         self.encoder = encoder or FeatureEncoder().fit(train)
         encoded = self.encoder.transform(train).selectExpr(
             "row_position AS key", "actual_worth", "numeric_values", "slots"
         )
-        self._rows = prepared_for_passes(encoded, train.count())
+        self._rows = prepared_for_passes(encoded, train.count() if row_count is None else row_count)
+
+    @classmethod
+    def of_fold(
+        cls, timeline: Timeline, fold: Fold, encoder: FeatureEncoderModel | None = None
+    ) -> EncodedRows:
+        """The training rows of a fold."""
+        return cls(timeline.training_rows(fold), encoder, fold.train_rows)
 
-    def trainer(self, target: Target, features: Collection[str] | None = None) -> Trainer:
-        """A trainer for a target, on all features or only some."""
-        encoder, rows = self.encoder, self._rows
-        if features is not None:
-            encoder, rows = encoder.restricted_to(features), encoder.narrow(rows, features)
-        labelled = rows.selectExpr("* EXCEPT (actual_worth)", f"double({target.label}) AS label")
-        data = TrainingSet.of(labelled, encoder.layout, balance_classes=isinstance(target, HighValue))
-        return Trainer(target, encoder, data)
+    def trainer(self, target: Target) -> Trainer:
+        """A trainer for a target."""
+        labelled = self._rows.selectExpr("* EXCEPT (actual_worth)", f"double({target.label}) AS label")
+        data = TrainingSet.of(labelled, self.encoder.layout, balance_classes=isinstance(target, HighValue))
+        return Trainer(target, self.encoder, data)
 
 
 @dataclass(frozen=True)
@@ -102,10 +103,20 @@ class Trainer:
     encoder: FeatureEncoderModel
     data: TrainingSet
 
+    def restricted_to(self, features: Collection[str]) -> Trainer:
+        """A trainer on only some features. It shares this one's rows and normal equations."""
+        encoder, rows = self.encoder.restricted_to(features), self.encoder.narrow(self.data.rows, features)
+        widths = [1] * (1 + self.data.layout.numeric_count) + list(self.data.layout.slot_counts)
+        is_kept = [True, *(name in features for name in self.encoder.feature_names)]
+        entries = self.data.entries[np.repeat(is_kept, widths)]
+        data = replace(self.data, rows=rows, layout=encoder.layout, entries=entries)
+        return Trainer(self.target, encoder, data)
+
     def fit(self, learner: Learner) -> FittedModel:
-        """Fit one learner. If labels or features never vary, the model is the mean label."""
-        if self.data.label_deviation and self.data.layout.varying_entries:
-            predictor = learner.fit(self.data)
+        """Fit one learner. If the labels, or all features that it needs, never vary, it is the mean label."""
+        if self.data.label_deviation and (self.data.layout.varies or isinstance(learner, Baseline)):
+            with fit_slots(self.data.rows.sparkSession):
+                predictor = learner.fit(self.data)
         else:
             predictor = LinearPredictor(Scale.LABEL, self.data.label_mean)
         return FittedModel(self.target, self.encoder, predictor)
@@ -136,20 +147,17 @@ def predict_encoded(
     models: Mapping[str, FittedModel], encoded: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`predict_all` for rows that the models' common encoder has already encoded."""
-    outputs, verdicts = {}, []
+    verdicts = []
     for index, (name, model) in enumerate(models.items()):
-        outputs[f"_output_{index}"] = model.predictor.output(model.encoder.layout)
+        encoded = model.predictor.with_output(encoded, model.encoder.layout, f"_output_{index}")
         fields = {
             "model_name": literal(name),
             "y_true": model.target.truth,
             **model.target.verdict(f"_output_{index}", model.predictor.scale),
         }
         verdicts.append(f"struct({', '.join(f'{sql} AS {key}' for key, sql in fields.items())})")
-    return (
-        encoded.withColumns(outputs)
-        .selectExpr(*map(quoted, keep), f"inline(array({', '.join(verdicts)}))")
-        .selectExpr("model_name", "* EXCEPT (model_name)")
-    )
+    stacked = encoded.selectExpr(*map(quoted, keep), f"inline(array({', '.join(verdicts)}))")
+    return stacked.selectExpr("model_name", "* EXCEPT (model_name)")
 
 
 def model_path(folder: str, task: Task, name: str) -> str:

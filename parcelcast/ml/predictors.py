@@ -1,23 +1,30 @@
 """What a learner leaves behind: a function from encoded rows to a number, and how to read it.
 
-``output`` is that function as a Spark column. ``outputs`` is the same inside a task, on a matrix
-whose columns are the numeric entries and then the slots; ``used_columns`` are those it depends on.
+``with_output`` adds that number to a table. A predictor that ``fits_in_tasks`` also comes
+``as_function`` of a matrix whose columns are the numeric entries and then the slots; ``used_columns`` are
+those it depends on. What is over ``spark.parcelcast.broadcastBytes`` reaches the rows by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, fields
 from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions.sqltext import double_array, literal
-from parcelcast.ml.blocks import as_matrix
-from parcelcast.ml.vectors import Layout
+from parcelcast import limits
+from parcelcast.functions.sqltext import double_array, literal, named, quoted
+from parcelcast.ml.vectors import Layout, feature_matrix
+from parcelcast.operators.lookup import Lookup
+from parcelcast.sources.scratch import checkpointed, scratch_path
+
+_BYTES_PER_NODE = 41
+# So many rows meet one group of a stored forest in a task.
+_ROWS_PER_BLOCK = 200_000
 
 
 class Scale(StrEnum):
@@ -38,35 +45,47 @@ class LinearPredictor:
 
     tree_count = 0
 
-    def output(self, layout: Layout) -> Column:
-        terms = [literal(self.intercept)]
-        if len(self.weights):
-            numeric, by_slot = np.split(np.asarray(self.weights), [layout.numeric_count])
-            numeric_terms = f"zip_with(numeric_values, {double_array(numeric)}, (x, w) -> x * w)"
-            slot_terms = f"transform(slots, slot -> coalesce(get({double_array(by_slot)}, slot), 0))"
-            terms += [
-                f"aggregate({part}, 0D, (total, term) -> total + term)"
-                for part in (numeric_terms, slot_terms)
-            ]
-        return F.expr(" + ".join(terms))
+    def fits_in_tasks(self, spark: SparkSession) -> bool:
+        return 8 * len(self.weights) <= limits.BROADCAST_BYTES.read(spark)
+
+    def with_output(self, encoded: DataFrame, layout: Layout, name: str) -> DataFrame:
+        if not len(self.weights):
+            return encoded.withColumn(name, F.lit(self.intercept))
+        spark, joined, first_slot = encoded.sparkSession, encoded, 0
+        ends = np.cumsum([layout.numeric_count, *layout.slot_counts])
+        numeric, *by_feature = np.split(np.asarray(self.weights), ends[:-1])
+        products = f"zip_with(numeric_values, {double_array(numeric)}, (x, w) -> x * w)"
+        terms = [literal(self.intercept), f"aggregate({products}, 0D, (total, term) -> total + term)"]
+        for feature, weights in enumerate(by_feature):
+            level = f"slots[{feature}] - {first_slot}"
+            if weights.nbytes <= limits.INLINE_LEVEL_BYTES.read(spark):
+                weight = f"get({double_array(weights)}, {level})"
+            else:
+                weight = f"_weight_{feature}"
+                table = spark.createDataFrame(pa.table({"level": np.arange(len(weights)), weight: weights}))
+                lookup = Lookup.of_known_size(table, ["level"], len(weights))
+                joined = lookup.attach(joined, on=[level], key_source=encoded)
+            terms.append(f"nvl({weight}, 0)")
+            first_slot += len(weights)
+        return joined.selectExpr(*map(quoted, encoded.columns), f"{' + '.join(terms)} AS {quoted(name)}")
 
     def used_columns(self, layout: Layout) -> list[int]:
         return list(range(layout.column_count)) if len(self.weights) else []
 
-    def outputs(self, rows: np.ndarray, layout: Layout) -> np.ndarray:
-        if not len(self.weights):
-            return np.full(len(rows), self.intercept)
-        numeric, slots = np.hsplit(rows, [layout.numeric_count])
+    def as_function(self, layout: Layout) -> Callable[[np.ndarray], np.ndarray]:
         # The appended 0 is the weight of index -1, which stands for no slot.
-        by_entry, by_slot = np.split(np.append(self.weights, 0.0), [layout.numeric_count])
-        return self.intercept + numeric @ by_entry + by_slot[slots.astype(int)].sum(axis=1)
+        weights = np.pad(np.asarray(self.weights, float), (0, layout.width + 1 - len(self.weights)))
+        intercept, (by_entry, by_slot) = self.intercept, np.split(weights, [layout.numeric_count])
 
-    def parameters(self) -> pa.Table:
-        return pa.table({"weight": pa.array(self.weights, pa.float64())})
+        def outputs(rows: np.ndarray) -> np.ndarray:
+            numeric, slots = np.hsplit(rows, [len(by_entry)])
+            return intercept + numeric @ by_entry + by_slot[slots.astype(int)].sum(axis=1)
 
-    @classmethod
-    def from_parameters(cls, scale: Scale, intercept: float, table: pa.Table) -> LinearPredictor:
-        return cls(scale, intercept, table["weight"].to_numpy())
+        return outputs
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        weights = np.asarray(self.weights, float)
+        return spark.createDataFrame(pa.table({"weight": weights, "position": np.arange(len(weights))}))
 
 
 @dataclass(frozen=True)
@@ -91,6 +110,17 @@ class Trees:
         joined["left"] += np.repeat(sizes.cumsum() - sizes, sizes)
         return cls(**joined)
 
+    @classmethod
+    def from_nodes(cls, group: pa.Table) -> Trees:
+        """The trees of one group's rows in a node table."""
+        ordered = group.sort_by("position")
+        return cls(*(ordered[field.name].to_numpy() for field in fields(cls)))
+
+    def as_nodes(self, spark: SparkSession, tree_group: int) -> DataFrame:
+        """One row per node, with its ``position`` in its ``tree_group``."""
+        nodes = pa.table({**vars(self), "position": np.arange(len(self.left))})
+        return spark.createDataFrame(nodes).withColumn("tree_group", F.lit(tree_group))
+
     def leaves(self, rows: np.ndarray, root: int) -> np.ndarray:
         """The leaf that each row of a matrix reaches from a root."""
         entries, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
@@ -107,7 +137,7 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreePredictor:
-    """An intercept plus a sum of trees."""
+    """An intercept plus a sum of trees that are few enough to broadcast."""
 
     scale: Scale
     intercept: float
@@ -117,29 +147,97 @@ class TreePredictor:
     def tree_count(self) -> int:
         return int(self.trees.is_root.sum())
 
-    def output(self, layout: Layout) -> Column:
-        intercept, trees = self.intercept, self.trees
+    def fits_in_tasks(self, spark: SparkSession) -> bool:
+        return True
+
+    def with_output(self, encoded: DataFrame, layout: Layout, name: str) -> DataFrame:
+        outputs = self.as_function(layout)
 
         @F.arrow_udf("double")
         def predict_with_trees(numeric: pa.Array, slots: pa.Array) -> pa.Array:
-            rows = np.hstack([as_matrix(numeric), as_matrix(slots)])
-            return pa.array(intercept + trees.predict(rows))
+            return pa.array(outputs(feature_matrix(numeric, slots)))
 
-        return predict_with_trees("numeric_values", "slots")
+        return encoded.withColumn(name, predict_with_trees("numeric_values", "slots"))
 
     def used_columns(self, layout: Layout) -> list[int]:
         return np.unique(self.trees.column[self.trees.high > -np.inf]).tolist()
 
-    def outputs(self, rows: np.ndarray, layout: Layout) -> np.ndarray:
-        return self.intercept + self.trees.predict(rows)
+    def as_function(self, layout: Layout) -> Callable[[np.ndarray], np.ndarray]:
+        intercept, trees = self.intercept, self.trees
+        return lambda rows: intercept + trees.predict(rows)
 
-    def parameters(self) -> pa.Table:
-        return pa.table(vars(self.trees))
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        return self.trees.as_nodes(spark, 0)
 
-    @classmethod
-    def from_parameters(cls, scale: Scale, intercept: float, table: pa.Table) -> TreePredictor:
-        arrays = {name: table[name].to_numpy() for name in table.column_names}
-        return cls(scale, intercept, Trees(**arrays))
 
+@dataclass(frozen=True)
+class StoredTreePredictor:
+    """An intercept plus a sum of trees that stay in a node table. No process holds over one group."""
+
+    scale: Scale
+    intercept: float
+    nodes: DataFrame
+
+    @property
+    def tree_count(self) -> int:
+        return self.nodes.where("is_root").count()
+
+    def fits_in_tasks(self, spark: SparkSession) -> bool:
+        return False
+
+    def with_output(self, encoded: DataFrame, layout: Layout, name: str) -> DataFrame:
+        def predict(rows: pa.Table, group: pa.Table) -> pa.Table:
+            matrix = feature_matrix(*(rows[part].combine_chunks() for part in ("numeric_values", "slots")))
+            return pa.table({"_row": rows["_row"], "part": Trees.from_nodes(group).predict(matrix)})
+
+        numbered = checkpointed(encoded.withColumn("_row", F.monotonically_increasing_id()))
+        blocks = numbered.count() // _ROWS_PER_BLOCK + 1
+        last_group = self.nodes.agg(F.max("tree_group")).first()[0]
+        rows = numbered.select(
+            "_row",
+            "numeric_values",
+            "slots",
+            *named(block=f"int(pmod(xxhash64(_row), {blocks}))"),
+            *named(tree_group=f"explode(sequence(0, {last_group}))"),
+        )
+        nodes = self.nodes.select("*", *named(block=f"explode(sequence(0, {blocks - 1}))"))
+        meetings = rows.groupBy("block", "tree_group").cogroup(nodes.groupBy("block", "tree_group"))
+        parts = meetings.applyInArrow(predict, "_row bigint, part double")
+        sums = parts.groupBy("_row").agg((self.intercept + F.sum("part")).alias(name))
+        return numbered.join(sums, "_row").drop("_row")
 
-Predictor = LinearPredictor | TreePredictor
+    def used_columns(self, layout: Layout) -> list[int]:
+        splits = self.nodes.where("high >= low")
+        return sorted(row.column for row in splits.select("column").distinct().collect())
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        return self.nodes
+
+
+Predictor = LinearPredictor | TreePredictor | StoredTreePredictor
+
+
+def tree_predictor(spark: SparkSession, scale: Scale, intercept: float, groups: Iterable[Trees]) -> Predictor:
+    """Take groups of trees as they are grown. Once they outgrow a broadcast, each goes to a node table."""
+    path, held, size = scratch_path(spark, "nodes"), {}, 0
+    for number, group in enumerate(groups):
+        held[number], size = group, size + _BYTES_PER_NODE * len(group.left)
+        while held and size > limits.BROADCAST_BYTES.read(spark):
+            tree_group, trees = held.popitem()
+            trees.as_nodes(spark, tree_group).write.parquet(path, "append")
+    if held:
+        return TreePredictor(scale, intercept, Trees.concat(list(held.values())))
+    return StoredTreePredictor(scale, intercept, spark.read.parquet(path))
+
+
+def from_parameters(scale: Scale, intercept: float, parameters: DataFrame) -> Predictor:
+    """The predictor whose ``parameters`` were stored. Trees are collected only if they prove few."""
+    if "weight" in parameters.columns:
+        weights = parameters.toArrow().sort_by("position")["weight"]
+        return LinearPredictor(scale, intercept, weights.to_numpy())
+    if _BYTES_PER_NODE * parameters.count() > limits.BROADCAST_BYTES.read(parameters.sparkSession):
+        return StoredTreePredictor(scale, intercept, parameters)
+    nodes = parameters.toArrow()
+    numbers = nodes["tree_group"].to_numpy()
+    groups = [Trees.from_nodes(nodes.filter(numbers == number)) for number in np.unique(numbers)]
+    return TreePredictor(scale, intercept, Trees.concat(groups))

@@ -1,18 +1,21 @@
 """Minimising half the sum of squared weights plus a weighted sum of losses, in few passes.
 
-The method is L-BFGS. Every step is one Spark pass that sums the objective and its gradient over all
-rows, for several step lengths at once. Nested categories, such as buildings within areas, make the
-problem so ill-conditioned that plain L-BFGS takes hundreds of passes. So every few steps another pass
-sums the curvature, which rescales the search and brings that down to tens.
+Every step is one Spark aggregate of the objective and its gradient, for several step lengths at once.
+Nested categories, such as buildings within areas, make the problem so ill-conditioned that plain L-BFGS
+takes hundreds of steps. So every few steps another aggregate sums the whole sparse curvature, which
+rescales the search and brings that down to tens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
+from parcelcast.ml.gram import Gram, PenalizedSystem, dense_part, slot_entries, transposed_product
+from parcelcast.ml.passes import Batch, Cells, summed_vectors
 from parcelcast.ml.training_set import TrainingSet
 from parcelcast.session import concurrently
 
@@ -20,8 +23,8 @@ from parcelcast.session import concurrently
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.005])
-# The side of the largest curvature matrix that is factorised: 200 MB, and a few seconds.
-_FULL_CURVATURE_WIDTH = 5000
+_STEPS_PER_STAGE = 4
+_DIRECTION_TOLERANCE = 1e-4
 
 
 def minimize(
@@ -29,158 +32,88 @@ def minimize(
 ) -> tuple[float, np.ndarray]:
     """The best intercept, which is not penalised, and weights when losses count ``cost`` times.
 
-    One stage of steps is spent on each loss in turn. The last loss gets stages until one lowers the
-    objective by no more than the share ``tolerance``.
+    One stage of steps is spent on each loss in turn. The last loss gets stages until the squared norm of
+    the gradient, measured against the curvature, is under a tenth of ``tolerance`` times the objective.
     """
-    first_slot = 1 + data.layout.numeric_count
-
-    def prepare(block: Block) -> Block:
-        dense = np.column_stack([np.ones(len(block.label)), block.numeric])
-        entries = block.slots + first_slot
-        return Block(dense=dense, entries=entries, label=block.label, weight=cost * block.weight)
-
-    weights = np.concatenate([[data.label_mean], np.zeros(data.layout.width)])
-    with Blocks(data, prepare) as blocks:
-        objective, last = _Objective(blocks, data), len(losses) - 1
-        for stage in range(max(1, max_passes // (objective.steps_per_stage + 2))):
-            weights, settled = _descend(objective, losses[min(stage, last)], weights, tolerance)
-            if settled and stage >= last:
-                break
+    weights, last = np.concatenate([[data.label_mean], np.zeros(data.layout.width)]), len(losses) - 1
+    for stage in range(max(1, max_passes // (_STEPS_PER_STAGE + 2))):
+        objective = _Objective(data.in_tasks(), losses[min(stage, last)], cost)
+        weights, settled = _descend(objective, weights, tolerance)
+        if settled and stage >= last:
+            break
     return float(weights[0]), weights[1:]
 
 
+@dataclass(frozen=True)
 class _Objective:
     """The penalised loss of a training set. Weights run: intercept, numeric entries, slots."""
 
-    def __init__(self, blocks: Blocks, data: TrainingSet):
-        self.blocks = blocks
-        self.size = 1 + data.layout.width
-        self.penalty = np.concatenate([[0.0], np.ones(data.layout.width)])
-
-        # Curvature is summed in full among the numeric entries and the smaller text features. The
-        # slots of larger ones get only their diagonal, which keeps the matrix of bounded size.
-        dense, counts = 1 + data.layout.numeric_count, np.array(data.layout.slot_counts, int)
-        by_size = np.argsort(counts, kind="stable")
-        self.coupled_features = np.zeros(len(counts), bool)
-        self.coupled_features[by_size] = dense + counts[by_size].cumsum() <= _FULL_CURVATURE_WIDTH
-        self.coupled = np.concatenate([np.ones(dense, bool), self.coupled_features.repeat(counts)])
-        # What the curvature leaves out, L-BFGS has to learn from a longer run of steps.
-        self.steps_per_stage = 4 if self.coupled.all() else 30
+    rows: DataFrame
+    loss: Loss
+    cost: float
 
     def along(
-        self, loss: Loss, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray
+        self, start: np.ndarray, direction: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The objective, and its gradient as a column, at each length along a direction."""
-        size = self.size
-
-        def measure(block: Block) -> Iterator[Cells]:
-            outputs = _outputs(block, start) + np.outer(lengths, _outputs(block, direction))
-            values, slopes, _ = loss(outputs, block.label)
-            slopes *= block.weight
-            per_row = block.entries.shape[1]
-            yield np.arange(block.dense.shape[1]), (slopes @ block.dense).T
-            yield sum_by_cell(block.entries.ravel(), (slope.repeat(per_row) for slope in slopes))
-            yield np.array([size]), (values @ block.weight)[None]
-
-        sums = self.blocks.sum_dense(measure, size + 1, len(lengths))
-        penalized = self.penalty[:, None] * (start[:, None] + np.outer(direction, lengths))
-        return sums[size] + (penalized**2).sum(axis=0) / 2, sums[:size] + penalized
+        loss, size = self.loss, len(start)
 
-    def rescaling(self, loss: Loss, weights: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that divides a vector by the objective's curvature at the given weights."""
-        size, coupled, features = self.size, self.coupled, self.coupled_features
-        width, places = int(coupled.sum()), coupled.cumsum() - 1
-        cell_count, stiffness = size + width * width, np.maximum(self.penalty, 1e-12)
+        def measure(batch: Batch) -> Iterator[Cells]:
+            outputs = _outputs(batch, start) + np.outer(lengths, _outputs(batch, direction))
+            values, slopes, _ = loss(outputs, batch.label)
+            yield from transposed_product(batch, slopes * batch.weight)
+            yield np.array([size]), (values @ batch.weight)[None]
 
-        def measure(block: Block) -> Iterator[Cells]:
-            bends = loss(_outputs(block, weights), block.label)[2] * block.weight
-            yield sum_by_cell(block.entries.ravel(), [bends.repeat(block.entries.shape[1])])
-            ones = places[block.entries[:, features]]
-            for cells, sums in _lower_gram(block.dense, ones, bends, width):
-                yield size + cells, sums
-
-        def factorise(curvature: Cells) -> tuple[np.ndarray, np.ndarray]:
-            sums = np.bincount(curvature[0], curvature[1][:, 0], cell_count)
-            lower = sums[size:].reshape(width, width)
-            np.fill_diagonal(lower, lower.diagonal() * (1 + 1e-12) + stiffness[coupled])
-            return sums[:size] + stiffness, _inverse_of_lower(np.linalg.cholesky(lower))
+        sums = self.cost * summed_vectors(self.rows, measure, size + 1, len(lengths))
+        penalized = start[:, None] + np.outer(direction, lengths)
+        penalized[0] = 0
+        return sums[size] + (penalized**2).sum(axis=0) / 2, sums[:size] + penalized
 
-        ((diagonal, root),) = self.blocks.sum_in_tasks(measure, factorise, stride=cell_count)
+    def curvature(self, weights: np.ndarray) -> PenalizedSystem:
+        """The objective's second derivatives at the given weights."""
+        loss, cost = self.loss, self.cost
 
-        def rescale(vector: np.ndarray) -> np.ndarray:
-            result = vector / diagonal
-            # Unlike "@", einsum starts no threads to compete with other fits for the cores.
-            result[coupled] = np.einsum("ij,i", root, np.einsum("ij,j", root, vector[coupled]))
-            return result
+        def row_terms(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+            _, slopes, bends = loss(_outputs(batch, weights), batch.label)
+            return cost * batch.weight * bends, cost * batch.weight * slopes
 
-        return rescale
+        return PenalizedSystem(Gram(self.rows, len(weights), row_terms), penalty=1.0)
 
 
-def _descend(
-    objective: _Objective, loss: Loss, weights: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, bool]:
+def _descend(objective: _Objective, weights: np.ndarray, tolerance: float) -> tuple[np.ndarray, bool]:
     """One stage of steps under fixed curvature. Returns the weights and whether they have settled."""
-    rescale, (values, gradients) = concurrently(
-        objective.blocks.spark,
-        lambda: objective.rescaling(loss, weights),
-        lambda: objective.along(loss, weights, weights, np.zeros(1)),
+    curvature, (values, gradients) = concurrently(
+        objective.rows.sparkSession,
+        lambda: objective.curvature(weights),
+        lambda: objective.along(weights, weights, np.zeros(1)),
     )
-    first_value = value = values[0]
-    gradient, history = gradients[:, 0], []
-    for _ in range(objective.steps_per_stage):
-        direction = _direction(gradient, history, rescale)
-        # Only under the full curvature does the slope tell how much is left to gain.
-        if objective.coupled.all() and -(direction @ gradient) <= tolerance / 10 * value:
+    value, gradient, history = values[0], gradients[:, 0], []
+    for step in range(_STEPS_PER_STAGE):
+        direction = _direction(gradient, history, curvature)
+        if -(direction @ gradient) <= tolerance / 10 * value:
             return weights, True
-        values, gradients = objective.along(loss, weights, direction, _STEP_LENGTHS)
+        values, gradients = objective.along(weights, direction, _STEP_LENGTHS)
         best = values.argmin()
         if not values[best] < value:
-            break
+            # Fresh curvature may find a way down, unless that is what has just failed.
+            return weights, step == 0
         move, change = _STEP_LENGTHS[best] * direction, gradients[:, best] - gradient
         if move @ change > 0:
             history.append((move, change))
         weights, value, gradient = weights + move, values[best], gradients[:, best]
-    return weights, not first_value - value > tolerance * value
+    return weights, False
 
 
-def _direction(gradient: np.ndarray, history: Sequence[tuple], rescale: Callable) -> np.ndarray:
+def _direction(gradient: np.ndarray, history: Sequence[tuple], curvature: PenalizedSystem) -> np.ndarray:
     """The L-BFGS search direction, given past moves and the changes of gradient they caused."""
     if not history:
-        return -rescale(gradient)
+        return -curvature.solve(gradient, _DIRECTION_TOLERANCE)
     move, change = history[-1]
     share = move @ gradient / (move @ change)
-    inner = _direction(gradient - share * change, history[:-1], rescale)
+    inner = _direction(gradient - share * change, history[:-1], curvature)
     return inner - (share + change @ inner / (move @ change)) * move
 
 
-def _outputs(block: Block, weights: np.ndarray) -> np.ndarray:
-    return block.dense @ weights[: block.dense.shape[1]] + weights[block.entries].sum(axis=1)
-
-
-def _lower_gram(dense: np.ndarray, ones: np.ndarray, weight: np.ndarray, width: int) -> Iterator[Cells]:
-    """The lower triangle of X'WX, for rows with dense leading entries and 1 at ascending ``ones``."""
-    leading, weighted = np.arange(dense.shape[1]), np.ascontiguousarray(dense.T) * weight
-
-    def against_leading(entries: np.ndarray, sums: np.ndarray) -> Cells:
-        return (entries[:, None] * width + leading).ravel(), sums.reshape(-1, 1)
-
-    yield against_leading(leading, np.tril(weighted @ dense))
-    for feature, entries in enumerate(np.ascontiguousarray(ones.T)):
-        yield against_leading(*sum_by_cell(entries, weighted))
-        pairs = entries[:, None] * width + ones[:, : feature + 1]
-        yield sum_by_cell(pairs.ravel(), [weight.repeat(feature + 1)])
-
-
-def _inverse_of_lower(matrix: np.ndarray) -> np.ndarray:
-    """Invert a lower triangular matrix by halves.
-
-    ``numpy.linalg.inv`` is avoided: OpenBLAS's threaded LU can deadlock in a process that has forked,
-    as all of PySpark's do.
-    """
-    if len(matrix) == 1:
-        return 1 / matrix
-    half, inverse = len(matrix) // 2, np.zeros_like(matrix)
-    first = inverse[:half, :half] = _inverse_of_lower(matrix[:half, :half])
-    second = inverse[half:, half:] = _inverse_of_lower(matrix[half:, half:])
-    inverse[half:, :half] = -second @ matrix[half:, :half] @ first
-    return inverse
+def _outputs(batch: Batch, weights: np.ndarray) -> np.ndarray:
+    dense = dense_part(batch)
+    return dense @ weights[: dense.shape[1]] + weights[slot_entries(batch)].sum(axis=1)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.sqltext import named
+from parcelcast.ml.gram import Gram
 from parcelcast.ml.vectors import Layout
 from parcelcast.operators.splits import balanced_weight
 from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import checkpointed
 
-# A task with fewer rows spends more time starting than working.
-_LEAST_ROWS_PER_TASK = 40_000
+# A task with fewer rows spends more time starting, and passing on its sums, than working.
+_LEAST_ROWS_PER_TASK = 60_000
 
 
 def prepared_for_passes(encoded: DataFrame, row_count: int) -> DataFrame:
@@ -24,34 +27,58 @@ def prepared_for_passes(encoded: DataFrame, row_count: int) -> DataFrame:
     return checkpointed(encoded)
 
 
+def _coalesced(rows: DataFrame, work: int) -> DataFrame:
+    return rows.coalesce(work // _LEAST_ROWS_PER_TASK + 1)
+
+
+class NormalEquations:
+    """X'X and X'y of a training set, summed on first use. They serve every subset of its features."""
+
+    def __init__(self, rows: DataFrame, layout: Layout):
+        self._rows, self._size = rows, 1 + layout.width
+        self._gram: Gram | None = None
+        self._lock = threading.Lock()
+
+    def gram(self) -> Gram:
+        with self._lock:
+            self._gram = self._gram or Gram(self._rows, self._size, lambda b: (b.weight, b.weight * b.label))
+            return self._gram
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows of ``key``, ``label``, ``weight``, ``numeric_values`` and ``slots``."""
+    """Prepared rows of ``key``, ``label``, ``weight``, ``numeric_values`` and ``slots``.
+
+    ``entries`` are the places of its intercept and vector entries in the ``equations``.
+    """
 
     rows: DataFrame
     layout: Layout
     row_count: int
-    partition_count: int
     label_mean: float
+    unweighted_mean: float
     label_deviation: float
+    equations: NormalEquations
+    entries: np.ndarray
 
     @classmethod
     def of(cls, labelled: DataFrame, layout: Layout, *, balance_classes: bool) -> TrainingSet:
-        """Measure and weigh labelled rows. The label's mean is weighted; its deviation is not."""
+        """Measure and weigh labelled rows. The label's deviation is not weighted."""
         measures = named(
             rows="count(1)",
-            partitions="coalesce(max(part), 0) + 1",
             positives="count_if(label = 1)",
             mean="coalesce(avg(label), 0D)",
             deviation="IF(min(label) < max(label), stddev_pop(label), 0D)",
         )
-        found = labelled.selectExpr("label", "spark_partition_id() AS part").agg(*measures).first()
+        found = labelled.agg(*measures).first()
         weight, mean = "1D", found.mean
         if balance_classes and found.deviation:
             weight, mean = balanced_weight("label", found.rows, found.positives), 0.5
-        weighted = labelled.select("*", *named(weight=weight))
-        return cls(weighted, layout, found.rows, found.partitions, mean, found.deviation)
+        rows = labelled.select("*", *named(weight=weight))
+        equations = NormalEquations(_coalesced(rows, found.rows), layout)
+        entries = np.arange(1 + layout.width)
+        return cls(rows, layout, found.rows, mean, found.mean, found.deviation, equations, entries)
 
-    def task_count(self, models_per_pass: int = 1) -> int:
-        """The number of tasks worth starting for a pass."""
-        return min(self.partition_count, self.row_count * models_per_pass // _LEAST_ROWS_PER_TASK + 1)
+    def in_tasks(self, models_per_pass: int = 1) -> DataFrame:
+        """The rows in no more partitions than are worth a task in a pass."""
+        return _coalesced(self.rows, self.row_count * models_per_pass)

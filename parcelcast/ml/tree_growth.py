@@ -13,17 +13,26 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelcast.functions.hashing import random_bits
-from parcelcast.ml.blocks import Block, Blocks, Cells, sum_by_cell
+from parcelcast.limits import BROADCAST_BYTES
+from parcelcast.ml.passes import Batch, Cells, as_cells, sum_by_cell, summed
 from parcelcast.ml.predictors import Trees
 from parcelcast.ml.training_set import TrainingSet
+from parcelcast.ml.vectors import as_lists, as_matrix
 
 # For each tree in turn: the rows' weighted targets and their weights. Weight 0 leaves a row out.
-Targets = Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]]
+Targets = Callable[[Batch], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 # The three sums kept for every histogram cell and every node.
+_SUMS = ("target", "weight", "rows")
 _TARGET, _WEIGHT, _ROWS = range(3)
+_BYTES_PER_CELL = 32
+# Splits are chosen for as many nodes at once as can have this many cells between them.
+_CELLS_PER_CHOICE = 1_000_000
 # Bin edges are chosen from a grid with this many steps per standard deviation.
 _GRID_STEPS = 512
 # A leaf with less weight would get an unstable value.
@@ -72,7 +81,10 @@ class Bins:
 
     @classmethod
     def learn(cls, data: TrainingSet, max_bins: int) -> Bins:
-        """Bins of about equally many rows. Counting on a fixed fine grid makes them repeatable."""
+        """Up to ``max_bins`` bins of about equally many rows per numeric entry; splits fall between them.
+
+        Values are counted on a fixed grid, 1/512 of a deviation fine near the mean, so edges repeat.
+        """
         counted = (
             data.rows.selectExpr("posexplode(numeric_values) AS (entry, value)")
             .selectExpr("entry", f"floor(asinh(value) * {_GRID_STEPS}) AS step")
@@ -89,23 +101,27 @@ class Bins:
             cuts.append(np.sinh((steps[gaps] + 1 + steps[gaps + 1]) / 2 / _GRID_STEPS))
         return cls(cuts, data.layout.slot_counts)
 
-    def encode(self, block: Block) -> Block:
-        """Replace a block's features by ``cells``, the cell of each row in each column."""
-        binned = [
-            start + np.searchsorted(edges, values, side="right")
-            for start, edges, values in zip(self.starts, self.cuts, block.numeric.T)
-        ]
-        everything = np.full(len(block.label), self.cell_count - 1)
-        cells = np.column_stack([*binned, block.slots + self.first_slot, everything])
-        compact = cells.astype(np.min_scalar_type(self.cell_count), order="C")
-        return Block(cells=compact, key=block.key, label=block.label, weight=block.weight)
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by ``cells``, the cell of each row in each column."""
+
+        @F.arrow_udf("array<int>")
+        def cells_of(numeric: pa.Array, slots: pa.Array) -> pa.Array:
+            binned = [
+                start + np.searchsorted(edges, values, side="right")
+                for start, edges, values in zip(self.starts, self.cuts, as_matrix(numeric).T)
+            ]
+            everything = np.full(len(numeric), self.cell_count - 1)
+            cells = np.column_stack([*binned, as_matrix(slots) + self.first_slot, everything])
+            return as_lists(cells.astype(np.int32))
+
+        return rows.select("key", "label", "weight", cells_of("numeric_values", "slots").alias("cells"))
 
     def columns(self, cells: np.ndarray) -> np.ndarray:
         """The column that each cell belongs to."""
         return np.searchsorted(self.starts, cells, side="right") - 1
 
     def entries(self, cells: np.ndarray) -> np.ndarray:
-        """For a block's cells, a number that is the same exactly within one vector entry."""
+        """For some rows' cells, a number that is the same exactly within one vector entry."""
         entries = cells.astype(np.uint32)
         entries[:, : len(self.cuts)] = self.starts[: len(self.cuts)]
         return entries
@@ -120,7 +136,7 @@ class Bins:
 
 
 def grow_trees(
-    blocks: Blocks, bins: Bins, targets: Targets, count: int, limits: TreeLimits, seed: int
+    binned: DataFrame, bins: Bins, targets: Targets, count: int, limits: TreeLimits, seed: int
 ) -> Trees:
     """Grow ``count`` trees side by side. A leaf's value is its targets over its weight plus L2.
 
@@ -130,13 +146,8 @@ def grow_trees(
     chosen, frontier = np.zeros(0, int), np.arange(count)
     while len(frontier):
         so_far = _as_trees(nodes, chosen, bins, limits)
-        shards = blocks.sum_cells(
-            partial(_histograms, so_far, frontier, targets, bins, limits.entry_share, seed),
-            len(frontier) * bins.cell_count,
-            partial(_best_splits, bins, limits),
-            stride=bins.cell_count,
-        )
-        splits = np.concatenate([np.zeros(0, _SPLIT), *shards])
+        measure = partial(_histograms, so_far, frontier, targets, bins, limits.entry_share, seed)
+        splits = _choose(summed(binned, measure, _SUMS), len(frontier), bins, limits)
         nodes = _with_splits(nodes, frontier, splits[splits["place"].argsort()])
         chosen = _chosen_splits(nodes, count, limits.max_leaves)
 
@@ -150,6 +161,25 @@ def grow_trees(
     return _as_trees(nodes, chosen, bins, limits)
 
 
+def _choose(histograms: DataFrame, node_count: int, bins: Bins, limits: TreeLimits) -> np.ndarray:
+    """The nodes' best splits. Histograms leave the executors only if they are certain to be small."""
+    if node_count * bins.cell_count * _BYTES_PER_CELL <= BROADCAST_BYTES.read(histograms.sparkSession):
+        return _best_splits(bins, limits, as_cells(histograms.toArrow()))
+
+    def choose(some_nodes: pa.Table) -> pa.Table:
+        best = _best_splits(bins, limits, as_cells(some_nodes))
+        return pa.table({n: as_lists(best[n]) if _SPLIT[n].shape else best[n] for n in _SPLIT.names})
+
+    span = bins.cell_count * max(1, _CELLS_PER_CHOICE // bins.cell_count)
+    schema = "place bigint, gain double, cell bigint, sums array<double>, right array<double>"
+    chosen = histograms.groupBy(F.expr(f"cell div {span}")).applyInArrow(choose, schema).toArrow()
+    splits = np.zeros(len(chosen), _SPLIT)
+    for name in _SPLIT.names if len(chosen) else ():
+        column = chosen[name].combine_chunks()
+        splits[name] = as_matrix(column) if _SPLIT[name].shape else column
+    return splits
+
+
 def _histograms(
     trees: Trees,
     frontier: np.ndarray,
@@ -157,19 +187,19 @@ def _histograms(
     bins: Bins,
     entry_share: float,
     seed: int,
-    block: Block,
+    batch: Batch,
 ) -> Iterator[Cells]:
     """In a task: target, weight and row sums per frontier node and cell, one tree at a time."""
     place_of = np.full(len(trees.left), -1)
     place_of[frontier] = np.arange(len(frontier))
     if entry_share < 1:
-        entries = bins.entries(block.cells)
+        entries = bins.entries(batch.cells)
         factors, offsets = random_bits(seed, frontier).view(np.uint32).reshape(-1, 2).T
-    for root, (target, weight) in enumerate(targets(block)):
+    for root, (target, weight) in enumerate(targets(batch)):
         rows = np.flatnonzero(weight)
-        places = place_of[trees.leaves(block.cells[rows], root)]
+        places = place_of[trees.leaves(batch.cells[rows], root)]
         rows, places = rows[places >= 0], places[places >= 0, None]
-        cells = block.cells[rows]
+        cells = batch.cells[rows]
         per_row = cells.shape[1]
         if entry_share < 1:
             # A multiplicative hash of node and entry gives every task the same draw of entries.

@@ -1,9 +1,11 @@
-"""The shape of encoded rows, and their conversion to Spark ML vectors."""
+"""The shape of encoded rows, and their conversion to matrices and Spark ML vectors."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -33,28 +35,34 @@ class Layout:
         return self.numeric_count + sum(self.slot_counts)
 
     @property
-    def varying_entries(self) -> list[int]:
-        """The entries that are not the same in all training rows."""
-        varies = [*self.numeric_varies, *(n > 1 for n in self.slot_counts for _ in range(n))]
-        return [entry for entry, flag in enumerate(varies) if flag]
+    def varies(self) -> bool:
+        """Whether any entry differs between training rows."""
+        return any(self.numeric_varies) or any(count > 1 for count in self.slot_counts)
 
 
-def with_vectors(encoded: DataFrame, layout: Layout, *, varying_only: bool = False) -> DataFrame:
-    """Replace the two arrays by ``features``, a sparse vector that any Spark ML estimator accepts.
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(1, len(lists)))
 
-    With ``varying_only`` it has just the layout's varying entries.
-    """
-    numbers = [
-        f"numeric_values[{entry}]"
-        for entry, varies in enumerate(layout.numeric_varies)
-        if varies or not varying_only
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
+    offsets = matrix.shape[1] * np.arange(len(matrix) + 1, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.flatten())
+
+
+def feature_matrix(numeric_values: pa.Array, slots: pa.Array) -> np.ndarray:
+    """Encoded rows as one matrix: the numeric entries, then the slots."""
+    return np.hstack([as_matrix(numeric_values), as_matrix(slots)])
+
+
+def with_vectors(encoded: DataFrame, layout: Layout) -> DataFrame:
+    """Replace the two arrays by ``features``, a sparse vector that any Spark ML estimator accepts."""
+    numbers, width = [f"numeric_values[{entry}]" for entry in range(layout.numeric_count)], layout.width
+    indices = [str(index) for index in range(len(numbers))] + [
+        f"nullif(slots[{feature}], {NO_SLOT}) + {len(numbers)}" for feature in range(len(layout.slot_counts))
     ]
-    indices, width, first_slot = [str(index) for index in range(len(numbers))], len(numbers), 0
-    for feature, slot_count in enumerate(layout.slot_counts):
-        if slot_count > 1 or not varying_only:
-            indices.append(f"IF(slots[{feature}] = {NO_SLOT}, NULL, slots[{feature}] + {width - first_slot})")
-            width += slot_count
-        first_slot += slot_count
     values = ", ".join(numbers + ["1D"] * (len(indices) - len(numbers)))
     stored_form = f"0Y AS type, {width} AS size, indices, slice(array({values}), 1, size(indices)) AS values"
     rows = encoded.selectExpr("*", f"array_compact(array({', '.join(indices)})) AS indices").selectExpr(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Semaphore
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,7 @@ _SETTINGS = {
     # The JVM does not compile larger methods, and projections of wide tables can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+_slots = cache(Semaphore)
 
 
 def build_session(
@@ -41,6 +44,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fit_slots(spark: SparkSession) -> Semaphore:
+    """What a fit holds while it runs. However deeply pools are nested, only so many fits hold memory."""
+    return _slots(limits.CONCURRENT_JOBS.read(spark))
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

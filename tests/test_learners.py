@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from parcelcast.ml import blocks, boosting, linear, solver, training_set
+from parcelcast import limits
+from parcelcast.ml import boosting, forest, gram, linear, predictors, training_set, tree_growth
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.catalog import DEFAULT_LEARNERS, FULL, SEARCH_GRIDS
 from parcelcast.ml.forest import RandomForest
 from parcelcast.ml.importance import permutation_importance
 from parcelcast.ml.model import EncodedRows, Trainer, load_models, predict_all, save_models
 from parcelcast.ml.targets import HighValue, Price, Task
+from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.tuning import draw_candidates, grid_size
-from parcelcast.ml.vectors import with_vectors
+from parcelcast.ml.vectors import Layout, as_lists, with_vectors
 from parcelcast.operators.reshape import local_table
-from tests.support import as_pandas, assert_same_rows
+from parcelcast.session import map_concurrently
+from tests.support import as_pandas, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -71,27 +76,41 @@ class Dense:
         return np.linalg.solve(self.x.T * weight @ self.x + self.penalty, self.x.T @ (weight * target))
 
     def outputs(self, model) -> np.ndarray:
-        return model.predictor.outputs(self.rows, self.layout)
+        return model.predictor.as_function(self.layout)(self.rows)
 
 
 def weights_of(model) -> np.ndarray:
     return np.append(model.predictor.intercept, model.predictor.weights)
 
 
-@pytest.mark.parametrize(
-    "one_pass_width, curvature_width, tolerance", [(2048, 0, 1e-8), (0, 1000, 1e-8), (0, 8, 1e-3)]
-)
-def test_ridge_is_the_exact_minimiser(prices, monkeypatch, one_pass_width, curvature_width, tolerance):
-    monkeypatch.setattr(solver, "_FULL_CURVATURE_WIDTH", curvature_width)
-    monkeypatch.setattr(linear, "_NORMAL_EQUATIONS_WIDTH", one_pass_width)
+@pytest.mark.parametrize("factorised, broadcast_bytes", [(2048, 10**8), (8, 10**8), (2048, 0)])
+def test_ridge_is_the_exact_minimiser(spark, rows, prices, monkeypatch, factorised, broadcast_bytes):
+    monkeypatch.setattr(gram, "_FACTORISED_ENTRIES", factorised)
+    with settings(spark, {limits.BROADCAST_BYTES.setting: str(broadcast_bytes)}):
+        model = EncodedRows(rows, prices.encoder).trainer(Price()).fit(linear.Ridge(7))
     dense = Dense(prices)
     exact = dense.least_squares(dense.weight / 7, dense.y)
-    np.testing.assert_allclose(dense.outputs(prices.fit(linear.Ridge(7))), dense.x @ exact, atol=tolerance)
+    np.testing.assert_allclose(dense.outputs(model), dense.x @ exact, rtol=0, atol=1e-8)
+
+
+def test_a_very_wide_ridge_is_exact_too(spark):
+    """Buildings lie in projects and those in areas, which makes the problem ill-conditioned."""
+    generator, count, counts = np.random.default_rng(4), 2400, (2400, 1200, 800, 600, 150, 12)
+    size = generator.normal(size=(count, 1))
+    slots = np.arange(count)[:, None] * counts // count + np.cumsum([0, *counts[:-1]])
+    label = 13 + size[:, 0] + generator.normal(size=sum(counts))[slots].sum(axis=1)
+    table = pa.table({"label": label, "numeric_values": as_lists(size), "slots": as_lists(slots)})
+    data = TrainingSet.of(spark.createDataFrame(table), Layout((True,), counts), balance_classes=False)
+    fitted = linear.Ridge().fit(data)
+    residuals = label - fitted.as_function(data.layout)(np.hstack([size, slots]))
+    # The objective curves by 1 or more in every weight, so its gradient bounds the distance to the optimum.
+    gradient = fitted.weights - np.append(size.T @ residuals, np.bincount(slots.ravel(), residuals.repeat(6)))
+    assert data.layout.width > 5000 and np.linalg.norm([residuals.sum(), *gradient]) < 1e-7
 
 
 def test_a_feature_subset_equals_encoding_only_those_features(rows, prices):
     chosen = ["noise", "size", "district"]
-    narrowed = EncodedRows(rows, prices.encoder).trainer(Price(), chosen)
+    narrowed = EncodedRows(rows, prices.encoder).trainer(Price()).restricted_to(chosen)
     afresh = EncodedRows(rows.select("row_position", "actual_worth", *chosen)).trainer(Price())
     models = [trainer.fit(linear.Ridge()) for trainer in (narrowed, afresh)]
     assert_same_rows(*(model.predict(rows).select("row_position", "y_pred") for model in models))
@@ -118,9 +137,9 @@ def test_logistic_agrees_with_spark_ml(labels):
     assert np.abs(dense.outputs(labels.fit(linear.Logistic())) - theirs).mean() < 0.02
 
 
-@pytest.mark.parametrize("curvature_width", [1000, 8])
-def test_support_vector_regressor_reaches_the_minimum(prices, monkeypatch, curvature_width):
-    monkeypatch.setattr(solver, "_FULL_CURVATURE_WIDTH", curvature_width)
+@pytest.mark.parametrize("factorised", [1000, 8])
+def test_support_vector_regressor_reaches_the_minimum(prices, monkeypatch, factorised):
+    monkeypatch.setattr(gram, "_FACTORISED_ENTRIES", factorised)
     dense = Dense(prices)
 
     def objective(w: np.ndarray) -> float:
@@ -193,24 +212,24 @@ def test_a_tree_equals_exhaustive_search(prices, leaves, depth, min_leaf, l2):
 def test_trees_are_the_same_on_many_tasks(rows, prices, monkeypatch, learner):
     dense = Dense(prices)
     on_one_task = dense.outputs(prices.fit(learner))
-    for name, limit in {"_CELLS_IN_MEMORY": 50, "_CELLS_PER_SHARD": 1, "_MERGE_FAN_IN": 3}.items():
-        monkeypatch.setattr(blocks, name, limit)
+    monkeypatch.setattr(tree_growth, "_CELLS_PER_CHOICE", 1)
+    monkeypatch.setattr(tree_growth, "_BYTES_PER_CELL", 10**9)
     monkeypatch.setattr(training_set, "_LEAST_ROWS_PER_TASK", 1)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 1)
     scattered = EncodedRows(rows, prices.encoder).trainer(Price())
-    assert scattered.data.task_count() >= 8
+    assert scattered.data.in_tasks().rdd.getNumPartitions() >= 8
     np.testing.assert_allclose(dense.outputs(scattered.fit(learner)), on_one_task, atol=1e-9)
 
 
-def test_a_fit_survives_losing_its_cached_blocks(spark, prices, monkeypatch):
+def test_a_fit_survives_losing_its_cached_rows(spark, prices, monkeypatch):
     dense, learner = Dense(prices), GradientBoosting(trees=3, max_depth=1)
-    undisturbed, run_pass = dense.outputs(prices.fit(learner)), blocks.Blocks.sum_cells
+    undisturbed, run_pass = dense.outputs(prices.fit(learner)), tree_growth.summed
 
     def run_pass_without_cache(*arguments, **options):
         spark.catalog.clearCache()
         return run_pass(*arguments, **options)
 
-    monkeypatch.setattr(blocks.Blocks, "sum_cells", run_pass_without_cache)
+    monkeypatch.setattr(tree_growth, "summed", run_pass_without_cache)
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
     np.testing.assert_allclose(dense.outputs(prices.fit(learner)), undisturbed)
 
@@ -248,6 +267,54 @@ def test_saved_models_are_found_by_task_and_predict_the_same(spark, rows, prices
             np.testing.assert_allclose(outputs, dense.outputs(models[name]), rtol=1e-12, atol=1e-12)
 
 
+def test_models_too_large_to_broadcast_predict_the_same(spark, rows, prices, monkeypatch, request, tmp_path):
+    monkeypatch.setattr(forest, "_TREES_PER_GROUP", 2)
+    monkeypatch.setattr(predictors, "_ROWS_PER_BLOCK", 1000)
+    learners = {"ridge": linear.Ridge(), "trees": RandomForest(trees=3, max_depth=2)}
+    held = prices.fit_all(learners)
+    expected = predict_all(held, rows, ["row_position"]).toArrow()
+    ranking = permutation_importance(held["trees"], rows, repeats=1).toArrow()
+
+    request.getfixturevalue("large_data_plans")
+    monkeypatch.delattr(predictors.Trees, "concat")
+    save_models(spark, prices.fit_all(learners), str(tmp_path))
+    reloaded = load_models(spark, str(tmp_path), Task.REGRESSION)
+    assert reloaded["trees"].predictor.tree_count == 3
+    assert_same_rows(predict_all(reloaded, rows, ["row_position"]), expected)
+    assert_same_rows(permutation_importance(reloaded["trees"], rows, repeats=1), ranking)
+
+
+def test_nested_pools_run_a_bounded_number_of_fits(spark, prices):
+    running, seen = [], []
+
+    class Slow:
+        def fit(self, data):
+            running.append(self)
+            time.sleep(0.1)
+            seen.append(len(running))
+            running.pop()
+
+    with settings(spark, {limits.CONCURRENT_JOBS.setting: "2"}):
+        map_concurrently(spark, lambda _: prices.fit_all({"a": Slow(), "b": Slow()}), range(2))
+    assert len(seen) == 4 and max(seen) <= 2
+
+
+def test_an_unweighted_booster_starts_from_the_plain_share(labels):
+    share = Dense(labels).y.mean()
+    model = labels.fit(GradientBoosting("logistic", trees=1, max_depth=1, weighted=False))
+    assert share < 0.45 and model.predictor.intercept == pytest.approx(np.log(share / (1 - share)))
+
+
+def test_baselines_are_exact_when_no_feature_varies(spark):
+    sales = [(position, price, 1.0) for position, price in enumerate([10.0, 10.0, 10.0, 1e6])]
+    table = local_table(spark, sales, "row_position bigint, actual_worth double, size double")
+    encoded = EncodedRows(table)
+    median = encoded.trainer(Price()).fit(linear.MedianBaseline())
+    prior = encoded.trainer(HighValue(100.0)).fit(linear.PriorBaseline())
+    assert median.predict(table).first().y_pred == pytest.approx(10)
+    assert prior.predict(table).first().y_score == 0.25
+
+
 def test_one_class_or_no_rows_give_a_constant_model(rows, prices):
     all_high = EncodedRows(rows, prices.encoder).trainer(HighValue(0.0)).fit(linear.Logistic())
     assert_same_rows(all_high.predict(rows).select("y_pred", "y_score").distinct(), [(1, 1.0)])
