@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.plans import ingest
+from parcelcast.operators.validation import SHAPE_COLUMNS
+from parcelcast.plans import discovery, ingest
 from parcelcast.plans.master import store_master
 from parcelcast.queries.master import headline_columns
+from parcelcast.queries.profile import AS_OF
 from parcelcast.sources.csv_files import infer_schemas
 from parcelcast.sources.deliveries import DeliveryFolder, whole_files
 from parcelcast.sources.run_folder import RunFolder
@@ -34,7 +36,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every manifest entry against the delivered file: presence, hash, shape and columns."""
     delivered = DeliveryFolder.unpack(_archive(spark, data_dir))
     manifest = read_table(spark, data_dir, "manifest_entries")
-    return ingest.validate(delivered, manifest, RunFolder.scratch(spark, "validation"))
+    return ingest.validate(delivered, manifest, RunFolder.scratch(spark, "validation")).drop(*SHAPE_COLUMNS)
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,13 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(_archived_files(spark, data_dir))
 
 
+def profile_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files without a schema, and profile every column that any sender included."""
+    delivered = DeliveryFolder.unpack(_archive(spark, data_dir))
+    output = RunFolder.scratch(spark, "discovery")
+    return discovery.profile_files(delivered, output, AS_OF).drop("stored_table", "stored_column")
+
+
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered transaction files into one typed table of priced, dated records."""
     columns = """

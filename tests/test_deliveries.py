@@ -18,6 +18,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from parcelcast.plans import discovery
 from parcelcast.plans import ingest as ingest_plan
 from parcelcast.queries import ingest, master_sql
 from parcelcast.sources.csv_files import read_records, record_boundaries
@@ -111,6 +112,9 @@ def deliveries(data_dir, tmp_path_factory):
     """The supplied deliveries plus damaged ones: their folder, files and manifest entries."""
     files = pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist()
     entries = pq.read_table(f"{data_dir}/manifest_entries.parquet").to_pylist()
+    # Spark's own listing would skip two thirds of these folders.
+    for row in files + entries:
+        row["file_path"] = ("", "_", "nested/.")[row["delivery_id"] % 3] + row["file_path"]
     chance = random.Random(3)
     noise = ["".join(chance.choices('ab ,"\n\ré#\\', k=chance.randrange(8))) for _ in range(300)]
     rows = [
@@ -203,6 +207,65 @@ def test_schema_snapshots(spark, deliveries):
     assert_same_rows(ingest.infer_csv_schemas(spark, folder), expected)
 
 
+def test_the_report_says_what_shape_was_found(spark, deliveries, folder):
+    data_folder, files, entries = deliveries
+    delivered = DeliveryFolder.unpack(read_table(spark, data_folder, "raw_files"))
+    report = ingest_plan.validate(delivered, read_table(spark, data_folder, "manifest_entries"), folder)
+    csv_files = (file for file in files if file["file_name"].lower().endswith(".csv"))
+    tables = {file["file_path"]: records(file["body"]) or [[]] for file in csv_files}
+    shapes = {path: (len(lines) - 1, len(lines[0])) for path, lines in tables.items()}
+    expected = [
+        (entry["entry_id"], entry["expected_rows"], *shapes.get(entry["file_path"], (None, None)))
+        for entry in entries
+    ]
+    assert_same_rows(report.select("entry_id", "expected_rows", "found_rows", "found_columns"), expected)
+
+
+def inferred_profile(name: str, cells: list[str]) -> tuple:
+    present = [cell for cell in cells if not is_missing(cell)]
+    are_whole = all(re.fullmatch(" *[+-]?[0-9]+ *", cell) and -(2**63) <= int(cell) < 2**63 for cell in cells)
+    if name in ("instance_date", "load_timestamp", "contract_start_date", "contract_end_date"):
+        label, kind = "timestamp", Kind.TIME
+    elif name == "TIME_PERIOD" or cells and are_whole:
+        label, kind = "integer", Kind.WHOLE_NUMBER
+    elif cells and all(map(DECIMAL.fullmatch, present)):
+        label, kind = "float", Kind.NUMBER
+    else:
+        label, kind = "text", Kind.TEXT
+    values = [value for cell in cells if (value := read_cell(cell, kind)) is not None]
+    numbers, times = [None] * 3, [None] * 2
+    if values and label == "timestamp":
+        times = min(values), max(values)
+    elif values and label != "text":
+        numbers = float(min(values)), float(max(values)), sum(values) / len(values)
+    return label, len(cells), len(cells) - len(values), len(set(values)), *numbers, *times
+
+
+def test_undeclared_files_are_profiled_with_every_column(spark, deliveries):
+    folder, files, _ = deliveries
+    expected = []
+    for file_name in {file["file_name"] for file in files if file["file_name"].lower().endswith(".csv")}:
+        tables = [records(file["body"]) or [[]] for file in files if file["file_name"] == file_name]
+        rows = [dict(list(zip(header, line))[::-1]) for header, *lines in tables for line in lines]
+        for name in {name for header, *_ in tables for name in header}:
+            label, *figures = inferred_profile(name, [row.get(name, "") for row in rows])
+            expected.append((file_name, name, label, sum(name in table[0] for table in tables), *figures))
+    assert_same_rows(ingest.profile_delivered_files(spark, folder), expected)
+
+
+def test_undeclared_tables_keep_clashing_headers_apart(spark, folder, tmp_path):
+    bodies = ["id,ID,id,value,file_path,a.b\n1,x,9,5,p,1\n", f"value,id\n{2**63}, 2\n"]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"in/{number}").mkdir(parents=True)
+        (tmp_path / f"in/{number}/a[1].csv").write_text(body)
+    delivered = DeliveryFolder(spark, str(tmp_path / "in"))
+    name = discovery.profile_files(delivered, folder, datetime.datetime(2026, 1, 1)).first().stored_table
+    table = folder.read_table(name)
+    assert table.columns == ["ID", "a.b", "file_path", "id_2", "value"]
+    assert_same_rows(table, [("x", 1.0, "p", 1, 5.0), (None, None, None, 2, 2.0**63)])
+    assert len(list((tmp_path / "output/tables").glob("*.csv"))) == 3
+
+
 def test_master_draws_only_on_accepted_deliveries(spark, deliveries, tmp_path):
     folder, files, entries = deliveries
     judged = verdicts(files, entries)
