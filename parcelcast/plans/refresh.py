@@ -68,7 +68,7 @@ class MasterStore:
         context = MarketContext.from_totals(*totals.values())
         rows = context.enrich(_arrivals(tables.transactions, _FIRST_LOAD))
         self.master.declare(rows.schema)
-        self.master.replace_partitions(rows.hint("rebalance", self.master.partition))
+        self.master.replace_partitions(self.master.gathered(rows))
         self._record_load(_FIRST_LOAD)
 
     def merge(self, load_id: str, transactions: DataFrame, rent_contracts: DataFrame) -> None:
@@ -132,7 +132,7 @@ class MasterStore:
             changed = [year.transaction_year for year in years if year.has_change]
             rows = rows.where(F.col("transaction_year").isin(changed))
         enriched = context.enrich(rows, first_year=years[0].transaction_year)
-        return enriched.hint("rebalance", self.master.partition)
+        return self.master.gathered(enriched)
 
     def read(self, load_id: str) -> DataFrame:
         """The master table, with ``change_kind`` telling what the latest load did to each row."""

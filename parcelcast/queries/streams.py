@@ -11,49 +11,62 @@ from parcelcast.plans.master import MarketContext, feature_timeline, transaction
 from parcelcast.queries.master import headline_columns
 from parcelcast.session import concurrently
 from parcelcast.sources.run_folder import RunFolder
+from parcelcast.sources.schemas import PRICE_PREDICTIONS_SCHEMA, RENT_CONTRACTS, TRANSACTIONS
 from parcelcast.sources.tables import read_market, read_table, table_path
 from parcelcast.streaming import jobs
-from parcelcast.streaming.source import stream_table
+from parcelcast.streaming.source import BATCH_BYTES, replay_table
 
+_SCHEMAS = {
+    **{schema.name: schema.export_schema for schema in (TRANSACTIONS, RENT_CONTRACTS)},
+    "price_predictions": PRICE_PREDICTIONS_SCHEMA,
+}
 
-def stream_rent_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _replay(data_dir: str, name: str, output: RunFolder, batch_bytes: int) -> DataFrame:
+    return replay_table(table_path(data_dir, name), _SCHEMAS[name], output, batch_bytes)
+
+
+def stream_rent_aggregates(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rent figures per area and month, as maintained from a stream of contract lines."""
     output = RunFolder.scratch(spark, "stream")
-    contracts = stream_table(table_path(data_dir, "rent_contracts"), output)
+    contracts = _replay(data_dir, "rent_contracts", output, batch_bytes)
     return jobs.aggregate_rents(contracts, output).result()
 
 
-def stream_enrich_transactions(spark: SparkSession, data_dir: str, first_year: int = 2007) -> DataFrame:
+def stream_enrich_transactions(
+    spark: SparkSession, data_dir: str, first_year: int = 2007, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Master rows, as appended from a stream of transactions."""
     output = RunFolder.scratch(spark, "stream")
     arrivals, context = concurrently(
         spark,
-        lambda: stream_table(table_path(data_dir, "property_transactions"), output),
+        lambda: _replay(data_dir, "property_transactions", output, batch_bytes),
         lambda: MarketContext.of(read_market(spark, data_dir)),
     )
     enriched = jobs.enrich_transactions(arrivals, context, first_year, output).result()
     return enriched.select(*headline_columns(enriched))
 
 
-def stream_price_scoring(spark: SparkSession, data_dir: str, learner: Learner = Ridge()) -> DataFrame:
+def stream_price_scoring(
+    spark: SparkSession, data_dir: str, learner: Learner = Ridge(), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Fit and save a price model, then price a stream of transactions with its reloaded copy."""
     tables, output = read_market(spark, data_dir), RunFolder.scratch(spark, "stream")
     context = MarketContext.of(tables)
     timeline = feature_timeline(tables, context)
-    development = timeline.training_rows(timeline.test_fold)
     path = model_path(output.models_path, Task.REGRESSION, "streaming")
     arrivals, _ = concurrently(
         spark,
-        lambda: stream_table(table_path(data_dir, "property_transactions"), output),
-        lambda: EncodedRows(development).trainer(Price()).fit(learner).save(path),
+        lambda: _replay(data_dir, "property_transactions", output, batch_bytes),
+        lambda: EncodedRows.of_fold(timeline, timeline.test_fold).trainer(Price()).fit(learner).save(path),
     )
     first_year = transaction_years(timeline.rows).start
     return jobs.score_prices(arrivals, context, first_year, path, output).result()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_monitor(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each price model's monthly error figures, as maintained from a stream of scored rows."""
     output = RunFolder.scratch(spark, "stream")
-    predictions = stream_table(table_path(data_dir, "price_predictions"), output)
+    predictions = _replay(data_dir, "price_predictions", output, batch_bytes)
     transactions = read_table(spark, data_dir, "property_transactions")
     return jobs.monitor_errors(predictions, transactions, output).result()

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelcast.functions.sqltext import backticked
 from parcelcast.sources import files
 
+_TASKS_PER_WRITER = 2
+
 
 @contextmanager
 def staged(spark: SparkSession, journal: str, build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
@@ -62,22 +63,12 @@ class PartitionedTable:
         schema = StructType.fromJson(json.loads(declared))
         return self.spark.read.schema(schema).parquet(self.path).select(*map(backticked, schema.names))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that some rows belong to."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt so that they make few files, yet no task writes what many tasks have computed."""
+        tagged = rows.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_WRITER} AS _writer")
+        return tagged.hint("rebalance", self.partition, "_writer").drop("_writer")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of their partitions. Other partitions stay as they are."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.path)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], journal: str) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that hold a change."""
-
-        def merged() -> DataFrame:
-            touched = self.read().where(F.col(self.partition).isin(self.partitions_of(changes)))
-            kept = touched.join(changes, list(keys), "left_anti")
-            return kept.unionByName(changes).hint("rebalance", self.partition)
-
-        with staged(self.spark, journal, merged) as rows:
-            self.replace_partitions(rows)

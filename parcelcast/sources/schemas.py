@@ -16,15 +16,33 @@ class Kind(Enum):
     TIME = "time"
 
 
+_STORED_TYPES = {
+    Kind.TEXT: "string",
+    Kind.NUMBER: "double",
+    Kind.WHOLE_NUMBER: "bigint",
+    Kind.TIME: "timestamp_ntz",
+}
+
+
 @dataclass(frozen=True)
 class TableSchema:
-    """An input table: its columns in order, and the CSV headers that differ from their names."""
+    """An input table: its columns in order, and the CSV headers that differ from their names.
+
+    ``exported_as`` has the columns that the registry's Parquet exports hold as another kind.
+    """
 
     name: str
     file_name: str
     columns: Mapping[str, Kind]
     headers: Mapping[str, str] = field(default_factory=dict)
     year_columns: tuple[str, ...] = ()
+    exported_as: Mapping[str, Kind] = field(default_factory=dict)
+
+    @property
+    def export_schema(self) -> str:
+        """The Spark schema of a Parquet export."""
+        kinds = {**self.columns, **self.exported_as}
+        return ", ".join(f"{name} {_STORED_TYPES[kind]}" for name, kind in kinds.items())
 
     @property
     def time_columns(self) -> list[str]:
@@ -76,6 +94,12 @@ TRANSACTIONS = TableSchema(
         **_labels("building_name"),
         "load_timestamp": Kind.TIME,
     },
+    exported_as={
+        **dict.fromkeys(("actual_worth", "has_parking"), Kind.WHOLE_NUMBER),
+        **dict.fromkeys(("trans_group_id", "procedure_id"), Kind.WHOLE_NUMBER),
+        **dict.fromkeys(("reg_type_id", "property_type_id"), Kind.WHOLE_NUMBER),
+        "load_timestamp": Kind.TEXT,
+    },
 )
 
 RENT_CONTRACTS = TableSchema(
@@ -104,6 +128,12 @@ RENT_CONTRACTS = TableSchema(
         **_LOCATION,
         "load_timestamp": Kind.TIME,
     },
+    exported_as={
+        **dict.fromkeys(("annual_amount", "contract_amount"), Kind.WHOLE_NUMBER),
+        **dict.fromkeys(("no_of_prop", "is_free_hold"), Kind.WHOLE_NUMBER),
+        **dict.fromkeys(("contract_reg_type_id", "ejari_bus_property_type_id"), Kind.WHOLE_NUMBER),
+        **dict.fromkeys(("contract_end_date", "load_timestamp"), Kind.TEXT),
+    },
 )
 
 # The publisher's headers, by our column name. Spark could not keep the originals apart, as some
@@ -158,3 +188,7 @@ HOTEL_STATS = TableSchema(
 )
 
 INPUT_SCHEMAS = (TRANSACTIONS, RENT_CONTRACTS, HOTEL_STATS)
+
+PRICE_PREDICTIONS_SCHEMA = """
+    prediction_id bigint, run_id bigint, model_name string, split_name string, transaction_id string,
+    y_true double, y_pred double, y_lower double, y_upper double"""

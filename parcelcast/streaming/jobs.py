@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from parcelcast.functions.sqltext import named
 from parcelcast.ml.model import FittedModel
 from parcelcast.operators.cleaning import clean_transactions
-from parcelcast.operators.price_metrics import error_by_period, with_residuals
+from parcelcast.operators.price_metrics import with_residuals
 from parcelcast.operators.rent_history import AREA_MONTH, monthly_figures, monthly_totals
 from parcelcast.plans.master import MarketContext
 from parcelcast.plans.segments import transaction_facts
@@ -22,6 +23,7 @@ from parcelcast.streaming.sinks import (
     Trigger,
     append_batches,
     upsert_aggregates,
+    upsert_sums,
 )
 
 
@@ -30,7 +32,7 @@ def aggregate_rents(
 ) -> RunningJob:
     """Keep the rent figures per area and start month current as contract lines arrive."""
     figures = monthly_figures(monthly_totals(contracts))
-    return upsert_aggregates(figures, AREA_MONTH, "rent_month", output, "rent_monthly", trigger)
+    return upsert_aggregates(figures, AREA_MONTH, output, "rent_monthly", trigger)
 
 
 def enrich_transactions(
@@ -82,8 +84,26 @@ def monitor_errors(
     """Keep each model's error, bias and interval coverage per transaction month current."""
     group, month = ["run_id", "model_name", "split_name"], "transaction_month"
     months = stored(transaction_facts(transactions, [month]), "transaction-months")
-    errors = error_by_period(with_residuals(predictions).join(months, "transaction_id"), group, month)
-    figures = errors.select(
-        *group, month, "row_count", "mean_residual", "mae", "rmse", "interval_coverage"
+    sums = {
+        "row_count": "count(1)",
+        "residual_sum": "sum(residual)",
+        "absolute_sum": "sum(absolute_error)",
+        "square_sum": "sum(residual * residual)",
+        "bounded_count": "count(is_covered)",
+        "covered_count": "count_if(is_covered)",
+    }
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        # Summing first leaves a transaction one row per model in the join, however often it was scored.
+        per_transaction = with_residuals(batch).groupBy(*group, "transaction_id").agg(*named(sums))
+        dated = per_transaction.join(months.dropna(subset=month), "transaction_id")
+        return dated.groupBy(*group, month).agg(*named({name: f"sum({name})" for name in sums}))
+
+    figures = named(
+        mean_residual="residual_sum / row_count",
+        mae="absolute_sum / row_count",
+        rmse="sqrt(square_sum / row_count)",
+        interval_coverage="try_divide(covered_count, bounded_count)",
     )
-    return upsert_aggregates(figures, [*group, month], month, output, "monthly_errors", trigger)
+    job = upsert_sums(predictions, summarize, [*group, month], output, "monthly_errors", trigger)
+    return RunningJob(job.query, lambda: job.read().select(*group, month, "row_count", *figures))

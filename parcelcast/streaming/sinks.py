@@ -1,6 +1,6 @@
 """Sinks that keep a stored table exact across restarts.
 
-Spark replays a batch that was not committed, with the same rows. Both sinks make that harmless.
+Spark replays a batch that was not committed, with the same rows. Every sink makes that harmless.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelcast.operators.reshape import local_table
 from parcelcast.sources.partitioned import PartitionedTable
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
+from parcelcast.sources.versioned import VersionedTable
 
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
@@ -23,14 +25,10 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started streaming query and the table it maintains."""
+    """A started streaming query, and how to ``read`` the table it maintains as that is now."""
 
     query: StreamingQuery
-    table: PartitionedTable
-
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self.table.read().drop(self.table.partition)
+    read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait until the query ends, then read the table."""
@@ -38,8 +36,15 @@ class RunningJob:
         return self.read()
 
 
-def _checkpoint_path(output: RunFolder, name: str) -> str:
-    return f"{output.root}/checkpoints/{name}"
+def _start(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], output: RunFolder, name: str, trigger: Trigger
+) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{output.root}/checkpoints/{name}")
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return local_table(stream.sparkSession, [], stream.schema.toDDL())
 
 
 def append_batches(
@@ -58,27 +63,45 @@ def append_batches(
             table.declare(rows.schema)
         table.replace_partitions(rows)
 
-    writer = stream.writeStream.foreachBatch(write).trigger(**trigger)
-    return RunningJob(writer.start(checkpointLocation=_checkpoint_path(output, name)), table)
+    def read() -> DataFrame:
+        return table.read().drop(table.partition) if output.has_table(name) else transform(_no_rows(stream))
+
+    return RunningJob(_start(stream, write, output, name, trigger), read)
 
 
 def upsert_aggregates(
-    aggregates: DataFrame,
+    aggregates: DataFrame, keys: Sequence[str], output: RunFolder, name: str, trigger: Trigger
+) -> RunningJob:
+    """Upsert the groups of a streaming aggregate that each batch changes."""
+    table = VersionedTable(output.spark, output.table_path(name), keys)
+    table.declare(aggregates.schema)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        # The changes may be read twice, and the state store must be updated only once.
+        table.upsert(checkpointed(changes), batch_id)
+
+    return RunningJob(_start(aggregates, write, output, name, trigger), table.read)
+
+
+def upsert_sums(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
-    month: str,
     output: RunFolder,
     name: str,
     trigger: Trigger,
 ) -> RunningJob:
-    """Upsert the groups that each batch changes into a table partitioned by the year of ``month``."""
-    checkpoint = _checkpoint_path(output, name)
-    table = PartitionedTable(output.spark, output.table_path(name), "partition_year")
-    rows = aggregates.withColumn(table.partition, F.year(month))
-    table.declare(rows.schema)
+    """Add the sums per key that ``summarize`` makes of each batch to those in a table.
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        # The changes are read several times, and the state store must be updated only once.
-        table.upsert(checkpointed(changes), keys, f"{checkpoint}/staging/{batch_id}")
+    The table is the only state, so ``summarize`` may use steps that a streaming aggregate cannot.
+    """
+    table = VersionedTable(output.spark, output.table_path(name), keys)
+    table.declare(summarize(_no_rows(stream)).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added, before = checkpointed(summarize(batch)), table.read(batch_id - 1)
+        touched = before.join(added, [before[key].eqNullSafe(added[key]) for key in keys], "left_semi")
+        totals = [F.sum(column).alias(column) for column in added.columns if column not in keys]
+        table.upsert(touched.unionByName(added).groupBy(*keys).agg(*totals), batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    return RunningJob(writer.start(checkpointLocation=checkpoint), table)
+    return RunningJob(_start(stream, write, output, name, trigger), table.read)

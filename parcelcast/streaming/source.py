@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame
 from parcelcast.sources import files
 from parcelcast.sources.run_folder import RunFolder
 
+BATCH_BYTES = 16 * 1024**3
+# A stored table that is replayed is cut into at least about so many batches.
+_REPLAY_BATCHES = 3
 
-def stream_table(path: str, output: RunFolder, batches: int = 3) -> DataFrame:
-    """Follow a folder of Parquet files, taking its present content in about ``batches`` batches.
 
-    The schema is declared from the files that are there now. A table that is one file cannot be
+def stream_table(path: str, schema: str, output: RunFolder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Follow a folder of Parquet files with a declared ``schema``. It may still be empty.
+
+    A batch has up to ``batch_bytes`` of files, or one larger file. A table that is one file cannot be
     followed. It is dealt into several files in the job's output folder, where a restart finds them.
     """
     spark = output.spark
-    table = spark.read.parquet(path)
-    files_per_batch = max(1, len(table.inputFiles()) // batches)
     if files.is_file(spark, path):
+        table = spark.read.schema(schema).parquet(path)
         path = f"{output.root}/replay/{posixpath.basename(path)}"
         if not files.exists(spark, f"{path}/_SUCCESS"):
-            table.repartition(batches).write.mode("overwrite").parquet(path)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+            table.repartition(_REPLAY_BATCHES).write.mode("overwrite").parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def replay_table(path: str, schema: str, output: RunFolder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """:func:`stream_table` for a table that is complete already, in several batches however small it is."""
+    share = files.size_in_bytes(output.spark, path) // _REPLAY_BATCHES + 1
+    return stream_table(path, schema, output, min(batch_bytes, share))

@@ -12,14 +12,17 @@ from pyspark.errors import StreamingQueryException
 from parcelcast.ml.linear import Ridge
 from parcelcast.ml.model import EncodedRows
 from parcelcast.ml.targets import Price
+from parcelcast.operators.reshape import local_table
 from parcelcast.plans.master import MarketContext, feature_timeline, master_table
 from parcelcast.plans.refresh import MasterStore, split_loads
 from parcelcast.queries import master_sql, streams, streams_sql
 from parcelcast.queries.master import headline_columns
 from parcelcast.sources.partitioned import PartitionedTable
+from parcelcast.sources.schemas import PRICE_PREDICTIONS_SCHEMA, RENT_CONTRACTS, TRANSACTIONS
 from parcelcast.sources.tables import MarketTables, read_market
+from parcelcast.sources.versioned import VersionedTable
 from parcelcast.streaming import jobs
-from parcelcast.streaming.source import stream_table
+from parcelcast.streaming.source import replay_table, stream_table
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -37,14 +40,15 @@ def dying_halfway_through_a_write(expected: type[BaseException]):
         yield
 
 
-def run_with_a_crash(folder, source: str, inbox, start):
-    """Feed a table to a job in three files, with a crash on the second, and return its result."""
+def run_with_a_crash(folder, source: str, schema: str, inbox, start):
+    """Start a job on an empty folder, then feed it three files with a crash on the second."""
     rows = pq.read_table(source)
     inbox.mkdir()
+    assert start(stream_table(str(inbox), schema, folder)).result().count() == 0
 
     def arrive_and_run(part: int):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
-        return start(stream_table(str(inbox), folder)).result()
+        return start(stream_table(str(inbox), schema, folder)).result()
 
     arrive_and_run(0)
     with dying_halfway_through_a_write(StreamingQueryException):
@@ -54,7 +58,13 @@ def run_with_a_crash(folder, source: str, inbox, start):
 
 def test_upserting_stream_recovers(spark, small_dir, folder, tmp_path):
     source, inbox = f"{small_dir}/rent_contracts.parquet", tmp_path / "inbox"
-    result = run_with_a_crash(folder, source, inbox, lambda stream: jobs.aggregate_rents(stream, folder))
+    result = run_with_a_crash(
+        folder,
+        source,
+        RENT_CONTRACTS.export_schema,
+        inbox,
+        lambda stream: jobs.aggregate_rents(stream, folder),
+    )
     assert_matches_sql(result, small_dir, streams_sql.STREAM_RENT_AGGREGATES)
 
 
@@ -63,20 +73,49 @@ def test_appending_stream_recovers(spark, small_dir, folder, tmp_path):
     result = run_with_a_crash(
         folder,
         f"{small_dir}/property_transactions.parquet",
+        TRANSACTIONS.export_schema,
         tmp_path / "inbox",
         lambda stream: jobs.enrich_transactions(stream, context, 2017, folder),
     )
     assert_matches_sql(result.select(*headline_columns(result)), small_dir, master_sql.master_rows("2017"))
 
 
-def test_replaying_a_single_file_again_counts_nothing_twice(spark, small_dir, folder):
+def test_summing_stream_recovers(spark, small_dir, folder, tmp_path):
     transactions = read_market(spark, small_dir).transactions
-    for _ in range(2):
-        predictions = stream_table(f"{small_dir}/price_predictions.parquet", folder)
-        result = jobs.monitor_errors(predictions, transactions, folder).result()
+    result = run_with_a_crash(
+        folder,
+        f"{small_dir}/price_predictions.parquet",
+        PRICE_PREDICTIONS_SCHEMA,
+        tmp_path / "inbox",
+        lambda stream: jobs.monitor_errors(stream, transactions, folder),
+    )
     assert_matches_sql(result, small_dir, streams_sql.STREAM_ERROR_MONITOR)
 
 
+def test_a_single_file_is_replayed_in_batches_and_only_once(spark, small_dir, folder):
+    transactions = read_market(spark, small_dir).transactions
+    for batches in (3, 0):
+        predictions = replay_table(f"{small_dir}/price_predictions.parquet", PRICE_PREDICTIONS_SCHEMA, folder)
+        job = jobs.monitor_errors(predictions, transactions, folder)
+        assert_matches_sql(job.result(), small_dir, streams_sql.STREAM_ERROR_MONITOR)
+        assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) == batches
+
+
+def test_versions_hold_only_changes_until_they_are_compacted(spark, tmp_path):
+    table, state = VersionedTable(spark, str(tmp_path), ["key"], compact_every=3), {}
+    for version, (changes, rows_written) in enumerate(
+        [({"a": 0, "b": 0, None: 0}, 3), ({"a": 1}, 1), ({}, 0), ({None: 3, "c": 3}, 4), ({"b": 4}, 1)]
+    ):
+        rows = local_table(spark, changes.items(), "key string, value int")
+        table.declare(rows.schema)
+        for _ in range(2):
+            table.upsert(rows, version)
+        state |= changes
+        assert_same_rows(table.read(), state.items())
+        parts = tmp_path.glob(f"table_version={version}/*.parquet")
+        assert sum(pq.read_metadata(part).num_rows for part in parts) == rows_written
+
+
 def test_streamed_prices_equal_batch_prices(spark, small_dir):
     timeline = feature_timeline(read_market(spark, small_dir))
     model = EncodedRows(timeline.training_rows(timeline.test_fold)).trainer(Price()).fit(Ridge())
