@@ -14,7 +14,7 @@ from parcelcast.ml.model import predict_all
 from parcelcast.ml.targets import Task
 from parcelcast.operators.splits import HIGH_VALUE_QUANTILE, Fractions
 from parcelcast.operators.validation import is_error
-from parcelcast.plans import ingest, markdown
+from parcelcast.plans import discovery, ingest, markdown
 from parcelcast.plans.evaluation import EVALUATIONS, EvaluationSettings
 from parcelcast.plans.master import MarketContext, feature_timeline, store_master
 from parcelcast.plans.profile import run_profile
@@ -28,12 +28,18 @@ from parcelcast.sources.csv_files import read_records
 from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.manifest import read_manifest
 from parcelcast.sources.run_folder import RunFolder
-from parcelcast.sources.schemas import INPUT_SCHEMAS, TableSchema
+from parcelcast.sources.schemas import (
+    INPUT_SCHEMAS,
+    PRICE_PREDICTIONS_SCHEMA,
+    RENT_CONTRACTS,
+    TRANSACTIONS,
+    TableSchema,
+)
 from parcelcast.sources.scratch import stored
-from parcelcast.sources.tables import MarketTables, read_market
+from parcelcast.sources.tables import MarketTables, fingerprint, read_market
 from parcelcast.streaming import jobs
 from parcelcast.streaming.sinks import UNTIL_CAUGHT_UP
-from parcelcast.streaming.source import stream_table
+from parcelcast.streaming.source import BATCH_BYTES, stream_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments, RunFolder], int | None]
@@ -57,6 +63,7 @@ _OPTIONS = {
         "default": datetime.datetime.now(),
         "help": "times after this count as future-dated",
     },
+    "date-columns": {"nargs": "*", "default": discovery.DATE_COLUMNS, "help": "headers that hold times"},
     "task": {"type": Task, "choices": list(Task), "nargs": "+", "default": list(Task), "dest": "tasks"},
     "train-fraction": {"type": float, "default": Fractions.train},
     "validation-fraction": {"type": float, "default": Fractions.validation},
@@ -69,12 +76,15 @@ _OPTIONS = {
     "resamples": {"type": int, "default": EvaluationSettings.resamples},
     "seed": {"type": int, "default": TrainingSettings.seed},
     "arrivals": {"required": True, "help": "folder in which new Parquet files appear"},
+    "arrivals-schema": {"help": "the arriving files' columns and types, if not those of a registry export"},
+    "batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most bytes of files in one batch"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; else stop when caught up"},
     "first-year": {"type": int, "required": True, "help": "year from which lodging figures carry"},
     "model": {"required": True, "help": "folder of one saved price model"},
 }
 _TABLES = "input csv file-names"
 _DELIVERIES = "input manifest strict-hash file-names"
+_ARRIVALS = "arrivals arrivals-schema batch-bytes every"
 _FRACTIONS = "train-fraction validation-fraction"
 _TRAINING = f"""
     {_FRACTIONS} label-quantile budget candidates tuning-folds backtest-folds subsampled-boosting
@@ -159,6 +169,13 @@ def _profile(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     _show(run_profile(_tables(spark, args), output, args.as_of, _fractions(args), chart_data=True))
 
 
+def _discover(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
+    """Load and profile all delivered CSV files with inferred columns and types."""
+    delivered = DeliveryFolder(spark, args.input)
+    profile = discovery.profile_files(delivered, output, args.as_of, args.date_columns)
+    _show(profile.orderBy("file_name", "column_name"))
+
+
 def _train(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Train, tune, test and save models. The output folder becomes a run folder."""
     settings = _training_settings(args)
@@ -200,8 +217,10 @@ def _robustness(spark: SparkSession, args: Arguments, output: RunFolder) -> None
 
 def _study(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Run everything from delivered files, or resume such a run."""
+    delivered = DeliveryFolder(spark, args.input)
     study = Study(
-        delivered=DeliveryFolder(spark, args.input),
+        delivered=lambda: delivered,
+        files_stamp=fingerprint(delivered.listing),
         manifest=read_manifest(spark, args.manifest),
         output=output,
         as_of=args.as_of,
@@ -213,31 +232,32 @@ def _study(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     _show(study.run())
 
 
-def _follow(job: Callable, args: Arguments, output: RunFolder, *static: object) -> None:
+def _follow(job: Callable, schema: str, args: Arguments, output: RunFolder, *static: object) -> None:
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    job(stream_table(args.arrivals, output), *static, output, trigger).query.awaitTermination()
+    arrivals = stream_table(args.arrivals, args.arrivals_schema or schema, output, args.batch_bytes)
+    job(arrivals, *static, output, trigger).query.awaitTermination()
 
 
 def _stream_rents(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Keep the monthly rent figures current from arriving contract lines."""
-    _follow(jobs.aggregate_rents, args, output)
+    _follow(jobs.aggregate_rents, RENT_CONTRACTS.export_schema, args, output)
 
 
 def _stream_master(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Append arriving transactions with their rent and lodging features."""
     context = MarketContext.of(_tables(spark, args), args.lodging_lag)
-    _follow(jobs.enrich_transactions, args, output, context, args.first_year)
+    _follow(jobs.enrich_transactions, TRANSACTIONS.export_schema, args, output, context, args.first_year)
 
 
 def _stream_prices(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Price arriving transactions with a saved model."""
     context = MarketContext.of(_tables(spark, args), args.lodging_lag)
-    _follow(jobs.score_prices, args, output, context, args.first_year, args.model)
+    _follow(jobs.score_prices, TRANSACTIONS.export_schema, args, output, context, args.first_year, args.model)
 
 
 def _stream_errors(spark: SparkSession, args: Arguments, output: RunFolder) -> None:
     """Keep monthly error figures current from arriving price predictions."""
-    _follow(jobs.monitor_errors, args, output, _tables(spark, args).transactions)
+    _follow(jobs.monitor_errors, PRICE_PREDICTIONS_SCHEMA, args, output, _tables(spark, args).transactions)
 
 
 # Each command with its options. A question mark makes a required option optional.
@@ -248,15 +268,16 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "master": (_master, f"{_TABLES} lodging-lag"),
     "refresh": (_refresh, f"{_TABLES} load-id"),
     "profile": (_profile, f"{_TABLES} {_FRACTIONS} as-of"),
+    "discover": (_discover, "input date-columns as-of"),
     "train": (_train, f"{_TABLES} task {_TRAINING}"),
     "evaluate": (_evaluate, "run resamples seed label-quantile"),
     "score": (_score, f"run {_TABLES}"),
     "robustness": (_robustness, "run input? csv file-names backtest-folds label-quantile"),
     "study": (_study, f"{_DELIVERIES} {_TRAINING} as-of resamples"),
-    "stream-rents": (_stream_rents, "arrivals every"),
-    "stream-master": (_stream_master, f"arrivals every {_TABLES} lodging-lag first-year"),
-    "stream-prices": (_stream_prices, f"arrivals every {_TABLES} lodging-lag first-year model"),
-    "stream-errors": (_stream_errors, f"arrivals every {_TABLES}"),
+    "stream-rents": (_stream_rents, _ARRIVALS),
+    "stream-master": (_stream_master, f"{_ARRIVALS} {_TABLES} lodging-lag first-year"),
+    "stream-prices": (_stream_prices, f"{_ARRIVALS} {_TABLES} lodging-lag first-year model"),
+    "stream-errors": (_stream_errors, f"{_ARRIVALS} {_TABLES}"),
 }
 
 
@@ -267,6 +288,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         subparser.add_argument("--output", required=True, help="folder for the results")
+        subparser.add_argument("--csv-copies", action="store_true", help="write result tables as CSV too")
         for option in options.split():
             flag, optional = option.rstrip("?"), {"required": False} if "?" in option else {}
             subparser.add_argument(f"--{flag}", **_OPTIONS[flag] | optional)
@@ -277,4 +299,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     spark = spark or build_session()
-    return args.command(spark, args, RunFolder(spark, args.output)) or 0
+    return args.command(spark, args, RunFolder(spark, args.output, args.csv_copies)) or 0

@@ -20,11 +20,11 @@ from parcelcast.operators.reshape import union_tagged
 from parcelcast.operators.splits import Timeline
 from parcelcast.plans import markdown
 from parcelcast.plans.master import MASTER_TABLE, MarketContext, master_timeline
-from parcelcast.plans.saved_run import SPLIT_SUMMARY, TrainedTask
+from parcelcast.plans.saved_run import MASTER_ORIGIN, SPLIT_SUMMARY, TrainedTask
 from parcelcast.session import concurrently, map_concurrently
 from parcelcast.sources.run_folder import RunFolder
 from parcelcast.sources.scratch import checkpointed
-from parcelcast.sources.tables import MarketTables
+from parcelcast.sources.tables import MarketTables, fingerprint
 
 _MODEL = ["model_name"]
 
@@ -68,13 +68,17 @@ def prepare_run(tables: MarketTables, run: RunFolder, settings: TrainingSettings
     spans = splits.describe_splits(timeline, None).select(
         "split_name", "row_count", "first_date", "last_date"
     )
-    *_, described = concurrently(
+    run.write_json(MASTER_ORIGIN, {})
+    *_, described, inputs = concurrently(
         run.spark,
         lambda: run.write_table(MASTER_TABLE, timeline.rows),
         lambda: run.write_table("backtest_fold_plan", splits.describe_folds(timeline, folds)),
         lambda: {row.split_name: row.asDict() for row in spans.collect()},
+        lambda: map_concurrently(run.spark, fingerprint, tables),
     )
     run.write_json(SPLIT_SUMMARY, [described[name] for name in splits.SPLIT_NAMES])
+    origin = {"inputs": inputs, "lodging_lag": settings.lodging_lag, **asdict(settings.fractions)}
+    run.write_json(MASTER_ORIGIN, origin)
     return timeline
 
 
@@ -175,7 +179,7 @@ class _Training:
         return overview
 
     def _trainer(self, fold: splits.Fold) -> Trainer:
-        return EncodedRows(self.timeline.training_rows(fold), self.encoders[fold]).trainer(self.target)
+        return EncodedRows.of_fold(self.timeline, fold, self.encoders[fold]).trainer(self.target)
 
     def _validate(self, learners: Mapping[str, Learner]) -> DataFrame:
         fold = self.timeline.validation_fold

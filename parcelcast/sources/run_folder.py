@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,12 @@ class RunFolder:
     """``tables/``, ``models/`` and ``summaries/`` below one root.
 
     Writing a name again replaces that one table or summary; nothing else in the folder is touched.
+    With ``csv_copies``, every table is written as CSV too.
     """
 
     spark: SparkSession
     root: str
+    csv_copies: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> RunFolder:
@@ -40,7 +42,7 @@ class RunFolder:
         return f"{self.root}/models"
 
     def child(self, name: str) -> RunFolder:
-        return RunFolder(self.spark, f"{self.root}/{name}")
+        return replace(self, root=f"{self.root}/{name}")
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}.parquet"
@@ -54,7 +56,10 @@ class RunFolder:
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as Parquet and return them as read back."""
         rows.write.mode("overwrite").parquet(self.table_path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
+        written = self.spark.read.schema(rows.schema).parquet(self.table_path(name))
+        if self.csv_copies:
+            self.write_csv(name, written)
+        return written
 
     def write_tables(
         self, tables: Mapping[str, DataFrame], prefix: str = ""
@@ -66,9 +71,10 @@ class RunFolder:
         return dict(zip(tables, written))
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Store rows as CSV with a header. An empty table is skipped."""
-        if not rows.isEmpty():
-            rows.write.mode("overwrite").csv(f"{self.root}/tables/{name}.csv", **_CSV_OPTIONS)
+        """Store rows as CSV with a header. An empty table is skipped, unless it replaces an earlier one."""
+        path = f"{self.root}/tables/{name}.csv"
+        if files.exists(self.spark, path) or not rows.isEmpty():
+            rows.write.mode("overwrite").csv(path, **_CSV_OPTIONS)
 
     def has_json(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.root}/summaries/{name}.json")

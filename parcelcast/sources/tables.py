@@ -42,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Text that changes with a table's content, but not with the order of its rows or where it lies."""
+    count, total = rows.selectExpr("count(1)", "sum(cast(xxhash64(*) AS decimal(20)))").first()
+    return f"{count}:{total}"
+
+
 def read_market(
     spark: SparkSession, data_dir: str, *, spread: Sequence[TableSchema] = ()
 ) -> MarketTables:

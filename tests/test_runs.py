@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +13,12 @@ import pandas as pd
 import pytest
 
 from parcelcast import cli
+from parcelcast.ml.targets import Task
 from parcelcast.plans import study
+from parcelcast.plans.saved_run import TrainedTask
+from parcelcast.plans.training import TrainingSettings, prepare_run
 from parcelcast.sources.deliveries import DeliveryFolder
-from parcelcast.sources.tables import read_table
+from parcelcast.sources.tables import read_market, read_table
 
 TASKS = ("regression", "classification")
 
@@ -37,7 +42,8 @@ def output(spark, data_dir, tmp_path_factory) -> Path:
     delivered = DeliveryFolder.unpack(read_table(spark, data_dir, "raw_files"))
     line = f"""
         study --input {delivered.path} --manifest {data_dir}/manifest_entries.parquet --output {target}
-        --budget quick --tuning-folds 2 --backtest-folds 2 --train-fraction 0.6 --label-quantile 0.7"""
+        --budget quick --tuning-folds 2 --backtest-folds 2 --train-fraction 0.6 --label-quantile 0.7
+        --csv-copies"""
 
     def stop(*_):
         raise InterruptedError
@@ -72,6 +78,51 @@ def test_training_leaves_models_and_tables(output, task):
     assert "procedure_area" in set(table(run, f"{task}_permutation_importance").feature_name)
 
 
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        ("run", "regression_test_metrics"),
+        ("evaluation", "regression_error_by_year"),
+        ("robustness", "overview"),
+    ],
+)
+def test_tables_have_csv_copies(output, job, name):
+    copy = pd.concat(map(pd.read_csv, (output / job / "tables" / f"{name}.csv").glob("*.csv")))
+    assert copy.shape == table(output / job, name).shape
+
+
+def test_an_empty_table_replaces_an_earlier_csv(spark, folder):
+    folder.write_csv("never", spark.range(0))
+    for rows in (3, 0):
+        folder.write_csv("emptied", spark.range(rows))
+    assert [path.name for path in Path(folder.root, "tables").iterdir()] == ["emptied.csv"]
+    assert spark.read.csv(f"{folder.root}/tables/emptied.csv", header=True).count() == 0
+
+
+def test_a_task_is_finished_only_for_its_own_master_table(spark, small_dir, folder):
+    tables, trained = read_market(spark, small_dir), TrainedTask(folder, Task.REGRESSION)
+    fewer_rents = tables._replace(rent_contracts=tables.rent_contracts.where("line_number = 1"))
+    prepare_run(tables, folder, TrainingSettings())
+    trained.mark_finished({})
+    for inputs, lag, is_finished in ((tables, 1, False), (fewer_rents, 0, False), (tables, 0, True)):
+        prepare_run(inputs, folder, TrainingSettings(lodging_lag=lag))
+        assert trained.is_finished == is_finished
+
+
+def test_a_study_resumes_only_under_the_same_inputs_and_settings(spark, folder):
+    first = study.Study(pytest.fail, "files", spark.range(3), folder, datetime.datetime(2026, 1, 1))
+    changes = {
+        "as_of": datetime.datetime(2026, 1, 2),
+        "files_stamp": "other files",
+        "manifest": spark.range(1, 4),
+        "training": TrainingSettings(seed=1),
+    }
+    for name, value in changes.items():
+        first._stages({"stage": lambda: [("subject", "measure", 1)]})
+        (row,) = replace(first, **{name: value})._stages({"stage": lambda: [("subject", "measure", 2)]})
+        assert row[-2:] == ((1, True) if name == "as_of" else (2, False))
+
+
 def test_dummy_metrics_are_exact(output):
     master = table(output / "run", "master")
     prices = dict(list(master.groupby("split_name").actual_worth))
