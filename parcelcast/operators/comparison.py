@@ -12,6 +12,8 @@ from parcelcast.operators.ordering import tolerant_rank, top_per_group
 from parcelcast.operators.reshape import union_tagged, unpivot
 
 LOWER_IS_BETTER = ("mse", "rmse", "mae", "brier_score")
+# A smaller deviation between rates is rounding noise.
+_LEAST_RATE_DEVIATION = 1e-12
 
 
 def leaderboard(
@@ -107,6 +109,16 @@ def summarize_folds(metrics: DataFrame, by: Sequence[str], names: Sequence[str])
     return metrics.groupBy(*by).agg(*named(figures))
 
 
+def summarize_classifier_folds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: ``folds``, those with an AUC, and the mean and deviation of accuracy, F1 and AUC."""
+    figures = {"folds": "int(count(fold))", "roc_auc_folds": "int(count(roc_auc))"}
+    for name in ("accuracy", "f1", "roc_auc"):
+        deviation = f"IF(stddev_samp({name}) < {_LEAST_RATE_DEVIATION}D, 0D, stddev_samp({name}))"
+        figures |= {f"mean_{name}": f"avg({name})", f"sd_{name}": deviation}
+    summary = metrics.groupBy(*by).agg(*named(figures))
+    return summary.select("*", *named(roc_auc_instability="try_divide(sd_roc_auc, mean_roc_auc)"))
+
+
 def paired_fold_deltas(
     metrics: DataFrame,
     by: Sequence[str],

@@ -207,6 +207,13 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.summarize_folds(metrics, ["run_id", "feature_set"], _PRICE_METRICS)
 
 
+def classification_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's mean accuracy, F1 and AUC, and their stability over the folds of every run."""
+    predictions = read_table(spark, data_dir, "class_backtest_predictions")
+    metrics = class_metrics.classification_metrics(predictions, [*_MODEL, "fold"])
+    return comparison.summarize_classifier_folds(metrics, _MODEL)
+
+
 def paired_fold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold by fold, how much each richer feature set improves on its baseline."""
     return comparison.paired_fold_deltas(

@@ -26,20 +26,25 @@ def _rates(called: str) -> str:
 
 _PRICE_METRICS = f"price_metrics AS ({_price_metrics('price_predictions', _GROUP)})"
 
-# The AUC comes from the rank sum of the positives (Mann and Whitney).
-_CLASS_METRICS = f"""
+
+def _class_metrics(table: str, keys: str) -> str:
+    """The AUC comes from the rank sum of the positives (Mann and Whitney)."""
+    return f"""
     ranked AS (
-        SELECT *, rank() OVER (PARTITION BY {_GROUP} ORDER BY y_score)
-                  + (count(*) OVER (PARTITION BY {_GROUP}, y_score) - 1) / 2 AS mid_rank
-        FROM class_predictions WHERE y_score IS NOT NULL),
+        SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY y_score)
+                  + (count(*) OVER (PARTITION BY {keys}, y_score) - 1) / 2 AS mid_rank
+        FROM {table} WHERE y_score IS NOT NULL),
     areas AS (
-        SELECT {_GROUP}, (sum(mid_rank * y_true) - sum(y_true) * (sum(y_true) + 1) / 2)
+        SELECT {keys}, (sum(mid_rank * y_true) - sum(y_true) * (sum(y_true) + 1) / 2)
                          / nullif(sum(y_true) * sum(1 - y_true), 0) AS roc_auc
         FROM ranked GROUP BY ALL),
     class_metrics AS (
-        SELECT {_GROUP}, count(*) AS row_count, avg((y_true = y_pred)::INT) AS accuracy,
+        SELECT {keys}, count(*) AS row_count, avg((y_true = y_pred)::INT) AS accuracy,
                {_rates("y_pred = 1")}, max(roc_auc) AS roc_auc
-        FROM class_predictions LEFT JOIN areas USING ({_GROUP}) GROUP BY {_GROUP})"""
+        FROM {table} LEFT JOIN areas USING ({keys}) GROUP BY {keys})"""
+
+
+_CLASS_METRICS = _class_metrics("class_predictions", _GROUP)
 
 
 def _leaderboard(table: str, signs: dict[str, str]) -> str:
@@ -282,6 +287,17 @@ BACKTEST_SUMMARY = f"""
            stddev_samp(r2) AS sd_r2, sd_rmse / nullif(mean_rmse, 0) AS rmse_instability
     FROM fits GROUP BY run_id, feature_set"""
 
+_RATE_SUMMARIES = ", ".join(
+    f"avg({name}) AS mean_{name}, stddev_samp({name}) * (stddev_samp({name}) >= 1e-12)::INT AS sd_{name}"
+    for name in ("accuracy", "f1", "roc_auc")
+)
+
+CLASSIFICATION_BACKTEST_SUMMARY = f"""
+    WITH {_class_metrics("class_backtest_predictions", "run_id, model_name, fold")}
+    SELECT run_id, model_name, count(*)::INT AS folds, count(roc_auc)::INT AS roc_auc_folds,
+           {_RATE_SUMMARIES}, sd_roc_auc / nullif(mean_roc_auc, 0) AS roc_auc_instability
+    FROM class_metrics GROUP BY run_id, model_name"""
+
 PAIRED_FOLD_DELTAS = f"""
     WITH {_FITS},
     long AS (FROM fits UNPIVOT INCLUDE NULLS (value FOR metric IN (rmse, mae, r2)))

@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, write_like
 
 TABLES = """
     property_transactions rent_contracts hotel_stats raw_files price_predictions class_predictions
-    backtest_predictions""".split()
+    backtest_predictions class_backtest_predictions""".split()
 
 
 def _stated_queries() -> dict[str, tuple]:
@@ -43,7 +43,7 @@ NOTABLE_WHEN_EMPTY = """
     build_master_table rent_trailing_windows hotel_annual_features backtest_fold_plan high_value_labels
     split_summary baseline_predictions category_vocabulary top_missing_columns join_key_overlap
     size_price_loglog_fit value_histograms numeric_summary correlation_matrix classification_leaderboard
-    stream_rent_aggregates""".split()
+    stream_rent_aggregates classification_backtest_summary""".split()
 
 
 @pytest.fixture(scope="module")
