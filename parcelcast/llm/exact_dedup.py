@@ -53,7 +53,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     verdicts = stored(exact_copy_groups(docs), "verdicts")
     rest = without_ids(docs, verdicts.where("NOT kept"))
-    split = verdicts.groupBy("doc_id").agg((F.min("kept") != F.max("kept")).alias("is_split")).where("is_split")
+    is_split = (F.min("kept") != F.max("kept")).alias("is_split")
+    split = verdicts.groupBy("doc_id").agg(is_split).where("is_split")
     if not split.count():
         return rest
 

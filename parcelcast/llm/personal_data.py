@@ -26,7 +26,9 @@ from parcelcast.sources.scratch import stored
 _PATTERN = ["side", "phrase"]
 _CUES = pa.list_(pa.struct({"side": pa.string(), "phrase": pa.string()}))
 _MENTIONS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "cues": _CUES})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "cues": _CUES}
+    )
 )
 _MENTIONS_SQL = (
     "array<struct<kind string, start bigint, end bigint, value string, "
@@ -53,7 +55,7 @@ class Bootstrap:
 
 
 class Findings(NamedTuple):
-    """``documents``: ``doc_id`` and ``spans``. ``patterns``: ``side``, ``phrase``, ``kind``, ``confidence``."""
+    """Each document's ``spans``, and each pattern's ``side``, ``phrase``, ``kind`` and ``confidence``."""
 
     documents: DataFrame
     patterns: DataFrame

@@ -24,7 +24,9 @@ def initial_parameters(input_size: int, state_size: int, random: np.random.Gener
         "recurrent": (2, 3, state_size, state_size),
         "heads": (2, state_size, 2),
     }
-    return {name: random.normal(0, 0.5 / shape[-2] ** 0.5, shape).astype("f") for name, shape in shapes.items()}
+    return {
+        name: random.normal(0, 0.5 / shape[-2] ** 0.5, shape).astype("f") for name, shape in shapes.items()
+    }
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -107,13 +107,15 @@ def _band_entries(
 ) -> pa.RecordBatch:
     """The entries of documents in one band each, the band being named by its largest size."""
     segment_counts = tops * (100 - similarity.percent) // similarity.percent + 1
-    neighbourhoods = np.clip(segment_counts // _SEGMENTS_PER_NEIGHBOURHOOD, _LEAST_NEIGHBOURHOODS, segment_counts)
+    wanted = np.maximum(segment_counts // _SEGMENTS_PER_NEIGHBOURHOOD, _LEAST_NEIGHBOURHOODS)
+    neighbourhoods = np.minimum(wanted, segment_counts)
     needed = similarity.most_differences(sizes, np.minimum(sizes, tops)) + 1
     spare = segment_counts + neighbourhoods - needed
 
     owners, segments = np.repeat(np.arange(len(sizes)), segment_counts), ranges(0, segment_counts)
     high_bits = (shingles >> np.uint64(33)).astype(np.int64)
-    subsets = np.repeat(bounds_of(segment_counts)[:-1], sizes) + (high_bits * segment_counts.repeat(sizes) >> 31)
+    shingle_segments = high_bits * segment_counts.repeat(sizes) >> 31
+    subsets = np.repeat(bounds_of(segment_counts)[:-1], sizes) + shingle_segments
     # A subset's signature is the sum of its shingles' hashes, so a deletion is a subtraction.
     signatures = random_bits(random_bits(0, tops)[owners], segments)
     np.add.at(signatures, subsets, shingles)

@@ -113,5 +113,6 @@ class Words(NamedTuple):
         starts, lengths = ranges(self.bounds[:-1], counts), np.repeat(self.counts, counts)
         hashes = word_hashes.take(starts)
         for offset in range(1, width):
-            hashes = np.where(offset < lengths, random_bits(hashes, word_hashes[offset:].take(starts)), hashes)
+            extended = random_bits(hashes, word_hashes[offset:].take(starts))
+            hashes = np.where(offset < lengths, extended, hashes)
         return hashes, counts

@@ -53,7 +53,8 @@ def fit_toxicity(
     texts = ids_and_texts(docs)
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
     lengths = texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("length"))
-    eligible = stored(lengths.where(F.col("length").between(1, sample.longest_text)).join(marks, "doc_id"), "labelled")
+    fitting = lengths.where(F.col("length").between(1, sample.longest_text))
+    eligible = stored(fitting.join(marks, "doc_id"), "labelled")
     toxic_share = eligible.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
 
     chosen = {}
@@ -63,7 +64,8 @@ def fit_toxicity(
         running = accumulate(row.length for row in rows)
         chosen |= {row.doc_id: is_toxic for row, total in zip(rows, running) if total <= sample.characters}
     is_chosen = f"doc_id IN ({', '.join(map(str, chosen)) or 'NULL'})"
-    drawn = texts.where(is_chosen).groupBy("doc_id").agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
+    once_each = texts.where(is_chosen).groupBy("doc_id").agg(F.max("text").alias("text"))
+    drawn = once_each.toArrow().sort_by("doc_id")
     is_toxic = np.array([chosen[doc_id] for doc_id in drawn["doc_id"].to_pylist()], bool)
     return fit_on_sample(drawn["text"].combine_chunks(), is_toxic, toxic_share, network)
 
@@ -105,7 +107,8 @@ def _score(docs: DataFrame, model: ToxicityModel | ConstantModel) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(part["text"]) for part in small_batches([pa.record_batch({"text": texts})])]
+        batches = small_batches([pa.record_batch({"text": texts})])
+        parts = [shared.value.scores(batch["text"]) for batch in batches]
         return pa.array(np.concatenate([[], *parts]))
 
     return toxicity(F.coalesce("text", F.lit("")))

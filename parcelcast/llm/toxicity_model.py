@@ -117,7 +117,8 @@ def train(words: Words, is_toxic: np.ndarray, toxic_share: float, network: Netwo
 
     evidence = _evidence(counts, class_sizes)
     telling, firsts = np.unique(keys[evidence > 0], return_index=True)
-    return ToxicityModel(network.window_words, parameters, embedded, pd.Series(evidence[evidence > 0][firsts], telling))
+    by_key = pd.Series(evidence[evidence > 0][firsts], telling)
+    return ToxicityModel(network.window_words, parameters, embedded, by_key)
 
 
 def _document_counts(words: Words, keys: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
@@ -174,7 +175,8 @@ def _gradients(
     slopes, by_input = forward.gradients(by_output.astype("f"))
     slopes["verdict"] = np.array([by_output.sum(), errors @ np.log(totals), errors.sum()])
     by_word, by_spelling = np.split(by_input.T[: 2 * _EMBEDDING_SIZE], 2)
-    for name, rows, columns in (("words", word_rows[:, None], by_word), ("characters", characters, by_spelling)):
+    embeddings = (("words", word_rows[:, None], by_word), ("characters", characters, by_spelling))
+    for name, rows, columns in embeddings:
         sums = [np.bincount(rows.ravel(), c.repeat(rows.shape[1]), len(parameters[name])) for c in columns]
         slopes[name] = np.column_stack(sums)
     return slopes
