@@ -44,7 +44,8 @@ class Numbering:
         """The rows numbered from ``start`` up to ``end``. The bounds reach the scan, as marks."""
         first = f"{constant(self.starts, 'array<bigint>')}[int(shiftright(_mark, {_ROW_BITS}))]"
         inside = self.marked.where(f"_mark >= {self._mark(start)}L AND _mark < {self._mark(end)}L")
-        return inside.selectExpr(f"{first} + _mark % {2**_ROW_BITS} AS {quoted(self.name)}", "* EXCEPT (_mark)")
+        number = f"{first} + _mark % {2**_ROW_BITS} AS {quoted(self.name)}"
+        return inside.selectExpr(number, "* EXCEPT (_mark)")
 
     def _mark(self, number: int) -> int:
         partition = bisect_right(self.starts, number) - 1

@@ -43,7 +43,8 @@ def test_lookups_over_the_limit_are_not_broadcast(spark, small_dir, plan_of, lar
 def test_the_bounds_of_a_fold_reach_the_scan(spark, small_dir, plan_of):
     timeline = feature_timeline(read_market(spark, small_dir))
     plan = plan_of(timeline.test_rows(timeline.validation_fold))
-    assert f"GreaterThanOrEqual(_mark,{timeline.train_rows}), LessThan(_mark,{timeline.development_rows})" in plan
+    start, end = timeline.train_rows, timeline.development_rows
+    assert f"GreaterThanOrEqual(_mark,{start}), LessThan(_mark,{end})" in plan
 
 
 def test_top_errors_are_cut_before_the_shuffle(spark, small_dir, plan_of):
