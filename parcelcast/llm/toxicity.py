@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -74,10 +75,9 @@ def fit_on_sample(
     texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, network: Network = Network()
 ) -> ToxicityModel | ConstantModel:
     """Fit on texts in memory. Near copies go first, or their every word would pass for evidence."""
-    hashes, counts = words_of(texts).phrase_hashes(3)
     seen, kept = (set(), set()), []
-    for number, (start, end) in enumerate(pairwise(bounds_of(counts))):
-        sketch, known = set(np.unique(hashes[start:end])[:_SKETCH_SIZE].tolist()), seen[int(is_toxic[number])]
+    for number, sketch in enumerate(_sketches(texts)):
+        known = seen[int(is_toxic[number])]
         if 4 * len(sketch & known) < 3 * len(sketch):
             kept.append(number)
         known |= sketch
@@ -86,6 +86,13 @@ def fit_on_sample(
     return train(words_of(texts.take(kept)), is_toxic[kept], toxic_share, network)
 
 
+def _sketches(texts: pa.Array) -> Iterator[set[int]]:
+    for batch in small_batches([pa.record_batch({"text": texts})]):
+        hashes, counts = words_of(batch["text"]).phrase_hashes(3)
+        for start, end in pairwise(bounds_of(counts)):
+            yield set(np.unique(hashes[start:end])[:_SKETCH_SIZE].tolist())
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel | ConstantModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from a score of 0.5 on.
 
