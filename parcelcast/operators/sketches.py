@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,15 +14,36 @@ from parcelcast.operators.reshape import numeric_cells, numeric_column_names, un
 
 # Sketches from all tasks are first merged into this many, so that no task receives them all.
 _MERGE_GROUPS = 256
+# KLL sketches of this size are off by about 0.0002 in rank, and exact for fewer values.
+_SKETCH_SIZE = 16_384
 
 
-def approx_quantiles(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per numeric column: exact count and extremes, and quantiles within ``rank_error`` in rank."""
-    levels = literal_list(SUMMARY_LEVELS.values())
-    sketch = f"percentile_approx(value, array({levels}), {int(1 / rank_error)})"
-    estimates = {name: f"{sketch}[{index}]" for index, name in enumerate(SUMMARY_LEVELS)}
-    figures = named(value_count="count(value)", min_value="min(value)", **estimates, max_value="max(value)")
-    return union_all([numeric_cells(table), numeric_column_names(table)]).groupBy("column_name").agg(*figures)
+def _sketched(rows: DataFrame, by: Sequence[str], value: str, levels: Iterable[float]) -> DataFrame:
+    """Per group: ``value_count``, ``min_value``, ``max_value`` and an array of estimated ``quantiles``."""
+    partial = named(
+        n=f"count({value})",
+        low=f"min({value})",
+        high=f"max({value})",
+        sketch=f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})",
+    )
+    merged = f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
+    estimates = f"kll_sketch_get_quantile_double({merged}, array({literal_list(levels)}))"
+    figures = named(
+        value_count="sum(n)",
+        min_value="min(low)",
+        max_value="max(high)",
+        quantiles=f"IF(sum(n) > 0, {estimates}, NULL)",
+    )
+    merge_group = named(_group=f"spark_partition_id() % {_MERGE_GROUPS}")
+    return rows.groupBy(*by, *merge_group).agg(*partial).groupBy(*by).agg(*figures)
+
+
+def approx_quantiles(table: DataFrame) -> DataFrame:
+    """Per numeric column: exact count and extremes, and quantiles well within 0.001 in rank."""
+    cells = union_all([numeric_cells(table), numeric_column_names(table)])
+    estimates = named({name: f"quantiles[{index}]" for index, name in enumerate(SUMMARY_LEVELS)})
+    sketched = _sketched(cells, ["column_name"], "value", SUMMARY_LEVELS.values())
+    return sketched.select("column_name", "value_count", "min_value", *estimates, "max_value")
 
 
 def approx_cardinality(table: DataFrame, precision_bits: int = 15) -> DataFrame:
@@ -79,9 +100,9 @@ def approx_ranking_quality(
 def _score_cells(predictions: DataFrame, by: Sequence[str], resolution_bits: int) -> DataFrame:
     """Class counts per group and ``cell``. Odd cells are the cuts, even ones the ranges between."""
     cut_count = 2**resolution_bits - 1
-    levels = f"array({literal_list(step / (cut_count - 1) for step in range(cut_count))})"
-    sketch = f"array_distinct(percentile_approx(y_score, {levels}, {4 * cut_count}))"
-    cuts = Lookup.of(predictions.where("y_true = 1").groupBy(*by).agg(*named(cuts=sketch)), by)
+    levels = (step / (cut_count - 1) for step in range(cut_count))
+    sketched = _sketched(predictions.where("y_true = 1"), by, "y_score", levels)
+    cuts = Lookup.of(sketched.select(*by, *named(cuts="array_distinct(quantiles)")), by)
 
     strides = literal_list(2**bit for bit in reversed(range(resolution_bits)))
     binary_search = (
