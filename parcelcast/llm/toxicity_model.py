@@ -24,7 +24,9 @@ _EMBEDDING_SIZE = 4
 _LEAST_DOCUMENTS = 20
 # Embeddings could memorise the sample, so they learn this much more slowly than the rest.
 _EMBEDDING_PACE = 0.02
-# The windows' sum is taken to be at least this, so that clean texts of any length score alike.
+# A verdict adds up this many of a text's worst windows, so that length alone cannot condemn it.
+_WORST_WINDOWS = 12
+# Their sum is taken to be at least this, which keeps its logarithm from rewarding ever cleaner windows.
 _FLOOR = 0.05
 
 
@@ -77,7 +79,8 @@ class ToxicityModel:
         inputs = _inputs(self.parameters, word_rows, characters, evidence)
         places, owners = _windows(words.counts, self.window_words)
         outputs = window_outputs(self.parameters, inputs, np.append(words.codes, -1)[places])
-        chances, _ = _verdicts(self.parameters, outputs, owners, len(texts))
+        worst = _are_worst(outputs, owners)
+        chances, _ = _verdicts(self.parameters, outputs[worst], owners[worst], len(texts))
         return chances * (words.counts > 0)
 
 
@@ -153,10 +156,17 @@ def _windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(within < lengths[owners], bounds_of(lengths)[owners] + within, -1), owners
 
 
+def _are_worst(outputs: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each window is among those of its text with the highest outputs."""
+    ranks = np.empty(len(outputs), int)
+    ranks[np.lexsort((-outputs, owners))] = ranges(0, np.bincount(owners))
+    return ranks < _WORST_WINDOWS
+
+
 def _verdicts(
     parameters: Parameters, outputs: np.ndarray, owners: np.ndarray, text_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's chance, and the sum over its windows behind it. No window can offset another."""
+    """Each text's chance, and the sum over the given windows behind it. No window can offset another."""
     shift, gain, bias = parameters["verdict"]
     totals = _FLOOR + np.bincount(owners, np.logaddexp(0, outputs + shift), text_count)
     return sigmoid(gain * np.log(totals) + bias), totals
@@ -168,9 +178,10 @@ def _gradients(
     """The slopes of the weighted log loss of some documents."""
     (word_rows, characters, _), (places, owners) = read, windows
     forward = TrainingPass(parameters, _inputs(parameters, *read), places)
-    chances, totals = _verdicts(parameters, forward.outputs, owners, len(labels))
+    worst = _are_worst(forward.outputs, owners)
+    chances, totals = _verdicts(parameters, forward.outputs[worst], owners[worst], len(labels))
     (shift, gain, _), errors = parameters["verdict"], weights * (chances - labels)
-    by_output = (gain * errors / totals)[owners] * sigmoid(forward.outputs + shift)
+    by_output = worst * (gain * errors / totals)[owners] * sigmoid(forward.outputs + shift)
 
     slopes, by_input = forward.gradients(by_output.astype("f"))
     slopes["verdict"] = np.array([by_output.sum(), errors @ np.log(totals), errors.sum()])
