@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.sources.scratch import stored
+from parcelcast.llm.grouping import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``doc_id`` that links of ``doc_id`` and ``other_id`` lead to a smaller one, with the smallest.
+    """For stored links of ``doc_id`` and ``other_id``: each id that reaches a smaller, and the smallest.
 
     Every id points to its smallest neighbour. In each step that pointer jumps to the neighbour's own,
     and all other links move to the ids that their ends point to. The number of links never grows and
     paths halve. No neighbour list is gathered; adaptive execution splits the joins of a huge component.
     """
+    scratch = Scratch.sized_for(links)
     edges = links.selectExpr("greatest(doc_id, other_id) AS high", "least(doc_id, other_id) AS low")
-    edges = stored(edges.where("high != low"), "links")
+    edges = edges.where("high != low")
     while True:
-        pointers = stored(edges.groupBy("high").agg(F.min("low").alias("pointer")), "pointers")
+        pointers = scratch.store(edges.groupBy("high").agg(F.min("low").alias("pointer")), "pointers")
         pointed = edges.join(pointers, "high").join(pointers.toDF("low", "low_pointer"), "low", "left")
         ends = "IF(low = pointer, high, pointer), coalesce(low_pointer, low)"
         moved = pointed.selectExpr(
@@ -26,6 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             f"least({ends}) AS low",
             "low != pointer OR low_pointer IS NOT NULL AS has_moved",
         )
-        edges = stored(moved.where("high != low"), "links")
-        if edges.where("has_moved").isEmpty():
+        edges = scratch.store(moved.where("high != low"), "links")
+        if not edges.where("has_moved").count():
             return pointers.toDF("doc_id", "component_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
 from parcelcast.llm.components import connected_components
+from parcelcast.llm.grouping import Scratch, with_group_totals
 from parcelcast.llm.segments import DETAILS, ENTRY_SCHEMA, Similarity, index_entries
 from parcelcast.llm.selection import without_ids
 from parcelcast.llm.text import ids_and_texts
@@ -56,7 +57,8 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
     texts = ids_and_texts(docs).dropna(subset="doc_id")
     entries = stored(_repeated_entries(texts, similarity), "entries")
     sizes = entries.where("n_shingles > 0").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    return sizes, connected_components(spanning_links(_allocated(entries), texts, similarity))
+    links = spanning_links(_allocated(entries), texts, similarity, Scratch.sized_for(entries))
+    return sizes, connected_components(links)
 
 
 def _repeated_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,7 +77,7 @@ def _repeated_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .selectExpr("* EXCEPT (heat)", salt)
         .selectExpr("*", "count(1) OVER (PARTITION BY signature, salt) AS occurrences")
         .where("occurrences > 1 OR salt > 0 OR n_shingles > 0")
-        .select("signature", "doc_id", "n_shingles", *named(DETAILS))
+        .select("signature", "salt", "doc_id", "n_shingles", *named(DETAILS))
     )
 
 
@@ -87,8 +89,12 @@ def _allocated(entries: DataFrame) -> DataFrame:
     lists, and each document leaves out as many of its dearest units as it has to ``spare``. A second
     unit is charged for the first as well, so it always goes before it.
     """
-    lengths = named(subsets="count_if(NOT is_deletion)", deletions="count_if(is_deletion)")
-    lists = stored(entries.where("is_indexed").groupBy("signature").agg(*lengths), "list-lengths")
+    listed = with_group_totals(
+        entries,
+        "signature",
+        subsets="count_if(is_indexed AND NOT is_deletion)",
+        deletions="count_if(is_indexed AND is_deletion)",
+    )
     others = "subsets - int(is_indexed AND NOT is_deletion)"
     # Unit 0 is not a lookup but the entry's own place in the index.
     uses = f"""stack(3,
@@ -96,17 +102,16 @@ def _allocated(entries: DataFrame) -> DataFrame:
         IF(is_deletion, 2, 1), false, {others}, {others},
         IF(has_neighbourhood AND NOT is_deletion, 2, NULL), true, deletions, deletions + {others}
     ) AS (unit, among_deletions, matches, charge)"""
+    cost = "sum(charge) OVER (PARTITION BY doc_id, is_indexed, segment, unit) AS cost"
+    place = "dense_rank() OVER (PARTITION BY doc_id, is_indexed ORDER BY cost DESC, unit DESC, segment)"
+    centrality = "sum(IF(is_indexed AND unit = 1, matches, 0)) OVER (PARTITION BY doc_id)"
+    posting = named(bucket="xxhash64(signature, among_deletions)", is_probe="unit > 0")
     return (
-        entries.join(lists, "signature")
-        .selectExpr("doc_id", "signature", "is_indexed", "segment", "spare", uses)
+        listed.selectExpr("doc_id", "signature", "salt", "is_indexed", "segment", "spare", uses)
         .where("unit = 0 OR unit > 0 AND charge > 0")
         .repartition("doc_id")
-        .selectExpr("*", "sum(charge) OVER (PARTITION BY doc_id, is_indexed, segment, unit) AS cost")
-        .selectExpr(
-            "*",
-            "dense_rank() OVER (PARTITION BY doc_id, is_indexed ORDER BY cost DESC, unit DESC, segment) AS place",
-        )
-        .selectExpr("*", "sum(IF(is_indexed AND unit = 1, matches, 0)) OVER (PARTITION BY doc_id) AS centrality")
+        .selectExpr("*", cost)
+        .select("*", *named(place=place, centrality=centrality))
         .where("unit = 0 OR matches > 0 AND place > spare")
-        .selectExpr("xxhash64(signature, among_deletions) AS bucket", "doc_id", "unit > 0 AS is_probe", "centrality")
+        .select("doc_id", "salt", "centrality", *posting)
     )

@@ -1,8 +1,9 @@
 """From buckets of candidates to verified links, without listing the pairs of any bucket.
 
-Each candidate is first compared with one pivot, the most central document in its buckets. That settles
-a group of near copies in time linear in its size. What it leaves open is compared in tiles of bounded
-size, each of which returns only enough links to connect what it found.
+Each candidate is first compared with one pivot, the most central document in its buckets. Those with the
+same pivot and outcome are a family. That settles a group of near copies in time linear in its size.
+Families that still have a question open are pooled into clans. Clans that meet in a bucket are compared
+in tiles of bounded size, each of which returns only enough links to connect what it found.
 """
 
 from __future__ import annotations
@@ -15,43 +16,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
+from parcelcast.llm.grouping import Scratch, with_group_totals
 from parcelcast.llm.segments import Similarity
 from parcelcast.llm.selection import likely_among
-from parcelcast.sources.scratch import stored
 
 # A tile is two blocks of about this many bytes of text. Each document is charged some more, which
 # bounds their number too.
-BLOCK_BYTES = 2 * 1024**2
+_BLOCK_BYTES = 2 * 1024**2
 _BYTES_PER_DOCUMENT = 2048
 _SHINGLES_PER_PRODUCT = 2048
+_LINK_SCHEMA = "doc_id bigint, other_id bigint"
 
 
 def spanning_links(
-    postings: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
+    postings: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """Rows of ``doc_id`` and ``other_id`` that connect just what all similar candidates connect.
+    """Stored rows of ``doc_id`` and ``other_id`` that connect just what all similar candidates connect.
 
-    ``postings`` has ``bucket``, ``doc_id``, ``is_probe`` and ``centrality``. Each document that probes a
-    bucket is a candidate partner of each that is listed there.
+    ``postings`` has ``bucket``, its ``salt``, ``doc_id``, ``is_probe`` and ``centrality``. Each document
+    that probes a bucket is a candidate partner of each that is listed there.
     """
-    postings = stored(postings, "postings")
-    buckets = postings.groupBy("bucket").agg(
-        *named(is_probed="bool_or(is_probe)", centre="max(struct(centrality, doc_id))")
-    )
-    live = stored(postings.join(stored(buckets.where("is_probed"), "buckets"), "bucket"), "live-postings")
-    candidates = live.groupBy("doc_id").agg(*named(pivot="max(centre).doc_id", probes="bool_or(is_probe)"))
-    members = _compared_with_pivots(stored(candidates, "candidates"), texts, similarity)
-    settled = members.where("family.is_linked").selectExpr("doc_id", "family.pivot AS other_id")
-    tiles = _open_tiles(live, members, block_bytes).groupBy("tile")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(similarity, tile)
 
-    return settled.union(tiles.applyInArrow(compare, "doc_id bigint, other_id bigint"))
+    postings = with_group_totals(
+        scratch.store(postings, "postings"),
+        "bucket",
+        is_probed="bool_or(is_probe)",
+        centre="max(struct(centrality, doc_id))",
+    )
+    per_document = named(
+        centre="max(centre)",
+        probes="bool_or(is_probe)",
+        postings="collect_set(struct(bucket, is_probe))",
+    )
+    # A document has only so many postings, so there is nothing to gain from aggregating them twice.
+    gathered = postings.where("is_probed").repartition("doc_id").groupBy("doc_id").agg(*per_document)
+    candidates = scratch.store(gathered, "candidates")
+    wanted = likely_among(texts, candidates).repartition("doc_id").distinct()
+    with_text = scratch.store(wanted.join(candidates, "doc_id"), "candidate-texts")
+    members = scratch.store(_compared_with_pivots(with_text, similarity), "families")
 
+    settled = members.where("family.is_linked").selectExpr("doc_id", "family.pivot AS other_id")
+    found = _open_tiles(members, scratch).groupBy("tile").applyInArrow(compare, _LINK_SCHEMA)
+    return settled.union(scratch.store(found, "tile-links"))
 
-def _compared_with_pivots(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's text and ``family``: its pivot, whether the two link, and if not, whether it probes."""
+
+def _compared_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each candidate's ``family``: its pivot, whether the two link, and if not, whether it probes."""
 
     def links(text: str, other: str) -> bool:
         if text == other:
@@ -63,37 +76,70 @@ def _compared_with_pivots(candidates: DataFrame, texts: DataFrame, similarity: S
     def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array((links(a.as_py(), b.as_py()) for a, b in zip(left, right)), pa.bool_())
 
-    with_text = stored(likely_among(texts, candidates).join(candidates, "doc_id"), "candidate-texts")
-    pivots = with_text.selectExpr("doc_id AS pivot", "text AS pivot_text")
-    compared = with_text.join(pivots, "pivot").withColumn("is_linked", are_similar("text", "pivot_text"))
-    family = "struct(pivot, is_linked, probes OR is_linked AS probes) AS family"
-    return stored(compared.selectExpr("doc_id", "text", "octet_length(text) AS bytes", family), "families")
+    pivots = candidates.selectExpr("doc_id AS pivot", "text AS pivot_text")
+    paired = candidates.join(pivots, F.col("centre.doc_id") == F.col("pivot"))
+    described = named(
+        family="struct(pivot, is_linked, probes OR is_linked AS probes)",
+        bytes=f"octet_length(text) + {_BYTES_PER_DOCUMENT}",
+    )
+    compared = paired.withColumn("is_linked", are_similar("text", "pivot_text"))
+    return compared.select("doc_id", "text", "centre", "postings", *described)
 
 
-def _open_tiles(live: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """The texts of every two families that meet in a bucket, and that their pivot has not connected."""
-    blocks = f"int(ceil(sum(bytes + {_BYTES_PER_DOCUMENT}) / {block_bytes}))"
-    families = stored(members.groupBy("family").agg(*named(blocks=blocks)), "family-sizes")
-    present = live.join(members.select("doc_id", "family"), "doc_id").select("bucket", "is_probe", "family")
-    present = stored(present.distinct(), "family-postings")
+def _open_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts of every two clans that meet in a bucket which the pivots have left open, by ``tile``."""
+    in_bucket = "OVER (PARTITION BY bucket)"
+    per_bucket = named(
+        hub=f"max(centre) {in_bucket}",
+        is_open=f"NOT family.is_linked OR min(family) {in_bucket} != max(family) {in_bucket}",
+    )
+    per_family = members.selectExpr("family", "centre", "bytes / size(postings) AS bytes", "inline(postings)")
+    summed = per_family.groupBy("family", "bucket", "is_probe").agg(
+        *named(centre="max(centre)", bytes="sum(bytes)")
+    )
+    present = scratch.store(summed.select("*", *per_bucket), "family-postings")
+    clans = scratch.store(_clans(present), "clans")
+
+    posted = present.where("is_open").join(clans, "family").select("bucket", "is_probe", "clan").distinct()
     meetings = (
-        present.where("is_probe")
-        .join(present.where("NOT is_probe").selectExpr("bucket", "family AS listed"), "bucket")
-        .where("NOT (family = listed AND family.is_linked)")
-        .selectExpr("stack(2, family, listed, listed, family) AS (family, other)")
+        posted.where("is_probe")
+        .join(posted.where("NOT is_probe").selectExpr("bucket", "clan AS listed"), "bucket")
+        .where("NOT (clan = listed AND clan.is_connected)")
+        .selectExpr("stack(2, clan, listed, listed, clan) AS (clan, other)")
         .distinct()
-        .join(families, "family")
-        .join(families.toDF("other", "other_blocks"), "other")
     )
-    own, other = "(family, block)", "struct(other AS family, other_block AS block)"
+    own, other = "(clan, block)", "struct(other AS clan, other_block AS block)"
     return (
-        members.join(meetings, "family")
-        .selectExpr("*", "int(pmod(xxhash64(doc_id), blocks)) AS block")
-        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
+        members.join(scratch.store(clans.join(meetings, "clan"), "meetings"), "family")
+        .selectExpr("*", "int(pmod(xxhash64(doc_id), clan.blocks)) AS block")
+        .selectExpr("*", "explode(sequence(0, other.blocks - 1)) AS other_block")
         .selectExpr(f"xxhash64(least({own}, {other}), greatest({own}, {other})) AS tile", "doc_id", "text")
     )
 
 
+def _clans(present: DataFrame) -> DataFrame:
+    """The ``clan`` of each open ``family``, named after the most central pivot that it meets.
+
+    A linked family of over a block stays by itself, as nothing in it needs comparing. Documents that
+    probe nothing are kept apart too, as they are not candidates of each other.
+    """
+    per_family = named(
+        is_open="bool_or(is_open)",
+        is_connected=f"family.is_linked AND sum(bytes) > {_BLOCK_BYTES}",
+        hub="max(hub).doc_id",
+        bytes="sum(bytes)",
+    )
+    name = "name, is_connected, probes"
+    blocks = f"int(ceil(sum(bytes) OVER (PARTITION BY {name}) / {_BLOCK_BYTES}))"
+    return (
+        present.groupBy("family")
+        .agg(*per_family)
+        .where("is_open")
+        .selectExpr("*", "IF(is_connected, family.pivot, hub) AS name", "family.probes")
+        .selectExpr("family", f"struct({name}, {blocks} AS blocks) AS clan")
+    )
+
+
 def _tile_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Link each document of a tile to the first one that it is connected with there."""
     numbers: dict[tuple, int] = {}
