@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.operators.lookup import Lookup, join_groups
-from parcelcast.operators.ordering import number_rows, running_sums, tally_values
+from parcelcast.operators.ordering import SLICE, number_rows, running_sums, tally_values
+from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import stored
 
 
@@ -38,7 +39,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Every document first gets the whole copies that its source's target makes certain. For the rest of
     the target, documents are ranked by their random odds over their inclusion odds, and the source takes
     that fixed number of them whose words come nearest. So it misses its target by at most half a
-    document. Draws are hashes of ``doc_id``, so reruns agree; a hot source is ranked in slices.
+    document. Draws are hashes of ``doc_id``, so reruns agree; every source is ranked in slices.
 
     A null source is a source of its own. Null and blank texts have size 0, and a source without words
     has target 0. Rows that share an id, or have none, share a draw. An empty table gives no rows.
@@ -88,9 +89,13 @@ def _plan(sized: DataFrame, mixture: Mixture) -> Lookup:
         "coalesce(try_divide(remainder, mass), 0D) AS chance_scale",
     )
     quotas = Lookup.of(targets, ["source"])
-    ranked = quotas.attach(sized).select("source", "remainder", "size", _pareto_rank(mixture).alias("rank"))
+    ranked = quotas.attach(sized).withColumn("rank", _pareto_rank(mixture)).dropna(subset="rank")
+    # The draw that gives a document of average chance this rank. It rises with the rank and is about
+    # uniform, so it cuts every source into even slices.
+    draw = "1 - 1 / (1 + rank * remainder / (source_size - remainder))"
+    sliced = ranked.selectExpr("*", f"int({4 * shuffle_width(sized.sparkSession)} * ({draw})) AS {SLICE}")
     by = ["source", "remainder"]
-    tally = tally_values(ranked.dropna(subset="rank"), by, "rank", {"words": "sum(size)"})
+    tally = tally_values(sliced, [*by, SLICE], "rank", {"words": "sum(size)"})
     sample = running_sums(tally, by, "rank", ["words"]).where("words_running - words / 2 <= remainder")
     cuts = sample.groupBy("source").agg(F.max("rank").alias("last_rank"))
     return Lookup.of(join_groups(quotas.table, cuts, ["source"]), ["source"])
