@@ -111,7 +111,7 @@ class FeatureEncoderModel(Model):
             level = as_category(own.feature_name)
             if own.levels is None:
                 found = f"_slot_{index}"
-                joined = self._lookup(own, found).attach(joined, on=[level], key_source=dataset)
+                joined = self._with_slot(joined, own, found)
             else:
                 found = f"try_element_at({constant(own.levels, 'map<string, int>')}, {level})"
             otherwise = start + own.slot_count - 1 if own.has_rare else NO_SLOT
@@ -123,10 +123,13 @@ class FeatureEncoderModel(Model):
             f"cast(array({', '.join(slots)}) AS array<int>) AS slots",
         )
 
-    def _lookup(self, own: SlotRange, name: str) -> Lookup:
+    def _with_slot(self, rows: DataFrame, own: SlotRange, name: str) -> DataFrame:
+        """Join in a large vocabulary, whose own counts tell which levels are hot."""
         levels = self.vocabulary.where(f"feature_name = {literal(own.feature_name)} AND NOT is_rare")
         table = levels.selectExpr("level_name", f"slot_number AS {name}")
-        return Lookup.of_known_size(table, ["level_name"], own.slot_count, own.text_bytes)
+        lookup = Lookup.of_known_size(table, ["level_name"], own.slot_count, own.text_bytes)
+        counts = levels.select("level_name", "train_rows")
+        return lookup.attach(rows, on=[as_category(own.feature_name)], key_counts=counts)
 
     def save(self, path: str) -> None:
         """Write the encoder below ``path``."""

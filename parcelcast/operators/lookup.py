@@ -54,19 +54,23 @@ class Lookup:
         *,
         on: Sequence[str] | None = None,
         key_source: DataFrame | None = None,
+        key_counts: DataFrame | None = None,
     ) -> DataFrame:
         """Add the lookup's value columns to ``rows``; ``how`` is ``left`` or ``inner``.
 
         ``on`` gives the keys as SQL over ``rows`` if they are not like-named columns. Hot keys are
-        counted in ``key_source``, if a cheaper table than ``rows`` has the same keys.
+        counted in ``key_source``, if a cheaper table than ``rows`` has the same keys. Nothing is
+        counted if ``key_counts`` has the lookup's keys with a last column of how common each is.
         """
         keys = {f"_key_{i}": sql for i, sql in enumerate(on or map(quoted, self.keys))}
         values = self.table.withColumnsRenamed(dict(zip(self.keys, keys)))
         if self.size_in_bytes <= limits.BROADCAST_BYTES.read(rows.sparkSession):
             return _join(rows, F.broadcast(values), keys, how)
 
-        hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
+        if key_counts is None:
+            key_counts = (rows if key_source is None else key_source).groupBy(*named(keys)).count()
         hot_names = [f"_hot{name}" for name in keys]
+        hot = F.broadcast(_hot_keys(key_counts.toDF(*hot_names, "count")))
         # The input partition makes a salt that is the same when a task is retried, and that also
         # parts rows which are exact copies.
         salted = _join(rows, hot, dict(zip(hot_names, keys.values())), "left").selectExpr(
@@ -91,14 +95,14 @@ def _join(rows: DataFrame, other: DataFrame, keys: dict[str, str], how: str) ->
     return rows.join(other, F.expr(condition), how).drop(*keys)
 
 
-def _hot_keys(rows: DataFrame, keys: dict[str, str]) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """Keys with over an eighth of a task's fair share of rows, and into how many ``_parts`` to cut each.
 
     There are fewer than eight such keys per shuffle task, so the result is safe to broadcast.
     """
-    key_columns = named({f"_hot{name}": sql for name, sql in keys.items()})
-    share = rows.count() // (8 * shuffle_width(rows.sparkSession)) + 1
-    hot = rows.groupBy(*key_columns).count().where(f"count > {share}")
+    counts = checkpointed(counts)
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // (8 * shuffle_width(counts.sparkSession)) + 1
+    hot = counts.where(f"count > {share}")
     return checkpointed(hot.selectExpr("* EXCEPT (count)", f"int(ceil(count / {share})) AS _parts"))
 
 
