@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.hashing import random_bits, uniform
 from parcelcast.functions.sqltext import named
+from parcelcast.ml.bins import Bins
 from parcelcast.ml.passes import Batch, Cells, sum_by_cell, summed
 from parcelcast.ml.predictors import Predictor, Scale, Trees, tree_predictor
 from parcelcast.ml.training_set import TrainingSet
-from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
+from parcelcast.ml.tree_growth import TreeLimits, grow_trees
 from parcelcast.ml.vectors import as_matrix
 from parcelcast.sources.scratch import checkpointed
 

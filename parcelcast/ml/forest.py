@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.hashing import poisson, random_bits, uniform
+from parcelcast.ml.bins import Bins
 from parcelcast.ml.passes import Batch
 from parcelcast.ml.predictors import Predictor, Scale, Trees, tree_predictor
 from parcelcast.ml.training_set import TrainingSet
-from parcelcast.ml.tree_growth import Bins, TreeLimits, grow_trees
+from parcelcast.ml.tree_growth import TreeLimits, grow_trees
 
 # Trees are grown in groups that share their passes. A group has no more trees, nor can it grow more
 # nodes, than this, unless it is a single tree.

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.hashing import random_bits
 from parcelcast.limits import BROADCAST_BYTES
-from parcelcast.ml.passes import Batch, Cells, as_cells, sum_by_cell, summed
+from parcelcast.ml.bins import Bins
+from parcelcast.ml.passes import Batch, Cells, as_cells, numpy_batches, sum_by_cell, summed
 from parcelcast.ml.predictors import Trees
-from parcelcast.ml.training_set import TrainingSet
 from parcelcast.ml.vectors import as_lists, as_matrix
+from parcelcast.session import shuffle_width
 
 # For each tree in turn: the rows' weighted targets and their weights. Weight 0 leaves a row out.
 Targets = Callable[[Batch], Iterable[tuple[np.ndarray, np.ndarray]]]
+Measure = Callable[[Batch], Iterator[Cells]]
 
 # The three sums kept for every histogram cell and every node.
 _SUMS = ("target", "weight", "rows")
@@ -33,8 +35,10 @@ _TARGET, _WEIGHT, _ROWS = range(3)
 _BYTES_PER_CELL = 32
 # Splits are chosen for as many nodes at once as can have this many cells between them.
 _CELLS_PER_CHOICE = 1_000_000
-# Bin edges are chosen from a grid with this many steps per standard deviation.
-_GRID_STEPS = 512
+# The histogram of a node with so few rows is about as large as they are. If so many levels may still
+# follow, shuffling the rows once costs less than shuffling a histogram per level.
+_SUBTREE_ROWS = 4096
+_SUBTREE_LEVELS = 10
 # A leaf with less weight would get an unstable value.
 _LEAST_WEIGHT = 1e-3
 # Gains this close, relatively, are equally good.
@@ -56,6 +60,9 @@ _NODE = np.dtype(
         ("left", int),
     ]
 )
+_SUBTREE_SCHEMA = """
+    node bigint, is_root array<boolean>, column array<bigint>, low array<bigint>, high array<bigint>,
+    left array<bigint>, value array<double>"""
 
 
 @dataclass(frozen=True)
@@ -70,71 +77,6 @@ class TreeLimits:
     entry_share: float = 1.0
 
 
-class Bins:
-    """The cells of a histogram: bins of each numeric entry, then the slots, then one for all rows."""
-
-    def __init__(self, cuts: list[np.ndarray], slot_counts: Iterable[int]):
-        self.cuts = cuts
-        self.starts = np.cumsum([0, *(len(edges) + 1 for edges in cuts), *slot_counts])
-        self.first_slot = int(self.starts[len(cuts)])
-        self.cell_count = int(self.starts[-1]) + 1
-
-    @classmethod
-    def learn(cls, data: TrainingSet, max_bins: int) -> Bins:
-        """Up to ``max_bins`` bins of about equally many rows per numeric entry; splits fall between them.
-
-        Values are counted on a fixed grid, 1/512 of a deviation fine near the mean, so edges repeat.
-        """
-        counted = (
-            data.rows.selectExpr("posexplode(numeric_values) AS (entry, value)")
-            .selectExpr("entry", f"floor(asinh(value) * {_GRID_STEPS}) AS step")
-            .groupBy("entry", "step")
-            .count()
-        )
-        cuts = []
-        for _, grid in counted.toArrow().to_pandas().sort_values("step").groupby("entry"):
-            steps, below = grid["step"].to_numpy(), grid["count"].to_numpy().cumsum()
-            gaps = np.arange(len(steps) - 1)
-            if len(steps) > max_bins:
-                wanted = np.searchsorted(below, below[-1] * np.arange(1, max_bins) / max_bins)
-                gaps = np.unique(np.minimum(wanted, gaps[-1]))
-            cuts.append(np.sinh((steps[gaps] + 1 + steps[gaps + 1]) / 2 / _GRID_STEPS))
-        return cls(cuts, data.layout.slot_counts)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by ``cells``, the cell of each row in each column."""
-
-        @F.arrow_udf("array<int>")
-        def cells_of(numeric: pa.Array, slots: pa.Array) -> pa.Array:
-            binned = [
-                start + np.searchsorted(edges, values, side="right")
-                for start, edges, values in zip(self.starts, self.cuts, as_matrix(numeric).T)
-            ]
-            everything = np.full(len(numeric), self.cell_count - 1)
-            cells = np.column_stack([*binned, as_matrix(slots) + self.first_slot, everything])
-            return as_lists(cells.astype(np.int32))
-
-        return rows.select("key", "label", "weight", cells_of("numeric_values", "slots").alias("cells"))
-
-    def columns(self, cells: np.ndarray) -> np.ndarray:
-        """The column that each cell belongs to."""
-        return np.searchsorted(self.starts, cells, side="right") - 1
-
-    def entries(self, cells: np.ndarray) -> np.ndarray:
-        """For some rows' cells, a number that is the same exactly within one vector entry."""
-        entries = cells.astype(np.uint32)
-        entries[:, : len(self.cuts)] = self.starts[: len(self.cuts)]
-        return entries
-
-    def decode(self, trees: Trees) -> Trees:
-        """Trees that test cells, as trees that test numeric values and slot numbers."""
-        slots = np.arange(self.cell_count - self.first_slot)
-        lower_edges = np.concatenate([*(np.append(-np.inf, edges) for edges in self.cuts), slots])
-        low = lower_edges[trees.low]
-        is_leaf, is_numeric = trees.high < trees.low, trees.low < self.first_slot
-        return replace(trees, low=low, high=np.select([is_leaf, is_numeric], [-np.inf, np.inf], low))
-
-
 def grow_trees(
     binned: DataFrame, bins: Bins, targets: Targets, count: int, limits: TreeLimits, seed: int
 ) -> Trees:
@@ -142,23 +84,83 @@ def grow_trees(
 
     Each pass finds the best split of every node in the frontier, the leaves that may still grow.
     """
-    nodes = np.zeros(count, _NODE)
+
+    def find_splits(measure: Measure, node_count: int) -> np.ndarray:
+        return _choose(summed(binned, measure, _SUMS), node_count, bins, limits)
+
+    # Under a leaf limit all nodes compete, so none can be finished apart.
+    subtree_rows = 0 if limits.max_leaves else _SUBTREE_ROWS
+    tops, small_nodes = _grow(find_splits, bins, targets, count, limits, seed, subtree_rows)
+    return _with_subtrees(tops, small_nodes, binned, bins, targets, limits, seed) if small_nodes else tops
+
+
+def _grow(
+    find_splits: Callable[[Measure, int], np.ndarray],
+    bins: Bins,
+    targets: Targets,
+    count: int,
+    limits: TreeLimits,
+    seed: int,
+    subtree_rows: int = 0,
+) -> tuple[Trees, dict[int, int]]:
+    """The trees, and the depths of those nodes of up to ``subtree_rows`` that were left for later."""
+    nodes, max_depth = np.zeros(count, _NODE), limits.max_depth or np.inf
     chosen, frontier = np.zeros(0, int), np.arange(count)
     while len(frontier):
         so_far = _as_trees(nodes, chosen, bins, limits)
         measure = partial(_histograms, so_far, frontier, targets, bins, limits.entry_share, seed)
-        splits = _choose(summed(binned, measure, _SUMS), len(frontier), bins, limits)
+        splits = find_splits(measure, len(frontier))
         nodes = _with_splits(nodes, frontier, splits[splits["place"].argsort()])
         chosen = _chosen_splits(nodes, count, limits.max_leaves)
 
         children = (nodes["left"][chosen, None] + [0, 1]).ravel()
         rows_needed = max(limits.min_split_rows, 2 * limits.min_leaf_rows)
-        frontier = children[
-            ~nodes["is_examined"][children]
-            & (nodes["depth"][children] < (limits.max_depth or np.inf))
-            & (nodes["sums"][children, _ROWS] >= rows_needed)
-        ]
-    return _as_trees(nodes, chosen, bins, limits)
+        rows, levels_left = nodes["sums"][children, _ROWS], max_depth - nodes["depth"][children]
+        may_grow = ~nodes["is_examined"][children] & (levels_left > 0) & (rows >= rows_needed)
+        is_small = (rows <= subtree_rows) & (levels_left >= _SUBTREE_LEVELS)
+        frontier, small = children[may_grow & ~is_small], children[may_grow & is_small]
+    return _as_trees(nodes, chosen, bins, limits), dict(zip(small.tolist(), nodes["depth"][small].tolist()))
+
+
+def _with_subtrees(
+    tops: Trees,
+    depths: dict[int, int],
+    binned: DataFrame,
+    bins: Bins,
+    targets: Targets,
+    limits: TreeLimits,
+    seed: int,
+) -> Trees:
+    """Group the rows of each small node, grow its subtree where they meet, and graft that on."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in numpy_batches(batches):
+            for root, (target, weight) in enumerate(targets(batch)):
+                nodes = tops.leaves(batch.cells, root)
+                rows = np.flatnonzero(np.isin(nodes, list(depths)) & (weight > 0))
+                columns = [nodes[rows], target[rows], weight[rows], as_lists(batch.cells[rows])]
+                yield pa.record_batch(columns, ["node", "target", "weight", "cells"])
+
+    def grow_subtree(group: pa.Table) -> pa.Table:
+        (rows,) = numpy_batches(group.combine_chunks().to_batches())
+        node = int(rows.node[0])
+        own = replace(limits, max_depth=limits.max_depth and limits.max_depth - depths[node])
+
+        def find_splits(measure: Measure, _: int) -> np.ndarray:
+            return _best_splits(bins, own, next(measure(rows)))
+
+        tree, _ = _grow(find_splits, bins, lambda b: [(b.target, b.weight)], 1, own, random_bits(seed, node))
+        return pa.table({"node": [node], **{name: [values] for name, values in vars(tree).items()}})
+
+    routed = binned.mapInArrow(route, "node bigint, target double, weight double, cells array<int>")
+    groups = routed.repartition(shuffle_width(binned.sparkSession), "node").groupBy("node")
+    stems, *columns = groups.applyInArrow(grow_subtree, _SUBTREE_SCHEMA).toArrow().sort_by("node").columns
+    subtrees = (Trees(*(np.asarray(field.values) for field in row)) for row in zip(*columns))
+    whole = Trees.concat([tops, *subtrees])
+    # A stem has no test, so it sends all rows to its left: the subtree's root.
+    roots = np.flatnonzero(whole.is_root)[-len(stems) :]
+    whole.left[stems.to_numpy()], whole.is_root[roots] = roots, False
+    return whole
 
 
 def _choose(histograms: DataFrame, node_count: int, bins: Bins, limits: TreeLimits) -> np.ndarray:

@@ -241,6 +241,16 @@ def test_an_unlimited_forest_fits_closely_and_stays_in_range(prices):
     assert np.std(outputs - dense.y) < 0.45 * np.std(dense.y)
 
 
+@pytest.mark.parametrize("max_depth", [None, 11])
+def test_subtrees_grown_apart_equal_those_grown_by_level(prices, monkeypatch, max_depth):
+    dense, learner = Dense(prices), RandomForest(trees=2, max_depth=max_depth, min_split_rows=20)
+    outputs = []
+    for subtree_rows in (0, 200):
+        monkeypatch.setattr(tree_growth, "_SUBTREE_ROWS", subtree_rows)
+        outputs.append(dense.outputs(prices.fit(learner)))
+    np.testing.assert_allclose(*outputs, atol=1e-9)
+
+
 def test_quantile_boosting_leaves_the_right_share_below(prices):
     dense = Dense(prices)
     learner = GradientBoosting("quantile", trees=4, max_depth=2, learning_rate=0.7, level=0.8)
