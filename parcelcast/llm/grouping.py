@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
+from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import stored
 
 _ROWS_PER_FILE = 250_000
@@ -29,7 +30,7 @@ def with_group_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame
 
 @dataclass(frozen=True)
 class Scratch:
-    """Stores the steps of a job in no more files than its size calls for."""
+    """Stores the steps of a job in not many more files than its size calls for."""
 
     files: int
 
@@ -39,4 +40,6 @@ class Scratch:
         return cls(max(2 * cores, largest.count() // _ROWS_PER_FILE))
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        return stored(rows.coalesce(self.files), label)
+        # Coalescing would be cheaper, but a task keeps the sort buffers of all partitions it has read.
+        is_too_wide = shuffle_width(rows.sparkSession) > 4 * self.files
+        return stored(rows.repartition(self.files) if is_too_wide else rows, label)
