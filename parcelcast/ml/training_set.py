@@ -16,7 +16,7 @@ from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import checkpointed
 
 # A task with fewer rows spends more time starting, and passing on its sums, than working.
-_LEAST_ROWS_PER_TASK = 60_000
+_LEAST_ROWS_PER_TASK = 12_000
 
 
 def prepared_for_passes(encoded: DataFrame, row_count: int) -> DataFrame:

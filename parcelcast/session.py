@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Learners run thousands of small aggregates, each of which clears a whole page first.
+    "spark.buffer.pageSize": "2m",
     # Experiments cycle through more distinct plans than the default 100 entries hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile larger methods, and projections of wide tables can exceed this.
