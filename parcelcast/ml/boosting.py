@@ -118,8 +118,8 @@ def _current_output(latest: Sequence[Trees], batch: Batch) -> np.ndarray:
 
 
 def _newton_targets(
-    loss: str, level: float, sample: tuple[float, int, int], latest: Sequence[Trees], batch: Batch
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    loss: str, level: float, sample: tuple[float, int, int], latest: Sequence[Trees], _: int, batch: Batch
+) -> tuple[np.ndarray, np.ndarray]:
     """The downhill slope and the curvature of each row's loss."""
     current, (row_share, seed, number) = _current_output(latest, batch), sample
     if loss == "logistic":
@@ -130,7 +130,7 @@ def _newton_targets(
     else:
         slope, bend = batch.label - current, 1.0
     weight = batch.weight * (uniform(random_bits(seed, batch.key), number) < row_share)
-    yield weight * slope, weight * bend
+    return weight * slope, weight * bend
 
 
 def _residual_quantiles(

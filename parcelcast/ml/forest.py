@@ -66,9 +66,7 @@ class RandomForest:
 
 
 def _resampled_labels(
-    center: float, tree_numbers: range, seed: int, batch: Batch
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    keys = random_bits(seed, batch.key)
-    for number in tree_numbers:
-        weight = batch.weight * poisson(1.0, uniform(keys, number))
-        yield weight * (batch.label - center), weight
+    center: float, tree_numbers: range, seed: int, tree: int, batch: Batch
+) -> tuple[np.ndarray, np.ndarray]:
+    weight = batch.weight * poisson(1.0, uniform(random_bits(seed, batch.key), tree_numbers[tree]))
+    return weight * (batch.label - center), weight

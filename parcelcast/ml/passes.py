@@ -28,6 +28,11 @@ def numpy_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
         yield Batch(**dict(zip(rows.schema.names, arrays)))
 
 
+def rows_of(batch: Batch, rows: np.ndarray) -> Batch:
+    """The batch's rows with these numbers."""
+    return Batch(**{name: column.take(rows, axis=0) for name, column in vars(batch).items()})
+
+
 def sum_by_cell(cells: np.ndarray, amounts: Iterable[np.ndarray | None]) -> Cells:
     """Add up a batch's amounts by cell; ``None`` counts. Cells whose sums are all 0 may be left out."""
     if len(cells) and np.ptp(cells) < 4 * len(cells):

@@ -2,15 +2,17 @@
 
 Spark ML's trees expand every row to one bin per vector entry, so their cost grows with the
 vocabulary, and they have no leaf limit, L2 penalty or quantile loss. Here a row only ever touches
-one histogram cell per raw feature.
+one histogram cell per raw feature. Of two siblings only the smaller is measured where their parent's
+histogram is at hand, as the other's is the difference (Ke et al., 2017).
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 from parcelcast.functions.hashing import random_bits
 from parcelcast.limits import BROADCAST_BYTES
 from parcelcast.ml.bins import Bins
-from parcelcast.ml.passes import Batch, Cells, as_cells, numpy_batches, sum_by_cell, summed
+from parcelcast.ml.passes import Batch, Cells, as_cells, numpy_batches, rows_of, sum_by_cell, summed
 from parcelcast.ml.predictors import Trees
 from parcelcast.ml.vectors import as_lists, as_matrix
 from parcelcast.session import shuffle_width
 
-# For each tree in turn: the rows' weighted targets and their weights. Weight 0 leaves a row out.
-Targets = Callable[[Batch], Iterable[tuple[np.ndarray, np.ndarray]]]
-Measure = Callable[[Batch], Iterator[Cells]]
+# For the tree with a number: the rows' weighted targets and their weights. Weight 0 leaves a row out.
+Targets = Callable[[int, Batch], tuple[np.ndarray, np.ndarray]]
+# What some rows add to the histograms of the given nodes.
+Measure = Callable[[np.ndarray, Batch], Iterator[Cells]]
 
 # The three sums kept for every histogram cell and every node.
 _SUMS = ("target", "weight", "rows")
@@ -53,6 +56,7 @@ _SPLIT = np.dtype(
 _NODE = np.dtype(
     [
         ("depth", int),
+        ("parent", int),
         ("sums", float, 3),
         ("is_examined", bool),
         ("gain", float),
@@ -84,10 +88,7 @@ def grow_trees(
 
     Each pass finds the best split of every node in the frontier, the leaves that may still grow.
     """
-
-    def find_splits(measure: Measure, node_count: int) -> np.ndarray:
-        return _choose(summed(binned, measure, _SUMS), node_count, bins, limits)
-
+    find_splits = _SplitSearch(binned, bins, limits).find
     # Under a leaf limit all nodes compete, so none can be finished apart.
     subtree_rows = 0 if limits.max_leaves else _SUBTREE_ROWS
     tops, small_nodes = _grow(find_splits, bins, targets, count, limits, seed, subtree_rows)
@@ -95,7 +96,7 @@ def grow_trees(
 
 
 def _grow(
-    find_splits: Callable[[Measure, int], np.ndarray],
+    find_splits: Callable[[Measure, np.ndarray, np.ndarray], np.ndarray],
     bins: Bins,
     targets: Targets,
     count: int,
@@ -108,8 +109,8 @@ def _grow(
     chosen, frontier = np.zeros(0, int), np.arange(count)
     while len(frontier):
         so_far = _as_trees(nodes, chosen, bins, limits)
-        measure = partial(_histograms, so_far, frontier, targets, bins, limits.entry_share, seed)
-        splits = find_splits(measure, len(frontier))
+        measure = partial(_histograms, so_far, targets, bins, limits.entry_share, seed)
+        splits = find_splits(measure, frontier, nodes)
         nodes = _with_splits(nodes, frontier, splits[splits["place"].argsort()])
         chosen = _chosen_splits(nodes, count, limits.max_leaves)
 
@@ -135,8 +136,8 @@ def _with_subtrees(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in numpy_batches(batches):
-            for root, (target, weight) in enumerate(targets(batch)):
-                nodes = tops.leaves(batch.cells, root)
+            for root in np.flatnonzero(tops.is_root):
+                nodes, (target, weight) = tops.leaves(batch.cells, root), targets(root, batch)
                 rows = np.flatnonzero(np.isin(nodes, list(depths)) & (weight > 0))
                 columns = [nodes[rows], target[rows], weight[rows], as_lists(batch.cells[rows])]
                 yield pa.record_batch(columns, ["node", "target", "weight", "cells"])
@@ -146,10 +147,10 @@ def _with_subtrees(
         node = int(rows.node[0])
         own = replace(limits, max_depth=limits.max_depth and limits.max_depth - depths[node])
 
-        def find_splits(measure: Measure, _: int) -> np.ndarray:
-            return _best_splits(bins, own, next(measure(rows)))
+        def find_splits(measure: Measure, frontier: np.ndarray, _: np.ndarray) -> np.ndarray:
+            return _best_splits(bins, own, next(measure(frontier, rows)))
 
-        tree, _ = _grow(find_splits, bins, lambda b: [(b.target, b.weight)], 1, own, random_bits(seed, node))
+        tree, _ = _grow(find_splits, bins, lambda _, b: (b.target, b.weight), 1, own, random_bits(seed, node))
         return pa.table({"node": [node], **{name: [values] for name, values in vars(tree).items()}})
 
     routed = binned.mapInArrow(route, "node bigint, target double, weight double, cells array<int>")
@@ -163,10 +164,55 @@ def _with_subtrees(
     return whole
 
 
-def _choose(histograms: DataFrame, node_count: int, bins: Bins, limits: TreeLimits) -> np.ndarray:
-    """The nodes' best splits. Histograms leave the executors only if they are certain to be small."""
-    if node_count * bins.cell_count * _BYTES_PER_CELL <= BROADCAST_BYTES.read(histograms.sparkSession):
-        return _best_splits(bins, limits, as_cells(histograms.toArrow()))
+class _SplitSearch:
+    """Finds splits level by level. Histograms leave the executors only if they are certain to be small."""
+
+    def __init__(self, binned: DataFrame, bins: Bins, limits: TreeLimits):
+        self.binned, self.bins, self.limits = binned, bins, limits
+        self.most_nodes = BROADCAST_BYTES.read(binned.sparkSession) // (bins.cell_count * _BYTES_PER_CELL)
+        self.last_level: dict[int, Cells] = {}
+
+    def find(self, measure: Measure, frontier: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The best split of each frontier node, from one pass over the rows."""
+        parents, self.last_level = self.last_level, {}
+        if len(frontier) > self.most_nodes:
+            histograms = summed(self.binned, partial(measure, frontier), _SUMS)
+            return _choose_in_tasks(histograms, self.bins, self.limits)
+
+        derived = {}
+        for parent in parents.keys() & nodes["parent"][frontier].tolist():
+            children = nodes["left"][parent] + np.arange(2)
+            smaller, larger = children[nodes["sums"][children, _ROWS].argsort(stable=True)]
+            derived[larger] = (parent, smaller)
+        found = self._measured(measure, np.unique([derived[n][1] if n in derived else n for n in frontier]))
+        for node in derived.keys() & frontier.tolist():
+            parent, sibling = derived[node]
+            found[node] = _without(parents[parent], found[sibling])
+
+        # Nodes that draw their own entries have other cells than their parents.
+        if self.limits.entry_share >= 1:
+            self.last_level = {node: found[node] for node in frontier}
+        cells = [place * self.bins.cell_count + found[node][0] for place, node in enumerate(frontier)]
+        sums = [found[node][1] for node in frontier]
+        return _best_splits(self.bins, self.limits, (np.concatenate(cells), np.concatenate(sums)))
+
+    def _measured(self, measure: Measure, wanted: np.ndarray) -> dict[int, Cells]:
+        keys, sums = as_cells(summed(self.binned, partial(measure, wanted), _SUMS).toArrow())
+        places, cells = np.divmod(keys, self.bins.cell_count)
+        parts = pairwise(np.searchsorted(places, np.arange(len(wanted) + 1)))
+        return {node: (cells[start:end], sums[start:end]) for node, (start, end) in zip(wanted, parts)}
+
+
+def _without(whole: Cells, part: Cells) -> Cells:
+    """The histogram of the rows that are left when a part of them is taken away."""
+    cells, sums = whole[0], whole[1].copy()
+    sums[np.searchsorted(cells, part[0])] -= part[1]
+    has_rows = sums[:, _ROWS] > 0
+    return cells[has_rows], sums[has_rows]
+
+
+def _choose_in_tasks(histograms: DataFrame, bins: Bins, limits: TreeLimits) -> np.ndarray:
+    """The nodes' best splits, chosen on the executors for a bounded number of nodes at a time."""
 
     def choose(some_nodes: pa.Table) -> pa.Table:
         best = _best_splits(bins, limits, as_cells(some_nodes))
@@ -184,11 +230,11 @@ def _choose(histograms: DataFrame, node_count: int, bins: Bins, limits: TreeLimi
 
 def _histograms(
     trees: Trees,
-    frontier: np.ndarray,
     targets: Targets,
     bins: Bins,
     entry_share: float,
     seed: int,
+    frontier: np.ndarray,
     batch: Batch,
 ) -> Iterator[Cells]:
     """In a task: target, weight and row sums per frontier node and cell, one tree at a time."""
@@ -197,11 +243,12 @@ def _histograms(
     if entry_share < 1:
         entries = bins.entries(batch.cells)
         factors, offsets = random_bits(seed, frontier).view(np.uint32).reshape(-1, 2).T
-    for root, (target, weight) in enumerate(targets(batch)):
-        rows = np.flatnonzero(weight)
-        places = place_of[trees.leaves(batch.cells[rows], root)]
-        rows, places = rows[places >= 0], places[places >= 0, None]
-        cells = batch.cells[rows]
+    for root in np.flatnonzero(trees.is_root):
+        places = place_of[trees.leaves(batch.cells, root)]
+        rows = np.flatnonzero(places >= 0)
+        target, weight = targets(root, rows_of(batch, rows))
+        rows, target, weight = (column[weight > 0] for column in (rows, target, weight))
+        cells, places = batch.cells[rows], places[rows, None]
         per_row = cells.shape[1]
         if entry_share < 1:
             # A multiplicative hash of node and entry gives every task the same draw of entries.
@@ -210,7 +257,7 @@ def _histograms(
             is_drawn[:, -1] = True
             cells, per_row = cells[is_drawn], np.count_nonzero(is_drawn, axis=1)
         keys = (places[:, 0] * bins.cell_count).repeat(per_row) + cells.ravel()
-        yield sum_by_cell(keys, [target[rows].repeat(per_row), weight[rows].repeat(per_row), None])
+        yield sum_by_cell(keys, [target.repeat(per_row), weight.repeat(per_row), None])
 
 
 def _best_splits(bins: Bins, limits: TreeLimits, histograms: Cells) -> np.ndarray:
@@ -259,6 +306,7 @@ def _with_splits(nodes: np.ndarray, frontier: np.ndarray, splits: np.ndarray) ->
     parents = frontier[useful["place"]]
     nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
     children = np.zeros(2 * len(parents), _NODE)
+    children["parent"] = parents.repeat(2)
     children["depth"] = nodes["depth"][parents].repeat(2) + 1
     children["sums"][0::2] = useful["sums"] - useful["right"]
     children["sums"][1::2] = useful["right"]

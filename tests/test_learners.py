@@ -206,6 +206,7 @@ def test_a_tree_equals_exhaustive_search(prices, leaves, depth, min_leaf, l2):
     "learner",
     [
         RandomForest(trees=3, max_depth=3, entry_share=0.5),
+        RandomForest(trees=2, max_depth=5, min_leaf_rows=15),
         GradientBoosting("quantile", trees=3, max_depth=1, learning_rate=0.5, row_share=0.8, level=0.9),
     ],
 )
@@ -221,6 +222,19 @@ def test_trees_are_the_same_on_many_tasks(rows, prices, monkeypatch, learner):
     np.testing.assert_allclose(dense.outputs(scattered.fit(learner)), on_one_task, atol=1e-9)
 
 
+def test_below_the_root_a_pass_measures_at_most_half_the_rows(prices, monkeypatch):
+    row_counts, collect = [], tree_growth.as_cells
+
+    def collect_and_count(totals: pa.Table):
+        row_counts.append(totals["rows"].to_numpy().sum())
+        return collect(totals)
+
+    monkeypatch.setattr(tree_growth, "as_cells", collect_and_count)
+    prices.fit(GradientBoosting(trees=1, max_depth=4))
+    root, *levels = row_counts
+    assert len(levels) == 3 and max(levels) <= root / 2
+
+
 def test_a_fit_survives_losing_its_cached_rows(spark, prices, monkeypatch):
     dense, learner = Dense(prices), GradientBoosting(trees=3, max_depth=1)
     undisturbed, run_pass = dense.outputs(prices.fit(learner)), tree_growth.summed
