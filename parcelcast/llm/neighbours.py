@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import heapq
 import math
-from itertools import product
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelcast.ml.vectors import as_matrix
 from parcelcast.operators.ordering import top_per_group
 
-# A block has at most about this many vector components, which bounds the memory of a task.
-_BLOCK_COMPONENTS = 2**21
+# A task holds about this much of the queries, with their codes and heaps.
+_QUERY_BLOCK_BYTES = 128 * 1024**2
+_BYTES_PER_COMPONENT, _BYTES_PER_HEAP_ENTRY = 5, 128
+# At most about this much of the candidates streams past them, a tile at a time.
+_CANDIDATE_BLOCK_BYTES = 512 * 1024**2
 # One matrix product compares so many queries with so many candidates.
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LARGEST_CODE = 127
@@ -28,33 +35,38 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` nearest candidates: ``query_id``, ``rank``, ``vec_id`` and Euclidean ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Each is hashed into blocks, and every block of queries
-    meets every block of candidates in one task. There, products of 8-bit codes bound all distances from
-    both sides. Only pairs that may be among the nearest are measured, in double precision, and kept in
-    a heap per query. A task returns at most ``k`` rows per query, however many vectors are equal.
+    Both tables have ``vec_id`` and ``embedding``. Each is hashed into blocks, and every block of
+    candidates streams past every block of queries in one task. There, products of 8-bit codes bound all
+    distances from both sides. Only pairs that may be among the nearest are measured, in double precision,
+    and kept in a heap per query. A task returns at most ``k`` rows per query, however many vectors are equal.
 
     Ties go to the smaller ``vec_id``, and a query never finds its own id. Rows take no part if the id or
     vector is null, or the vector is zero or has a null or non-finite component. Vectors of different
     lengths are not compared. Repeated rows count once. An empty table on either side gives no rows.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks, cores = _blocks_needed(queries), queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_blocks_needed(candidates), math.ceil(4 * cores / query_blocks))
+    query_blocks = _blocks_needed(queries, _QUERY_BLOCK_BYTES, k * _BYTES_PER_HEAP_ENTRY)
+    enough_for_all_cores = math.ceil(2 * queries.sparkSession.sparkContext.defaultParallelism / query_blocks)
+    candidate_blocks = max(_blocks_needed(candidates, _CANDIDATE_BLOCK_BYTES), enough_for_all_cores)
     across = [("query_block", query_blocks), ("candidate_block", candidate_blocks)]
 
-    def in_grid(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
-        placed = rows.select(
+    def in_grid(rows: DataFrame, is_query: bool) -> DataFrame:
+        (own, own_count), (other, other_count) = across if is_query else reversed(across)
+        return rows.select(
             "*",
-            F.pmod(F.xxhash64("vec_id"), own[1]).cast("int").alias(own[0]),
-            F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
+            F.lit(is_query).alias("is_query"),
+            F.pmod(F.xxhash64("vec_id"), own_count).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
-        return placed.groupBy("dimensions", "query_block", "candidate_block")
 
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search_block(k, query_block, candidate_block)
-
-    grid = in_grid(queries, *across).cogroup(in_grid(candidates, *reversed(across)))
-    found = grid.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    cell = F.col("query_block") * candidate_blocks + F.col("candidate_block")
+    found = (
+        in_grid(queries, True)
+        .unionByName(in_grid(candidates, False))
+        .repartitionById(query_blocks * candidate_blocks, cell)
+        .sortWithinPartitions("dimensions", F.desc("is_query"), "vec_id", "embedding")
+        .mapInArrow(partial(_search_cell, k), "query_id bigint, vec_id bigint, score double")
+    )
     nearest = top_per_group(found, ["query_id"], "score, vec_id", k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
 
@@ -76,9 +88,6 @@ class Quantized(NamedTuple):
         errors = np.linalg.norm(vectors - restored, axis=1) + _ROUNDING_MARGIN * lengths
         return cls(codes, scales, lengths, errors)
 
-    def rows(self, part: slice) -> Quantized:
-        return Quantized(*(column[part] for column in self))
-
     def distance_bounds(self, other: Quantized) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest possible distance of every pair, by the triangle inequality."""
         # Sums of 8-bit products are exact in floats of enough digits, and floats multiply fastest.
@@ -96,44 +105,84 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_needed(rows: DataFrame) -> int:
-    return (rows.agg(F.sum("dimensions")).first()[0] or 0) // _BLOCK_COMPONENTS + 1
+def _blocks_needed(rows: DataFrame, block_bytes: int, bytes_per_row: int = 0) -> int:
+    size = F.sum(_BYTES_PER_COMPONENT * F.col("dimensions") + bytes_per_row)
+    return (rows.agg(size).first()[0] or 0) // block_bytes + 1
+
+
+class _Tile(NamedTuple):
+    """Some equally long vectors of one side, by ascending id."""
 
+    is_query: bool
+    ids: np.ndarray
+    vectors: np.ndarray
 
-def _ids_and_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, firsts = np.unique(block["vec_id"].to_numpy(), return_index=True)
-    components = block["embedding"].combine_chunks().flatten().to_numpy()
-    return ids, components.reshape(len(block), -1)[firsts].astype(np.float64)
+    def first_copies(self, count: int) -> _Tile:
+        """The tile with only the ``count`` smallest ids of each distinct vector."""
+        contents = pd.Series([vector.tobytes() for vector in self.vectors])
+        kept = contents.groupby(contents, sort=False).cumcount().to_numpy() < count
+        return _Tile(self.is_query, self.ids[kept], self.vectors[kept])
 
+    def quantized(self) -> Quantized:
+        return Quantized.of(self.vectors.astype(np.float64))
 
-def _tiles(count: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, count, size)]
 
+class _Search:
+    """A tile of queries, and the ``k`` nearest to each of the candidates that it was offered so far."""
 
-def _search_block(k: int, query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-    if not (len(query_block) and len(candidate_block)):
-        return _FOUND.empty_table()
-    (query_ids, queries), (vec_ids, vectors) = map(_ids_and_vectors, (query_block, candidate_block))
-    coded_queries, coded_vectors = Quantized.of(queries), Quantized.of(vectors)
-    # Entries are negated, so that each heap has the worst of its k best on top.
-    heaps = [[(-math.inf, 0)] * k for _ in query_ids]
+    def __init__(self, queries: _Tile, k: int):
+        self.queries, self.coded, self.k = queries, queries.quantized(), k
+        # Entries are negated, so that each heap has the worst of its k best on top.
+        self.heaps = [[(-math.inf, 0)] * k for _ in queries.ids]
 
-    for down, across in product(_tiles(len(queries), _TILE_QUERIES), _tiles(len(vectors), _TILE_CANDIDATES)):
-        least, greatest = coded_queries.rows(down).distance_bounds(coded_vectors.rows(across))
-        is_other = query_ids[down, None] != vec_ids[across]
-        known = [[-score for score, _ in heap] for heap in heaps[down]]
+    def offer(self, candidates: _Tile, coded: Quantized) -> None:
+        least, greatest = self.coded.distance_bounds(coded)
+        is_other, k = self.queries.ids[:, None] != candidates.ids, self.k
+        known = [[-score for score, _ in heap] for heap in self.heaps]
         reach = np.partition(np.hstack([known, np.where(is_other, greatest, np.inf)]), k - 1)[:, k - 1]
         survives = is_other & (least <= reach[:, None])
-        for heap, query, chosen in zip(heaps[down], queries[down], survives):
-            scores = np.sqrt(((vectors[across][chosen] - query) ** 2).sum(axis=1))
+        for row in np.flatnonzero(survives.any(axis=1)):
+            chosen, query = np.flatnonzero(survives[row]), self.queries.vectors[row].astype(np.float64)
+            scores = np.sqrt(((candidates.vectors[chosen] - query) ** 2).sum(axis=1))
             best = np.argsort(scores, kind="stable")[:k]
-            for score, vec_id in zip(scores[best].tolist(), vec_ids[across][chosen][best].tolist()):
-                heapq.heappushpop(heap, (-score, -vec_id))
-
-    found = [
-        {"query_id": query_id, "vec_id": -vec_id, "score": -score}
-        for query_id, heap in zip(query_ids.tolist(), heaps)
-        for score, vec_id in heap
-        if score > -math.inf
-    ]
-    return pa.Table.from_pylist(found, _FOUND)
+            for score, vec_id in zip(scores[best].tolist(), candidates.ids[chosen[best]].tolist()):
+                heapq.heappushpop(self.heaps[row], (-score, -vec_id))
+
+    def found(self) -> pa.RecordBatch:
+        rows = [
+            {"query_id": query_id, "vec_id": -vec_id, "score": -score}
+            for query_id, heap in zip(self.queries.ids.tolist(), self.heaps)
+            for score, vec_id in heap
+            if score > -math.inf
+        ]
+        return pa.RecordBatch.from_pylist(rows, _FOUND)
+
+
+def _search_cell(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a task: search among rows that are sorted by length, then queries first, then by id."""
+    for _, tiles in groupby(_tiles(batches), key=lambda tile: tile.vectors.shape[1]):
+        searches = []
+        for tile in tiles:
+            if tile.is_query:
+                searches.append(_Search(tile, k))
+            elif searches:
+                # Later copies lose every tie, even if one of the first is the query itself.
+                candidates = tile.first_copies(k + 1)
+                coded = candidates.quantized()
+                for search in searches:
+                    search.offer(candidates, coded)
+        yield from (search.found() for search in searches)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
+    """Sorted rows as tiles, without the rows that repeat the id before them."""
+    last_key = np.zeros((1, 3), np.int64)
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name]) for name in ("dimensions", "is_query", "vec_id")])
+        changes = keys != np.vstack([last_key, keys[:-1]])
+        last_key, run_starts = keys[-1:], 1 + np.flatnonzero(changes[1:, :2].any(axis=1))
+        for start, end in pairwise([0, *run_starts.tolist(), len(batch)]):
+            run, is_query = batch[start:end].filter(changes[start:end].any(axis=1)), bool(keys[start, 1])
+            size = _TILE_QUERIES if is_query else _TILE_CANDIDATES
+            for rows in (run.slice(first, size) for first in range(0, len(run), size)):
+                yield _Tile(is_query, rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]))

@@ -10,7 +10,7 @@ import pytest
 from parcelcast.llm import neighbours, queries, queries_sql
 from parcelcast.llm.neighbours import Quantized, nearest_neighbours
 from parcelcast.operators.reshape import local_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 UNUSABLE = [None, [], [0.0] * 8, [None] + [1.0] * 7, [math.nan] + [1.0] * 7, [-math.inf] + [1.0] * 7]
 
@@ -30,7 +30,8 @@ def test_bounds_hold_at_any_scale(dimensions):
 
 
 def test_search_in_many_blocks_equals_brute_force(spark, monkeypatch):
-    for name, size in {"_BLOCK_COMPONENTS": 100, "_TILE_QUERIES": 4, "_TILE_CANDIDATES": 5}.items():
+    sizes = {"_QUERY_BLOCK_BYTES": 30_000, "_TILE_QUERIES": 4, "_TILE_CANDIDATES": 5}
+    for name, size in sizes.items():
         monkeypatch.setattr(neighbours, name, size)
     matrix = np.random.default_rng(5).normal(size=(300, 8)).astype("f")
     matrix[::3] = matrix[0]
@@ -46,6 +47,14 @@ def test_search_in_many_blocks_equals_brute_force(spark, monkeypatch):
     assert_same_rows(nearest_neighbours(rows.where("vec_id % 10 = 0"), rows), expected, tolerance=1e-14)
 
 
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_of_many_repeated_copies_the_smallest_ids_are_found(spark, batch_rows):
+    rows = table(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(600)] * 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = nearest_neighbours(rows.where("vec_id IN (0, 599)"), rows, k=2)
+        assert_same_rows(found, [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (599, 1, 0, 0.0), (599, 2, 1, 0.0)])
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.nearest_embeddings(spark, data_dir), data_dir, queries_sql.NEAREST_EMBEDDINGS)
 
