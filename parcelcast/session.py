@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -29,6 +30,9 @@ _SETTINGS = {
     # The JVM does not compile larger methods, and projections of wide tables can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# A Python task takes some 40 ms longer over TCP, which a learner pays in every pass.
+# On clusters the temporary folder's path can be too long for a socket, so this is left to their owners.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 _slots = cache(Semaphore)
 
 
@@ -36,7 +40,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("parcelcast").config(map=_SETTINGS | dict(settings or {}))
+    local = _LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("parcelcast").config(map=_SETTINGS | local | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
