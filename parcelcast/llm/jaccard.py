@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.sqltext import named
 from parcelcast.llm.components import connected_components
-from parcelcast.llm.grouping import Scratch, with_group_totals
+from parcelcast.llm.grouping import Scratch, short_lived_shuffles, with_group_totals
 from parcelcast.llm.segments import DETAILS, ENTRY_SCHEMA, Similarity, index_entries
 from parcelcast.llm.selection import without_ids
 from parcelcast.llm.text import ids_and_texts
 from parcelcast.llm.verification import spanning_links
+from parcelcast.operators.reshape import union_all
 from parcelcast.session import shuffle_width
 from parcelcast.sources.scratch import stored
 
 # Hot signatures are spotted in this share of the documents. That balances tasks and decides nothing.
 _SCOUTED_SHARE = 0.02
+# A task sorts about this many entries, which it can do without spilling them to disk.
+_ENTRIES_PER_TASK = 2_000_000
+# Entries take twice the room of their texts. More than this many are shuffled in two halves, in turn.
+_ENTRIES_AT_ONCE = 8_000_000
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,30 +60,43 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The sizes of non-empty sets, and the components of documents that are not their group's first."""
     texts = ids_and_texts(docs).dropna(subset="doc_id")
-    entries = stored(_repeated_entries(texts, similarity), "entries")
+    with short_lived_shuffles(docs.sparkSession):
+        entries = _repeated_entries(texts, similarity)
+        links = spanning_links(_allocated(entries), texts, similarity, Scratch.sized_for(entries))
+        members = connected_components(links)
     sizes = entries.where("n_shingles > 0").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    links = spanning_links(_allocated(entries), texts, similarity, Scratch.sized_for(entries))
-    return sizes, connected_components(links)
+    return sizes, members
 
 
 def _repeated_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries whose signature may occur more than once, and those that carry a set's size.
+    """The stored entries whose signature may occur more than once, and those that carry a set's size.
 
     This is the one shuffle of all entries. Hot signatures are salted, and kept without being counted.
     """
     width, entries_of = shuffle_width(texts.sparkSession), partial(index_entries, similarity)
     scouted = texts.sample(_SCOUTED_SHARE, seed=0).mapInArrow(entries_of, ENTRY_SCHEMA)
-    counted = scouted.groupBy("signature").agg(F.count("*").alias("heat")).where("heat > 1")
-    hot = stored(counted.orderBy(F.desc("heat"), "signature").limit(64 * width), "hot-signatures")
+    counted = stored(scouted.groupBy("signature").agg(F.count("*").alias("heat")), "scouted")
+    hottest = counted.where("heat > 1").orderBy(F.desc("heat"), "signature").limit(64 * width)
+    hot = stored(hottest, "hot-signatures")
+    expected = int((counted.agg(F.sum("heat")).first()[0] or 0) / _SCOUTED_SHARE)
+    parts = 1 if expected <= _ENTRIES_AT_ONCE else 2
+    tasks = expected // (parts * _ENTRIES_PER_TASK)
     salt = f"IF(heat IS NULL, 0, 1 + pmod(xxhash64(doc_id), {width})) AS salt"
-    return (
-        texts.mapInArrow(entries_of, ENTRY_SCHEMA)
-        .join(F.broadcast(hot), "signature", "left")
-        .selectExpr("* EXCEPT (heat)", salt)
-        .selectExpr("*", "count(1) OVER (PARTITION BY signature, salt) AS occurrences")
-        .where("occurrences > 1 OR salt > 0 OR n_shingles > 0")
-        .select("signature", "salt", "doc_id", "n_shingles", *named(DETAILS))
-    )
+
+    def store_part(part: int) -> DataFrame:
+        repeated = (
+            texts.mapInArrow(entries_of, ENTRY_SCHEMA)
+            .where(f"pmod(signature, {parts}) = {part}")
+            .join(F.broadcast(hot), "signature", "left")
+            .selectExpr("* EXCEPT (heat)", salt)
+            .repartition(*([tasks] if tasks > width else []), "signature", "salt")
+            .selectExpr("*", "count(1) OVER (PARTITION BY signature, salt) AS occurrences")
+            .where("occurrences > 1 OR salt > 0 OR n_shingles > 0")
+            .select("signature", "salt", "doc_id", "n_shingles", *named(DETAILS))
+        )
+        return stored(repeated, "entries")
+
+    return union_all(map(store_part, range(parts)))
 
 
 def _allocated(entries: DataFrame) -> DataFrame:

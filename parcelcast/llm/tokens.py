@@ -7,7 +7,6 @@ import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,13 +17,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from parcelcast.llm.text import Words, bounds_of, byte_class, ranges, small_batches, utf8
+from parcelcast.llm.text import Words, bounds_of, byte_class, ranges, runs_within, small_batches, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker that has remembered this many words, or ids, forgets them and starts again.
 _REMEMBERED_WORDS = 800_000
 _REMEMBERED_IDS = 8_000_000
+# Encoding takes a few dozen times the size of the texts that it works on at once.
+_BYTES_AT_ONCE = 1024**2
 
 _LETTER = byte_class(string.ascii_letters.encode())
 # First bytes of UTF-8 characters that cannot be white space.
@@ -76,6 +77,8 @@ class Encoding:
         def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedBatch]:
             for batch in small_batches(batches):
                 if "encoder" not in shared.value:
+                    # Workers are reused, and Arrow still holds the memory that earlier jobs have freed.
+                    pa.default_memory_pool().release_unused()
                     shared.value["encoder"] = WordEncoder(shared.value["definition"])
                 ids, bounds = shared.value["encoder"].encode(batch["text"])
                 if end_id is not None:
@@ -114,6 +117,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
+        runs = list(runs_within(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)) or [(0, 0)]
+        ids, bounds = zip(*(self._encode_at_once(texts[start:end]) for start, end in runs))
+        return np.concatenate(ids), bounds_of(np.concatenate([np.diff(part) for part in bounds]))
+
+    def _encode_at_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.cuts_words:
@@ -125,26 +133,28 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         words = Words.between(data, cuts, np.searchsorted(cuts, text_bounds))
 
-        places = self._places(words.vocabulary.to_numpy(zero_copy_only=False))
+        places = self._places(words.vocabulary)
         starts = self.bounds[places]
         lengths = (self.bounds[places + 1] - starts).take(words.codes)
         return self.ids.take(ranges(starts.take(words.codes), lengths)), bounds_of(lengths)[words.bounds]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        # An Arrow array, as a dictionary of Python objects would take over 100 bytes a word.
+        self.known = pa.array([], pa.large_binary())
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _places(self, words: np.ndarray) -> np.ndarray:
+    def _places(self, words: pa.Array) -> np.ndarray:
         """Where the ids of distinct words are remembered, after encoding the new ones."""
         if len(self.known) > _REMEMBERED_WORDS or len(self.ids) > _REMEMBERED_IDS:
             self._forget()
-        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.known) + np.arange(len(new))
-        self.known.update(zip(words[new], places[new].tolist()))
+        places, matches = np.full(len(words), -1), pc.index_in(self.known, words)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new], pa.system_memory_pool())
 
         ids, ends, merge = [], [], self.tokenizer.model.tokenize
-        for word in words[new]:
+        for word in new.to_numpy(zero_copy_only=False):
             if self.cuts_words and _PLAIN_WORD.fullmatch(word):
                 ids += [token.id for token in merge(word.decode("latin-1").translate(_SPELLING))]
             else:

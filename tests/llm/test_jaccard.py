@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from parcelcast.llm import queries, queries_sql, verification
+from parcelcast.llm import jaccard, queries, queries_sql, verification
 from parcelcast.llm.components import connected_components
 from parcelcast.llm.jaccard import drop_near_copies, similar_groups
 from parcelcast.llm.segments import Similarity
@@ -95,3 +95,18 @@ def test_the_query_matches_its_sql(spark, data_dir):
 
 def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(documents(spark, [])).count() == 0
+
+
+def test_entries_shuffled_in_halves_give_the_same_groups_and_leave_no_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_ENTRIES_AT_ONCE", 0)
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_TASK", 20)
+    cleanup, store, steps = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", jaccard.stored, []
+
+    def store_and_note(rows, label):
+        steps.append((label, spark.conf.get(cleanup)))
+        return store(rows, label)
+
+    monkeypatch.setattr(jaccard, "stored", store_and_note)
+    rows = [*ODD_ROWS, *borderline_corpus(5, 80)]
+    assert_same_rows(similar_groups(documents(spark, rows)), by_all_pairs(rows, 5, 80))
+    assert steps.count(("entries", "true")) == 2 and spark.conf.get(cleanup) == "false"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,27 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert encoder(DEFAULT_TOKENIZER).encode(pa.array([text]))[0].tolist() == library_ids(text)
 
 
+def test_a_remembered_word_takes_few_bytes():
+    fresh = WordEncoder(Path(tokenizer_path(DEFAULT_TOKENIZER)).read_bytes())
+    words = list(map("".join, product("aeilnorst", repeat=4)))
+    texts = pa.array([" ".join(words)])
+    fresh.encode(pa.array(["first use"]))
+    tracemalloc.start()
+    try:
+        fresh.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 40 * len(words) and fresh.known.nbytes < 20 * len(words)
+
+
+def test_encoding_a_few_texts_at_once_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 5)
+    texts = ["one two three", "", "a", "b", "three four one", ""]
+    ids, bounds = encoder(DEFAULT_TOKENIZER).encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(library_ids, texts))
+
+
 def expected_histogram(lengths: np.ndarray) -> list[tuple]:
     totals = (len(lengths), lengths.sum())
     return [
