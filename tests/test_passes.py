@@ -40,3 +40,27 @@ def test_passes_read_all_rows_from_a_few_blocks_that_are_stored_once(sales, data
     (expected,), found = numpy_batches(sales.to_batches()), list(numpy_batches(blocks.to_batches()))
     for name, values in vars(expected).items():
         np.testing.assert_array_equal(np.concatenate([vars(batch)[name] for batch in found]), values)
+
+
+@pytest.mark.parametrize(
+    "broadcast_bytes, cluster, most_steps", [(0, 512, 6), (10**8, 512, 6), (10**8, 4, 999)]
+)
+def test_nested_levels_are_solved_exactly_in_few_steps(
+    spark, sales, data, monkeypatch, broadcast_bytes, cluster, most_steps
+):
+    precondition, steps = gram.PenalizedSystem._precondition, []
+
+    def precondition_and_count(system, vector):
+        steps.append(system)
+        assert len(steps) <= most_steps
+        return precondition(system, vector)
+
+    monkeypatch.setattr(gram.PenalizedSystem, "_precondition", precondition_and_count)
+    monkeypatch.setattr(gram, "_CLUSTER_ENTRIES", cluster)
+    with settings(spark, {limits.BROADCAST_BYTES.setting: str(broadcast_bytes)}):
+        fitted = Ridge().fit(data)
+    (rows,) = numpy_batches(sales.to_batches())
+    residuals = rows.label - fitted.as_function(LAYOUT)(np.hstack([rows.numeric_values, rows.slots]))
+    by_slot = np.bincount(rows.slots.ravel(), residuals.repeat(4))
+    gradient = fitted.weights - np.append(rows.numeric_values.T @ residuals, by_slot)
+    assert np.linalg.norm([residuals.sum(), *gradient]) < 1e-6
