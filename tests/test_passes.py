@@ -10,7 +10,7 @@ from parcelcast import limits
 from parcelcast.ml import gram
 from parcelcast.ml.linear import Ridge
 from parcelcast.ml.passes import numpy_batches
-from parcelcast.ml.training_set import TrainingSet
+from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
 from parcelcast.ml.vectors import Layout, as_lists
 from tests.support import settings
 
@@ -42,6 +42,12 @@ def test_passes_read_all_rows_from_a_few_blocks_that_are_stored_once(sales, data
         np.testing.assert_array_equal(np.concatenate([vars(batch)[name] for batch in found]), values)
 
 
+def test_the_rows_of_a_slot_lie_together(spark, sales):
+    rows = prepared_for_passes(spark.createDataFrame(sales), len(sales), LAYOUT)
+    met = rows.selectExpr("slots[0]", "spark_partition_id()").distinct().count()
+    assert rows.count() == len(sales) and met < LAYOUT.slot_counts[0] + rows.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize(
     "broadcast_bytes, cluster, most_steps", [(0, 512, 6), (10**8, 512, 6), (10**8, 4, 999)]
 )
