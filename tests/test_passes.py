@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from parcelcast import limits
-from parcelcast.ml import gram
+from parcelcast.ml import gram, tree_growth
+from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.linear import Ridge
 from parcelcast.ml.passes import numpy_batches
 from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
@@ -70,3 +71,10 @@ def test_nested_levels_are_solved_exactly_in_few_steps(
     by_slot = np.bincount(rows.slots.ravel(), residuals.repeat(4))
     gradient = fitted.weights - np.append(rows.numeric_values.T @ residuals, by_slot)
     assert np.linalg.norm([residuals.sum(), *gradient]) < 1e-6
+
+
+def test_histograms_of_a_wide_vocabulary_stay_on_the_executors(spark, data, monkeypatch):
+    monkeypatch.delattr(tree_growth._SplitSearch, "_measured")
+    with settings(spark, {limits.BROADCAST_BYTES.setting: str(1024**2)}):
+        fitted = GradientBoosting(trees=1, max_depth=2, row_share=0.9, entry_share=0.9).fit(data)
+    assert len(fitted.trees.left) == 7
