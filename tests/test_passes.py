@@ -78,3 +78,25 @@ def test_histograms_of_a_wide_vocabulary_stay_on_the_executors(spark, data, monk
     with settings(spark, {limits.BROADCAST_BYTES.setting: str(1024**2)}):
         fitted = GradientBoosting(trees=1, max_depth=2, row_share=0.9, entry_share=0.9).fit(data)
     assert len(fitted.trees.left) == 7
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_a_wide_gram_matrix_goes_straight_to_its_pieces(spark, sales, data, monkeypatch, broadcast_bytes):
+    add, row_counts = gram.summed, []
+
+    def add_and_count(*arguments):
+        row_counts.append(add(*arguments).count())
+        return add(*arguments)
+
+    monkeypatch.setattr(gram, "summed", add_and_count)
+    with settings(spark, {limits.BROADCAST_BYTES.setting: str(broadcast_bytes)}):
+        matrix = data.equations.gram()
+    assert sum(row_counts) <= 2 * LAYOUT.width
+
+    # The same matrix serves a feature set without the buildings.
+    (rows,), entries = numpy_batches(sales.to_batches()), np.r_[0:2, 3002 : 1 + LAYOUT.width]
+    found = gram.PenalizedSystem(matrix, 1.0, entries).solve(matrix.right_side[entries], 1e-13)
+    size, slots = rows.numeric_values[:, 0], rows.slots[:, 1:] - 3000
+    residuals = rows.label - found[0] - found[1] * size - found[2:][slots].sum(axis=1)
+    gradient = found[1:] - np.append(size @ residuals, np.bincount(slots.ravel(), residuals.repeat(3)))
+    assert np.linalg.norm([residuals.sum(), *gradient]) < 1e-6
