@@ -9,7 +9,7 @@ import pytest
 from parcelcast import limits
 from parcelcast.ml import gram, tree_growth
 from parcelcast.ml.boosting import GradientBoosting
-from parcelcast.ml.linear import Ridge
+from parcelcast.ml.linear import Logistic, Ridge
 from parcelcast.ml.passes import numpy_batches
 from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
 from parcelcast.ml.vectors import Layout, as_lists
@@ -100,3 +100,25 @@ def test_a_wide_gram_matrix_goes_straight_to_its_pieces(spark, sales, data, monk
     residuals = rows.label - found[0] - found[1] * size - found[2:][slots].sum(axis=1)
     gradient = found[1:] - np.append(size @ residuals, np.bincount(slots.ravel(), residuals.repeat(3)))
     assert np.linalg.norm([residuals.sum(), *gradient]) < 1e-6
+
+
+def test_a_wide_fit_divides_its_entries_once_and_solves_only_to_stop(spark, sales, monkeypatch):
+    (rows,), calls = numpy_batches(sales.to_batches()), []
+    label = 1.0 * (rows.label + np.random.default_rng(2).logistic(size=len(sales)) > 14)
+    labelled = spark.createDataFrame(sales.set_column(1, "label", [label]))
+
+    def counted(function):
+        return lambda *given, **more: calls.append(function.__name__) or function(*given, **more)
+
+    monkeypatch.setattr(gram, "_CLUSTER_ENTRIES", 3)
+    monkeypatch.setattr(gram, "_piece_numbers", counted(gram._piece_numbers))
+    monkeypatch.setattr(gram.PenalizedSystem, "solve", counted(gram.PenalizedSystem.solve))
+    fitted = Logistic().fit(TrainingSet.of(labelled, LAYOUT, balance_classes=False))
+    assert calls.count("_piece_numbers") == 1 and 1 <= calls.count("solve") <= 3
+
+    margins = fitted.as_function(LAYOUT)(np.hstack([rows.numeric_values, rows.slots]))
+    slopes = 1 / (1 + np.exp(-margins)) - label
+    by_slot = np.bincount(rows.slots.ravel(), slopes.repeat(4))
+    gradient = np.append(slopes.sum(), fitted.weights + np.append(rows.numeric_values.T @ slopes, by_slot))
+    objective = (np.logaddexp(0, margins) - label * margins).sum() + fitted.weights @ fitted.weights / 2
+    assert gradient @ gradient / 2 < 1e-4 * objective
