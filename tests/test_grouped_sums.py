@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from operator import length_hint
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -32,3 +35,13 @@ def test_a_histogram_cell_travels_in_under_twelve_bytes():
     generator, count = np.random.default_rng(1), 50_000
     sums = np.column_stack([generator.normal(size=count), *generator.integers(1, 200, (2, count))])
     assert sum(map(len, passes._packed_sums(np.arange(count) + 10**7, sums))) < 12 * count
+
+
+@pytest.mark.parametrize("buffer_bytes, unread", [(10**6, 0), (1, 4)])
+def test_a_task_reads_before_it_writes_as_far_as_its_buffer_goes(monkeypatch, buffer_bytes, unread):
+    monkeypatch.setattr(passes, "_BUFFER_BYTES", buffer_bytes)
+    arriving = iter([passes.as_block({"key": np.array([number])}) for number in range(5)])
+    rows = SimpleNamespace(mapInArrow=lambda task, _: task(arriving))
+    written = passes.numpy_batches(passes.in_blocks(rows, ["key"]))
+    assert next(written).key[0] == 0 and length_hint(arriving) == unread
+    assert [batch.key[0] for batch in written] == [1, 2, 3, 4]
