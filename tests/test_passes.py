@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from parcelcast.ml.linear import Logistic, Ridge
 from parcelcast.ml.passes import numpy_batches
 from parcelcast.ml.training_set import TrainingSet, prepared_for_passes
 from parcelcast.ml.vectors import Layout, as_lists
+from parcelcast.session import map_concurrently
 from tests.support import settings
 
 # Buildings lie in projects and those in areas. The last feature has nothing to do with them.
@@ -122,3 +125,12 @@ def test_a_wide_fit_divides_its_entries_once_and_solves_only_to_stop(spark, sale
     gradient = np.append(slopes.sum(), fitted.weights + np.append(rows.numeric_values.T @ slopes, by_slot))
     objective = (np.logaddexp(0, margins) - label * margins).sum() + fitted.weights @ fitted.weights / 2
     assert gradient @ gradient / 2 < 1e-4 * objective
+
+
+def test_fits_side_by_side_build_their_dense_blocks_on_one_thread(spark, data, monkeypatch):
+    data.equations.gram()
+    build, threads = gram._dense, set()
+    monkeypatch.setattr(gram, "_dense", lambda *given: threads.add(threading.get_ident()) or build(*given))
+    fitted = map_concurrently(spark, lambda alpha: Ridge(alpha).fit(data), [1.0, 5.0, 1.0])
+    assert len(threads) == 1
+    np.testing.assert_allclose(fitted[0].weights, fitted[2].weights, atol=1e-9)
