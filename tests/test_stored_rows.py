@@ -5,11 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from parcelcast.ml import model
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.encoder import FeatureEncoder
 from parcelcast.ml.model import EncodedRows
-from parcelcast.ml.targets import Price
+from parcelcast.ml.targets import HighValue, Price
 from parcelcast.operators.splits import Timeline
+from parcelcast.plans.training import TrainingSettings, run_windows
 from tests.support import as_pandas
 
 
@@ -29,6 +31,14 @@ def timeline(spark) -> Timeline:
     return Timeline.of(sales)
 
 
+@pytest.fixture
+def sorted_sets(monkeypatch) -> list[int]:
+    """The sizes of the sets of rows that are sorted and stored during a test."""
+    prepare, sizes = model.prepared_for_passes, []
+    monkeypatch.setattr(model, "prepared_for_passes", lambda *own: sizes.append(own[1]) or prepare(*own))
+    return sizes
+
+
 def assert_encodes(trainer, rows) -> None:
     """Assert that a trainer holds exactly what its encoder and target make of these rows."""
     found = as_pandas(trainer.data.rows).sort_values("key")
@@ -49,3 +59,11 @@ def test_a_tree_fit_stores_only_raw_and_binned_blocks(timeline, monkeypatch):
     assert [{kind for _, kind in table.dtypes} for table in stored] == [{"binary"}] * 2
     assert_encodes(trainer, rows)
     assert_encodes(trainer.restricted_to(["size", "side"]), rows)
+
+
+def test_the_windows_of_a_run_share_one_stored_set_and_keep_their_own_encoding(timeline, sorted_sets):
+    windows = run_windows(timeline, TrainingSettings(tuning_folds=2))
+    assert sorted_sets == [timeline.development_rows]
+    assert len({own.encoder.layout for own in windows.values()}) >= 3
+    for fold, own in windows.items():
+        assert_encodes(own.trainer(HighValue(1e5)), timeline.training_rows(fold))
