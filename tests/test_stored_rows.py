@@ -10,9 +10,10 @@ from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.encoder import FeatureEncoder
 from parcelcast.ml.model import EncodedRows
 from parcelcast.ml.targets import HighValue, Price
+from parcelcast.operators import reshape
 from parcelcast.operators.splits import Timeline
 from parcelcast.plans.training import TrainingSettings, run_windows
-from tests.support import as_pandas
+from tests.support import as_pandas, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,16 @@ def test_the_windows_of_a_run_share_one_stored_set_and_keep_their_own_encoding(t
     assert len({own.encoder.layout for own in windows.values()}) >= 3
     for fold, own in windows.items():
         assert_encodes(own.trainer(HighValue(1e5)), timeline.training_rows(fold))
+
+
+def test_cells_are_counted_before_they_become_rows(spark):
+    rows, values = spark.range(0, 30_000, 1, 1), ["id % 3 * 1D", "IF(id % 5 = 0, NULL, 7D)"]
+    subsets = ["id < 600", "IF(id < 300, NULL, id < 24000)"]
+    assert reshape._counted_in_batches(rows, values, subsets).count() <= 20
+    expected = [
+        (feature, value, subset, count)
+        for feature, sql in enumerate(values)
+        for subset, condition in enumerate(subsets)
+        for value, count in rows.where(condition).selectExpr(f"{sql} AS v").groupBy("v").count().collect()
+    ]
+    assert_same_rows(reshape.tally_by_subset(rows, values, subsets), expected)
