@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 
 from parcelcast.ml import model
+from parcelcast.ml.backtest import Backtest, Variant
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.encoder import FeatureEncoder
+from parcelcast.ml.linear import Ridge
 from parcelcast.ml.model import EncodedRows
-from parcelcast.ml.targets import HighValue, Price
+from parcelcast.ml.targets import HighValue, Price, Task
 from parcelcast.operators import reshape
-from parcelcast.operators.splits import Timeline
+from parcelcast.operators.splits import Timeline, backtest_folds
 from parcelcast.plans.training import TrainingSettings, run_windows
 from tests.support import as_pandas, assert_same_rows
 
@@ -81,3 +83,12 @@ def test_cells_are_counted_before_they_become_rows(spark):
         for value, count in rows.where(condition).selectExpr(f"{sql} AS v").groupBy("v").count().collect()
     ]
     assert_same_rows(reshape.tally_by_subset(rows, values, subsets), expected)
+
+
+def test_a_backtest_stores_one_set_and_predicts_as_folds_fitted_alone(timeline, sorted_sets):
+    folds = backtest_folds(timeline.row_count, 2, test_rows=150)
+    found = Backtest(timeline, folds, {"ridge": Variant(Task.REGRESSION, Ridge())}).predictions
+    assert sorted_sets == [750]
+    alone = EncodedRows.of_fold(timeline, folds[0]).trainer(Price()).fit(Ridge())
+    expected = alone.predict(timeline.test_rows(folds[0])).select("y_true", "y_pred")
+    assert_same_rows(found.where("fold = 1").select("y_true", "y_pred"), expected)
