@@ -8,13 +8,14 @@ import pytest
 from parcelcast.ml import model
 from parcelcast.ml.backtest import Backtest, Variant
 from parcelcast.ml.boosting import GradientBoosting
-from parcelcast.ml.encoder import FeatureEncoder
+from parcelcast.ml.encoder import FeatureEncoder, FeatureEncoderModel
 from parcelcast.ml.linear import Ridge
 from parcelcast.ml.model import EncodedRows
 from parcelcast.ml.targets import HighValue, Price, Task
 from parcelcast.operators import reshape
 from parcelcast.operators.splits import Timeline, backtest_folds
 from parcelcast.plans.training import TrainingSettings, run_windows
+from parcelcast.queries import models
 from tests.support import as_pandas, assert_same_rows
 
 
@@ -92,3 +93,17 @@ def test_a_backtest_stores_one_set_and_predicts_as_folds_fitted_alone(timeline,
     alone = EncodedRows.of_fold(timeline, folds[0]).trainer(Price()).fit(Ridge())
     expected = alone.predict(timeline.test_rows(folds[0])).select("y_true", "y_pred")
     assert_same_rows(found.where("fold = 1").select("y_true", "y_pred"), expected)
+
+
+def test_saved_models_of_both_tasks_score_one_encoding_of_the_rows(spark, timeline, monkeypatch):
+    encode, calls = FeatureEncoderModel._transform, []
+    monkeypatch.setattr(FeatureEncoderModel, "_transform", lambda *given: calls.append(1) or encode(*given))
+    monkeypatch.setattr(models, "read_market", lambda *_: None)
+    monkeypatch.setattr(models, "feature_timeline", lambda _: timeline)
+    counts = models.score_with_saved_models(spark, "").groupBy("task", "model_name").count()
+    names = {
+        "regression": ["ridge_regression", "boosted_regression"],
+        "classification": ["logistic_regression", "svm_classifier"],
+    }
+    assert_same_rows(counts, [(task, name, 900) for task in names for name in names[task]])
+    assert len(calls) == 1
