@@ -6,6 +6,10 @@ import numpy as np
 import pytest
 
 from parcelcast.functions.hashing import poisson, uniform
+from parcelcast.ml import bundles, tree_growth
+from parcelcast.ml.bins import Bins
+from parcelcast.ml.passes import Batch
+from parcelcast.ml.predictors import Trees
 
 
 def recorded(monkeypatch, owner, name: str) -> list[tuple]:
@@ -22,3 +26,14 @@ def test_many_poisson_counts_equal_single_ones_and_few_are_searched_for(monkeypa
     searches = recorded(monkeypatch, np, "searchsorted")
     np.testing.assert_array_equal(poisson(mean, chances), expected)
     assert sum(values.size for _, values in searches) < chances.size / 5
+
+
+def test_rows_that_touch_no_drawn_entry_are_not_summed(monkeypatch):
+    count, bins = 40_000, Bins([], [400] * 6)
+    levels = np.random.default_rng(1).integers(0, [400] * 6 + [1], (count, 7))
+    cells, root = levels + bins.starts, Trees(*map(np.array, ([True], [0], [0], [-1], [0], [0.0])))
+    batch, ones = Batch(**bundles.bundled(cells)), np.ones(count)
+    calls = recorded(monkeypatch, tree_growth, "sum_by_cell")
+    ((drawn, sums),) = tree_growth._histograms(root, lambda *_: (ones, ones), bins, 0.02, 7, root.left, batch)
+    assert len(drawn) > 30 and sum(len(keys) for keys, _ in calls) < 2 * count
+    np.testing.assert_array_equal(sums[:, 0], np.bincount(cells.ravel())[drawn])
