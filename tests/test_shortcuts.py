@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from parcelcast.functions.hashing import poisson, uniform
-from parcelcast.ml import bundles, tree_growth
+from parcelcast.ml import bundles, gram, tree_growth
 from parcelcast.ml.bins import Bins
-from parcelcast.ml.passes import Batch
+from parcelcast.ml.passes import Batch, added_up
 from parcelcast.ml.predictors import Trees
 
 
@@ -37,3 +37,13 @@ def test_rows_that_touch_no_drawn_entry_are_not_summed(monkeypatch):
     ((drawn, sums),) = tree_growth._histograms(root, lambda *_: (ones, ones), bins, 0.02, 7, root.left, batch)
     assert len(drawn) > 30 and sum(len(keys) for keys, _ in calls) < 2 * count
     np.testing.assert_array_equal(sums[:, 0], np.bincount(cells.ravel())[drawn])
+
+
+def test_rows_that_share_a_slot_are_added_as_runs(monkeypatch):
+    generator, slots = np.random.default_rng(2), np.arange(5000)[:, None] // 100
+    batch = Batch(label=np.zeros(5000), numeric_values=generator.normal(size=(5000, 2)), slots=slots)
+    amounts, calls = generator.normal(size=(3, 5000)), recorded(monkeypatch, np, "bincount")
+    found = added_up([batch], lambda own: gram.transposed_product(own, amounts), 53, 3)
+    assert max(len(cells) for cells, _ in calls) == 50
+    design = np.hstack([gram.dense_part(batch), np.eye(50)[slots[:, 0]]])
+    np.testing.assert_allclose(found, design.T @ amounts.T)
