@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from parcelcast import limits
-from parcelcast.ml import gram, tree_growth
+from parcelcast.ml import gram, solver, tree_growth
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.linear import Logistic, Ridge
 from parcelcast.ml.passes import numpy_batches
@@ -134,3 +134,11 @@ def test_fits_side_by_side_build_their_dense_blocks_on_one_thread(spark, data, m
     fitted = map_concurrently(spark, lambda alpha: Ridge(alpha).fit(data), [1.0, 5.0, 1.0])
     assert len(threads) == 1
     np.testing.assert_allclose(fitted[0].weights, fitted[2].weights, atol=1e-9)
+
+
+def test_a_stage_starts_from_the_gradient_that_the_last_one_measured(spark, sales, monkeypatch):
+    labelled = spark.createDataFrame(sales.set_column(1, "label", [1.0 * (sales["label"].to_numpy() > 14)]))
+    along, lengths = solver._Objective.along, []
+    monkeypatch.setattr(solver._Objective, "along", lambda *own: lengths.append(len(own[-1])) or along(*own))
+    Logistic().fit(TrainingSet.of(labelled, LAYOUT, balance_classes=False))
+    assert len(lengths) > 1 + solver._STEPS_PER_STAGE and lengths.count(1) == 1
