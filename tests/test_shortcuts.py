@@ -47,3 +47,14 @@ def test_rows_that_share_a_slot_are_added_as_runs(monkeypatch):
     assert max(len(cells) for cells, _ in calls) == 50
     design = np.hstack([gram.dense_part(batch), np.eye(50)[slots[:, 0]]])
     np.testing.assert_allclose(found, design.T @ amounts.T)
+
+
+def test_rows_beyond_the_margin_are_not_multiplied(monkeypatch):
+    generator, slots = np.random.default_rng(3), np.arange(1000)[:, None] % 7
+    batch = Batch(label=np.zeros(1000), numeric_values=generator.normal(size=(1000, 2)), slots=slots)
+    slopes = generator.normal(size=(2, 1000)) * (np.arange(1000) % 10 == [[0], [1]])
+    design = np.hstack([gram.dense_part(batch), np.eye(7)[slots[:, 0]]])
+    calls = recorded(monkeypatch, gram, "dense_part")
+    found = added_up([batch], lambda own: gram.transposed_product(own, slopes), 10, 2)
+    assert [len(own.label) for (own,) in calls] == [200]
+    np.testing.assert_allclose(found, design.T @ slopes.T)
