@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from parcelcast.ml import model
+from parcelcast.ml import boosting, model
 from parcelcast.ml.backtest import Backtest, Variant
 from parcelcast.ml.boosting import GradientBoosting
 from parcelcast.ml.encoder import FeatureEncoder, FeatureEncoderModel
+from parcelcast.ml.intervals import INTERVAL_LEVELS, price_intervals
 from parcelcast.ml.linear import Ridge
 from parcelcast.ml.model import EncodedRows
 from parcelcast.ml.targets import HighValue, Price, Task
@@ -107,3 +110,16 @@ def test_saved_models_of_both_tasks_score_one_encoding_of_the_rows(spark, timeli
     }
     assert_same_rows(counts, [(task, name, 900) for task in names for name in names[task]])
     assert len(calls) == 1
+
+
+def test_quantile_models_share_their_passes_and_equal_those_fitted_alone(timeline, monkeypatch):
+    trainer, booster = EncodedRows(timeline.rows).trainer(Price()), GradientBoosting("quantile", 3, 0.5, 3, 5)
+    alone = trainer.fit_all({name: replace(booster, level=level) for name, level in INTERVAL_LEVELS.items()})
+    grow, calls = boosting.grow_trees, []
+    monkeypatch.setattr(boosting, "grow_trees", lambda *given: calls.append(1) or grow(*given))
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    intervals = price_intervals(trainer, booster, timeline.rows, ["row_position"])
+    assert len(calls) == booster.trees
+    for name, own in alone.items():
+        expected = own.predict(timeline.rows).select("row_position", "y_pred")
+        assert_same_rows(intervals.select("row_position", name), expected)
