@@ -19,7 +19,7 @@ from parcelcast.operators import reshape
 from parcelcast.operators.splits import Timeline, backtest_folds
 from parcelcast.plans.training import TrainingSettings, run_windows
 from parcelcast.queries import models
-from tests.support import as_pandas, assert_same_rows
+from tests.support import as_pandas, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +123,15 @@ def test_quantile_models_share_their_passes_and_equal_those_fitted_alone(timelin
     for name, own in alone.items():
         expected = own.predict(timeline.rows).select("row_position", "y_pred")
         assert_same_rows(intervals.select("row_position", name), expected)
+
+
+@pytest.mark.parametrize("own, expected", [(None, "8000"), ("9000", "9000")])
+def test_encoding_limits_generated_methods_unless_the_session_does(spark, own, expected):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    sizes = spark.range(5).selectExpr("array(double('nan'), NULL, -0D, 0D, 3D)[int(id)] AS size")
+    with settings(spark, {setting: own or "1"}):
+        if not own:
+            spark.conf.unset(setting)
+        (scale,) = FeatureEncoder().fit(sizes).scales
+        assert spark.conf.get(setting) == expected
+    assert (scale.filled_count, scale.fill_value) == (2, 0)
