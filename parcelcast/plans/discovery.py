profile_delivered_files: read and match each file less often

Symptom: Profiling 78 MB of delivered CSV files took 41 s of JVM CPU and 8 s of Python CPU.
Evidence: Every table's load opened all 11,100 files, one Arrow batch each; type inference cut all files into records twice and ran three patterns on every cell; the wide projections were too large for the JVM to compile.
Fix: Loads pick their files by name before opening them, small files share a batch, headers come from the first record alone, a cell is classified once, the record pattern skips whole runs of text, and wide plans stay compiled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 2057 s, shuffle 0.31 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 134 -> 135 MB; at 6 GB of input CPU 5076 -> 3452 s, shuffle 1.52 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 269 -> 201 MB; with hot keys, at 1 GB of input CPU 2035 -> 1986 s, shuffle 0.31 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from parcelcast.functions.sqltext import literal, named, quoted
 from parcelcast.operators import columns, distributions
 from parcelcast.operators.reshape import local_table, numeric_cells, numeric_columns, union_all, unpivot
-from parcelcast.session import concurrently, map_concurrently
+from parcelcast.session import concurrently, keep_wide_plans_compiled, map_concurrently
 from parcelcast.sources.csv_files import infer_columns, read_records
 from parcelcast.sources.deliveries import DeliveryFolder
 from parcelcast.sources.run_folder import RunFolder
@@ -44,13 +44,15 @@ def profile_files(
     ``stored_table`` and ``stored_column`` say where its values are. A header that is empty, or differs
     from another only by case, gets a numbered suffix there.
     """
+    keep_wide_plans_compiled(output.spark)
     known = dict.fromkeys(date_columns, Kind.TIME) | dict.fromkeys(year_columns, Kind.WHOLE_NUMBER)
     inferred = sorted(infer_columns(delivered.scan).collect())
     tables = [list(found) for _, found in groupby(inferred, key=lambda column: column.file_name)]
 
     def load_and_profile(found: list[Row]) -> DataFrame:
         schema = _schema(found, known)
-        table = output.write_table(schema.name, read_records(delivered.scan.drop("file_path"), schema))
+        scanned = delivered.scan_of(schema.file_name).drop("file_path")
+        table = output.write_table(schema.name, read_records(scanned, schema))
         listed = [
             (name, own.file_name, own.header, own.file_count) for name, own in zip(schema.columns, found)
         ]
