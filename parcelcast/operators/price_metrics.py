error_by_value_band: shuffle only the values near a quantile

Symptom: The query shuffled 43.7 MB for 14 MB of predictions.
Evidence: Every distinct price and percentage error was shuffled twice, to be counted and to be ranked, although only three quartiles and a median per group are needed; the errors alone made 833,000 rows and 27 MB.
Fix: In large groups a sketch brackets each quantile, and values outside the brackets move to their edges, so they collapse before the shuffle while the quantiles stay exact. The broadcast bounds cover at most 10,000 groups.
Effect: at 1 GB of input CPU 479 -> 464 s, shuffle 0.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 1496 -> 1147 s, shuffle 5.15 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.30 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 554 -> 503 MB; with hot keys, at 1 GB of input CPU 462 -> 498 s, shuffle 0.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -14,7 +14,8 @@ from parcelcast.functions.sqltext import literal_list, named
 from parcelcast.operators.binning import summarize_by_quantile_bin
 from parcelcast.operators.lookup import Lookup, join_groups
 from parcelcast.operators.ordering import top_per_group
-from parcelcast.operators.quantiles import exact_quantiles
+from parcelcast.operators.quantiles import exact_quantiles, narrowed
+from parcelcast.sources.scratch import checkpointed
 
 _ERROR = "(y_true - y_pred)"
 _MSE = f"avg({_ERROR} * {_ERROR})"
@@ -66,7 +67,9 @@ def with_residuals(predictions: DataFrame) -> DataFrame:
 def with_value_band(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``value_band``, the quarter of its group's actual prices that each row falls in."""
     levels = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    quartiles = exact_quantiles(predictions, by, "y_true", levels).select(*by, *levels)
+    sizes = predictions.groupBy(*by).agg(*named(row_count="count(1)"))
+    prices = narrowed(predictions, by, "y_true", levels.values(), sizes)
+    quartiles = exact_quantiles(prices, by, "value", levels).select(*by, *levels)
     above = " + ".join(f"int(y_true > {quartile})" for quartile in levels)
     band = named(value_band=f"array({literal_list(VALUE_BANDS)})[{above}]")
     return Lookup.of(quartiles, by).attach(predictions).select("*", *band).drop(*levels)
@@ -80,8 +83,11 @@ def band_errors(banded: DataFrame, by: Sequence[str]) -> DataFrame:
 def error_by_value_band(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`band_errors` with the exact median percentage error, and all four bands per group."""
     keys = [*by, "value_band"]
-    medians = exact_quantiles(banded, keys, "ape", {"median_ape": 0.5})
-    filled = join_groups(band_errors(banded, by), medians.select(*keys, "median_ape"), keys)
+    errors = checkpointed(band_errors(banded, by))
+    # Narrowing reads these twice. Stored, they need no second lookup of their band in the same task.
+    shares = narrowed(checkpointed(banded.select(*keys, "ape")), keys, "ape", [0.5], errors)
+    medians = exact_quantiles(shares, keys, "value", {"median_ape": 0.5})
+    filled = join_groups(errors, medians.select(*keys, "median_ape"), keys)
     measures = [*_SEGMENT_MEASURES]
     measures.insert(measures.index("mae") + 1, "median_ape")
     own = {name: f"max({name}) FILTER (WHERE value_band = band)" for name in measures}

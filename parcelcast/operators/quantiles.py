@@ -6,15 +6,23 @@ values are ranked by a distributed running count, and a quantile is an ordinary
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from parcelcast.functions.parsing import clean_number
-from parcelcast.functions.sqltext import named, quoted
+from parcelcast.functions.sqltext import literal_list, named, quoted
+from parcelcast.operators.lookup import Lookup
 from parcelcast.operators.ordering import running_sums, tally_values
 
+# A sketch misses a rank by at most one part in this many.
+_SKETCH_ACCURACY = 200
+# In a larger group, twice that error also covers the two ranks that a quantile lies between.
+_LARGE_GROUP = 5 * _SKETCH_ACCURACY
+# Only the largest groups are narrowed, so that their bounds stay small enough to broadcast.
+_NARROWED_GROUPS = 10_000
+
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The count ``n`` per group and distinct ``value``, computed now. NaN counts as null.
@@ -72,6 +80,35 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapp
     return quantiles_of_counts(value_counts(rows, by, value), by, levels)
 
 
+def narrowed(
+    rows: DataFrame, by: Sequence[str], value: str, levels: Iterable[float], sizes: DataFrame
+) -> DataFrame:
+    """``by`` and a ``value`` that has the same exact quantiles at ``levels``, but few distinct values.
+
+    In a large group, a sketch finds a range around each quantile, and values outside the ranges move to
+    the edge of one. No value passes another, so the ranks inside the ranges hold, while the new ties
+    collapse before any shuffle. Means do change. ``sizes`` has the ``row_count`` of each group.
+    """
+    values = rows.selectExpr(*map(quoted, by), f"{clean_number(quoted(value))} AS value")
+    largest = sizes.where(f"row_count > {_LARGE_GROUP}").orderBy("row_count", ascending=False)
+    large = Lookup.of(largest.limit(_NARROWED_GROUPS).select(*by), by)
+    if not large.size_in_bytes:
+        return values
+
+    margin = 2 / _SKETCH_ACCURACY
+    ends = [end for level in sorted(levels) for end in (max(level - margin, 0.0), min(level + margin, 1.0))]
+    sketch = f"percentile_approx(value, array({literal_list(ends)}), {_SKETCH_ACCURACY})"
+    edges = named(edges=f"IF(count(value) > {_LARGE_GROUP}, {sketch}, NULL)")
+    ranges = Lookup.of(large.attach(values, "inner").groupBy(*by).agg(*edges), by)
+
+    raised = " ".join(
+        f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])" for low in range(0, len(ends), 2)
+    )
+    top = f"edges[{len(ends) - 1}]"
+    moved = named(value=f"CASE {raised} WHEN value > {top} THEN {top} ELSE value END")
+    return ranges.attach(values).select(*by, *moved)
+
+
 def overall_quantile(rows: DataFrame, value: str, level: float) -> float | None:
     """One exact quantile of a whole column; ``None`` if it has no values."""
     return exact_quantiles(rows, [], value, {"quantile": level}).first()["quantile"]
